@@ -10,14 +10,16 @@ from wardbook.functions.labels import age_group
 from wardbook.functions.text import fold
 from wardbook.operators.grouping import totals_by_label
 from wardbook.operators.lookup import join_on, lookup
-from wardbook.operators.ordering import descending_positions
 from wardbook.operators.percentiles import exact_percentiles
+from wardbook.operators.pinning import checkpoint
 from wardbook.schemas import MONEY_TOTAL
 
 _DIAGNOSIS_KEY = "primary_diagnosis_key"
 
 # A bucket of this many dollars holds at most 100,000 distinct amounts.
 _BUCKET_WIDTH = 1_000
+# Buckets 0.1% wide. From one cent to the greatest amount there are fewer than 28,000 of them.
+_BUCKETS_PER_LOG_UNIT = 1_000
 
 
 def diagnosis_charge_percentiles(stays: DataFrame) -> DataFrame:
@@ -112,31 +114,52 @@ def case_mix_adjusted_charges(stays: DataFrame) -> DataFrame:
 def charge_concentration(stays: DataFrame, bands: int = 100) -> DataFrame:
     """The stays with positive charges in equal bands, costliest first, with each band's charges.
 
-    Stays with one amount hold a run of positions. Each run is cut at the band limits by
-    arithmetic, so the stays themselves are never sorted.
+    A first pass totals narrow buckets of amounts. Most lie within one band and are done. A second
+    pass counts each amount in the few buckets that span a band limit, and the runs of equal amounts
+    are cut at the limit by arithmetic. The stays themselves are never shuffled.
     """
-    runs = descending_positions(stays.where("total_charges > 0"), "total_charges", _BUCKET_WIDTH)
 
     def band_of(position: str) -> str:
-        return f"int(({bands} * ({position}) + all_rows - 1) DIV all_rows)"
+        return f"int(({bands} * ({position}) + all_stays - 1) DIV all_stays)"
 
-    first_band, last_band = band_of("rows_above + 1"), band_of("rows_above + ties")
-    in_band = F.expr(
-        f"least(rows_above + ties, cost_band * all_rows DIV {bands})"
-        f" - greatest(rows_above, (cost_band - 1) * all_rows DIV {bands})"
+    first_band, last_band = band_of("above + 1"), band_of("above + stays")
+    charged = stays.where("total_charges > 0").select(
+        F.col("total_charges").alias("amount"),
+        F.floor(F.log("total_charges") * _BUCKETS_PER_LOG_UNIT).alias("bucket"),
     )
-    totals = (
-        runs.withColumn("cost_band", F.expr(f"explode(sequence({first_band}, {last_band}))"))
-        .withColumn("stays", in_band)
+    buckets = checkpoint(
+        charged.groupBy("bucket")
+        .agg(*named(stays=F.count("*"), low=F.min("amount"), high=F.max("amount"), paid=F.sum("amount")))
+        .selectExpr(
+            "*",
+            "sum(stays) OVER (ORDER BY bucket DESC) - stays AS above",
+            "sum(stays) OVER () AS all_stays",
+        )
+    )
+    settled = buckets.where(f"{first_band} = {last_band}")
+    spanning = buckets.where(f"{first_band} < {last_band}").select("bucket", "above", "all_stays")
+    in_band = (
+        f"least(above + stays, cost_band * all_stays DIV {bands})"
+        f" - greatest(above, (cost_band - 1) * all_stays DIV {bands})"
+    )
+    in_bucket = F.sum("stays").over(Window.partitionBy("bucket").orderBy(F.desc("amount")))
+    # Fewer buckets span a limit than there are bands, which bounds the broadcast.
+    cut_runs = (
+        charged.join(F.broadcast(spanning), "bucket")
+        .groupBy(*spanning.columns, "amount")
+        .agg(F.count("*").alias("stays"))
+        .withColumn("above", F.col("above") + in_bucket - F.col("stays"))
+        .withColumn("cost_band", F.expr(f"explode(sequence({first_band}, {last_band}))"))
+        .withColumn("stays", F.expr(in_band))
         .where("stays > 0")
+    )
+    totals = (
+        settled.selectExpr(f"{first_band} AS cost_band", "stays", "low", "high", "paid")
+        .union(cut_runs.selectExpr("cost_band", "stays", "amount", "amount", "amount * stays"))
         .groupBy("cost_band")
         .agg(
-            *named(
-                stays=F.sum("stays"),
-                min_charges=F.min("total_charges"),
-                max_charges=F.max("total_charges"),
-                total_charges=F.expr("sum(total_charges * stays)").cast(MONEY_TOTAL),
-            )
+            *named(stays=F.sum("stays"), min_charges=F.min("low"), max_charges=F.max("high")),
+            F.sum("paid").cast(MONEY_TOTAL).alias("total_charges"),
         )
     )
     so_far = Window.orderBy("cost_band")

@@ -13,6 +13,7 @@ from wardbook.schemas import STAY_VALUE_COLUMNS
 
 CORRECTED_COLUMNS = ("length_of_stay", "primary_diagnosis", "payer", "total_charges")
 CORRECTION_ORDER = ("corrected_at", "correction_id")
+RESUBMITTED_COLUMNS = (*STAY_VALUE_COLUMNS, "age_group")
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def unmatched_corrections(corrections: DataFrame, stays: DataFrame) -> DataFrame
 
 def resubmitted_values(cleaned: DataFrame) -> DataFrame:
     """Cleaned stays with distinct source ids, as the lookup table for `apply_resubmissions`."""
-    return cleaned.select("source_row_id", F.struct(*STAY_VALUE_COLUMNS, "age_group").alias("new"))
+    return cleaned.select("source_row_id", F.struct(*RESUBMITTED_COLUMNS).alias("new"))
 
 
 def apply_resubmissions(stays: DataFrame, resubmitted: Pinned, run_time: datetime) -> DataFrame:

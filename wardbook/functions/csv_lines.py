@@ -10,21 +10,20 @@ from pyspark.sql import functions as F
 from wardbook.functions.columns import ColumnOrName, as_column
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_ENCLOSED = r'[^"]*+(?:""[^"]*+)*+'
+_BARE = r'[^",]*+'
+_WELL_FORMED = rf'\A(?:(?:"{_ENCLOSED}"|{_BARE}),)++\z'
+_CONTENT = rf'"?+((?<="){_ENCLOSED}|{_BARE})"?,'
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """The line's fields with their quotes still on; null if a quote is unclosed or stray."""
+    """The line's fields, each still to be passed to `field_text`; null if a quote is misplaced."""
     terminated = F.concat(line, F.lit(","))
-    return F.when(
-        terminated.rlike(rf"\A(?:{_FIELD},)++\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")),
-    )
+    return F.when(terminated.rlike(_WELL_FORMED), F.regexp_extract_all(terminated, F.lit(_CONTENT)))
 
 
-def unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_text(field: ColumnOrName) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def without_byte_order_mark(line: ColumnOrName) -> Column:

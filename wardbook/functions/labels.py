@@ -1,5 +1,7 @@
 """Mapping values to standard labels."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +12,12 @@ from wardbook.vocabulary import AGE_GROUPS, LabelRules
 
 def label_by_whole_text(folded: ColumnOrName, rules: LabelRules, default: str) -> Column:
     """The label of the first rule that lists the folded text."""
-    folded = as_column(folded)
-    cases = [(folded.isin(*map(fold_literal, patterns)), label) for label, patterns in rules]
-    return first_match(cases, default)
+    labels: dict[str, str] = {}
+    for label, patterns in rules:
+        for pattern in patterns:
+            labels.setdefault(fold_literal(pattern), label)
+    table = F.from_json(F.lit(json.dumps(labels)), "map<string, string>")
+    return F.coalesce(F.try_element_at(table, folded), F.lit(default))
 
 
 def label_by_substring(folded: ColumnOrName, rules: LabelRules, default: str) -> Column:

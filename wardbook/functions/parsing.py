@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from wardbook.functions.columns import ColumnOrName, as_column
 from wardbook.schemas import MONEY
 
-_ISO_DATE = r"\A *(?!0000)\d{4}-\d\d?-\d\d? *\z"
-_US_DATE = r"\A *(\d\d?)/(\d\d?)/(?!0000)(\d{4}) *\z"
+# A failed cast costs an exception inside Spark, so the patterns reject most impossible dates first.
+_YEAR, _MONTH, _DAY = r"((?!0000)\d{4})", r"(1[0-2]|0?[1-9])", r"([12]\d|3[01]|0?[1-9])"
+_ISO_DATE = rf"\A *{_YEAR}-{_MONTH}-{_DAY} *\z"
+_US_DATE = rf"\A *{_MONTH}/{_DAY}/{_YEAR} *\z"
 _LEADING_INTEGER = r"\A\s*[+-]?\d+"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)"
 

@@ -3,13 +3,13 @@
 import math
 from datetime import date, timedelta
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.dimensions.facilities import with_county
 from wardbook.functions.dates import each_day
-from wardbook.models.learning import indicators, with_feature_vector
 from wardbook.operators.pinning import checkpoint, pin
 
 _DAYS_PER_YEAR = 365.25
@@ -65,7 +65,7 @@ def _forecast_totals(
     ahead = one_row.select(each_day(first_day, last_day).alias("admission_date"))
     if earliest is None or earliest >= first_day:
         return ahead.withColumn("prediction", F.lit(0.0))
-    features = indicators(F.weekday("admission_date"), range(1, 7))
+    features = [F.expr(f"double(weekday(admission_date) = {day})") for day in range(1, 7)]
     if (first_day - earliest).days >= 365:
         years = F.datediff("admission_date", F.lit(first_day)) / _DAYS_PER_YEAR
         angles = [years * (2 * math.pi * cycles) for cycles in (1, 2)]
@@ -78,6 +78,7 @@ def _forecast_totals(
         .agg(F.sum("actual_admissions").alias("label"))
     )
     learner = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-3)
-    model = learner.fit(with_feature_vector(days, features))
-    forecast = model.transform(with_feature_vector(ahead, features))
+    vector = array_to_vector(F.array(*features))
+    model = learner.fit(days.withColumn("features", vector))
+    forecast = model.transform(ahead.withColumn("features", vector))
     return forecast.select("admission_date", "prediction")

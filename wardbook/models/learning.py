@@ -1,14 +1,20 @@
 """Building blocks that the models share.
 
-A model works on one table of all rows, whose target is null on the rows held out from training.
+A model works on one table of all rows, whose `label` is null on the rows held out from training.
 Nothing is ever learned from a null, so held-out outcomes cannot leak into a prediction.
+
+Training rows with equal features are fitted as one weighted row. Features are rounded or
+categorical, so the passes of a fit read a table that soon stops growing with the data. Fitted
+models are applied as expressions, which stay in generated code.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +22,28 @@ from wardbook.functions.columns import ColumnOrName, as_column
 from wardbook.operators.literals import literal_table
 from wardbook.operators.lookup import lookup
 from wardbook.operators.pinning import checkpoint, pin
-from wardbook.vocabulary import GENDER_RULES, RACE_RULES
 
-_AGE_STEPS = (1, 18, 30, 45, 65, 80)
+
+@dataclass(frozen=True)
+class Feature:
+    """A number or, if it has `levels`, a category from 1 to that many. Null counts as 0."""
+
+    value: Column
+    levels: int = 0
+
+
+def number(value: ColumnOrName, step: float) -> Feature:
+    return Feature(F.rint(as_column(value) / step) * step)
+
+
+def category(value: ColumnOrName, values: Sequence[object]) -> Feature:
+    return Feature(F.array_position(F.lit(list(values)), as_column(value)), len(values))
+
+
+def bands(value: ColumnOrName, bounds: Sequence[float]) -> Feature:
+    """A category that changes at each bound."""
+    value = as_column(value)
+    return Feature(sum(((value >= bound).cast("int") for bound in bounds), 1), len(bounds) + 1)
 
 
 def with_group_means(
@@ -44,54 +69,79 @@ def with_group_means(
         count = f"coalesce(_count_{target}, 0) - int({target} IS NOT NULL) + {smoothing}D"
         return f"({total}) / ({count}) AS {key}_{target}"
 
-    return lookup(rows, groups, key, match_nulls=True).selectExpr(*rows.columns, *map(mean, targets))
-
-
-def indicators(column: ColumnOrName, values: Sequence[object]) -> list[Column]:
-    column = as_column(column)
-    return [column == value for value in values]
+    joined = lookup(rows, groups, key, match_nulls=True)
+    return joined.selectExpr(*rows.columns, *map(mean, targets))
 
 
-def patient_features() -> list[Column]:
-    """Age in steps, gender, and race or ethnicity."""
-    age = F.col("age")
-    return [
-        age.isNull(),
-        *(age >= step for step in _AGE_STEPS),
-        *indicators("gender", [label for label, _ in GENDER_RULES]),
-        *indicators("race_ethnicity", [label for label, _ in RACE_RULES]),
-    ]
-
-
-def with_feature_vector(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
-    """Add `features`, a vector of the given numbers and conditions, with 0 for null."""
-    return _assemble(*_with_numbers(rows, features))
+def with_prediction(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """Add the `prediction` of a linear regression on `label`; 0 if no row has a label."""
+    rows, names = _with_features(rows, features)
+    labelled = rows.where("label IS NOT NULL").groupBy(*names)
+    cells = pin(labelled.agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
+    if not cells.count:
+        return rows.withColumn("prediction", F.lit(0.0)).drop(*names)
+    learner = LinearRegression(solver="normal", weightCol="weight", regParam=1e-3)
+    model = learner.fit(_with_vector(cells.rows, features))
+    prediction = _linear_score(model.intercept, model.coefficients, features)
+    return rows.withColumn("prediction", prediction).drop(*names)
 
 
 def with_class_probabilities(
-    rows: DataFrame, features: Sequence[Column], classes: int
+    rows: DataFrame, features: Sequence[Feature], classes: int
 ) -> DataFrame:
-    """Add `probabilities`, one per class, from a logistic regression on the `label` 0, 1 and so on.
-
-    Training rows with equal features and label are fitted as one weighted row. With rounded
-    features, the many passes of the fit then read a table that soon stops growing with the data.
-    """
-    rows, names = _with_numbers(rows, features)
-    cells = rows.where("label IS NOT NULL").groupBy(*names, "label").count()
+    """Add `probabilities`, one per class, from a logistic regression on the `label` 0, 1, ..."""
+    rows, names = _with_features(rows, features)
     # A faint example of every class keeps the model defined when the data lacks some, or all.
-    prior = literal_table(rows.sparkSession, ["label", "count"], [(c, 0.5) for c in range(classes)])
-    training = checkpoint(cells.unionByName(prior, allowMissingColumns=True).fillna(0.0, names))
-    learner = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=50, tol=1e-4)
-    model = learner.fit(_assemble(training, names))
-    scored = model.transform(_assemble(rows, names))
-    return scored.withColumn("probabilities", vector_to_array(F.col("probability")))
-
-
-def _with_numbers(rows: DataFrame, features: Sequence[Column]) -> tuple[DataFrame, list[str]]:
-    names = [f"_feature_{index}" for index in range(len(features))]
-    numbers = (f"coalesce(double({name}), 0D) AS {name}" for name in names)
-    return rows.withColumns(dict(zip(names, features))).selectExpr(*rows.columns, *numbers), names
-
-
-def _assemble(rows: DataFrame, names: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+    prior = literal_table(
+        rows.sparkSession, ["label", "weight"], [(label, 0.5) for label in range(classes)]
+    )
+    cells = checkpoint(
+        rows.where("label IS NOT NULL")
+        .selectExpr("label", "1D AS weight", *names)
+        .union(prior.selectExpr("*", *("0" for _ in names)))
+        .groupBy("label", *names)
+        .agg(F.sum("weight").alias("weight"))
+    )
+    learner = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-3
+    )
+    model = learner.fit(_with_vector(cells, features))
+    weights = zip(model.interceptVector, model.coefficientMatrix.toArray())
+    scores = {f"_class_{label}": _linear_score(*row, features) for label, row in enumerate(weights)}
+    odds = {name: F.expr(f"exp({name} - greatest({', '.join(scores)}))") for name in scores}
+    shares = F.array(*(F.expr(f"{name} / ({' + '.join(odds)})") for name in odds))
+    scored = rows.withColumns(scores).withColumns(odds).withColumn("probabilities", shares)
+    return scored.drop(*names, *scores)
+
+
+def _with_features(rows: DataFrame, features: Sequence[Feature]) -> tuple[DataFrame, list[str]]:
+    values = {
+        f"_feature_{index}": F.zeroifnull(feature.value.cast("int" if feature.levels else "double"))
+        for index, feature in enumerate(features)
+    }
+    return rows.withColumns(values), list(values)
+
+
+def _with_vector(cells: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """Add `features`, with an entry for each number and for each level of each category."""
+    entries = {}
+    for index, feature in enumerate(features):
+        name = f"_feature_{index}"
+        levels = {f"{name}_{n}": f"double({name} = {n})" for n in range(1, feature.levels + 1)}
+        entries.update(levels or {name: name})
+    wide = cells.selectExpr("label", "weight", *(f"{sql} AS {n}" for n, sql in entries.items()))
+    return VectorAssembler(inputCols=list(entries), outputCol="features").transform(wide)
+
+
+def _linear_score(
+    intercept: float, weights: Sequence[float], features: Sequence[Feature]
+) -> Column:
+    literals = (f"{float(weight)}D" for weight in weights)
+    terms = [f"{float(intercept)}D"]
+    for index, feature in enumerate(features):
+        if feature.levels:
+            by_level = ", ".join(["0D", *islice(literals, feature.levels)])
+            terms.append(f"array({by_level})[_feature_{index}]")
+        else:
+            terms.append(f"{next(literals)} * _feature_{index}")
+    return F.expr(" + ".join(terms))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.hospital_names import distinctive_words, name_words
 from wardbook.functions.text import digits_of, standard_form
-from wardbook.models.learning import with_class_probabilities
+from wardbook.models.learning import Feature, bands, with_class_probabilities
 
 # Names further apart are simply far apart. The limit keeps the cost linear in their length.
 _FAR_APART = 12
-_DISTANCE_STEPS = (0, 1, 2, 3, 5, 8)
+_DISTANCE_BOUNDS = (1, 2, 3, 4, 6, 9)
 
 
 def match_name_pairs(pairs: DataFrame, train_before: date) -> DataFrame:
@@ -36,16 +36,14 @@ def match_name_pairs(pairs: DataFrame, train_before: date) -> DataFrame:
         )
         for form in ("letters", "written_out", "core")
     }
-    distance = F.least("letters", "written_out")
     unshared = [F.array_size(F.array_except(f"words_{a}", f"words_{b}")) for a, b in ("ab", "ba")]
     features = [
-        digits_of("name_a") != digits_of("name_b"),
-        *(distance > step for step in _DISTANCE_STEPS),
-        F.col("core"),
-        F.col("core") == 0,
-        F.least(*unshared, F.lit(4)),
-        F.least(F.greatest(*unshared), F.lit(4)),
-        F.expr("letters_a = '' OR letters_b = ''"),
+        Feature(digits_of("name_a") != digits_of("name_b")),
+        bands(F.least("letters", "written_out"), _DISTANCE_BOUNDS),
+        bands("core", _DISTANCE_BOUNDS),
+        Feature(F.least(*unshared, F.lit(4))),
+        Feature(F.least(F.greatest(*unshared), F.lit(4))),
+        Feature(F.expr("letters_a = '' OR letters_b = ''")),
     ]
     return (
         with_class_probabilities(rows.withColumns(distances), features, classes=2)

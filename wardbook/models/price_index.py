@@ -84,12 +84,14 @@ def _with_response(state: Pinned, cells: DataFrame) -> Pinned:
     moves = replace(state, rows=state.rows.selectExpr("facility_id", f"{move} AS move"))
     means = lookup(cells, moves, "facility_id", "inner").groupBy("diagnosis")
     means = means.agg(F.expr("sum(weight * move) AS mean_move"))
-    absorbed = lookup(cells, means, "diagnosis", "inner").groupBy("facility_id")
-    absorbed = absorbed.agg(F.expr("sum(stays * mean_move) AS absorbed"))
+    absorbed = lookup(cells, means, "diagnosis", "inner").selectExpr(
+        "facility_id", "-stays * mean_move AS response"
+    )
+    direct = state.rows.withColumn("response", F.expr(f"shared_stays * {move}"))
     return pin(
-        state.rows.join(absorbed, "facility_id", "left")
-        .withColumn("response", F.expr(f"shared_stays * {move} - coalesce(absorbed, 0)"))
-        .drop("absorbed"),
+        direct.unionByName(absorbed, allowMissingColumns=True)
+        .groupBy("facility_id")
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in direct.columns[1:])),
         norm=F.expr(f"sum(residual * {move})"),
         curvature=F.expr(f"sum(response * {move})"),
         left=F.expr("sum(abs(residual))"),

@@ -7,23 +7,24 @@ outcome is unknown.
 import math
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.columns import named
 from wardbook.functions.text import fold
 from wardbook.models.learning import (
-    indicators,
-    patient_features,
+    Feature,
+    bands,
+    category,
+    number,
     with_class_probabilities,
-    with_feature_vector,
     with_group_means,
+    with_prediction,
 )
-from wardbook.operators.pinning import pin
-from wardbook.vocabulary import STANDARD_PAYERS, UNKNOWN
+from wardbook.vocabulary import GENDER_RULES, RACE_RULES, STANDARD_PAYERS, UNKNOWN
 
 KNOWN_PAYERS = tuple(payer for payer in STANDARD_PAYERS if payer != UNKNOWN)
+_AGE_BOUNDS = (1, 18, 30, 45, 65, 80)
 _LONGEST_PLAUSIBLE_STAY = 730
 _CHARGES_RANGE = (0.01, 1e10)
 
@@ -31,47 +32,34 @@ _CHARGES_RANGE = (0.01, 1e10)
 def predict_total_charges(stays: DataFrame, train_before: date) -> DataFrame:
     """The typical charges for each stay, to fill in missing bills and to judge new ones.
 
-    The logarithm of the charges is regressed on diagnosis, length of stay, patient and time. Each
+    The logarithm of the charges is regressed on diagnosis, length of stay, age and time. Each
     hospital's price level is then the mean of what that leaves unexplained.
     """
-    days = F.coalesce(
-        *(
-            F.when(length.between(0, _LONGEST_PLAUSIBLE_STAY), length)
-            for length in (F.col("length_of_stay"), F.datediff("discharge_date", "admission_date"))
-        )
-    )
+    lengths = (F.col("length_of_stay"), F.datediff("discharge_date", "admission_date"))
+    days = F.coalesce(*(F.when(n.between(0, _LONGEST_PLAUSIBLE_STAY), n) for n in lengths))
     is_training = (F.col("admission_date") < train_before) & (F.col("total_charges") > 0)
-    rows = _with_diagnosis_key(stays).withColumns(
-        {
-            "days": days,
-            "label": F.when(is_training, F.log("total_charges")),
-            "log_days": F.when(is_training, F.log1p(days)),
-        }
+    rows = (
+        _with_diagnosis_key(stays)
+        .withColumns({"days": days, "label": F.when(is_training, F.log("total_charges"))})
+        .withColumn("log_days", F.when(is_training, F.log1p("days")))
+        .transform(with_group_means, "diagnosis", ["label", "log_days"], smoothing=1)
     )
-    rows = with_group_means(rows, "diagnosis", ["label", "log_days"], smoothing=1)
     years = F.datediff("admission_date", F.lit(train_before)) / 365
     features = [
-        F.col("diagnosis_label"),
-        F.col("diagnosis_log_days"),
-        F.coalesce(F.log1p("days"), "diagnosis_log_days"),
-        *indicators("days", [0, 1]),
-        F.when(years.between(-10, 3), years),
-        *patient_features(),
+        number("diagnosis_label", step=0.05),
+        number(F.log1p("days") - F.col("diagnosis_log_days"), step=0.1),
+        number(F.when(years.between(-10, 3), years), step=0.5),
+        category("days", [0, 1]),
+        bands("age", _AGE_BOUNDS),
     ]
-    kept = ["discharge_id", "facility_id", "total_charges", "label"]
-    prepared = pin(
-        with_feature_vector(rows, features).select(*kept, "features"), training=F.count("label")
-    )
-    if prepared.metrics["training"]:
-        learner = LinearRegression(solver="normal", regParam=1e-3)
-        scored = learner.fit(prepared.rows.where("label IS NOT NULL")).transform(prepared.rows)
-    else:
-        scored = prepared.rows.withColumn("prediction", F.lit(0.0))
-    scored = scored.selectExpr(*kept, "prediction", "label - prediction AS excess")
     lowest, highest = (F.lit(math.log(limit)) for limit in _CHARGES_RANGE)
     log_charges = F.least(F.greatest(F.expr("prediction + facility_id_excess"), lowest), highest)
-    return with_group_means(scored, "facility_id", ["excess"], smoothing=3).select(
-        "discharge_id", "total_charges", F.exp(log_charges).alias("predicted_charges")
+    return (
+        with_prediction(rows, features)
+        .withColumn("excess", F.expr("label - prediction"))
+        .transform(with_group_means, "facility_id", ["excess"], smoothing=3)
+        .where("label IS NULL")
+        .select("discharge_id", "total_charges", F.exp(log_charges).alias("predicted_charges"))
     )
 
 
@@ -80,47 +68,52 @@ def predict_long_stay(stays: DataFrame, train_before: date, long_after: int = 7)
     length = F.col("length_of_stay")
     is_long = F.when(length >= 0, length > long_after)
     label = F.when(F.col("admission_date") < train_before, is_long.cast("int"))
-    rows = _with_diagnosis_key(stays).withColumns({"is_long_stay": is_long, "label": label})
-    rows = with_group_means(rows, "diagnosis", ["label"], smoothing=5)
-    rows = with_group_means(rows, "facility_id", ["label"], smoothing=50)
+    odds = "({0} + 0.001) / (1.001 - {0})".format
     features = [
-        *(_rough_log(f"{rate} / (1.001 - {rate})") for rate in ("diagnosis_label", "facility_id_label")),
-        F.weekday("admission_date") >= 5,
-        *indicators("payer", KNOWN_PAYERS),
-        *patient_features(),
+        number(F.log(F.expr(odds("diagnosis_label"))), step=0.1),
+        number(F.log(F.expr(odds("facility_id_label"))), step=0.2),
+        Feature(F.weekday("admission_date") >= 5),
+        category("payer", KNOWN_PAYERS),
+        bands("age", _AGE_BOUNDS),
     ]
     return (
-        with_class_probabilities(rows, features, classes=2)
+        _with_diagnosis_key(stays)
+        .withColumns({"is_long_stay": is_long, "label": label})
+        .transform(with_group_means, "diagnosis", ["label"], smoothing=5)
+        .transform(with_group_means, "facility_id", ["label"], smoothing=50)
+        .transform(with_class_probabilities, features, classes=2)
         .where("label IS NULL")
         .selectExpr("discharge_id", "is_long_stay", "probabilities[1] AS long_stay_probability")
     )
 
 
 def impute_payer(stays: DataFrame, train_before: date) -> DataFrame:
-    """The likeliest payer of each stay with its probability, beside the stored one if known."""
+    """The likeliest payer of each stay with its probability, beside the stored one if known.
+
+    It is learned from who the patient is and from the payer mix of their hospital.
+    """
     payers = F.lit(list(KNOWN_PAYERS))
     known = F.when(F.col("payer").isin(*KNOWN_PAYERS), F.col("payer"))
     label = F.when(F.col("admission_date") < train_before, F.array_position(payers, known) - 1)
     flags = {f"is_{index}": F.expr(f"int(label = {index})") for index in range(len(KNOWN_PAYERS))}
-    rows = _with_diagnosis_key(stays).withColumns({"known_payer": known, "label": label})
-    rows = rows.withColumns(flags)
-    features = patient_features()
-    for key in ("diagnosis", "facility_id"):
-        rows = with_group_means(rows, key, list(flags), smoothing=30)
-        features += [_rough_log(f"{key}_{flag}") for flag in flags]
+    features = [
+        *(number(F.expr(f"ln(facility_id_{flag} + 0.001)"), step=0.2) for flag in flags),
+        bands("age", _AGE_BOUNDS),
+        category("gender", [gender for gender, _ in GENDER_RULES]),
+        category("race_ethnicity", [race for race, _ in RACE_RULES]),
+    ]
     confidence = F.array_max("probabilities")
     likeliest = F.element_at(payers, F.array_position("probabilities", confidence).cast("int"))
+    proposal = named(predicted_payer=likeliest, confidence=confidence)
     return (
-        with_class_probabilities(rows, features, classes=len(KNOWN_PAYERS))
+        stays.withColumns({"known_payer": known, "label": label})
+        .withColumns(flags)
+        .transform(with_group_means, "facility_id", list(flags), smoothing=30)
+        .transform(with_class_probabilities, features, classes=len(KNOWN_PAYERS))
         .where("label IS NULL")
-        .select("discharge_id", "known_payer", *named(predicted_payer=likeliest, confidence=confidence))
+        .select("discharge_id", "known_payer", *proposal)
     )
 
 
 def _with_diagnosis_key(stays: DataFrame) -> DataFrame:
     return stays.withColumn("diagnosis", fold("primary_diagnosis"))
-
-
-def _rough_log(rate: str) -> Column:
-    """The logarithm in steps of a tenth, finite also at zero."""
-    return F.expr(f"rint(10 * ln({rate} + 0.001)) / 10")

@@ -10,6 +10,7 @@ shares are dropped, and the others are refined in narrower cells until each slot
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ def near_match_links(texts: Pinned, within: Sequence[str], max_edits: int) -> Da
     partitions = int(texts.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     # takes_i says whether slot i stands for a character of this text; cell_i is where it lies.
-    placements = texts.rows.select("id", "text", *within)
+    placements = texts.rows.select("id", "text", *within).repartition(partitions, "id")
     for slot in slots:
         placements = placements.selectExpr(
             "*", f"explode(array(0, 1)) AS takes_{slot}", f"0 AS cell_{slot}"
@@ -45,11 +46,11 @@ def near_match_links(texts: Pinned, within: Sequence[str], max_edits: int) -> Da
     longest = texts.rows.agg(F.max(F.length("text"))).first()[0] or 0
     branching = {1: 16, 2: 4}.get(max_edits, 2)
     widths = [1]
-    while widths[0] * branching <= longest:
+    while widths[0] * branching**2 <= longest:
         widths.insert(0, widths[0] * branching)
 
-    for width in widths:
-        placements = _refine(placements, slots, width, branching)
+    for wider, width in pairwise([widths[0] * branching**2, *widths]):
+        placements = _refine(placements, slots, width, wider // width)
         shape = [*within, "size", *(f"cell_{slot}" for slot in slots), _visible_text(slots, width)]
         # A hash collision in a rough pass only keeps a placement longer; the last pass is exact.
         pattern = F.xxhash64(*shape) if width > 1 else F.struct(*shape)

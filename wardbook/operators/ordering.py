@@ -1,12 +1,14 @@
 """Positions and ranks over a whole table, without moving it to one partition."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.lookup import lookup
-from wardbook.operators.pinning import checkpoint
+from wardbook.operators.pinning import Pinned, checkpoint, pin
 
 
 def number_rows(
@@ -35,38 +37,29 @@ def number_rows(
     return ordered.join(shifts, "_part").select(*rows.columns, number.alias(name))
 
 
-def descending_positions(rows: DataFrame, column: str, bucket_width: float) -> DataFrame:
-    """Per distinct non-null value: its `ties`, the `rows_above` it, and `all_rows` with a value.
+def descending_ranks(rows: DataFrame, bucket_width: float, **ranks: str) -> DataFrame:
+    """Add ranks, given as name=column: 1 plus the rows with a greater value; null for null.
 
-    The running count is taken within buckets of values and across the buckets' totals. Values
-    must have a fixed number of decimals, so that `bucket_width` bounds the size of each window.
+    Distinct values are counted within buckets of `bucket_width` and across the buckets' totals.
+    They must have a fixed number of decimals, so that the width bounds the size of each window.
     """
-    values = (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count("*").alias("ties"))
-        .withColumn("_bucket", F.floor(F.col(column).cast("double") / bucket_width))
-    )
-    buckets = values.groupBy("_bucket").agg(F.sum("ties").alias("size"))
-    across = Window.orderBy(F.desc("_bucket"))
-    everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = buckets.select(
-        "_bucket",
-        (F.sum("size").over(across) - F.col("size")).alias("_offset"),
-        F.sum("size").over(everything).alias("all_rows"),
-    )
-    within = Window.partitionBy("_bucket").orderBy(F.desc(column))
-    rows_above = F.col("_offset") + F.sum("ties").over(within) - F.col("ties")
-    return values.join(offsets, "_bucket").select(
-        column, "ties", rows_above.alias("rows_above"), "all_rows"
-    )
+    ranked = checkpoint(rows)
+    tables = {
+        name: partial(_rank_table, ranked, column, name, bucket_width)
+        for name, column in ranks.items()
+    }
+    for name, table in side_by_side(rows.sparkSession, tables).items():
+        ranked = lookup(ranked, table, ranks[name])
+    return ranked
 
 
-def descending_ranks(rows: DataFrame, bucket_width: float, **ranks: str) -> DataFrame:
-    """Add ranks, given as name=column: 1 plus the rows with a greater value; null for null."""
-    rows = ranked = checkpoint(rows)
-    for name, column in ranks.items():
-        positions = descending_positions(rows, column, bucket_width)
-        rank = (F.col("rows_above") + 1).alias(name)
-        ranked = lookup(ranked, positions.select(column, rank), column)
-    return ranked
+def _rank_table(rows: DataFrame, column: str, name: str, bucket_width: float) -> Pinned:
+    bucket = F.floor(F.col(column).cast("double") / bucket_width).alias("_bucket")
+    values = rows.where(F.isnotnull(column)).select(bucket, column)
+    through = F.sum("count").over(Window.orderBy(F.desc("_bucket")))
+    offsets = values.groupBy("_bucket").count()
+    offsets = offsets.select("_bucket", (through - F.col("count")).alias("_above"))
+    within = F.sum("count").over(Window.partitionBy("_bucket").orderBy(F.desc(column)))
+    rank = F.col("_above") + within - F.col("count") + 1
+    counts = values.groupBy("_bucket", column).count()
+    return pin(counts.join(offsets, "_bucket").select(column, rank.alias(name)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardbook.dimensions.facilities import resolve_facility
 from wardbook.facts.amendments import (
+    RESUBMITTED_COLUMNS,
     apply_corrections,
     apply_resubmissions,
     latest_corrections,
@@ -22,7 +23,7 @@ from wardbook.facts.copies import without_reloaded_copies
 from wardbook.facts.repair import fill_age_group, with_age_group_field
 from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.lookup import lookup
-from wardbook.operators.pinning import pin
+from wardbook.operators.pinning import checkpoint, pin
 from wardbook.plans.load import FACT, stage_new_stays, stage_repairs
 from wardbook.plans.setup import rules_of
 from wardbook.quality.checks import with_failed_rules
@@ -40,14 +41,10 @@ def validate_and_publish(warehouse: Warehouse) -> DataFrame:
     checked = with_failed_rules(
         warehouse.read(FACT), warehouse.read("facilities"), rules_of(warehouse, FACT)
     )
-    parts = {
-        FACT: checked.where("failed_rules IS NULL").drop("failed_rules"),
-        QUARANTINE_TABLE: checked.where("failed_rules IS NOT NULL"),
-    }
-    passed, failed = warehouse.stage_all(**parts).values()
-    warehouse.publish({FACT: passed, QUARANTINE_TABLE: warehouse.extended(QUARANTINE_TABLE, failed)})
-    both = passed.read().unionByName(failed.read(), allowMissingColumns=True)
-    return both.withColumn("is_published", F.isnull("failed_rules"))
+    passed, failed = warehouse.stage_divided(FACT, checked, F.isnull("failed_rules"))
+    quarantine = warehouse.extended(QUARANTINE_TABLE, failed)
+    warehouse.publish({FACT: passed.without("failed_rules"), QUARANTINE_TABLE: quarantine})
+    return passed.read().union(failed.read()).withColumn("is_published", F.isnull("failed_rules"))
 
 
 def repair_out_of_range(warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -106,16 +103,19 @@ def upsert_by_source_id(warehouse: Warehouse, staging: DataFrame, run_time: date
     Facilities are looked up as they are. Rows without a source id are set aside.
     """
     fact = warehouse.table(FACT)
-    latest = clean_rows(latest_submissions(staging))
-    resubmitted = pin(resubmitted_values(resolve_facility(latest, warehouse.read("facilities"), staging)))
+    stored_ids = fact.read().select("source_row_id").distinct().withColumn("is_stored", F.lit(True))
+    # The winners come out of their aggregation partitioned by id, ready for this join.
+    latest = latest_submissions(staging).join(stored_ids, "source_row_id", "left")
+    resolved = resolve_facility(clean_rows(latest), warehouse.read("facilities"), senders=staging)
+    sent = checkpoint(resolved.select("source_row_id", "is_stored", *RESUBMITTED_COLUMNS))
+    unseen = sent.where("is_stored IS NULL")
 
     def amend() -> tuple[StoredTable, StoredTable]:
-        touched, untouched = fact.split_by_key(resubmitted, ["source_row_id"])
-        amended = apply_resubmissions(touched.read(), resubmitted, run_time)
+        resent = pin(resubmitted_values(sent.where("is_stored")))
+        touched, untouched = fact.split_by_key(resent, ["source_row_id"])
+        amended = apply_resubmissions(touched.read(), resent, run_time)
         return warehouse.stage(FACT, amended), untouched
 
-    stored_ids = fact.read().select("source_row_id").distinct()
-    unseen = resubmitted.rows.join(stored_ids, "source_row_id", "anti").select("source_row_id", "new.*")
     steps = {
         "amend": amend,
         "insert": partial(stage_new_stays, warehouse, fact, unseen, run_time),

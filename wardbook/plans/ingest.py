@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardbook.schemas import STAGING_TEXT_COLUMNS
 from wardbook.sources.deliveries import read_numbered_lines, read_parquet_delivery
 from wardbook.sources.warehouse import Warehouse
-from wardbook.staging.csv_records import LINE_COLUMNS, parse_lines
+from wardbook.staging.csv_records import parse_lines
 
 STAGING_TABLE = "stg_discharges"
 QUARANTINE_TABLE = "quarantined_lines"
@@ -29,16 +29,13 @@ def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     Staging rows keep their file name and line number. Returns every line with its status.
     """
-    parsed, origin = parse_lines(lines), ["file_name", "line_no"]
     is_ok = F.col("line_status") == "ok"
-    tables = {
-        STAGING_TABLE: parsed.where(is_ok).select(*STAGING_TEXT_COLUMNS, *origin),
-        QUARANTINE_TABLE: parsed.where(~is_ok).select(*LINE_COLUMNS, "line_status"),
-    }
-    warehouse.publish(warehouse.stage_all(**tables))
-    return (
-        warehouse.read(STAGING_TABLE)
-        .withColumn("line_status", F.lit("ok"))
-        .unionByName(warehouse.read(QUARANTINE_TABLE), allowMissingColumns=True)
-        .select(*origin, "line_status", *STAGING_TEXT_COLUMNS)
+    parsed = parse_lines(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text")))
+    readable, damaged = warehouse.stage_divided(STAGING_TABLE, parsed, is_ok)
+    warehouse.publish(
+        {
+            STAGING_TABLE: readable.without("line_text", "line_status"),
+            QUARANTINE_TABLE: damaged.without(*STAGING_TEXT_COLUMNS),
+        }
     )
+    return readable.read().union(damaged.read()).drop("line_text")

@@ -15,7 +15,7 @@ from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -140,6 +140,15 @@ class Warehouse:
         rows.write.save(path, file_format, partitionBy=partition_by, **_WRITE_OPTIONS[file_format])
         return StoredTable(self.spark, rows.schema.toNullable(), (path,), file_format)
 
+    def stage_divided(
+        self, name: str, rows: DataFrame, passes: Column
+    ) -> tuple[StoredTable, StoredTable]:
+        """Stage the rows that pass a test and those that don't as two tables, in a single pass."""
+        verdicts = rows.withColumn("_passed", F.coalesce(passes, F.lit(False)))
+        both = self.stage(name, verdicts, partition_by=["_passed"]).without("_passed")
+        folders = (f"{both.paths[0]}/_passed={verdict}" for verdict in ("true", "false"))
+        return tuple(replace(both, paths=(path,) if self._folder.has(path) else ()) for path in folders)
+
     def stage_all(self, **tables: DataFrame) -> dict[str, StoredTable]:
         return side_by_side(
             self.spark, {name: partial(self.stage, name, rows) for name, rows in tables.items()}

@@ -88,8 +88,8 @@ def clean_age(staging: DataFrame) -> DataFrame:
 
 def normalize_gender(staging: DataFrame, rules: LabelRules = GENDER_RULES) -> DataFrame:
     """Add `gender` by the whole trimmed label; Unknown if no rule lists it."""
-    folded = staging.withColumn("gender", fold(F.trim("gender_raw")))
-    return folded.withColumn("gender", label_by_whole_text("gender", rules, UNKNOWN))
+    label = label_by_whole_text("gender", rules, UNKNOWN)
+    return _with_folded(staging, "gender").withColumn("gender", label)
 
 
 def normalize_race_ethnicity(staging: DataFrame, rules: LabelRules = RACE_RULES) -> DataFrame:
@@ -97,17 +97,16 @@ def normalize_race_ethnicity(staging: DataFrame, rules: LabelRules = RACE_RULES)
 
     The default rules misfile some common answers; `EXTENDED_RACE_RULES` corrects them.
     """
+    is_answered = F.trim("race_ethnicity_raw") != ""
+    label = F.when(is_answered, label_by_substring("race_ethnicity", rules, OTHER))
     folded = staging.withColumn("race_ethnicity", fold("race_ethnicity_raw"))
-    label = F.when(trim_to_null("race_ethnicity_raw").isNull(), UNKNOWN).otherwise(
-        label_by_substring("race_ethnicity", rules, OTHER)
-    )
-    return folded.withColumn("race_ethnicity", label)
+    return folded.withColumn("race_ethnicity", label.otherwise(UNKNOWN))
 
 
 def normalize_payer(staging: DataFrame, rules: LabelRules = PAYER_RULES) -> DataFrame:
     """Add `payer` by the whole trimmed label; Other if it is blank or no rule lists it."""
-    folded = staging.withColumn("payer", fold(F.trim("payer_raw")))
-    return folded.withColumn("payer", label_by_whole_text("payer", rules, OTHER))
+    label = label_by_whole_text("payer", rules, OTHER)
+    return _with_folded(staging, "payer").withColumn("payer", label)
 
 
 def clean_text(staging: DataFrame) -> DataFrame:
@@ -124,3 +123,8 @@ def clean_charges(staging: DataFrame) -> DataFrame:
     """Add `total_charges` as an exact amount, negative ones included."""
     bare = staging.withColumn("total_charges", without_money_marks("total_charges_raw"))
     return bare.withColumn("total_charges", parse_amount("total_charges"))
+
+
+def _with_folded(staging: DataFrame, name: str) -> DataFrame:
+    """In two steps, as Spark would otherwise repeat the trimming in each branch of the fold."""
+    return staging.withColumn(name, F.trim(f"{name}_raw")).withColumn(name, fold(name))

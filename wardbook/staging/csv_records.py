@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.csv_lines import split_fields, unquote, without_byte_order_mark
+from wardbook.functions.csv_lines import field_text, split_fields, without_byte_order_mark
 from wardbook.operators.lookup import lookup
 from wardbook.schemas import STAGING_TEXT_COLUMNS
 
@@ -17,40 +17,36 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Only ok lines have values; an empty field and a column that the file lacks are null.
     """
     status = (
-        F.when(F.isnull("header_text"), "no_header")
+        F.when(F.isnull("field_count"), "no_header")
         .when(F.expr("line_text = ''"), "empty")
         .when(F.expr("line_text = header_text"), "repeated_header")
         .when(F.expr("array_size(fields) = field_count"), "ok")
         .otherwise("malformed")
     )
-    values = F.transform(
-        F.when(F.col("line_status") == "ok", F.col("positions")),
-        lambda position: F.nullif(unquote(F.get("fields", position)), F.lit("")),
-    )
+    picked = {
+        name: F.expr(f"get(fields, positions[{index}])")
+        for index, name in enumerate(STAGING_TEXT_COLUMNS)
+    }
+    values = (F.when(F.col(name) != "", field_text(name)).alias(name) for name in picked)
     return (
         lookup(lines.where("line_no <> 1"), _headers(lines), "file_name")
         .withColumn("fields", split_fields("line_text"))
         .withColumn("line_status", status)
-        .withColumn("values", values)
-        .selectExpr(
-            *LINE_COLUMNS,
-            "line_status",
-            *(f"`values`[{index}] AS {name}" for index, name in enumerate(STAGING_TEXT_COLUMNS)),
-        )
+        .withColumn("fields", F.expr("if(line_status = 'ok', fields, NULL)"))
+        .withColumns(picked)
+        .select(*LINE_COLUMNS, "line_status", *values)
     )
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """Per file with a readable header: the position of each staging column, or -1 if absent."""
+    """Per file: the position of each staging column, -1 if absent; null if it is unreadable."""
     names = F.transform(
-        split_fields(without_byte_order_mark("line_text")),
-        lambda field: F.lower(F.trim(unquote(field))),
+        split_fields(without_byte_order_mark("line_text")), lambda field: F.lower(F.trim(field))
     )
     positions = (f"int(array_position(names, '{name}')) - 1" for name in STAGING_TEXT_COLUMNS)
     return (
         lines.where("line_no = 1")
         .withColumn("names", names)
-        .where("names IS NOT NULL")
         .selectExpr(
             "file_name",
             "line_text AS header_text",
