@@ -13,6 +13,7 @@ from wardbook.operators.graphs import connected_components
 from wardbook.operators.lookup import lookup
 from wardbook.operators.near_matches import near_match_links
 from wardbook.operators.pinning import Pinned, checkpoint, pin
+from wardbook.operators.projection import computed_once
 
 MAX_EDITS = 2
 COMPARABLE = ("county_key", "digits")
@@ -53,7 +54,7 @@ def standard_names(facilities: DataFrame, text: Column) -> tuple[DataFrame, Pinn
     A text's id is its smallest facility id. Matching works on the distinct texts, so any number of
     facilities with one name cost no more than a single one.
     """
-    members = facilities.withColumns({"county_key": fold("county_code"), "text": text})
+    members = computed_once(facilities, {"county_key": fold("county_code"), "text": text})
     names = pin(
         members.where("text <> ''")
         .groupBy("county_key", "text")

@@ -7,6 +7,7 @@ from wardbook.dimensions.duplicates import COMPARABLE, MAX_EDITS, label_clusters
 from wardbook.functions.hospital_names import distinctive_words, name_words, without_site
 from wardbook.operators.lookup import lookup
 from wardbook.operators.near_matches import near_match_links
+from wardbook.operators.pinning import checkpoint
 
 
 def group_into_systems(facilities: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -18,11 +19,14 @@ def group_into_systems(facilities: DataFrame, max_edits: int = MAX_EDITS) -> Dat
     facilities connected that way. Namesakes in different counties stay apart, since unrelated
     hospitals often share a name.
     """
+    readings = {
+        "written_out": F.array_join("words", ""),
+        "core": F.array_join(distinctive_words("words"), ""),
+    }
     worded = facilities.withColumn("words", name_words(without_site("facility_name")))
-    members, names = standard_names(worded, F.array_join("words", ""))
-    cores = members.select(
-        "id", "county_key", F.array_join(distinctive_words("words"), "").alias("core")
-    ).where("core <> ''")
+    read = checkpoint(worded.withColumns(readings).drop("words"))
+    members, names = standard_names(read, F.col("written_out"))
+    cores = members.select("id", "county_key", "core").where("core <> ''")
     first_per_core = cores.groupBy("county_key", "core").agg(F.min("id").alias("match_id"))
     renamed = lookup(cores, first_per_core, ["county_key", "core"]).where("match_id < id")
     links = near_match_links(names, COMPARABLE, max_edits).union(

@@ -22,6 +22,7 @@ from wardbook.functions.columns import ColumnOrName, as_column
 from wardbook.operators.literals import literal_table
 from wardbook.operators.lookup import lookup
 from wardbook.operators.pinning import checkpoint, pin
+from wardbook.operators.projection import computed_once
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,7 @@ def with_class_probabilities(
     scores = {f"_class_{label}": _linear_score(*row, features) for label, row in enumerate(weights)}
     odds = {name: F.expr(f"exp({name} - greatest({', '.join(scores)}))") for name in scores}
     shares = F.array(*(F.expr(f"{name} / ({' + '.join(odds)})") for name in odds))
-    scored = rows.withColumns(scores).withColumns(odds).withColumn("probabilities", shares)
+    scored = computed_once(rows, scores).withColumns(odds).withColumn("probabilities", shares)
     return scored.drop(*names, *scores)
 
 

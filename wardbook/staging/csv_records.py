@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.csv_lines import field_text, split_fields, without_byte_order_mark
 from wardbook.operators.lookup import lookup
+from wardbook.operators.projection import computed_once
 from wardbook.schemas import STAGING_TEXT_COLUMNS
 
 LINE_COLUMNS = ("file_name", "line_no", "line_text")
@@ -30,7 +31,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     values = (F.when(F.col(name) != "", field_text(name)).alias(name) for name in picked)
     return (
         lookup(lines.where("line_no <> 1"), _headers(lines), "file_name")
-        .withColumn("fields", split_fields("line_text"))
+        .transform(computed_once, {"fields": split_fields("line_text")})
         .withColumn("line_status", status)
         .withColumn("fields", F.expr("if(line_status = 'ok', fields, NULL)"))
         .withColumns(picked)
