@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_table, connect
 from tests.made_up import arrow_table, awkward_tables, rows_of
-from wardbook.plans.fact_upkeep import UNMATCHED_TABLE
+from wardbook.plans.fact_steps import UNMATCHED_TABLE
 from wardbook.plans.setup import adopt_tables
 from wardbook.queries.catalog import sql_definition
 from wardbook.sources.warehouse import Warehouse

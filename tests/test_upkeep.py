@@ -8,6 +8,7 @@ from tests.made_up import LONG_AGO, NOW, records, rows_of, table, warehouse_of
 from wardbook.constraints import ConstraintViolation
 from wardbook.dimensions.key_changes import COUNTY_KEY, FACILITY_KEY
 from wardbook.plans import dimension_upkeep, fact_upkeep, setup
+from wardbook.plans.fact_steps import UNMATCHED_TABLE
 from wardbook.schemas import SCHEMAS
 from wardbook.sources.tables import read_table
 from wardbook.sources.warehouse import Warehouse
@@ -70,7 +71,7 @@ def test_a_correction_rewrites_one_file_and_strays_are_set_aside(spark, tmp_path
     stays = warehouse.read("discharges")
     assert len(files - set(stays.inputFiles())) == 1
     assert rows_of(stays.where("payer = 'Other'"), "discharge_id updated_at") == [(4, NOW)]
-    assert rows_of(warehouse.read(fact_upkeep.UNMATCHED_TABLE), "correction_id") == [(2,)]
+    assert rows_of(warehouse.read(UNMATCHED_TABLE), "correction_id") == [(2,)]
 
 
 def test_a_resent_age_moves_the_age_group_and_ids_are_not_reused(spark, tmp_path):

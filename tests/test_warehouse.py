@@ -10,6 +10,7 @@ from tests.made_up import LONG_AGO, NOW, records, rows_of, table, warehouse_of
 from wardbook.analytics.filters import slice_by_admission_period
 from wardbook.constraints import RULES
 from wardbook.plans import publish, setup
+from wardbook.plans.audit import rules_of
 from wardbook.schemas import SCHEMAS, WAREHOUSE_TABLES
 from wardbook.sources.warehouse import Warehouse
 
@@ -48,6 +49,15 @@ def test_a_split_puts_each_file_on_exactly_one_side(spark, tmp_path, folder):
     assert rows_of(others.read()) == [(n,) for n in range(10, 30)]
 
 
+def test_compacting_keeps_rows_and_notes_in_fewer_files(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    scattered = warehouse.stage("n", spark.range(0, 40, numPartitions=10))
+    warehouse.publish({"n": scattered}, {"n": {"last_id": 39}})
+    publish.compact(warehouse, "n")
+    assert rows_of(warehouse.read("n")) == rows_of(scattered.read())
+    assert len(warehouse.read("n").inputFiles()) == 1 and warehouse.note("n", "last_id") == 39
+
+
 def test_creating_a_warehouse_gives_the_same_whatever_was_there(spark, tmp_path, adopted):
     fresh = Warehouse(spark, tmp_path / "fresh")
     for warehouse in (fresh, adopted, adopted):
@@ -59,7 +69,7 @@ def test_creating_a_warehouse_gives_the_same_whatever_was_there(spark, tmp_path,
     assert sum(row[4] for row in described) == 13
     for name in WAREHOUSE_TABLES:
         assert spark.read.parquet(*fresh.table(name).paths).schema == SCHEMAS[name]
-        assert fresh.note(name, "rules") and setup.rules_of(fresh, name) == RULES[name]
+        assert fresh.note(name, "rules") and rules_of(fresh, name) == RULES[name]
 
 
 def test_seeding_adds_only_what_is_missing_and_only_once(spark, tmp_path):

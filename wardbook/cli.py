@@ -84,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("requests", help="Parquet change requests")
     job("publish", _publish).add_argument("--format", choices=_FORMATS, default="parquet")
     job("lay-out", _lay_out)
+    job("compact", _compact).add_argument("table")
     stream = job("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("feed", help="the folder in which Parquet files arrive")
@@ -189,6 +190,11 @@ def _lay_out(warehouse: Warehouse, arguments: Arguments) -> None:
     publish.publish_fact_by_year(warehouse)
 
 
+def _compact(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Rewrite a table that many small changes have left in many small files."""
+    publish.compact(warehouse, arguments.table)
+
+
 def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
     """Keep a table current from arriving files, resuming from saved progress."""
     start, table = _STREAMS[arguments.name]

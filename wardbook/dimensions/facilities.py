@@ -115,21 +115,26 @@ def with_county(stays: DataFrame, facilities: DataFrame, counties: DataFrame) ->
 
 def _locate(senders: DataFrame, counties: DataFrame) -> DataFrame:
     """The senders that name a hospital, with the `county` found by code, else by name."""
-    by_code = counties.select(*named(code_key=fold("county_code"), by_code="county_code"))
-    by_name = counties.select(*named(county_key=fold("county_name"), by_name="county_code"))
-    fallback = by_code.where(F.col("code_key") == UNKNOWN_CODE).agg(F.min("by_code")).scalar()
+    known = pin(
+        counties.select(
+            "county_code", *named(code_key=fold("county_code"), county_key=fold("county_name"))
+        ),
+        fallback=F.min(F.when(F.col("code_key") == UNKNOWN_CODE, F.col("county_code"))),
+    )
     keys = {
         "name_key": fold("name"),
         "code_key": fold(trim_to_null("county_code_raw")),
         "county_key": fold(F.coalesce(trim_to_null("county_name_raw"), F.lit(UNKNOWN))),
     }
-    county = F.coalesce("by_code", "by_name", fallback, F.lit(UNKNOWN_CODE))
+    county = F.coalesce("by_code", "by_name", F.lit(known.metrics["fallback"] or UNKNOWN_CODE))
     return (
         senders.withColumn("name", F.trim("facility_name_raw"))
         .where("name <> ''")
         .withColumns(keys)
-        .join(by_code, "code_key", "left")
-        .join(by_name, "county_key", "left")
+        .transform(lookup, known.renamed(code_key="code_key", by_code="county_code"), "code_key")
+        .transform(
+            lookup, known.renamed(county_key="county_key", by_name="county_code"), "county_key"
+        )
         .select("name", "name_key", county.alias("county"), "staging_rows")
     )
 

@@ -20,5 +20,11 @@ def with_unique_ids(rows: DataFrame, after: int) -> DataFrame:
 
 
 def with_ids_in_arrival_order(staging: DataFrame, after: int) -> DataFrame:
-    """Add consecutive ids above `after`, by time of arrival and then source id. This sorts."""
-    return number_rows(staging, ["received_at", "source_row_id"], "discharge_id", after)
+    """Add consecutive ids above `after`, by time of arrival and then source id. This sorts.
+
+    Rows equal in both are told apart by their place in the input, so that even a mass of copies
+    spreads over many tasks. Pass a stored table, where a retried task finds the same places.
+    """
+    placed = staging.withColumn("_place", F.monotonically_increasing_id())
+    order = ["received_at", "source_row_id", "_place"]
+    return number_rows(placed, order, "discharge_id", after).drop("_place")

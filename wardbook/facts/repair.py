@@ -5,11 +5,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from wardbook.constraints import MAX_AGE
 from wardbook.functions.labels import age_group
-from wardbook.schemas import TEXT
 
 # When each value is impossible. A very long stay is suspect but not impossible, and is kept.
 _IMPOSSIBLE = {
@@ -40,22 +38,13 @@ def update_values(stays: DataFrame, values: Mapping[str, Column], run_time: date
     return changed.withColumn("updated_at", stamp)
 
 
+def lacking_age_group(stays: DataFrame) -> DataFrame:
+    return stays.where("age_group IS NULL AND age IS NOT NULL")
+
+
 def fill_age_group(stays: DataFrame) -> DataFrame:
-    """Give stays without an age group the one of their stored age, adding the column if absent.
+    """Give stays without an age group the one of their stored age.
 
     A group that a load derived from an impossible raw age is kept, though that age is now null.
     """
-    widened = stays.to(with_age_group_field(stays.schema))
-    return widened.withColumn("age_group", F.coalesce("age_group", age_group("age")))
-
-
-def with_age_group_field(schema: StructType) -> StructType:
-    return with_field(schema, StructField("age_group", TEXT), after="age")
-
-
-def with_field(schema: StructType, field: StructField, after: str) -> StructType:
-    """The schema with a field added directly after another, unless it already has that name."""
-    if field.name in schema.names:
-        return schema
-    position = schema.names.index(after) + 1
-    return StructType([*schema.fields[:position], field, *schema.fields[position:]])
+    return stays.withColumn("age_group", F.coalesce("age_group", age_group("age")))

@@ -20,6 +20,7 @@ from wardbook.operators.pinning import Pinned, checkpoint
 
 # Up to this many texts, even a placement that all of them share fits in one task.
 MAX_TEXTS_PER_WINDOW = 250_000
+_MIN_TEXTS_PER_TASK = 200
 
 
 def near_match_links(texts: Pinned, within: Sequence[str], max_edits: int) -> DataFrame:
@@ -32,7 +33,8 @@ def near_match_links(texts: Pinned, within: Sequence[str], max_edits: int) -> Da
     if max_edits < 1:
         return texts.rows.selectExpr("id", "id AS match_id").limit(0)
     slots = range(max_edits)
-    partitions = int(texts.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_partitions = int(texts.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most_partitions, 1 + texts.count // _MIN_TEXTS_PER_TASK)
 
     # takes_i says whether slot i stands for a character of this text; cell_i is where it lies.
     placements = texts.rows.select("id", "text", *within).repartition(partitions, "id")

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardbook.functions.columns import named
 from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.lookup import lookup
 from wardbook.operators.pinning import Pinned, checkpoint, pin
@@ -16,20 +17,13 @@ def number_rows(
 ) -> DataFrame:
     """Add the numbers `after` + 1, + 2 and so on in the given order, without gaps.
 
-    The rows are sorted across partitions and checkpointed. Each partition then counts on from the
-    rows before it. Tied rows are told apart by input position, so that a large tie spreads over
-    tasks; rows that can tie should come from a stored table, where a retry finds the same order.
+    The rows are sorted across partitions and checkpointed, which fixes each row's place even if
+    an executor is lost later. Each partition then counts on from the rows before it. Rows that tie
+    in the order share a partition, so the order should tell most rows apart.
     """
-    ordered = checkpoint(
-        rows.withColumn("_arrival", F.monotonically_increasing_id())
-        .orderBy(*order, "_arrival")
-        .select(
-            *rows.columns,
-            F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().alias("_position"),
-        )
-    )
-    parts = ordered.groupBy("_part").agg(F.count("*").alias("size"), F.min("_position").alias("low"))
+    place = named(_part=F.spark_partition_id(), _position=F.monotonically_increasing_id())
+    ordered = checkpoint(rows.orderBy(*order).select("*", *place))
+    parts = ordered.groupBy("_part").agg(*named(size=F.count("*"), low=F.min("_position")))
     rows_before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
     # One row per partition, so the size is bounded by a setting rather than by the data.
     shifts = F.broadcast(parts.select("_part", (rows_before - F.col("low")).alias("_shift")))

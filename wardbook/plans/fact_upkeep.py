@@ -3,7 +3,6 @@
 Where a job concerns only some stays, only the files that hold them are rewritten.
 """
 
-from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -11,28 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.dimensions.facilities import resolve_facility
-from wardbook.facts.amendments import (
-    RESUBMITTED_COLUMNS,
-    apply_corrections,
-    apply_resubmissions,
-    latest_corrections,
-    resubmitted_values,
-    unmatched_corrections,
-)
+from wardbook.facts.amendments import RESUBMITTED_COLUMNS, apply_resubmissions, resubmitted_values
 from wardbook.facts.copies import without_reloaded_copies
-from wardbook.facts.repair import fill_age_group, with_age_group_field
+from wardbook.facts.repair import fill_age_group, lacking_age_group
 from wardbook.operators.concurrency import side_by_side
-from wardbook.operators.lookup import lookup
 from wardbook.operators.pinning import checkpoint, pin
-from wardbook.plans.load import FACT, stage_new_stays, stage_repairs
-from wardbook.plans.setup import rules_of
+from wardbook.plans.audit import rules_of
+from wardbook.plans.fact_steps import (
+    stage_corrections,
+    stage_new_stays,
+    stage_repairs,
+    stage_set_aside,
+    with_age_group_column,
+)
 from wardbook.quality.checks import with_failed_rules
+from wardbook.schemas import FACT
 from wardbook.sources.warehouse import StoredTable, Warehouse
 from wardbook.staging.cleaning import clean_rows
 from wardbook.staging.submissions import latest_submissions, rows_without_source_id
 
 QUARANTINE_TABLE = "quarantined_discharges"
-UNMATCHED_TABLE = "unmatched_corrections"
 UNIDENTIFIED_TABLE = "rows_without_source_id"
 
 
@@ -56,9 +53,7 @@ def repair_out_of_range(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 def backfill_age_group(warehouse: Warehouse) -> DataFrame:
     """Add `age_group` after `age` if it is absent, and fill it where it is missing."""
-    fact = warehouse.table(FACT)
-    fact = replace(fact, schema=with_age_group_field(fact.schema))
-    lacking, filled = fact.split(lambda stays: stays.where("age_group IS NULL AND age IS NOT NULL"))
+    lacking, filled = with_age_group_column(warehouse.table(FACT)).split(lacking_age_group)
     warehouse.publish({FACT: filled + warehouse.stage(FACT, fill_age_group(lacking.read()))})
     return warehouse.read(FACT)
 
@@ -77,26 +72,6 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, run_time: da
     return stays
 
 
-def stage_corrections(
-    warehouse: Warehouse, fact: StoredTable, corrections: DataFrame, run_time: datetime
-) -> tuple[dict[str, StoredTable], DataFrame]:
-    """The tables to publish for `merge_corrections`, and the stays with `is_changed`."""
-
-    def merge() -> tuple[StoredTable, StoredTable]:
-        latest = pin(latest_corrections(corrections))
-        touched, untouched = fact.split_by_key(latest, ["discharge_id"])
-        return warehouse.stage(FACT, apply_corrections(touched.read(), latest, run_time)), untouched
-
-    def set_aside() -> StoredTable:
-        unmatched = unmatched_corrections(corrections, fact.read())
-        return _stage_set_aside(warehouse, UNMATCHED_TABLE, unmatched)
-
-    steps = side_by_side(warehouse.spark, {FACT: merge, UNMATCHED_TABLE: set_aside})
-    merged, untouched = steps[FACT]
-    stays = merged.read().unionByName(untouched.read().withColumn("is_changed", F.lit(False)))
-    return {**steps, FACT: untouched + merged}, stays
-
-
 def upsert_by_source_id(warehouse: Warehouse, staging: DataFrame, run_time: datetime) -> DataFrame:
     """Load the latest row per source id, amending the stays that have it instead of doubling them.
 
@@ -120,7 +95,7 @@ def upsert_by_source_id(warehouse: Warehouse, staging: DataFrame, run_time: date
         "amend": amend,
         "insert": partial(stage_new_stays, warehouse, fact, unseen, run_time),
         "set aside": partial(
-            _stage_set_aside, warehouse, UNIDENTIFIED_TABLE, rows_without_source_id(staging)
+            stage_set_aside, warehouse, UNIDENTIFIED_TABLE, rows_without_source_id(staging)
         ),
     }
     (amended, untouched), new, unidentified = side_by_side(warehouse.spark, steps).values()
@@ -132,12 +107,3 @@ def upsert_by_source_id(warehouse: Warehouse, staging: DataFrame, run_time: date
         .unionByName(untouched.read().withColumn("outcome", F.lit("untouched")))
         .unionByName(new.table.read().withColumn("outcome", F.lit("inserted")))
     )
-
-
-def _stage_set_aside(warehouse: Warehouse, name: str, rows: DataFrame) -> StoredTable:
-    """The table with those rows added that it doesn't hold yet, so a rerun adds nothing."""
-    if name in warehouse:
-        held = warehouse.read(name).distinct()
-        columns = [column for column in rows.columns if column in held.columns]
-        rows = lookup(rows, held, columns, "anti", match_nulls=True)
-    return warehouse.extended(name, warehouse.stage(name, rows))

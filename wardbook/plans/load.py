@@ -5,72 +5,67 @@ recorded in the release that publishes it. Running the load again then skips wha
 it can be restarted after a stop at any point without doubling a stay or changing an id.
 """
 
-import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.analytics.geography import top_burden
-from wardbook.constraints import ConstraintViolation
 from wardbook.dimensions.counties import count_senders, upsert_counties
 from wardbook.dimensions.facilities import resolve_facility, upsert_facilities
-from wardbook.facts.ids import highest_discharge_id, with_unique_ids
-from wardbook.facts.repair import needing_repair, null_impossible_values, with_age_group_field
 from wardbook.functions.columns import named
 from wardbook.functions.labels import first_match
 from wardbook.functions.text import fold
 from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.pinning import checkpoint
-from wardbook.plans.setup import rules_of
-from wardbook.quality.checks import count_violations
+from wardbook.plans.audit import audit
+from wardbook.plans.fact_steps import (
+    NewStays,
+    stage_new_stays,
+    stage_repairs,
+    with_age_group_column,
+)
 from wardbook.quality.health import health_report
+from wardbook.schemas import FACT
 from wardbook.sources.warehouse import StoredTable, Warehouse
 from wardbook.staging.cleaning import clean_rows
 from wardbook.vocabulary import PAYER_RULES, RACE_RULES, LabelRules
 
-logger = logging.getLogger(__name__)
-
-FACT = "discharges"
 HEALTH_TABLE = "qa_health"
 BURDEN_TABLE = "qa_top_burden"
 
 
-@dataclass(frozen=True)
-class NewStays:
-    """Staged stays whose ids lie above `after_id`, up to `last_id`."""
-
-    table: StoredTable
-    after_id: int
-    last_id: int
-
-    @property
-    def notes(self) -> dict[str, int]:
-        """What to publish with the fact, so that the next job needn't scan it for the last id."""
-        return {"last_id": self.last_id}
-
-
 @dataclass(frozen=True)
 class Load:
-    """One load of staging rows into a warehouse."""
+    """One load of staging rows into a warehouse.
+
+    New stays are always audited. The dimensions are audited only on request, since adopted ones
+    may have had faults from the start.
+    """
 
     warehouse: Warehouse
     staging: DataFrame
     run_time: datetime
     load_id: str | None = None
+    audits_dimensions: bool = False
     race_rules: LabelRules = RACE_RULES
     payer_rules: LabelRules = PAYER_RULES
 
     def run(self) -> None:
-        """Upsert the dimensions, then append one stay per row, skipping any finished step."""
+        """Upsert the dimensions, append one cleaned stay per row, and repair the older stays."""
         if self._has_published(FACT):
             return
-        senders = self.senders()
-        if not self._has_published("facilities"):
-            self.upsert_dimensions(senders)
-        self.append_stays(senders)
+        warehouse = self.warehouse
+        fact = with_age_group_column(warehouse.table(FACT))
+        steps = {
+            "new": partial(self._stage_stays, fact),
+            "old": partial(stage_repairs, warehouse, fact, self.run_time),
+        }
+        new, (repaired, sound) = side_by_side(warehouse.spark, steps).values()
+        record = self._record(FACT, after_id=new.after_id, last_id=new.last_id)
+        warehouse.publish({FACT: sound + repaired + new.table}, {FACT: {**new.notes, **record}})
 
     def senders(self) -> DataFrame:
         return checkpoint(count_senders(self.staging))
@@ -83,30 +78,20 @@ class Load:
             warehouse.read("facilities"), senders, counties.read(), self.run_time
         )
         facilities = warehouse.stage("facilities", upserted)
-        warehouse.publish(
-            {"counties": counties, "facilities": facilities.without("outcome")},
-            notes={"facilities": self._record("facilities")},
-        )
+        staged = {"counties": counties, "facilities": facilities.without("outcome")}
+        if self.audits_dimensions:
+            audit(warehouse, staged)
+        warehouse.publish(staged, notes={"facilities": self._record("facilities")})
         return facilities.read()
 
-    def append_stays(self, senders: DataFrame) -> None:
-        """Publish the cleaned stays if they pass the fact's rules, and repair the older ones."""
-        warehouse = self.warehouse
-        fact = warehouse.table(FACT)
-        fact = replace(fact, schema=with_age_group_field(fact.schema))
-        steps = {
-            "new": partial(self._stage_audited_stays, fact, senders),
-            "old": partial(stage_repairs, warehouse, fact, self.run_time),
-        }
-        new, (repaired, sound) = side_by_side(warehouse.spark, steps).values()
-        record = self._record(FACT, after_id=new.after_id, last_id=new.last_id)
-        warehouse.publish({FACT: sound + repaired + new.table}, {FACT: {**new.notes, **record}})
-
-    def _stage_audited_stays(self, fact: StoredTable, senders: DataFrame) -> NewStays:
+    def _stage_stays(self, fact: StoredTable) -> NewStays:
+        senders = self.senders()
+        if not self._has_published("facilities"):
+            self.upsert_dimensions(senders)
         cleaned = clean_rows(self.staging, self.race_rules, self.payer_rules)
         stays = resolve_facility(cleaned, self.warehouse.read("facilities"), senders)
         new = stage_new_stays(self.warehouse, fact, stays, self.run_time)
-        audit(self.warehouse, FACT, new.table.read())
+        audit(self.warehouse, {FACT: new.table})
         return new
 
     def _has_published(self, table: str) -> bool:
@@ -147,41 +132,6 @@ def stage_counties(warehouse: Warehouse, senders: DataFrame, run_time: datetime)
     return warehouse.stage("counties", upsert_counties(warehouse.read("counties"), senders, run_time))
 
 
-def stage_new_stays(
-    warehouse: Warehouse, fact: StoredTable, stays: DataFrame, run_time: datetime
-) -> NewStays:
-    """Give stays their ids and creation time, and write them with the fact's columns."""
-    after_id = warehouse.note(FACT, "last_id")
-    if after_id is None:
-        after_id = highest_discharge_id(fact.read())
-    stays = with_unique_ids(stays, after_id).withColumn("created_at", F.lit(run_time))
-    written = Observation()
-    stays = stays.to(fact.schema).observe(written, F.max("discharge_id").alias("last_id"))
-    return NewStays(warehouse.stage(FACT, stays), after_id, written.get.get("last_id") or after_id)
-
-
-def stage_repairs(
-    warehouse: Warehouse, fact: StoredTable, run_time: datetime
-) -> tuple[StoredTable, StoredTable]:
-    """The files with impossible values, rewritten with `values_nulled`, and the sound files."""
-    broken, sound = fact.split(needing_repair)
-    repaired = null_impossible_values(broken.read(), run_time)
-    if not broken.paths:
-        return replace(broken, schema=repaired.schema), sound
-    return warehouse.stage(FACT, repaired), sound
-
-
-def audit(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
-    """Raise if the rows break the table's keys or ranges, and log any over-long text."""
-    rules = rules_of(warehouse, table)
-    parents = {key.parent: warehouse.read(key.parent) for key in rules.foreign_keys if key.enforced}
-    found = [row for row in count_violations(rows, rules, parents).collect() if row.violations]
-    if blocking := {row.rule_name: row.violations for row in found if row.is_blocking}:
-        raise ConstraintViolation(f"{table} breaks its rules: {blocking}")
-    if found:
-        logger.warning("%s keeps over-long text: %s", table, {row[0]: row[1] for row in found})
-
-
 def publish_health_checks(warehouse: Warehouse, staging: DataFrame) -> None:
     stays, facilities, counties = map(warehouse.read, (FACT, "facilities", "counties"))
     reports = {

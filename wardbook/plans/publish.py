@@ -12,7 +12,7 @@ from wardbook.analytics.diagnoses import diagnosis_ranking, monthly_diagnosis_to
 from wardbook.analytics.geography import county_burden, top_diagnoses_by_county
 from wardbook.functions.dates import utc_date
 from wardbook.operators.concurrency import side_by_side
-from wardbook.plans.load import FACT
+from wardbook.schemas import FACT
 from wardbook.sources.warehouse import StoredTable, Warehouse
 
 BY_YEAR_TABLE = "discharges_by_year"
@@ -42,6 +42,11 @@ def publish_summary(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFra
     return warehouse.read(name)
 
 
+def compact(warehouse: Warehouse, name: str) -> None:
+    """Rewrite a table in files of even size, after many small loads or micro-batches."""
+    publish_summary(warehouse, name, warehouse.read(name).hint("rebalance"))
+
+
 def publish_fact_by_year(warehouse: Warehouse) -> DataFrame:
     """Store a copy of the fact that is laid out for the dashboard's filters, and read it back.
 

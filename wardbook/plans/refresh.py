@@ -1,12 +1,10 @@
 """The whole way from raw rows to the dashboard."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardbook.operators.concurrency import side_by_side
-from wardbook.plans.load import audit, clean_and_load
+from wardbook.plans.load import Load, publish_health_checks
 from wardbook.plans.publish import publish_extracts
 from wardbook.plans.setup import create_warehouse
 from wardbook.sources.warehouse import Warehouse
@@ -22,11 +20,7 @@ def full_refresh(
     """
     warehouse = Warehouse(staging.sparkSession, warehouse_dir)
     create_warehouse(warehouse, run_time)
-    clean_and_load(warehouse, staging, run_time)
-    audits = {
-        name: partial(audit, warehouse, name, warehouse.read(name))
-        for name in ("counties", "facilities")
-    }
-    side_by_side(warehouse.spark, audits)
+    Load(warehouse, staging, run_time, audits_dimensions=True).run()
+    publish_health_checks(warehouse, staging)
     publish_extracts(warehouse, file_format)
     return warehouse

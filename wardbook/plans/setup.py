@@ -9,11 +9,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.constraints import RULES, TableRules
+from wardbook.constraints import RULES
 from wardbook.dimensions.seeds import seed_counties, seed_facilities, seed_payers
 from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.literals import empty_table
-from wardbook.schemas import SCHEMAS, WAREHOUSE_TABLES
+from wardbook.plans.audit import rules_of
+from wardbook.schemas import FACT, SCHEMAS, WAREHOUSE_TABLES
 from wardbook.sources.files import Folder
 from wardbook.sources.tables import table_path
 from wardbook.sources.warehouse import StoredTable, Warehouse
@@ -46,24 +47,16 @@ def adopt_tables(
 ) -> None:
     """Publish those tables that a data folder has, where they lie. Their files never change."""
     spark, folder = warehouse.spark, Folder(warehouse.spark, data_dir)
-    paths = {name: table_path(folder.path, name) for name in names}
-    tables = {
-        # The fact may have gained columns, which must survive when a job rewrites it.
-        name: StoredTable(
-            spark, spark.read.parquet(path).schema if name == "discharges" else SCHEMAS[name], (path,)
-        )
-        for name, path in paths.items()
-        if folder.has(path)
-    }
+    tables = {}
+    for name in names:
+        path = table_path(folder.path, name)
+        if folder.has(path):
+            # The fact may have gained columns, which must survive when a job rewrites it.
+            schema = spark.read.parquet(path).schema if name == FACT else SCHEMAS[name]
+            tables[name] = StoredTable(spark, schema, (path,))
     warehouse.publish(tables, drop=tables)
 
 
-def rules_of(warehouse: Warehouse, table: str) -> TableRules:
-    """The rules recorded with the table, or the standard ones if it was adopted."""
-    recorded = warehouse.note(table, "rules")
-    return TableRules.from_dict(recorded) if recorded else RULES[table]
-
-
 def describe_warehouse(warehouse: Warehouse) -> DataFrame:
     """One row per column of the four tables: position, type, whether required, and table size."""
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.facts.amendments import CORRECTED_COLUMNS
-from wardbook.plans.load import FACT
 from wardbook.queries.trial import trial_warehouse
+from wardbook.schemas import FACT
 from wardbook.sources.tables import table_path
 from wardbook.staging.cleaning import CLEANED_COLUMNS
 from wardbook.streaming import stays, summaries

@@ -11,9 +11,8 @@ from wardbook.facts.ids import highest_discharge_id, with_ids_in_arrival_order
 from wardbook.functions.columns import named
 from wardbook.operators.lookup import lookup
 from wardbook.plans import fact_upkeep, ingest, load, publish, refresh, setup
-from wardbook.plans.load import FACT
 from wardbook.queries.trial import RUN_TIME, STAYS_AND_PLACES, trial_warehouse
-from wardbook.schemas import STAY_VALUE_COLUMNS, WAREHOUSE_TABLES
+from wardbook.schemas import FACT, STAY_VALUE_COLUMNS, WAREHOUSE_TABLES
 from wardbook.sources.scratch import new_scratch_folder
 from wardbook.sources.tables import read_table, read_tables
 from wardbook.sources.warehouse import Warehouse

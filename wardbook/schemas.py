@@ -40,7 +40,8 @@ STAY_VALUE_COLUMNS = (
     "total_charges",
 )
 
-WAREHOUSE_TABLES = ("counties", "facilities", "payers", "discharges")
+FACT = "discharges"
+WAREHOUSE_TABLES = ("counties", "facilities", "payers", FACT)
 
 
 def _table(**columns: T.DataType) -> T.StructType:

@@ -7,6 +7,7 @@ A warehouse has one writing process at a time.
 """
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -17,7 +18,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.literals import empty_table
@@ -60,6 +61,14 @@ class StoredTable:
         """The rows of both tables, with this table's columns."""
         return replace(self, paths=self.paths + other.paths)
 
+    def with_column(self, field: StructField, after: str) -> "StoredTable":
+        """The table with a null column added, unless it has that name. No file is rewritten."""
+        if field.name in self.schema.names:
+            return self
+        fields = list(self.schema)
+        fields.insert(self.schema.names.index(after) + 1, field)
+        return replace(self, schema=StructType(fields))
+
     def without(self, *columns: str) -> "StoredTable":
         kept = [field for field in self.schema if field.name not in columns]
         return replace(self, schema=StructType(kept))
@@ -71,10 +80,13 @@ class StoredTable:
         rows = self.read()
         found = find(rows.withColumn("_file", F.col("_metadata.file_path")))
         touched = {_as_path(row[0]) for row in found.select("_file").distinct().collect()}
-        if not touched:
-            return replace(self, paths=()), self
-        others = set(map(_as_path, rows.inputFiles())) - touched
-        return tuple(replace(self, paths=tuple(sorted(part))) for part in (touched, others))
+        # Only folders with a touched file are broken up into files, which keeps releases small.
+        opened = {file[: slash.start()] for file in touched for slash in re.finditer("/|$", file)}
+        whole = [path for path in self.paths if path not in opened]
+        prefixes = tuple(f"{path}/" for path in self.paths if path in opened)
+        loose = {file for file in map(_as_path, rows.inputFiles()) if file.startswith(prefixes)}
+        others = whole + sorted(loose - touched)
+        return replace(self, paths=tuple(sorted(touched))), replace(self, paths=tuple(others))
 
     def split_by_key(self, keys: Pinned, on: Sequence[str]) -> tuple["StoredTable", "StoredTable"]:
         """`split` by whether a file holds one of the given keys."""

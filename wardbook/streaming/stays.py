@@ -4,7 +4,6 @@ The stored table is their only state. A state store would hold a second copy of
 forget a key, since no row is too late to count.
 """
 
-from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -12,11 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.dimensions.facilities import resolve_facility
 from wardbook.facts.amendments import CORRECTION_ORDER
-from wardbook.facts.repair import with_age_group_field, with_field
 from wardbook.operators.pinning import pin
-from wardbook.plans.fact_upkeep import stage_corrections
-from wardbook.plans.load import FACT, stage_new_stays
-from wardbook.schemas import SCHEMAS
+from wardbook.plans.fact_steps import stage_corrections, stage_new_stays, with_age_group_column
+from wardbook.schemas import FACT, SCHEMAS
 from wardbook.sources.warehouse import Warehouse
 from wardbook.staging.cleaning import clean_rows
 from wardbook.staging.submissions import combine_submissions, latest_submissions
@@ -32,9 +29,8 @@ def start_loading(feed: DataFrame, warehouse: Warehouse, interval: str | None =
     """
 
     def append(batch: DataFrame) -> Changes:
-        fact = warehouse.table_or_empty(FACT, SCHEMAS[FACT])
-        schema = with_field(fact.schema, feed.schema["received_at"], after="source_row_id")
-        fact = replace(fact, schema=with_age_group_field(schema))
+        fact = with_age_group_column(warehouse.table_or_empty(FACT, SCHEMAS[FACT]))
+        fact = fact.with_column(feed.schema["received_at"], after="source_row_id")
         stays = resolve_facility(clean_rows(batch), warehouse.read("facilities"))
         new = stage_new_stays(warehouse, fact, stays, datetime.now(timezone.utc))
         return Changes({FACT: fact + new.table}, new.notes)
@@ -70,7 +66,7 @@ def start_correcting(
     def merge(batch: DataFrame) -> Changes:
         fact = warehouse.table(FACT)
         for name in CORRECTION_ORDER:
-            fact = replace(fact, schema=with_field(fact.schema, batch.schema[name], "updated_at"))
+            fact = fact.with_column(batch.schema[name], after="updated_at")
         tables, _ = stage_corrections(warehouse, fact, batch, datetime.now(timezone.utc))
         return Changes(tables)
 
