@@ -106,7 +106,19 @@ _RAW = {
         *("Washing Creek", "St. Élmo", "unknown", *_BLANKS),
     ],
     "facility_name_raw": [*_HOSPITALS, "Al der General", "New One", "new öne ", *_BLANKS],
-    "length_of_stay_raw": ["3", "0", "-3", "120 +", "4.9", "\t7", "+2", "65535", "65536", "x", None],
+    "length_of_stay_raw": [
+        "3",
+        "0",
+        "-3",
+        "120 +",
+        "4.9",
+        "\t7",
+        "+2",
+        "65535",
+        "65536",
+        "x",
+        None,
+    ],
     "age_raw": ["0", "17", "18", "41.7", "65", "120", "121", "-5", "90+", "<1", "9" * 22, *_BLANKS],
     "gender_raw": ["M", " male ", "Fémale", "f", "F\t", "Non Binary", "nonbinary", "O", *_BLANKS],
     "race_ethnicity_raw": [
@@ -115,7 +127,16 @@ _RAW = {
         *_BLANKS,
     ],
     "primary_diagnosis_raw": [*_DIAGNOSES, " Sepsis ", "  "],
-    "payer_raw": ["medicare", " Médicaid ", "hmo", "Self-Pay", "unknown", "Plan é", "plan E", *_BLANKS],
+    "payer_raw": [
+        "medicare",
+        " Médicaid ",
+        "hmo",
+        "Self-Pay",
+        "unknown",
+        "Plan é",
+        "plan E",
+        *_BLANKS,
+    ],
     "total_charges_raw": [
         *("$1,234.50", " $ 5 ", "1.005", "-1.005", "-0.004", "1.2E+04", ".5", "5.", "(5.00)"),
         *("5 USD", "9999999999.99", "9999999999.995", "$", "NaN", "1e400", *_BLANKS),
@@ -149,7 +170,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return {
             "length_of_stay": pick([None, -1, 0, 1, 1, 2, 3, 8, 9, 65_535, 70_000]),
             "primary_diagnosis": mostly_first(_DIAGNOSES),
-            "payer": pick(["Medicare", "medicare", "Medicaid", "Other", "Unknown", "HMO", "", None]),
+            "payer": pick(
+                ["Medicare", "medicare", "Medicaid", "Other", "Unknown", "HMO", "", None]
+            ),
             "total_charges": amount and Decimal(amount),
         }
 
@@ -169,7 +192,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "admission_date": admitted,
             "discharge_date": None if None in (admitted, nights) else admitted + timedelta(nights),
             "age": pick([None, -1, 0, 17, 18, 29, 30, 44, 45, 64, 65, 120, 121]),
-            "gender": pick(["Female", "Female", "FEMALE", "Male", "unknown", "Not disclosed", None]),
+            "gender": pick(
+                ["Female", "Female", "FEMALE", "Male", "unknown", "Not disclosed", None]
+            ),
             "race_ethnicity": pick(["Hispanic/Latino", "White", "whíte", "Unknown", None]),
             "source_row_id": pick([None, "", " 1", "y" * 65, *[str(rng.randrange(300))] * 6]),
             **amended_values(),
@@ -193,13 +218,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     corrections = [
         {
             "correction_id": number,
-            "discharge_id": mostly_first([*(stay["discharge_id"] for stay in stays[:40]), 0, 9_999]),
+            "discharge_id": mostly_first(
+                [*(stay["discharge_id"] for stay in stays[:40]), 0, 9_999]
+            ),
             "corrected_at": moment(2022),
             **amended_values(),
         }
         for number in range(120)
     ]
     corrections.append({**stays[50], "correction_id": 500, "corrected_at": LONG_AGO})
+    kinds = ["merge", "merge", "rekey", "delete", "REKEY"]
     lines = [",".join(STAGING_TEXT_COLUMNS), "," * 12, "", '"open', "short"]
 
     return {
@@ -217,16 +245,20 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 "change_id": number,
                 "change_kind": kind,
                 "facility_id": pick([*facility_ids, 999]),
-                "new_facility_id": pick([None, *facility_ids, *range(100, 160 if kind == "rekey" else 102)]),
+                "new_facility_id": pick(
+                    [None, *facility_ids, *range(100, 160 if kind == "rekey" else 102)]
+                ),
             }
-            for number, kind in enumerate(rng.choices(["merge", "merge", "rekey", "delete", "REKEY"], k=140))
+            for number, kind in enumerate(rng.choices(kinds, k=140))
         ],
         "county_changes": [
             {
                 "change_id": number,
                 "change_kind": pick(["rekey", "rekey", "delete"]),
                 "county_code": pick([*codes, "04", "88"]),
-                "new_county_code": pick([None, "03", "Bi", "né", "NE", "elevenchars", "51", "52", "99"]),
+                "new_county_code": pick(
+                    [None, "03", "Bi", "né", "NE", "elevenchars", "51", "52", "99"]
+                ),
             }
             for number in range(20)
         ],

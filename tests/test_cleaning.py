@@ -41,7 +41,8 @@ def test_dates(spark, settings, ansi):
         "0001-1-1": date(1, 1, 1),
         "12/31/9999": date(9999, 12, 31),
     }
-    assert apply(spark, cleaning.clean_dates, "admission_date_raw", cases, "admission_date") == cases
+    parsed = apply(spark, cleaning.clean_dates, "admission_date_raw", cases, "admission_date")
+    assert parsed == cases
 
 
 @pytest.mark.parametrize(
@@ -117,7 +118,8 @@ def test_charges(spark):
     too_large = ["9999999999.995", "1e10", "1e999999999", "9" * 60]
     cases = {raw: Decimal(amount) for raw, amount in amounts.items()}
     cases |= dict.fromkeys(unreadable + too_large)
-    assert apply(spark, cleaning.clean_charges, "total_charges_raw", cases, "total_charges") == cases
+    parsed = apply(spark, cleaning.clean_charges, "total_charges_raw", cases, "total_charges")
+    assert parsed == cases
 
 
 def plain_amount(text):
@@ -131,7 +133,9 @@ def plain_amount(text):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text("0159.,$-+e/ ", max_size=9) | st.text(max_size=5), min_size=60, max_size=99))
+@given(
+    st.lists(st.text("0159.,$-+e/ ", max_size=9) | st.text(max_size=5), min_size=60, max_size=99)
+)
 def test_no_text_stops_the_cleaning(spark, texts):
     rows = [dict.fromkeys(STAGING_TEXT_COLUMNS, text) for text in texts]
     cleaned = cleaning.clean_rows(table(spark, "stg_discharges", rows)).collect()
@@ -166,4 +170,5 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark):
         floor(abs(exact) * 100 + Fraction(1, 2)) / (100 if exact > 0 else -100)
         for exact in (Fraction(total) / count for total, count in pairs)
     ]
-    assert [row[0] for row in frame.select(rounded_ratio("n", "d", 2)).collect()] == [*expected, None]
+    ratios = frame.select(rounded_ratio("n", "d", 2)).collect()
+    assert [ratio for (ratio,) in ratios] == [*expected, None]

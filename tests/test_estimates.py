@@ -36,7 +36,9 @@ def test_quantiles_are_real_charges_near_their_position(spark, data_dir):
 
 def test_hospital_counts_are_close_per_year_and_overall(spark, data_dir):
     groups = defaultdict(list)
-    stays = read_table(spark, data_dir, "discharges").dropna(subset=["facility_id", "admission_date"])
+    stays = read_table(spark, data_dir, "discharges").dropna(
+        subset=["facility_id", "admission_date"]
+    )
     for diagnosis, day, facility in rows_of(stays, "primary_diagnosis admission_date facility_id"):
         for year in (day.year, None):
             groups[diagnosis and fold_literal(diagnosis), year].append((diagnosis, facility))
@@ -59,6 +61,7 @@ def test_the_audit_sample_is_even_and_its_weights_add_up(spark, data_dir):
     assert len(sample) == sum(math.ceil(len(ids) / 50) for ids in strata.values())
     assert sum(row.sample_weight for row in sample) == pytest.approx(stays.count())
     places = [
-        (strata[row.facility_id].index(row.discharge_id) + 0.5) / row.facility_stays for row in sample
+        (strata[row.facility_id].index(row.discharge_id) + 0.5) / row.facility_stays
+        for row in sample
     ]
     assert abs(sum(places) / len(places) - 0.5) <= 1.2 / math.sqrt(len(places))

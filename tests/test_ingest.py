@@ -105,13 +105,18 @@ def test_a_csv_folder_round_trips_with_line_numbers_across_splits(spark, tmp_pat
     assert rows_of(staging, "source_row_id payer_raw line_no") == expected
     quarantine = warehouse.read(QUARANTINE_TABLE)
     assert quarantine.columns == ["file_name", "line_no", "line_text", "line_status"]
-    assert rows_of(quarantine.drop("file_name")) == [(600, "", "empty"), (601, '1,"open', "malformed")]
+    assert rows_of(quarantine.drop("file_name")) == [
+        (600, "", "empty"),
+        (601, '1,"open', "malformed"),
+    ]
 
 
 def test_a_parquet_folder_is_read_by_column_name(spark, tmp_path):
     (tmp_path / "in").mkdir()
     pq.write_table(pa.table({"AGE_RAW": ["07"], "ward": [3]}), tmp_path / "in" / "a.parquet")
-    pq.write_table(pa.table({"payer_raw": ["HMO"], "age_raw": ["8"]}), tmp_path / "in" / "b.parquet")
+    pq.write_table(
+        pa.table({"payer_raw": ["HMO"], "age_raw": ["8"]}), tmp_path / "in" / "b.parquet"
+    )
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     ingest_folder(warehouse, tmp_path / "in", "parquet")
     staging = warehouse.read(STAGING_TABLE)

@@ -73,7 +73,8 @@ def test_batches_equal_the_definition_of_a_load_applied_in_turn(spark, awkward_d
     with connect(awkward_dir) as database:
         database.sql("CREATE TABLE all_batches AS FROM stg_discharges")
         receipts = []
-        for (batch,) in database.sql("SELECT DISTINCT batch_no FROM all_batches ORDER BY 1").fetchall():
+        batches = database.sql("SELECT DISTINCT batch_no FROM all_batches").fetchall()
+        for (batch,) in sorted(batches):
             rows = f"FROM all_batches WHERE batch_no = {batch}"
             database.sql(f"CREATE OR REPLACE VIEW stg_discharges AS {rows}")
             for name in ("upsert_counties", "upsert_facilities", "loaded_stays"):
@@ -88,7 +89,8 @@ def test_batches_equal_the_definition_of_a_load_applied_in_turn(spark, awkward_d
                 stay.county_code AS county_code_then, facilities.county_code, county_name
             FROM ({" UNION ALL ".join(receipts)}) AS stay
             JOIN facilities USING (facility_id)
-            LEFT JOIN counties ON counties.county_code = facilities.county_code COLLATE NOACCENT.NOCASE
+            LEFT JOIN counties
+                ON counties.county_code = facilities.county_code COLLATE NOACCENT.NOCASE
             GROUP BY ALL
             """
         ).to_arrow_table()

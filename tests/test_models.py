@@ -15,11 +15,11 @@ from tests.made_up import records, rows_of, table
 from wardbook.dimensions.facilities import with_county
 from wardbook.dimensions.systems import group_into_systems
 from wardbook.functions.text import fold_literal
-from wardbook.models import stay_predictions
 from wardbook.models.forecast import forecast_county_admissions
 from wardbook.models.name_matcher import match_name_pairs
 from wardbook.models.peer_groups import SHARE_COLUMNS
 from wardbook.models.price_index import fit_price_index
+from wardbook.models.stay_predictions import impute_payer, predict_long_stay, predict_total_charges
 from wardbook.queries import models
 from wardbook.queries.models import TRAIN_BEFORE
 from wardbook.sources.tables import read_table, read_tables
@@ -29,7 +29,9 @@ TRAINING = "admission_date < DATE '2022-01-01'"
 
 def exact_price_index(stays):
     """Dense least squares. Of all solutions, the one of least weighted norm has zero means."""
-    used = stays.where("total_charges > 0").select("facility_id", "primary_diagnosis", "total_charges")
+    used = stays.where("total_charges > 0").select(
+        "facility_id", "primary_diagnosis", "total_charges"
+    )
     rows = used.dropna().toPandas()
     diagnosis = rows.primary_diagnosis.map(fold_literal)
     design = pd.get_dummies(rows.facility_id, dtype=float)
@@ -50,11 +52,21 @@ def test_price_index_on_sample_tables(spark, sample_dir):
 
 def test_price_index_on_a_thin_chain_and_separate_groups(spark):
     rng = random.Random(0)
+
+    def bill(facility):
+        return Decimal(f"{rng.lognormvariate(7 + facility % 7 / 3, 0.2):.2f}")
+
     cells = [(facility, f"link {facility + step}", 1) for facility in range(6) for step in (0, 1)]
     cells += [(0, "left", 300), (10, "LEFT", 300), (5, "right", 300), (11, "right", 300)]
-    cells += [(20, "apart", 5), (21, "apart", 1), (30, "alone", 2), (31, None, 1), (None, "left", 1)]
+    cells += [
+        (20, "apart", 5),
+        (21, "apart", 1),
+        (30, "alone", 2),
+        (31, None, 1),
+        (None, "left", 1),
+    ]
     stays = [
-        (facility, diagnosis, Decimal(f"{rng.lognormvariate(7 + (facility or 0) % 7 / 3, 0.2):.2f}"))
+        (facility, diagnosis, bill(facility or 0))
         for facility, diagnosis, count in cells
         for _ in range(count)
     ]
@@ -92,9 +104,9 @@ def test_imputed_payers_beat_the_commonest(spark, sample_dir):
 @pytest.mark.parametrize(
     ("model", "outcome", "other_outcome", "column", "bounds"),
     [
-        (stay_predictions.predict_total_charges, "total_charges", "7", "predicted_charges", (1e-3, 2e10)),
-        (stay_predictions.predict_long_stay, "length_of_stay", "30", "long_stay_probability", (0, 1)),
-        (stay_predictions.impute_payer, "payer", "'Commercial'", "confidence", (0.25, 1)),
+        (predict_total_charges, "total_charges", "7", "predicted_charges", (1e-3, 2e10)),
+        (predict_long_stay, "length_of_stay", "30", "long_stay_probability", (0, 1)),
+        (impute_payer, "payer", "'Commercial'", "confidence", (0.25, 1)),
     ],
 )
 def test_held_out_outcomes_never_influence_predictions(
@@ -103,7 +115,8 @@ def test_held_out_outcomes_never_influence_predictions(
     stays = read_table(spark, awkward_dir, "discharges")
     altered = stays.withColumn(outcome, F.expr(f"if({TRAINING}, {outcome}, {other_outcome})"))
     before, after = (
-        dict(rows_of(model(rows, TRAIN_BEFORE), f"discharge_id {column}")) for rows in (stays, altered)
+        dict(rows_of(model(rows, TRAIN_BEFORE), f"discharge_id {column}"))
+        for rows in (stays, altered)
     )
     assert after == pytest.approx(before, rel=1e-6)
     untrained = [value for (value,) in rows_of(model(stays, date(1800, 1, 1)), column)]
@@ -157,7 +170,9 @@ def test_the_name_matcher_is_accurate_symmetric_and_blind_to_case(spark, sample_
     pairs = read_table(spark, sample_dir, "facility_name_pairs")
     result = match_name_pairs(pairs, TRAIN_BEFORE)
     assert result.selectExpr("avg(int(is_match = same_hospital))").first()[0] >= 0.85
-    swapped = pairs.withColumns({"name_a": F.lower("name_b"), "name_b": F.translate("name_a", "e", "é")})
+    swapped = pairs.withColumns(
+        {"name_a": F.lower("name_b"), "name_b": F.translate("name_a", "e", "é")}
+    )
     before, after = (
         dict(rows_of(scored, "pair_id match_probability"))
         for scored in (result, match_name_pairs(swapped, TRAIN_BEFORE))

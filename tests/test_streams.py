@@ -68,7 +68,8 @@ def test_order_cuts_and_restarts_do_not_matter(spark, tmp_path, awkward_dir, def
     result = last.read(kept)
     if start is stays.start_loading:
         assert set(rows_of(first.read(kept))) < set(rows_of(result))
-        assert result.select("discharge_id").where("discharge_id > 0").distinct().count() == len(rows)
+        ids = result.select("discharge_id").where("discharge_id > 0")
+        assert ids.distinct().count() == len(rows)
         result = result.withColumn("discharge_id", F.lit(None).cast("bigint"))
     if is_correcting:
         assert set(rows_of(last.read(UNMATCHED_TABLE), "discharge_id")) == {(0,), (9_999,)}

@@ -67,7 +67,9 @@ def test_a_correction_rewrites_one_file_and_strays_are_set_aside(spark, tmp_path
         (1, 4, LONG_AGO, "Other"),
         (2, 77, LONG_AGO, "Other"),
     )
-    fact_upkeep.merge_corrections(warehouse, table(spark, "discharge_corrections", corrections), NOW)
+    fact_upkeep.merge_corrections(
+        warehouse, table(spark, "discharge_corrections", corrections), NOW
+    )
     stays = warehouse.read("discharges")
     assert len(files - set(stays.inputFiles())) == 1
     assert rows_of(stays.where("payer = 'Other'"), "discharge_id updated_at") == [(4, NOW)]
@@ -104,7 +106,9 @@ def test_rekeying_carries_accepted_changes_and_reports_the_others(spark, hospita
         "change_id change_kind facility_id new_facility_id",
         *((number, "rekey", *wish) for number, wish in enumerate(wishes)),
     )
-    dimension_upkeep.cascade_rekey(hospitals, table(spark, "facility_changes", changes), FACILITY_KEY)
+    dimension_upkeep.cascade_rekey(
+        hospitals, table(spark, "facility_changes", changes), FACILITY_KEY
+    )
     for name in ("facilities", "discharges"):
         assert hospitals.read(name).schema == SCHEMAS[name]
     assert [row[0] for row in rows_of(hospitals.read("facilities"))] == [2, 3, 4, 5, 6, 10]

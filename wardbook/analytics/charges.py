@@ -94,9 +94,9 @@ def case_mix_adjusted_charges(stays: DataFrame) -> DataFrame:
     charged = _with_key(stays.dropna(subset=["facility_id", "total_charges"]))
     charged = charged.withColumn("age_band", age_group("age"))
     stratum = [_DIAGNOSIS_KEY, "age_band"]
-    means = totals_by_label(
-        charged, ["primary_diagnosis"], ["age_band"], stays=F.count("*"), paid=F.sum("total_charges")
-    ).select(*stratum, ratio("paid", "stays").alias("expected"))
+    totals = {"stays": F.count("*"), "paid": F.sum("total_charges")}
+    strata = totals_by_label(charged, ["primary_diagnosis"], ["age_band"], **totals)
+    means = strata.select(*stratum, ratio("paid", "stays").alias("expected"))
     return (
         lookup(charged, means, stratum, match_nulls=True)
         .groupBy("facility_id")
@@ -129,7 +129,10 @@ def charge_concentration(stays: DataFrame, bands: int = 100) -> DataFrame:
     )
     buckets = checkpoint(
         charged.groupBy("bucket")
-        .agg(*named(stays=F.count("*"), low=F.min("amount"), high=F.max("amount"), paid=F.sum("amount")))
+        .agg(
+            *named(stays=F.count("*"), paid=F.sum("amount")),
+            *named(low=F.min("amount"), high=F.max("amount")),
+        )
         .selectExpr(
             "*",
             "sum(stays) OVER (ORDER BY bucket DESC) - stays AS above",

@@ -44,7 +44,8 @@ def rank_diagnoses(totals: DataFrame, limit: int | None) -> DataFrame:
     else:
         # Whatever outranks a row of the top is in the top as well, so the rest needs no rank.
         top = diagnoses.orderBy(most_first, "primary_diagnosis").limit(limit)
-        ranked = top.withColumn("diagnosis_rank", F.rank().over(Window.orderBy(most_first)).cast("long"))
+        rank = F.rank().over(Window.orderBy(most_first))
+        ranked = top.withColumn("diagnosis_rank", rank.cast("bigint"))
     return ranked.orderBy("diagnosis_rank", "primary_diagnosis")
 
 

@@ -84,7 +84,8 @@ def frequent_diagnoses(staging: DataFrame, min_share: float = 0.002) -> DataFram
     is_candidate = F.expr(f"key_hash IN ({', '.join(['NULL', *map('{}L'.format, candidates)])})")
     counts = keys.groupBy(F.when(is_candidate, F.col("key")).alias("diagnosis_key")).count()
     return (
-        counts.selectExpr("diagnosis_key", "count AS estimated_rows", "sum(count) OVER () AS total_rows")
+        counts.withColumnRenamed("count", "estimated_rows")
+        .withColumn("total_rows", F.expr("sum(estimated_rows) OVER ()"))
         .where("diagnosis_key IS NOT NULL")
         .where(F.col("estimated_rows") / F.col("total_rows") >= min_share)
     )

@@ -81,7 +81,8 @@ def county_totals(stays: DataFrame, facilities: DataFrame, counties: DataFrame)
         .agg(*named(admissions=F.count("*"), charges=F.sum("total_charges")))
         .join(facility_counties(facilities, counties), "facility_id")
         .groupBy("county_name")
-        .agg(*named(admissions=F.sum("admissions"), total_charges=F.sum("charges").cast(MONEY_TOTAL)))
+        .agg(*named(admissions=F.sum("admissions"), total_charges=F.sum("charges")))
+        .withColumn("total_charges", F.col("total_charges").cast(MONEY_TOTAL))
     )
 
 
@@ -94,7 +95,9 @@ def top_diagnoses_by_county(
     rare diagnoses never gathers in one task.
     """
     located = with_county(stays, facilities, counties)
-    counts = totals_by_label(located, ["primary_diagnosis"], ["county_name"], admissions=F.count("*"))
+    counts = totals_by_label(
+        located, ["primary_diagnosis"], ["county_name"], admissions=F.count("*")
+    )
     order = [F.desc("admissions"), "primary_diagnosis"]
     place = F.row_number().over(Window.partitionBy("county_name").orderBy(*order))
     return (

@@ -44,7 +44,8 @@ def county_admission_rates(
             )
         )
         .where("residents IS NOT NULL")
-        .select(*_COUNTY_YEAR, "residents", "admissions", rate.alias("crude_rate"), "age_adjusted_rate")
+        .withColumn("crude_rate", rate)
+        .select(*_COUNTY_YEAR, "residents", "admissions", "crude_rate", "age_adjusted_rate")
     )
 
 

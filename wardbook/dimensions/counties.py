@@ -65,11 +65,13 @@ def upsert_counties(counties: DataFrame, senders: DataFrame, run_time: datetime)
     )
     is_renamed = F.col("new_key") != F.col("name_key")
     is_inserted = F.coalesce("is_new", F.lit(True))
+    name = F.coalesce(F.when(is_renamed, F.col("new_name")), "county_name", "new_name")
+    outcome = F.when(is_inserted, "inserted").when(is_renamed, "renamed").otherwise("unchanged")
     return stored.join(offers, "code_key", "full").select(
         *named(
             county_code=F.coalesce("county_code", "new_code"),
-            county_name=F.coalesce(F.when(is_renamed, F.col("new_name")), "county_name", "new_name"),
+            county_name=name,
             created_at=F.coalesce("created_at", F.lit(run_time)),
-            outcome=F.when(is_inserted, "inserted").when(is_renamed, "renamed").otherwise("unchanged"),
+            outcome=outcome,
         )
     )

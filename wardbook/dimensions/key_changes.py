@@ -74,7 +74,9 @@ def accepted_rekeys(verdicts: DataFrame, key: DimensionKey) -> DataFrame:
     return accepted.select(*named(_old_key=key.comparable(), _new_key=key.new_column))
 
 
-def apply_rekeys(rows: DataFrame, rekeys: Pinned, key: DimensionKey, how: str = "left") -> DataFrame:
+def apply_rekeys(
+    rows: DataFrame, rekeys: Pinned, key: DimensionKey, how: str = "left"
+) -> DataFrame:
     """Change the key column, keeping the value before as `old_<column>`.
 
     With an inner join, only the rows that change are returned.
@@ -106,11 +108,10 @@ def judge_deletes(
         .when(F.col("referring_rows") > 0, "blocked")
         .otherwise("deleted")
     )
-    return lookup(requests, usage, "_key").select(
-        "change_id", key.column, *named(outcome=outcome, referring_rows=F.zeroifnull("referring_rows"))
-    )
+    verdict = named(outcome=outcome, referring_rows=F.zeroifnull("referring_rows"))
+    return lookup(requests, usage, "_key").select("change_id", key.column, *verdict)
 
 
 def apply_deletes(dimension: DataFrame, verdicts: DataFrame, key: DimensionKey) -> DataFrame:
-    deleted = verdicts.where("outcome = 'deleted'").select(key.comparable().alias("_key")).distinct()
-    return dimension.join(deleted, key.comparable() == F.col("_key"), "anti")
+    deleted = verdicts.where("outcome = 'deleted'").select(key.comparable().alias("_key"))
+    return dimension.join(deleted.distinct(), key.comparable() == F.col("_key"), "anti")

@@ -22,8 +22,9 @@ def build_payer_map(staging: DataFrame, rules: LabelRules = PAYER_RULES) -> Data
     listed = literal_table(
         staging.sparkSession, ["label_key", "rule_label", "rule_code"], first_rule_per_key.values()
     )
-    spellings = staging.groupBy("payer_raw").count().withColumn("label", F.upper(F.trim("payer_raw")))
-    seen = merge_spellings(spellings.where("label <> ''"), ["label"], [], ["count"])
+    counts = staging.groupBy("payer_raw").count()
+    spellings = counts.withColumn("label", F.upper(F.trim("payer_raw"))).where("label <> ''")
+    seen = merge_spellings(spellings, ["label"], [], ["count"])
     return listed.join(seen, "label_key", "full").select(
         *named(
             raw_label=F.coalesce("rule_label", "label"),

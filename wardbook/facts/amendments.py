@@ -31,7 +31,8 @@ def apply_corrections(stays: DataFrame, latest: Pinned, run_time: datetime) -> D
     joined = lookup(stays, latest, "discharge_id")
     if set(CORRECTION_ORDER) <= set(stays.columns):
         offered = F.struct(*(f"new.{name}" for name in CORRECTION_ORDER))
-        joined = joined.withColumn("new", F.when(offered > F.struct(*CORRECTION_ORDER), F.col("new")))
+        is_newer = offered > F.struct(*CORRECTION_ORDER)
+        joined = joined.withColumn("new", F.when(is_newer, F.col("new")))
         joined = joined.withColumns(_new_values(CORRECTION_ORDER))
     return update_values(joined, _new_values(CORRECTED_COLUMNS), run_time).drop("new")
 
@@ -52,9 +53,12 @@ def apply_resubmissions(stays: DataFrame, resubmitted: Pinned, run_time: datetim
     joined = lookup(stays, resubmitted, "source_row_id")
     amended = update_values(joined, _new_values(STAY_VALUE_COLUMNS), run_time)
     if "age_group" in stays.columns:
-        amended = amended.withColumn("age_group", F.expr("if(is_changed, new.age_group, age_group)"))
+        group = F.expr("if(is_changed, new.age_group, age_group)")
+        amended = amended.withColumn("age_group", group)
     outcome = (
-        F.when(F.isnull("new"), "untouched").when(F.col("is_changed"), "updated").otherwise("unchanged")
+        F.when(F.isnull("new"), "untouched")
+        .when(F.col("is_changed"), "updated")
+        .otherwise("unchanged")
     )
     return amended.select(*stays.columns, outcome.alias("outcome"))
 

@@ -33,8 +33,9 @@ def cluster_diagnosis_spellings(stays: DataFrame, max_edits: int = 1) -> DataFra
     clustered = lookup(lookup(spellings, texts, "text"), components, "id").selectExpr(
         "primary_diagnosis", "admissions", "coalesce(component, id, spelling_id) AS cluster"
     )
+    commonest = F.min(F.struct(-F.col("admissions"), "primary_diagnosis"))
     clusters = clustered.groupBy("cluster").agg(
-        F.expr("min(struct(-admissions, primary_diagnosis)).primary_diagnosis AS canonical_diagnosis"),
+        commonest["primary_diagnosis"].alias("canonical_diagnosis"),
         F.sum("admissions").alias("cluster_admissions"),
     )
     return lookup(clustered, clusters, "cluster").drop("cluster")

@@ -20,7 +20,9 @@ from wardbook.operators.pinning import checkpoint, pin
 from wardbook.sources.warehouse import Warehouse
 
 
-def cascade_rekey(warehouse: Warehouse, changes: DataFrame, key: DimensionKey) -> dict[str, DataFrame]:
+def cascade_rekey(
+    warehouse: Warehouse, changes: DataFrame, key: DimensionKey
+) -> dict[str, DataFrame]:
     """Apply the acceptable rekey requests to a dimension and its child table in one release.
 
     The others are published with their reasons as `refused_<dimension>_rekeys`. Returns both

@@ -65,7 +65,9 @@ def remove_reloaded_copies(warehouse: Warehouse) -> DataFrame:
     return firsts.read()
 
 
-def merge_corrections(warehouse: Warehouse, corrections: DataFrame, run_time: datetime) -> DataFrame:
+def merge_corrections(
+    warehouse: Warehouse, corrections: DataFrame, run_time: datetime
+) -> DataFrame:
     """Apply each stay's latest correction, and set aside the corrections that match no stay."""
     tables, stays = stage_corrections(warehouse, warehouse.table(FACT), corrections, run_time)
     warehouse.publish(tables)

@@ -129,7 +129,8 @@ def batch_loads(warehouse: Warehouse, staging: DataFrame, run_time: datetime) ->
 
 
 def stage_counties(warehouse: Warehouse, senders: DataFrame, run_time: datetime) -> StoredTable:
-    return warehouse.stage("counties", upsert_counties(warehouse.read("counties"), senders, run_time))
+    upserted = upsert_counties(warehouse.read("counties"), senders, run_time)
+    return warehouse.stage("counties", upserted)
 
 
 def publish_health_checks(warehouse: Warehouse, staging: DataFrame) -> None:
@@ -161,7 +162,9 @@ def load_receipts(warehouse: Warehouse) -> DataFrame:
         ),
         facilities.selectExpr("'' AS load_id", "facility_id", "'' AS county_code_then").limit(0),
     )
-    counties = warehouse.read("counties").select(fold("county_code").alias("code_key"), "county_name")
+    counties = warehouse.read("counties").select(
+        fold("county_code").alias("code_key"), "county_name"
+    )
     return (
         warehouse.read(FACT)
         .groupBy(load_id.alias("load_id"), "facility_id")

@@ -33,7 +33,8 @@ def publish_extracts(warehouse: Warehouse, file_format: str = "parquet") -> None
     def stage(name: str) -> StoredTable:
         return warehouse.stage(name, extracts[name](), file_format)
 
-    warehouse.publish(side_by_side(warehouse.spark, {name: partial(stage, name) for name in extracts}))
+    staged = side_by_side(warehouse.spark, {name: partial(stage, name) for name in extracts})
+    warehouse.publish(staged)
 
 
 def publish_summary(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -55,8 +56,8 @@ def publish_fact_by_year(warehouse: Warehouse) -> DataFrame:
     fill many files of even size.
     """
     stays = warehouse.read(FACT).withColumn("admission_year", F.year("admission_date"))
-    ordered = stays.orderBy("admission_year", "gender", "race_ethnicity", "admission_date", "discharge_id")
-    staged = warehouse.stage(BY_YEAR_TABLE, ordered, partition_by=["admission_year"])
+    order = ["admission_year", "gender", "race_ethnicity", "admission_date", "discharge_id"]
+    staged = warehouse.stage(BY_YEAR_TABLE, stays.orderBy(order), partition_by=["admission_year"])
     warehouse.publish({BY_YEAR_TABLE: staged})
     return warehouse.read(BY_YEAR_TABLE)
 

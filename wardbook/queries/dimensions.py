@@ -25,7 +25,9 @@ def seed_reference_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         seeded[table].selectExpr(f"'{table}'", code, name, "is_new")
         for table, (code, name) in _CODE_AND_NAME.items()
     )
-    return reduce(DataFrame.union, members).toDF("table_name", "member_code", "member_name", "is_new")
+    return reduce(DataFrame.union, members).toDF(
+        "table_name", "member_code", "member_name", "is_new"
+    )
 
 
 def derive_counties(spark: SparkSession, data_dir: str) -> DataFrame:

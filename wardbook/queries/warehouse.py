@@ -82,7 +82,8 @@ def load_batches_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         interrupted.upsert_dimensions(interrupted.senders())
     restarted = Warehouse(spark, stopped.root)
     load.load_batches(restarted, staging, RUN_TIME)
-    return load.load_receipts(restarted).selectExpr("int(load_id) AS batch_no", "* EXCEPT (load_id)")
+    receipts = load.load_receipts(restarted)
+    return receipts.selectExpr("int(load_id) AS batch_no", "* EXCEPT (load_id)")
 
 
 def publish_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +190,8 @@ def _published_extracts(warehouse: Warehouse) -> DataFrame:
     """All five extracts in one table; a figure that an extract lacks is null."""
     extracts = (
         warehouse.read(name)
-        .withColumnsRenamed(dict(zip(labels, ("label_1", "label_2")), total_admissions="admissions"))
+        .withColumnsRenamed(dict(zip(labels, ("label_1", "label_2"))))
+        .withColumnRenamed("total_admissions", "admissions")
         .withColumn("extract_name", F.lit(name))
         for name, labels in _EXTRACT_LABELS.items()
     )

@@ -158,8 +158,12 @@ class Warehouse:
         """Stage the rows that pass a test and those that don't as two tables, in a single pass."""
         verdicts = rows.withColumn("_passed", F.coalesce(passes, F.lit(False)))
         both = self.stage(name, verdicts, partition_by=["_passed"]).without("_passed")
-        folders = (f"{both.paths[0]}/_passed={verdict}" for verdict in ("true", "false"))
-        return tuple(replace(both, paths=(path,) if self._folder.has(path) else ()) for path in folders)
+
+        def part(verdict: str) -> StoredTable:
+            path = f"{both.paths[0]}/_passed={verdict}"
+            return replace(both, paths=(path,) if self._folder.has(path) else ())
+
+        return part("true"), part("false")
 
     def stage_all(self, **tables: DataFrame) -> dict[str, StoredTable]:
         return side_by_side(

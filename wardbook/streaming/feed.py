@@ -33,8 +33,8 @@ def read_feed(
 
     A backlog is worked off in micro-batches of about `bytes_per_batch`. No file is too old.
     """
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d").parquet(str(path))
+    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[table]).parquet(str(path))
 
 
 def start_publishing(
@@ -73,7 +73,7 @@ def start_publishing(
 def stage_upsert(
     warehouse: Warehouse, name: str, updates: DataFrame, keys: Sequence[str]
 ) -> StoredTable:
-    """The table with `updates` replacing the rows of equal keys. Other files are left as they are."""
+    """The table with `updates` replacing the rows of equal keys. Only their files change."""
     if name not in warehouse:
         return warehouse.stage(name, updates)
     updated = pin(updates)

@@ -22,7 +22,9 @@ from wardbook.streaming.feed import Changes, start_publishing
 SUBMISSIONS_TABLE = "latest_submissions"
 
 
-def start_loading(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def start_loading(
+    feed: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Clean each raw row and append it to the fact, with its `received_at`.
 
     The dimensions are only read, so a hospital they lack lands on the fallback facility.
@@ -47,8 +49,8 @@ def start_tracking_submissions(
         arrived = latest_submissions(batch)
         if SUBMISSIONS_TABLE not in warehouse:
             return Changes({SUBMISSIONS_TABLE: warehouse.stage(SUBMISSIONS_TABLE, arrived)})
-        pinned = pin(arrived)
-        touched, untouched = warehouse.table(SUBMISSIONS_TABLE).split_by_key(pinned, ["source_row_id"])
+        stored, pinned = warehouse.table(SUBMISSIONS_TABLE), pin(arrived)
+        touched, untouched = stored.split_by_key(pinned, ["source_row_id"])
         merged = combine_submissions(touched.read().unionByName(pinned.rows))
         return Changes({SUBMISSIONS_TABLE: untouched + warehouse.stage(SUBMISSIONS_TABLE, merged)})
 

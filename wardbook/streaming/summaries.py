@@ -87,20 +87,18 @@ def start_quality_monitor(
     feed: DataFrame, warehouse: Warehouse, interval: str | None = None, alert_percent: int = 15
 ) -> StreamingQuery:
     """Count unknown and unusable values over seven UTC days of arrival, a window starting daily."""
-    totals = (
+    is_unusable = F.expr("admission_date IS NULL OR age IS NULL OR total_charges IS NULL")
+    is_alert = F.col("unusable_rows") * 100 > F.col("staging_rows") * alert_percent
+    windows = (
         clean_rows(feed)
         .groupBy(F.window("received_at", "7 days", "1 day"))
         .agg(
             F.count("*").alias("staging_rows"),
             *unknown_value_counts(),
-            F.count_if(F.expr("admission_date IS NULL OR age IS NULL OR total_charges IS NULL")).alias(
-                "unusable_rows"
-            ),
+            F.count_if(is_unusable).alias("unusable_rows"),
         )
-    )
-    is_alert = F.col("unusable_rows") * 100 > F.col("staging_rows") * alert_percent
-    windows = totals.select(
-        utc_date("window.start").alias("window_start"), *totals.columns[1:], is_alert.alias("is_alert")
+        .select(utc_date("window.start").alias("window_start"), "*", is_alert.alias("is_alert"))
+        .drop("window")
     )
     return _keep(windows, ["window_start"], warehouse, QUALITY_TABLE, interval)
 
