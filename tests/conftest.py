@@ -13,6 +13,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.crossJoin.enabled": "false",
             # Not UTC, to show that no result depends on the session's time zone.

@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_table, connect
+from tests.comparing import assert_matches_definition, assert_same_table, connect
 from tests.made_up import arrow_table, awkward_tables, rows_of
+from wardbook.facts.amendments import CORRECTED_COLUMNS
 from wardbook.plans.fact_steps import UNMATCHED_TABLE
 from wardbook.plans.setup import adopt_tables
 from wardbook.queries.catalog import sql_definition
+from wardbook.sources.tables import table_path
 from wardbook.sources.warehouse import Warehouse
 from wardbook.streaming import stays, summaries
 from wardbook.streaming.feed import read_feed
@@ -39,6 +41,26 @@ class StopsAfterPublishing(Warehouse):
         raise RuntimeError("stopped before Spark saved its progress")
 
 
+def test_two_streams_can_change_the_fact_at_once(spark, tmp_path, awkward_dir):
+    warehouse = Warehouse(spark, tmp_path)
+    adopt_tables(warehouse, awkward_dir)
+    sources = {
+        "stg_discharges": stays.start_loading,
+        "discharge_corrections": stays.start_correcting,
+    }
+    running = [
+        start(read_feed(spark, table_path(awkward_dir, name), name, bytes_per_batch=1), warehouse)
+        for name, start in sources.items()
+    ]
+    for query in running:
+        query.awaitTermination()
+    fact = warehouse.read("discharges")
+    assert fact.where("received_at IS NOT NULL").count() == len(awkward_tables(1)["stg_discharges"])
+    columns = ["discharge_id", *CORRECTED_COLUMNS, "correction_id", "corrected_at"]
+    older = fact.where("received_at IS NULL").select(*columns)
+    assert_matches_definition(older, "stream_apply_corrections", awkward_dir)
+
+
 @pytest.mark.parametrize("definition", STREAMS)
 def test_order_cuts_and_restarts_do_not_matter(spark, tmp_path, awkward_dir, definition):
     start, kept = STREAMS[definition]

@@ -16,9 +16,10 @@ from wardbook.analytics.measures import (
 )
 from wardbook.functions.arithmetic import ratio
 from wardbook.functions.columns import named
-from wardbook.operators.grouping import merge_spellings, row_count, totals_by_label
+from wardbook.operators.grouping import merge_spellings, totals_by_label
 from wardbook.operators.lookup import lookup
 from wardbook.operators.ordering import descending_ranks
+from wardbook.operators.pinning import pin
 
 DIAGNOSIS = ["primary_diagnosis"]
 _RANK_BUCKET_WIDTH = 1_000
@@ -72,22 +73,21 @@ def diagnosis_disparities(stays: DataFrame) -> DataFrame:
     """
     demographics = ["gender", "race_ethnicity"]
     keys = [f"{name}_key" for name in demographics]
-    shares = totals_by_label(stays, demographics, stays=F.count("*")).select(
-        *keys, ratio("stays", row_count(stays)).alias("share")
-    )
+    sizes = totals_by_label(stays, demographics, group_stays=F.count("*"))
+    groups = pin(sizes.select(*keys, "group_stays"), stays=F.sum("group_stays"))
     # After aggregation a diagnosis has one row per gender and race, however many stays it has.
     diagnosis = Window.partitionBy("primary_diagnosis_key")
     cells = totals_by_label(stays, DIAGNOSIS + demographics, **stay_totals()).withColumns(
         {f"all_{total}": F.sum(total).over(diagnosis) for total in STAY_TOTALS}
     )
-    expected = F.col("all_admissions") * F.col("share")
+    expected = F.col("all_admissions") * ratio("group_stays", F.lit(groups.metrics["stays"]))
     mean_ratios = {
         f"{name}_ratio": ratio(
             ratio(f"{name}_sum", f"{name}_count"), ratio(f"all_{name}_sum", f"all_{name}_count")
         )
         for name in ("charges", "los")
     }
-    return lookup(cells, shares, keys, match_nulls=True).select(
+    return lookup(cells, groups, keys, match_nulls=True).select(
         "primary_diagnosis",
         *demographics,
         "admissions",

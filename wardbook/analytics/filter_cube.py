@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.analytics.measures import STAY_TOTALS, avg_charges, avg_los, stay_totals
-from wardbook.dimensions.facilities import with_county
+from wardbook.dimensions.facilities import facility_counties
 from wardbook.functions.arithmetic import percentage
 from wardbook.functions.columns import named
 from wardbook.operators.grouping import merge_spellings
@@ -18,18 +18,22 @@ def filter_cube(stays: DataFrame, facilities: DataFrame, counties: DataFrame) ->
     A filter that is off has a null label and its `all_genders` or `all_races` flag set, which
     tells it from a stored null. The filters are expanded on each view's totals, not on the stays.
     """
+    filters, totals = ["gender", "race_ethnicity"], named(**stay_totals())
+    diagnoses = stays.groupBy(*filters, F.col("primary_diagnosis").alias("label")).agg(*totals)
+    # Payers and counties are few enough to be totalled together and taken apart afterwards.
     views = (
-        _view(stays, "diagnosis", "primary_diagnosis")
-        .union(_view(stays, "payer", "payer"))
-        .union(_view(with_county(stays, facilities, counties), "county", "county_name"))
+        lookup(stays, facility_counties(facilities, counties), "facility_id")
+        .groupBy(*filters, "payer", F.col("county_name").alias("county"))
+        .agg(*totals)
+        .unpivot([*filters, *STAY_TOTALS], ["payer", "county"], "view_name", "label")
+        .where("view_name = 'payer' OR label IS NOT NULL")
+        .unionByName(diagnoses.withColumn("view_name", F.lit("diagnosis")))
     )
     for is_off, label in (("all_genders", "gender"), ("all_races", "race_ethnicity")):
         views = views.withColumn(is_off, F.expr("explode(array(false, true))"))
         views = views.withColumn(label, F.expr(f"if({is_off}, NULL, {label})"))
     switches = ["view_name", "all_genders", "all_races"]
-    cells = checkpoint(
-        merge_spellings(views, ["gender", "race_ethnicity", "label"], switches, STAY_TOTALS)
-    )
+    cells = checkpoint(merge_spellings(views, [*filters, "label"], switches, STAY_TOTALS))
     setting = [*switches, "gender_key", "race_ethnicity_key"]
     selections = cells.groupBy(*setting).agg(F.sum("admissions").alias("selected"))
     return lookup(cells, selections, setting, match_nulls=True).select(
@@ -44,8 +48,3 @@ def filter_cube(stays: DataFrame, facilities: DataFrame, counties: DataFrame) ->
         avg_charges(),
         avg_los(),
     )
-
-
-def _view(stays: DataFrame, name: str, label: str) -> DataFrame:
-    cells = stays.groupBy("gender", "race_ethnicity", F.col(label).alias("label"))
-    return cells.agg(*named(**stay_totals())).withColumn("view_name", F.lit(name))

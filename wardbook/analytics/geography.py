@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from wardbook.dimensions.duplicates import dedupe_facilities
 from wardbook.dimensions.facilities import facility_counties, with_county
-from wardbook.functions.arithmetic import rounded_ratio
+from wardbook.functions.arithmetic import percentage, rounded_ratio
 from wardbook.functions.columns import named
 from wardbook.operators.grouping import totals_by_label
+from wardbook.operators.lookup import lookup
+from wardbook.operators.pinning import checkpoint
 from wardbook.schemas import MONEY_TOTAL
 
 
@@ -94,24 +96,76 @@ def top_diagnoses_by_county(
     Spark keeps only the top rows of each county before the shuffle, so a county's long tail of
     rare diagnoses never gathers in one task.
     """
-    located = with_county(stays, facilities, counties)
-    counts = totals_by_label(
-        located, ["primary_diagnosis"], ["county_name"], admissions=F.count("*")
-    )
     order = [F.desc("admissions"), "primary_diagnosis"]
     place = F.row_number().over(Window.partitionBy("county_name").orderBy(*order))
     return (
-        counts.withColumn("place", place)
+        _county_diagnoses(stays, facilities, counties)
+        .withColumn("place", place)
         .where(F.col("place") <= limit)
         .select("county_name", "primary_diagnosis", "admissions")
         .orderBy("county_name", *order)
     )
 
 
+def hospital_concentration(
+    stays: DataFrame, facilities: DataFrame, counties: DataFrame
+) -> DataFrame:
+    """How unevenly each county's admissions fall on its hospitals, which their mean hides.
+
+    `effective_hospitals` is the number of equally busy hospitals that would be as concentrated:
+    the inverse of the summed squared shares.
+    """
+    admissions = F.sum("admissions")
+    return (
+        admissions_per_facility(stays)
+        .join(facility_counties(facilities, counties), "facility_id")
+        .groupBy("county_name")
+        .agg(
+            *named(
+                total_admissions=admissions,
+                hospital_count=F.count("*"),
+                busiest_facility_id=F.expr("min(struct(-admissions, facility_id)).facility_id"),
+                pct_at_busiest=percentage(F.max("admissions"), admissions),
+                effective_hospitals=F.pow(admissions, 2) / F.sum(F.pow("admissions", 2)),
+            )
+        )
+    )
+
+
+def county_diagnoses_for_release(
+    stays: DataFrame, facilities: DataFrame, counties: DataFrame, min_count: int = 11
+) -> DataFrame:
+    """Admissions per county and diagnosis, without counts so small that they identify patients.
+
+    A county's diagnoses below `min_count` are pooled in one row with `is_pooled`. If that pool is
+    itself too small, the least frequent other diagnosis joins it, so that subtracting from the
+    county's total reveals nothing. A county with too few stays altogether has a null count.
+    """
+    cells = checkpoint(_county_diagnoses(stays, facilities, counties))
+    is_small, cell = F.col("admissions") < min_count, F.struct("admissions", "primary_diagnosis")
+    pools = cells.groupBy("county_name").agg(
+        F.sum(F.when(is_small, F.col("admissions"))).alias("pool"),
+        F.min(F.when(~is_small, cell)).alias("next_smallest"),
+    )
+    tops_up = (F.col("pool") < min_count) & (cell == F.col("next_smallest"))
+    return (
+        lookup(cells, pools, "county_name")
+        .withColumn("is_pooled", F.coalesce(is_small | tops_up, F.lit(False)))
+        .withColumn("primary_diagnosis", F.expr("if(is_pooled, NULL, primary_diagnosis)"))
+        .groupBy("county_name", "is_pooled", "primary_diagnosis")
+        .agg(F.when(F.sum("admissions") >= min_count, F.sum("admissions")).alias("admissions"))
+    )
+
+
 def admissions_per_facility(stays: DataFrame) -> DataFrame:
     return stays.groupBy("facility_id").agg(F.count("*").alias("admissions"))
 
 
+def _county_diagnoses(stays: DataFrame, facilities: DataFrame, counties: DataFrame) -> DataFrame:
+    located = with_county(stays, facilities, counties)
+    return totals_by_label(located, ["primary_diagnosis"], ["county_name"], admissions=F.count("*"))
+
+
 def _burden(
     admissions: DataFrame, facilities: DataFrame, counties: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.dimensions.seeds import highest_facility_id, seed_facilities
@@ -17,11 +17,15 @@ from wardbook.vocabulary import UNKNOWN, UNKNOWN_CODE, UNKNOWN_FACILITY
 
 def map_facility_county(senders: DataFrame, counties: DataFrame) -> DataFrame:
     """Every county that each named hospital is reported in, with the rows that say so."""
-    located = _locate(senders, counties)
-    spellings = located.groupBy("name_key").agg(F.min("name").alias("facility_name_clean"))
-    pairs = located.groupBy("name_key", "county").agg(F.sum("staging_rows").alias("staging_rows"))
-    return pairs.join(spellings, "name_key").selectExpr(
-        "facility_name_clean", "county AS county_code_clean", "staging_rows"
+    pairs = (
+        _locate(senders, counties)
+        .groupBy("name_key", "county")
+        .agg(*named(name=F.min("name"), staging_rows=F.sum("staging_rows")))
+    )
+    # The window holds one row per county of the hospital.
+    spelling = F.min("name").over(Window.partitionBy("name_key"))
+    return pairs.select(
+        *named(facility_name_clean=spelling, county_code_clean="county"), "staging_rows"
     )
 
 

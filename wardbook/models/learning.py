@@ -10,6 +10,7 @@ models are applied as expressions, which stay in generated code.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,12 +19,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import ColumnOrName, as_column
+from wardbook.functions.columns import ColumnOrName, as_column, named
+from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.literals import literal_table
 from wardbook.operators.lookup import lookup
-from wardbook.operators.pinning import checkpoint, pin
+from wardbook.operators.pinning import Pinned, checkpoint, pin
 from wardbook.operators.projection import computed_once
 
+_TOTALS = ("sum", "count")
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -47,31 +51,25 @@ def bands(value: ColumnOrName, bounds: Sequence[float]) -> Feature:
     return Feature(sum(((value >= bound).cast("int") for bound in bounds), 1), len(bounds) + 1)
 
 
-def with_group_means(
-    rows: DataFrame, key: str, targets: Sequence[str], smoothing: float
-) -> DataFrame:
+def with_group_means(rows: DataFrame, targets: Sequence[str], **smoothing: float) -> DataFrame:
     """Add `<key>_<target>`: the target's mean over the other training rows with the same key.
 
-    This turns a key with any number of values into one number. The mean is drawn towards the
-    overall mean as if by `smoothing` further rows, which is all that a new key gets. Leaving a row
-    out of its own mean keeps rare keys from looking more telling in training than they are.
+    This turns a key with any number of values into one number. Keys are given as key=smoothing:
+    the mean is drawn towards the overall mean as if by that many further rows, which is all that a
+    new key gets. Leaving a row out of its own mean keeps rare keys from looking more telling in
+    training than they are.
     """
-    parts = [(total, target) for target in targets for total in ("sum", "count")]
-    groups = pin(
-        rows.dropna("all", subset=list(targets))
-        .groupBy(key)
-        .agg(*(F.expr(f"{total}({target}) AS _{total}_{target}") for total, target in parts)),
-        **{f"{total}_{target}": F.sum(f"_{total}_{target}") for total, target in parts},
-    )
-
-    def mean(target: str) -> str:
-        overall = (groups.metrics[f"sum_{target}"] or 0) / (groups.metrics[f"count_{target}"] or 1)
-        total = f"coalesce(_sum_{target}, 0) - coalesce({target}, 0) + {smoothing * overall}D"
-        count = f"coalesce(_count_{target}, 0) - int({target} IS NOT NULL) + {smoothing}D"
-        return f"({total}) / ({count}) AS {key}_{target}"
-
-    joined = lookup(rows, groups, key, match_nulls=True)
-    return joined.selectExpr(*rows.columns, *map(mean, targets))
+    training = rows.dropna("all", subset=list(targets))
+    totals = {f"_{how}_{name}": F.expr(f"{how}({name})") for name in targets for how in _TOTALS}
+    grand_totals = {name: F.sum(name) for name in totals}
+    tables = {
+        key: partial(pin, training.groupBy(key).agg(*named(**totals)), **grand_totals)
+        for key in smoothing
+    }
+    for key, groups in side_by_side(rows.sparkSession, tables).items():
+        means = {f"{key}_{name}": _mean_of_others(name, groups, smoothing[key]) for name in targets}
+        rows = lookup(rows, groups, key, match_nulls=True).withColumns(means).drop(*totals)
+    return rows
 
 
 def with_prediction(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
@@ -115,6 +113,13 @@ def with_class_probabilities(
     return scored.drop(*names, *scores)
 
 
+def _mean_of_others(target: str, groups: Pinned, smoothing: float) -> Column:
+    overall = (groups.metrics[f"_sum_{target}"] or 0) / (groups.metrics[f"_count_{target}"] or 1)
+    total = F.expr(f"coalesce(_sum_{target}, 0) - coalesce({target}, 0)")
+    count = F.expr(f"coalesce(_count_{target}, 0) - int({target} IS NOT NULL)")
+    return (total + smoothing * overall) / (count + smoothing)
+
+
 def _with_features(rows: DataFrame, features: Sequence[Feature]) -> tuple[DataFrame, list[str]]:
     values = {
         f"_feature_{index}": F.zeroifnull(feature.value.cast("int" if feature.levels else "double"))

@@ -42,7 +42,7 @@ def predict_total_charges(stays: DataFrame, train_before: date) -> DataFrame:
         _with_diagnosis_key(stays)
         .withColumns({"days": days, "label": F.when(is_training, F.log("total_charges"))})
         .withColumn("log_days", F.when(is_training, F.log1p("days")))
-        .transform(with_group_means, "diagnosis", ["label", "log_days"], smoothing=1)
+        .transform(with_group_means, ["label", "log_days"], diagnosis=1)
     )
     years = F.datediff("admission_date", F.lit(train_before)) / 365
     features = [
@@ -57,7 +57,7 @@ def predict_total_charges(stays: DataFrame, train_before: date) -> DataFrame:
     return (
         with_prediction(rows, features)
         .withColumn("excess", F.expr("label - prediction"))
-        .transform(with_group_means, "facility_id", ["excess"], smoothing=3)
+        .transform(with_group_means, ["excess"], facility_id=3)
         .where("label IS NULL")
         .select("discharge_id", "total_charges", F.exp(log_charges).alias("predicted_charges"))
     )
@@ -79,8 +79,7 @@ def predict_long_stay(stays: DataFrame, train_before: date, long_after: int = 7)
     return (
         _with_diagnosis_key(stays)
         .withColumns({"is_long_stay": is_long, "label": label})
-        .transform(with_group_means, "diagnosis", ["label"], smoothing=5)
-        .transform(with_group_means, "facility_id", ["label"], smoothing=50)
+        .transform(with_group_means, ["label"], diagnosis=5, facility_id=50)
         .transform(with_class_probabilities, features, classes=2)
         .where("label IS NULL")
         .selectExpr("discharge_id", "is_long_stay", "probabilities[1] AS long_stay_probability")
@@ -108,7 +107,7 @@ def impute_payer(stays: DataFrame, train_before: date) -> DataFrame:
     return (
         stays.withColumns({"known_payer": known, "label": label})
         .withColumns(flags)
-        .transform(with_group_means, "facility_id", list(flags), smoothing=30)
+        .transform(with_group_means, list(flags), facility_id=30)
         .transform(with_class_probabilities, features, classes=len(KNOWN_PAYERS))
         .where("label IS NULL")
         .select("discharge_id", "known_payer", *proposal)

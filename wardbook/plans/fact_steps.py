@@ -65,18 +65,18 @@ def stage_corrections(
     warehouse: Warehouse, fact: StoredTable, corrections: DataFrame, run_time: datetime
 ) -> tuple[dict[str, StoredTable], DataFrame]:
     """The corrected fact and the unmatched corrections, and the stays with `is_changed`."""
+    latest = pin(latest_corrections(corrections))
+    touched, untouched = fact.split_by_key(latest, ["discharge_id"])
 
-    def merge() -> tuple[StoredTable, StoredTable]:
-        latest = pin(latest_corrections(corrections))
-        touched, untouched = fact.split_by_key(latest, ["discharge_id"])
-        return warehouse.stage(FACT, apply_corrections(touched.read(), latest, run_time)), untouched
+    def merge() -> StoredTable:
+        return warehouse.stage(FACT, apply_corrections(touched.read(), latest, run_time))
 
     def set_aside() -> StoredTable:
-        unmatched = unmatched_corrections(corrections, fact.read())
+        unmatched = unmatched_corrections(corrections, latest, touched.read())
         return stage_set_aside(warehouse, UNMATCHED_TABLE, unmatched)
 
     steps = {"merge": merge, "set aside": set_aside}
-    (merged, untouched), unmatched = side_by_side(warehouse.spark, steps).values()
+    merged, unmatched = side_by_side(warehouse.spark, steps).values()
     stays = merged.read().unionByName(untouched.read().withColumn("is_changed", F.lit(False)))
     return {FACT: untouched + merged, UNMATCHED_TABLE: unmatched}, stays
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardbook.constraints import RULES, ForeignKey, Range, TableRules
 from wardbook.functions.columns import named
+from wardbook.functions.dates import utc_date
 from wardbook.functions.text import fold
 from wardbook.operators.grouping import totals_by_label
 from wardbook.operators.lookup import lookup
@@ -19,17 +20,22 @@ RuleBook = Mapping[str, TableRules]
 
 def check_ranges(rows: DataFrame, rules: TableRules = RULES["discharges"]) -> DataFrame:
     """Per range rule: the rows with a value, those that break it, and the first of their keys."""
-    first_key = f"first_{rules.primary_key}"
-    results = (
-        F.struct(
-            F.lit(rule.name).alias("rule_name"),
-            F.count(rule.column).alias("checked_rows"),
-            F.count_if(_outside(rule)).alias("violations"),
-            F.min(F.when(_outside(rule), F.col(rules.primary_key))).alias(first_key),
-        )
-        for rule in rules.ranges
-    )
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return _tally(rows, {rule.name: _outside(rule) for rule in rules.ranges}, rules.primary_key)
+
+
+def check_consistency(stays: DataFrame, max_years_before_load: int = 10) -> DataFrame:
+    """As `check_ranges`, for values that are each possible but contradict one another."""
+    nights, loaded = F.datediff("discharge_date", "admission_date"), utc_date("created_at")
+    earliest = F.add_months(loaded, -12 * max_years_before_load)
+    # Senders differ on whether both the first and the last day count.
+    length_fits = F.col("length_of_stay").between(nights, nights + 1)
+    contradictions = {
+        "dates_reversed": nights < 0,
+        "length_contradicts_dates": F.when(nights >= 0, ~length_fits),
+        "discharged_after_load": F.col("discharge_date") > loaded,
+        "admitted_long_before_load": F.col("admission_date") < earliest,
+    }
+    return _tally(stays, contradictions, "discharge_id")
 
 
 def check_columns(tables: Tables, rules: RuleBook = RULES) -> DataFrame:
@@ -128,6 +134,20 @@ def count_violations(rows: DataFrame, rules: TableRules, parents: Tables) -> Dat
     return reduce(DataFrame.union, counts).toDF("rule_name", "violations", "is_blocking")
 
 
+def _tally(rows: DataFrame, tests: Mapping[str, Column], key: str) -> DataFrame:
+    """One row per test, from one scan. A test is true if broken and null if it doesn't apply."""
+    results = (
+        F.struct(
+            F.lit(name).alias("rule_name"),
+            F.count(is_broken).alias("checked_rows"),
+            F.count_if(is_broken).alias("violations"),
+            F.min(F.when(is_broken, F.col(key))).alias(f"first_{key}"),
+        )
+        for name, is_broken in tests.items()
+    )
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
 def _outside(rule: Range) -> Column:
     below = F.col(rule.column) < rule.low
     return below if rule.high is None else below | (F.col(rule.column) > rule.high)

@@ -97,6 +97,16 @@ def county_burden_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.deduplicated_county_burden(*_stays_and_places(spark, data_dir))
 
 
+def county_hospital_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each county depends on its busiest hospital, and its effective hospital count."""
+    return geography.hospital_concentration(*_stays_and_places(spark, data_dir))
+
+
+def county_diagnoses_for_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per county and diagnosis for a public dashboard, with counts below 11 pooled."""
+    return geography.county_diagnoses_for_release(*_stays_and_places(spark, data_dir))
+
+
 def county_admission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions per 100,000 residents by county and year, crude and adjusted for age."""
     return population.county_admission_rates(*read_tables(spark, data_dir, *_STAYS_AND_RESIDENTS))

@@ -15,6 +15,11 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_ranges(read_table(spark, data_dir, "discharges"))
 
 
+def check_stay_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stays have dates that contradict each other, their length or their load time."""
+    return checks.check_consistency(read_table(spark, data_dir, "discharges"))
+
+
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many required values are missing and how many texts are too long, per column."""
     return checks.check_columns(_warehouse_tables(spark, data_dir))

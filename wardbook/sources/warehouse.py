@@ -104,7 +104,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, release: int | None = None):
         self.spark = spark
         self._folder = Folder(spark, root)
-        self._lock = threading.Lock()
+        self._publishing = threading.Lock()
+        self._table_locks: dict[str, threading.Lock] = {}
         self.root = self._folder.path
         self.release = self._latest_release() if release is None else release
         self._tables: dict[str, dict] = {}
@@ -138,6 +139,10 @@ class Warehouse:
         """A value that a job published along with a table, such as the loads it holds."""
         return self._tables.get(name, {}).get("notes", {}).get(key, default)
 
+    def lock_for(self, name: str) -> threading.Lock:
+        """Threads that change the same table hold this from reading it until they publish."""
+        return self._table_locks.setdefault(name, threading.Lock())
+
     def stage(
         self,
         name: str,
@@ -181,7 +186,7 @@ class Warehouse:
         Raises FileExistsError if another writer has published since this one was opened.
         """
         dropped = set(drop)
-        with self._lock:
+        with self._publishing:
             entries = {name: entry for name, entry in self._tables.items() if name not in dropped}
             for name, table in tables.items():
                 entries[name] = {

@@ -49,6 +49,7 @@ def start_publishing(
 
     The batch's number is published with `table` in the same release as its changes. If Spark
     replays the batch after a stop, that number shows whether it has been applied already.
+    Several streams can share one `warehouse`; those that keep the same table take turns.
     """
     progress = f"last_batch_of_{name}"
 
@@ -57,8 +58,9 @@ def start_publishing(
             # Spark saves an aggregation's state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        changes = stage(batch)
-        warehouse.publish(changes.tables, {table: {**changes.notes, progress: batch_id}})
+        with warehouse.lock_for(table):
+            changes = stage(batch)
+            warehouse.publish(changes.tables, {table: {**changes.notes, progress: batch_id}})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
