@@ -9,9 +9,12 @@ import pytest
 from tests.made_up import LONG_AGO, NOW, records, rows_of, table, warehouse_of
 from wardbook.analytics.filters import slice_by_admission_period
 from wardbook.constraints import RULES
+from wardbook.operators.pinning import checkpoint
 from wardbook.plans import publish, setup
 from wardbook.plans.audit import rules_of
+from wardbook.plans.fact_upkeep import repair_out_of_range
 from wardbook.schemas import SCHEMAS, WAREHOUSE_TABLES
+from wardbook.sources.scratch import new_scratch_folder
 from wardbook.sources.warehouse import Warehouse
 
 
@@ -49,6 +52,26 @@ def test_a_split_puts_each_file_on_exactly_one_side(spark, tmp_path, folder):
     assert rows_of(others.read()) == [(n,) for n in range(10, 30)]
 
 
+def test_a_partitioned_table_keeps_its_partition_columns_when_amended(spark, tmp_path):
+    rows = records("discharge_id age payer", (1, -1, "Other"), (2, 30, "Medicare"))
+    stays = table(spark, "discharges", rows)
+    stays.write.parquet(str(tmp_path / "discharges.parquet"), partitionBy="payer")
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    setup.adopt_tables(warehouse, tmp_path)
+    repair_out_of_range(warehouse, NOW)
+    repaired = warehouse.read("discharges")
+    assert repaired.columns == stays.columns
+    assert rows_of(repaired, "age payer") == [(None, "Other"), (30, "Medicare")]
+
+
+def test_scratch_files_go_where_the_session_says(spark, tmp_path, settings):
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({"spark.checkpoint.dir": str(tmp_path)})
+    assert checkpoint(spark.range(3)).count() == 3
+    assert list(tmp_path.glob("*/rdd-*"))
+    assert str(tmp_path) in new_scratch_folder(spark, "trial")
+
+
 def test_compacting_keeps_rows_and_notes_in_fewer_files(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     scattered = warehouse.stage("n", spark.range(0, 40, numPartitions=10))

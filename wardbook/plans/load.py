@@ -167,9 +167,11 @@ def load_receipts(warehouse: Warehouse) -> DataFrame:
     )
     return (
         warehouse.read(FACT)
-        .groupBy(load_id.alias("load_id"), "facility_id")
+        .withColumn("load_id", load_id)
+        .where("load_id IS NOT NULL")
+        .groupBy("load_id", "facility_id")
         .agg(*named(stays=F.count("*"), total_charges=F.sum("total_charges")))
-        .join(then, ["load_id", "facility_id"])
+        .join(then, ["load_id", "facility_id"], "left")
         .join(facilities, "facility_id")
         .join(counties, fold("county_code") == F.col("code_key"), "left")
         .select(

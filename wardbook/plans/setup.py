@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
 from functools import partial, reduce
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from wardbook.dimensions.seeds import seed_counties, seed_facilities, seed_payer
 from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.literals import empty_table
 from wardbook.plans.audit import rules_of
-from wardbook.schemas import FACT, SCHEMAS, WAREHOUSE_TABLES
+from wardbook.schemas import SCHEMAS, WAREHOUSE_TABLES
 from wardbook.sources.files import Folder
 from wardbook.sources.tables import table_path
 from wardbook.sources.warehouse import StoredTable, Warehouse
@@ -46,15 +47,27 @@ def adopt_tables(
     warehouse: Warehouse, data_dir: str, names: Sequence[str] = WAREHOUSE_TABLES
 ) -> None:
     """Publish those tables that a data folder has, where they lie. Their files never change."""
-    spark, folder = warehouse.spark, Folder(warehouse.spark, data_dir)
-    tables = {}
-    for name in names:
-        path = table_path(folder.path, name)
-        if folder.has(path):
-            # The fact may have gained columns, which must survive when a job rewrites it.
-            schema = spark.read.parquet(path).schema if name == FACT else SCHEMAS[name]
-            tables[name] = StoredTable(spark, schema, (path,))
-    warehouse.publish(tables, drop=tables)
+    folder = Folder(warehouse.spark, data_dir)
+    paths = {name: table_path(folder.path, name) for name in names}
+    adoptions = {
+        name: partial(_adopt, warehouse, name, path)
+        for name, path in paths.items()
+        if folder.has(path)
+    }
+    warehouse.publish(side_by_side(warehouse.spark, adoptions), drop=adoptions)
+
+
+def _adopt(warehouse: Warehouse, name: str, path: str) -> StoredTable:
+    """The table with the columns it has, so that any it has gained survive a rewrite.
+
+    A table in partition folders is copied, since its single files lack the partition columns.
+    """
+    rows = warehouse.spark.read.parquet(path)
+    if any("=" in basename(dirname(file)) for file in rows.inputFiles()):
+        declared = SCHEMAS[name].names
+        gained = [column for column in rows.columns if column not in declared]
+        return warehouse.stage(name, rows.select(*declared, *gained))
+    return StoredTable(warehouse.spark, rows.schema, (path,))
 
 
 def describe_warehouse(warehouse: Warehouse) -> DataFrame:

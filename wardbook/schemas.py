@@ -1,4 +1,4 @@
-"""Declared schemas of the input and warehouse tables. Nothing is ever inferred from data."""
+"""Declared schemas of the input and warehouse tables."""
 
 from pyspark.sql import types as T
 

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from wardbook.sources.files import Folder
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -12,14 +14,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a local session may go without that setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if folder := context.getCheckpointDir():
-        return folder
     shared = spark.conf.get("spark.checkpoint.dir", None)
-    if not shared:
+    current = context.getCheckpointDir() or ""
+    if shared and not current.startswith(f"{Folder(spark, shared).path}/"):
+        context.setCheckpointDir(shared)
+    elif not current:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="wardbook-")
-    context.setCheckpointDir(shared)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardbook-"))
     return context.getCheckpointDir()
 
 

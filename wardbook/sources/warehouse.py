@@ -7,12 +7,12 @@ A warehouse has one writing process at a time.
 """
 
 import json
-import re
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from posixpath import dirname
 from typing import Any
 from urllib.parse import unquote
 
@@ -81,12 +81,13 @@ class StoredTable:
         found = find(rows.withColumn("_file", F.col("_metadata.file_path")))
         touched = {_as_path(row[0]) for row in found.select("_file").distinct().collect()}
         # Only folders with a touched file are broken up into files, which keeps releases small.
-        opened = {file[: slash.start()] for file in touched for slash in re.finditer("/|$", file)}
-        whole = [path for path in self.paths if path not in opened]
-        prefixes = tuple(f"{path}/" for path in self.paths if path in opened)
-        loose = {file for file in map(_as_path, rows.inputFiles()) if file.startswith(prefixes)}
-        others = whole + sorted(loose - touched)
-        return replace(self, paths=tuple(sorted(touched))), replace(self, paths=tuple(others))
+        listed = set(self.paths)
+        opened = {file if file in listed else dirname(file) for file in touched}
+        if not opened <= listed:
+            raise ValueError("a table with subfolders cannot be amended file by file")
+        loose = {file for file in map(_as_path, rows.inputFiles()) if dirname(file) in opened}
+        parts = (touched, (listed - opened) | (loose - touched))
+        return tuple(replace(self, paths=tuple(sorted(paths))) for paths in parts)
 
     def split_by_key(self, keys: Pinned, on: Sequence[str]) -> tuple["StoredTable", "StoredTable"]:
         """`split` by whether a file holds one of the given keys."""
