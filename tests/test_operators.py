@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.made_up import rows_of
 from wardbook.operators import near_matches
 from wardbook.operators.graphs import chain_ends, connected_components
-from wardbook.operators.lookup import lookup, salt_hot_keys
+from wardbook.operators.lookup import FrequentKeys, lookup
 from wardbook.operators.ordering import descending_ranks, number_rows
 from wardbook.operators.percentiles import exact_percentiles
 from wardbook.operators.pinning import BROADCAST_LIMIT_SETTING, pin
@@ -33,18 +33,27 @@ def skewed_rows(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 @pytest.mark.parametrize("match_nulls", [False, True])
-def test_a_lookup_equals_the_plain_join(spark, any_size, how, match_nulls):
+@pytest.mark.parametrize(
+    ("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (1_000, "Union"), (1, "_salt")]
+)
+def test_a_lookup_equals_the_plain_join(spark, settings, capsys, limit, strategy, how, match_nulls):
+    settings({BROADCAST_LIMIT_SETTING: str(limit)})
     rows = skewed_rows(spark)
     table = spark.range(50).selectExpr("int(nullif(id, 0)) AS key", "id * 2 AS value")
     condition = F.expr("key <=> other" if match_nulls else "key = other")
     expected = rows.join(table.withColumnRenamed("key", "other"), condition, how).drop("other")
-    assert rows_of(lookup(rows, table, "key", how, match_nulls)) == rows_of(expected)
+    result = lookup(rows, table, "key", how, match_nulls)
+    result.explain()
+    assert strategy in capsys.readouterr().out
+    assert rows_of(result) == rows_of(expected)
 
 
 def test_salting_splits_hot_keys_and_copies_only_their_matches(spark):
-    rows, table = salt_hot_keys(skewed_rows(spark), spark.range(1_000).toDF("key"), ["key"])
-    assert rows.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] <= 60_000 / 10
-    assert 1_000 < table.count() < 1_010
+    rows = skewed_rows(spark)
+    frequent = FrequentKeys(rows, ["key"])
+    slices = frequent.with_one_salt(rows).groupBy("key", "_salt").count()
+    assert slices.agg(F.max("count")).first()[0] <= 60_000 / 10
+    assert 1_000 < frequent.with_every_salt(spark.range(1_000).toDF("key")).count() < 1_010
 
 
 def test_only_a_table_measured_as_small_is_broadcast(spark, settings):

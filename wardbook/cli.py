@@ -130,19 +130,21 @@ def _ingest(warehouse: Warehouse, arguments: Arguments) -> None:
 def _refresh(warehouse: Warehouse, arguments: Arguments) -> None:
     """Rebuild the warehouse and the dashboard extracts from a delivery alone."""
     staging = ingest.ingest_folder(warehouse, arguments.delivery, arguments.format)
-    refresh.full_refresh(staging, warehouse.root, arguments.run_time)
+    _show_health(refresh.full_refresh(staging, warehouse.root, arguments.run_time))
 
 
 def _load(warehouse: Warehouse, arguments: Arguments) -> None:
     """Clean the staging table and append it to the fact."""
     staging = warehouse.read(ingest.STAGING_TABLE)
     load.clean_and_load(warehouse, staging, arguments.run_time, arguments.load_id)
+    _show_health(warehouse)
 
 
 def _load_batches(warehouse: Warehouse, arguments: Arguments) -> None:
     """Load the deliveries that the warehouse doesn't hold yet, in order."""
     staging = _read(warehouse, "stg_discharges", arguments.staging)
     load.load_batches(warehouse, staging, arguments.run_time)
+    _show_health(warehouse)
 
 
 def _upsert(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -202,5 +204,10 @@ def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
     start(feed, warehouse, arguments.every).awaitTermination()
 
 
+def _show_health(warehouse: Warehouse) -> None:
+    for table in (load.HEALTH_TABLE, load.BURDEN_TABLE):
+        warehouse.read(table).show(truncate=40)
+
+
 def _read(warehouse: Warehouse, table: str, path: str) -> DataFrame:
     return warehouse.spark.read.schema(SCHEMAS[table]).parquet(path)

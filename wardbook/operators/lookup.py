@@ -1,14 +1,17 @@
 """Joining many rows, whose keys may be very uneven, to a table with one row per key."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.pinning import Pinned, checkpoint, pin
+from wardbook.operators.pinning import Pinned, broadcast_limit, pin
 
 _SAMPLE_FRACTION = 0.01
 _SLICES_PER_PARTITION = 4
+# A key is frequent above one in this many rows, so there are fewer frequent keys than that.
+_MAX_FREQUENT_KEYS = 100_000
 
 
 def lookup(
@@ -20,17 +23,30 @@ def lookup(
 ) -> DataFrame:
     """A left, inner, semi or anti join of `rows` to `table`; the columns of `rows` come first.
 
-    The table is computed and measured first. It is broadcast if it is small enough. Otherwise
-    both sides are shuffled, with each hot key spread over as many tasks as its share calls for.
+    The table is computed and measured, and then joined in the first way that fits:
+
+    1. A small table is broadcast.
+    2. If most rows have one of a few keys, as with diagnoses and their long tail of typos, only
+       that part of the table is broadcast, and only the other rows are shuffled.
+    3. Both sides are shuffled, with each hot key spread over as many tasks as its share calls for.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    pinned = table if isinstance(table, Pinned) else pin(table)
-    if pinned.fits_broadcast:
-        return join_on(rows, F.broadcast(pinned.rows), keys, how, match_nulls)
-    salted_rows, salted_table = salt_hot_keys(rows, pinned.rows, keys)
-    return join_on(salted_rows, salted_table, [*keys, "_salt"], how, match_nulls).drop("_salt")
+    join = partial(join_on, keys=keys, how=how, match_nulls=match_nulls)
+    table = table if isinstance(table, Pinned) else pin(table)
+    if table.fits_broadcast:
+        return join(rows, F.broadcast(table.rows))
+
+    frequent = FrequentKeys(rows, keys)
+    if frequent.share_of_rows >= 0.5 and broadcast_limit(rows.sparkSession) > 0:
+        head = pin(frequent.join(table.rows, "semi"))
+        if head.fits_broadcast:
+            common = join(frequent.join(rows, "semi"), F.broadcast(head.rows))
+            return common.union(join(frequent.join(rows, "anti"), table.rows.hint("merge")))
+
+    salted_table = frequent.with_every_salt(table.rows).hint("merge")
+    return join(frequent.with_one_salt(rows), salted_table, keys=[*keys, "_salt"]).drop("_salt")
 
 
 def join_on(
@@ -48,32 +64,40 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
-def salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add `_salt` to both sides: one of a hot key's salts to each row, all of them to its match.
+class FrequentKeys:
+    """The hashes of a table's frequent keys with their shares of its rows.
 
-    Hot keys come from a sample, which affects only the balance. A key is hot if it exceeds one
-    slice of the rows, so there are fewer hot keys than slices, whatever the size of the data.
+    They come from a sample, which decides how a join's work is divided but never its result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = _SLICES_PER_PARTITION * partitions
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(key_hash.alias("_key_hash")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot_keys = checkpoint(
-        counts.select("_key_hash", F.ceil(share * slices).alias("_salts")).where("_salts > 1")
-    )
-
-    def with_salt(side: DataFrame, salt: str) -> DataFrame:
-        hashed = side.withColumn("_key_hash", key_hash)
-        marked = hashed.join(F.broadcast(hot_keys), "_key_hash", "left")
-        return marked.select(*side.columns, F.expr(salt).alias("_salt"))
-
-    # A retried task must give each row the same salt, so it can't be random. The partition
-    # number spreads even rows that are exact copies.
-    return (
-        with_salt(rows, "coalesce(spark_partition_id() % _salts, 0)"),
-        with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
-    )
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.ceil(F.col("_share") * partitions * _SLICES_PER_PARTITION)
+        self._salts = F.coalesce(salts, F.lit(1))
+
+        sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+        counts = sample.groupBy(self._hash.alias("_key_hash")).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        is_frequent = (F.col("count") > 1) & (F.col("_share") > 1 / _MAX_FREQUENT_KEYS)
+        frequent = counts.withColumn("_share", share).where(is_frequent).drop("count")
+        self._keys = pin(frequent, share=F.sum("_share"))
+
+    @property
+    def share_of_rows(self) -> float:
+        return self._keys.metrics["share"] or 0.0
+
+    def join(self, side: DataFrame, how: str) -> DataFrame:
+        return side.join(F.broadcast(self._keys.rows), self._hash == F.col("_key_hash"), how)
+
+    def with_one_salt(self, rows: DataFrame) -> DataFrame:
+        """The salt is the partition number: the same in a retried task, and it parts copies too."""
+        return self._with_salt(rows, F.spark_partition_id() % self._salts)
+
+    def with_every_salt(self, table: DataFrame) -> DataFrame:
+        return self._with_salt(table, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+
+    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
+        hot = F.broadcast(self._keys.rows.where(self._salts > 1))
+        marked = side.join(hot, self._hash == F.col("_key_hash"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))

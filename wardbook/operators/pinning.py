@@ -3,7 +3,7 @@
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,18 +24,20 @@ class Pinned:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the table is within the limit, in a session that allows broadcast joins."""
-        settings = self.rows.sparkSession.conf
-        if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-            return False
-        limit = settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size_in_bytes <= int(limit)
+        return self.size_in_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def renamed(self, **columns: str) -> "Pinned":
         """Some of the columns under new names, given as new=old. The size stays an upper bound."""
         return replace(self, rows=self.rows.select(*columns.values()).toDF(*columns))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which a table may be broadcast; negative if the session bans it."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now into the shared checkpoint folder, cutting their lineage."""
     checkpoint_folder(rows.sparkSession)
