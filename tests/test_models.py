@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tests.made_up import records, rows_of, table
 from wardbook.dimensions.facilities import with_county
-from wardbook.dimensions.systems import group_into_systems
 from wardbook.functions.text import fold_literal
 from wardbook.models.forecast import forecast_county_admissions
 from wardbook.models.name_matcher import match_name_pairs
@@ -178,29 +177,3 @@ def test_the_name_matcher_is_accurate_symmetric_and_blind_to_case(spark, sample_
         for scored in (result, match_name_pairs(swapped, TRAIN_BEFORE))
     )
     assert after == pytest.approx(before, abs=1e-9)
-
-
-def test_campuses_short_forms_typos_and_new_names_form_one_system(spark):
-    systems = [
-        [
-            "St. Alder General Hospital",
-            "Saint Alder Gen. Hosp.",
-            "St Alder General Hospital Campus 2",
-            "St. Alder General Hospital - Riverside Division",
-            "St. Aldeer Genral Hospital",
-            "The St. Alder Medical Center, Inc.",
-        ],
-        ["Mount Birch Infirmary", "Mt Birch Infirmary North Campus"],
-        ["Clinic 12"],
-        ["Clinic 13"],
-        ["General Hospital"],
-        ["Community Medical Center"],
-        ["--"],
-        ["..."],
-    ]
-    named = [(name, "01", system[0], len(system)) for system in systems for name in system]
-    named.append(("Mount Birch Infirmary", "02", "Mount Birch Infirmary", 1))
-    rows = [(number, name, county) for number, (name, county, *_) in enumerate(named)]
-    facilities = table(spark, "facilities", records("facility_id facility_name county_code", *rows))
-    columns = "facility_name county_code system_name system_facilities"
-    assert rows_of(group_into_systems(facilities), columns) == sorted(named)

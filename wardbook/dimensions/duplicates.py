@@ -4,6 +4,8 @@ Two names can match only within one county and with the same digits, which keeps
 campuses apart. They are compared in their standard form: letters and digits, without accents.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,20 +50,23 @@ def cluster_facilities(facilities: DataFrame, max_edits: int = MAX_EDITS) -> Dat
     return clusters.select("facility_id", "cluster_id", "cluster_name", "cluster_size")
 
 
-def standard_names(facilities: DataFrame, text: Column) -> tuple[DataFrame, Pinned]:
+def standard_names(
+    facilities: DataFrame, text: Column, by: Sequence[str] = ()
+) -> tuple[DataFrame, Pinned]:
     """The facilities with their `text` and its `id`, and the distinct non-empty texts per county.
 
     A text's id is its smallest facility id. Matching works on the distinct texts, so any number of
     facilities with one name cost no more than a single one.
     """
     members = computed_once(facilities, {"county_key": fold("county_code"), "text": text})
+    name = [*by, "county_key", "text"]
     names = pin(
         members.where("text <> ''")
-        .groupBy("county_key", "text")
+        .groupBy(name)
         .agg(F.min("facility_id").alias("id"))
         .withColumn("digits", digits_of("text"))
     )
-    members = lookup(members, names, ["county_key", "text"])
+    members = lookup(members, names, name)
     return members.withColumn("id", F.coalesce("id", "facility_id")), names
 
 

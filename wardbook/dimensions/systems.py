@@ -1,11 +1,13 @@
 """Grouping facilities into hospital systems by their names."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.dimensions.duplicates import COMPARABLE, MAX_EDITS, label_clusters, standard_names
 from wardbook.functions.hospital_names import distinctive_words, name_words, without_site
-from wardbook.operators.lookup import lookup
+from wardbook.functions.text import standard_form
 from wardbook.operators.near_matches import near_match_links
 from wardbook.operators.pinning import checkpoint
 
@@ -13,26 +15,33 @@ from wardbook.operators.pinning import checkpoint
 def group_into_systems(facilities: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Each facility with the id, name and size of its system, named after the oldest member.
 
-    Names are read without their campus ending and with short forms written out. Within a county,
-    two facilities belong together if those names differ only by typos, or if they have the same
-    distinctive words, as "Alder General Hospital" and "Alder Medical Center" do. A system is all
-    facilities connected that way. Namesakes in different counties stay apart, since unrelated
-    hospitals often share a name.
+    Within a county, two facilities belong together if any of three readings of their names agree:
+
+    - as spelled, up to typos;
+    - without the campus and with short forms written out, up to typos;
+    - by their distinctive words alone, as for "Alder General Hospital" and "Alder Medical Center".
+
+    A system is all facilities connected that way. Namesakes in different counties stay apart,
+    since unrelated hospitals often share a name.
     """
-    readings = {
+    texts = {
+        "as_spelled": standard_form("facility_name"),
         "written_out": F.array_join("words", ""),
-        "core": F.array_join(distinctive_words("words"), ""),
+        "distinctive": F.array_join(distinctive_words("words"), ""),
     }
-    worded = facilities.withColumn("words", name_words(without_site("facility_name")))
-    read = checkpoint(worded.withColumns(readings).drop("words"))
-    members, names = standard_names(read, F.col("written_out"))
-    cores = members.select("id", "county_key", "core").where("core <> ''")
-    first_per_core = cores.groupBy("county_key", "core").agg(F.min("id").alias("match_id"))
-    renamed = lookup(cores, first_per_core, ["county_key", "core"]).where("match_id < id")
-    links = near_match_links(names, COMPARABLE, max_edits).union(
-        renamed.select("id", "match_id").distinct()
+    readings = checkpoint(
+        facilities.withColumn("words", name_words(without_site("facility_name")))
+        .withColumns(texts)
+        .unpivot(["facility_id", "county_code"], list(texts), "reading", "name")
+    )
+    members, names = standard_names(readings, F.col("name"), by=["reading"])
+    full_names = replace(names, rows=names.rows.where("reading <> 'distinctive'"))
+    similar = near_match_links(full_names, [*COMPARABLE, "reading"], max_edits)
+    identical = members.where("id < facility_id").select("facility_id", "id")
+    systems = label_clusters(
+        facilities.withColumn("id", F.col("facility_id")), similar.union(identical)
     )
-    return label_clusters(members, links).withColumnsRenamed(
+    return systems.withColumnsRenamed(
         {
             "cluster_id": "system_id",
             "cluster_name": "system_name",

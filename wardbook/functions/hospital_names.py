@@ -54,8 +54,10 @@ KIND_WORDS = (
 )
 
 _SITE = r"(?:CAMPUS|SITE|DIVISION|ANNEX)"
+_NAME_END = r"(?:HOSPITAL|CENTER|CLINIC|INFIRMARY|INSTITUTE|PAVILION|SYSTEM|INC)"
 _SITE_SUFFIX = (
-    rf" +[-–] +[^-–]*\b{_SITE}\b.*"
+    rf"(?<= {_NAME_END})\.? +[-–] .*"
+    rf"| +[-–] +[^-–]*\b{_SITE}\b.*"
     rf"|(?: +(?:MAIN|NORTH|SOUTH|EAST|WEST))? +{_SITE}(?: +\w| *#?\d+)?\W*\z"
 )
 
@@ -76,5 +78,5 @@ def distinctive_words(words: ColumnOrName) -> Column:
 
 
 def without_site(name: ColumnOrName) -> Column:
-    """The folded name without an ending such as "Campus 2" or "- Riverside Division"."""
+    """The folded name without an ending such as "Campus 2" or "- Riverside"."""
     return F.regexp_replace(fold(name), _SITE_SUFFIX, "")

@@ -26,7 +26,7 @@ _MIN_TEXTS_PER_TASK = 200
 def near_match_links(texts: Pinned, within: Sequence[str], max_edits: int) -> DataFrame:
     """Links (`id`, `match_id`) to smaller ids whose text is at most `max_edits` edits away.
 
-    `texts` has a unique `id` and a `text` that is distinct among rows equal in `within`; only
+    `texts` has an `id` and a `text` that are each distinct among rows equal in `within`; only
     such rows can match. Every text is linked to its smallest match, if that is below its own id,
     and any two texts that match are connected through links.
     """
