@@ -15,6 +15,7 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.crossJoin.enabled": "false",
             # Not UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -1,5 +1,7 @@
 """Every query that has a definition in SQL must return exactly what it says."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,24 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []), files=1)
 
 
+@pytest.fixture
+def failing_executors(spark):
+    """Makes Spark forget all shuffle output a few times, as it does when executors are lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def fail_now_and_then():
+        for _ in range(12):
+            if not finished.wait(0.7):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    failures = threading.Thread(target=fail_now_and_then)
+    failures.start()
+    yield
+    finished.set()
+    failures.join()
+
+
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     if name in WITH_NEW_IDS:
@@ -43,6 +63,7 @@ def check(spark, name, data_dir):
     assert_matches_definition(result, name, data_dir)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_tables(spark, sample_dir, name):
     check(spark, name, sample_dir)
@@ -53,11 +74,22 @@ def test_on_awkward_tables(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["clean_and_load_discharges", "assign_discharge_ids", "cluster_facility_names"]
+)
+def test_while_shuffle_output_is_lost(
+    spark, sample_dir, without_broadcast, failing_executors, name
+):
+    check(spark, name, sample_dir)
+
+
+@pytest.mark.slow
 @pytest.mark.parametrize("name", DEFINED)
 def test_without_fallback_rows_or_broadcasts(spark, unseeded_dir, without_broadcast, name):
     check(spark, name, unseeded_dir)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     if name in DEFINED:

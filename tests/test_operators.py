@@ -18,7 +18,7 @@ from wardbook.operators.pinning import BROADCAST_LIMIT_SETTING, pin
 from wardbook.operators.sampling import stratified_sample
 
 
-@pytest.fixture(params=["small", "large"])
+@pytest.fixture(params=["small", pytest.param("large", marks=pytest.mark.slow)])
 def any_size(request, monkeypatch):
     if request.param == "large":
         request.getfixturevalue("without_broadcast")

@@ -19,7 +19,7 @@ from wardbook.operators.lookup import lookup
 from wardbook.operators.pinning import Pinned, checkpoint
 
 # Up to this many texts, even a placement that all of them share fits in one task.
-MAX_TEXTS_PER_WINDOW = 250_000
+MAX_TEXTS_PER_WINDOW = 25_000
 _MIN_TEXTS_PER_TASK = 200
 
 
