@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -175,3 +176,9 @@ def test_chains_end_at_their_last_id_or_in_their_loop(spark, any_size):
 
     ends = chain_ends(spark.createDataFrame(list(successors.items()), "id long, next long"))
     assert rows_of(ends) == [(node, *walk(node)) for node in sorted(successors)]
+
+
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark, capsys):
+    chain = spark.range(100).selectExpr("id", "id + 1")
+    connected_components(chain).rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\)", capsys.readouterr().out)

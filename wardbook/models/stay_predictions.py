@@ -30,7 +30,7 @@ _CHARGES_RANGE = (0.01, 1e10)
 
 
 def predict_total_charges(stays: DataFrame, train_before: date) -> DataFrame:
-    """The typical charges for each stay, to fill in missing bills and to judge new ones.
+    """The typical charges for each stay, to fill in missing bills and to check new ones.
 
     The logarithm of the charges is regressed on diagnosis, length of stay, age and time. Each
     hospital's price level is then the mean of what that leaves unexplained.

@@ -1,10 +1,10 @@
-"""Following links through chains of any length. Each pass is checkpointed."""
+"""Following links through chains of any length. Each pass is written to the shared folder."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.lookup import lookup
-from wardbook.operators.pinning import Pinned, checkpoint, pin
+from wardbook.operators.pinning import Pinned, checkpoint, pin_as_table
 
 
 def connected_components(links: DataFrame) -> Pinned:
@@ -16,14 +16,14 @@ def connected_components(links: DataFrame) -> Pinned:
     """
     links = checkpoint(links.toDF("a", "b"))
     ends = links.selectExpr("explode(array(a, b)) AS id", "least(a, b) AS component")
-    pointers = pin(ends.groupBy("id").agg(F.min("component").alias("component")))
+    pointers = pin_as_table(ends.groupBy("id").agg(F.min("component").alias("component")))
     while True:
         hooks = _follow(_follow(links, pointers, "a"), pointers, "b").where("a <> b")
         jumps = _follow(pointers.rows.selectExpr("*", "component AS before"), pointers, "component")
         offers = jumps.select("id", "component", "before").union(
             hooks.selectExpr("greatest(a, b)", "least(a, b)", "NULL")
         )
-        pointers = pin(
+        pointers = pin_as_table(
             offers.groupBy("id").agg(
                 F.min("component").alias("component"),
                 F.expr("min(component) < min(before) AS moved"),
@@ -34,11 +34,6 @@ def connected_components(links: DataFrame) -> Pinned:
             return pointers
 
 
-def _hops_per_pass(pointers: Pinned) -> int:
-    """Further hops through a broadcast table cost no shuffle, and save whole passes."""
-    return 3 if pointers.fits_broadcast else 1
-
-
 def _follow(rows: DataFrame, pointers: Pinned, column: str) -> DataFrame:
     targets = pointers.renamed(**{column: "id", "_target": "component"})
     followed = lookup(rows, targets, column, "inner")
@@ -51,11 +46,14 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     The end is the first id reached that has no successor, or the smallest id on the loop that the
     chain runs into. Each pass at least doubles the number of steps that every id has looked ahead.
     """
-    paths = pin(successors.toDF("id", "end").selectExpr("*", "id AS lowest", "true AS is_open"))
+    first_steps = successors.toDF("id", "end").selectExpr("*", "id AS lowest", "true AS is_open")
+    paths = pin_as_table(first_steps)
     steps, open_paths = 1, paths.count
     while open_paths:
         ahead = paths.renamed(end="id", next_end="end", next_lowest="lowest")
-        rows, hops = paths.rows, _hops_per_pass(paths)
+        # Further hops through a broadcast table cost no shuffle, and save whole passes.
+        hops = 3 if paths.fits_broadcast else 1
+        rows = paths.rows
         for _ in range(hops):
             rows = lookup(rows, ahead, "end").selectExpr(
                 "id",
@@ -63,7 +61,7 @@ def chain_ends(successors: DataFrame) -> DataFrame:
                 "least(lowest, next_lowest) AS lowest",
                 "next_end IS NOT NULL AS is_open",
             )
-        paths = pin(rows, open=F.count_if("is_open"))
+        paths = pin_as_table(rows, open=F.count_if("is_open"))
         steps *= hops + 1
         # If no path ended, the open ones all loop, and this many steps have seen the whole loop.
         if paths.metrics["open"] == open_paths and steps >= open_paths:

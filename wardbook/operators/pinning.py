@@ -1,5 +1,6 @@
 """Computing a table once, durably, and measuring it in the same pass."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardbook.sources.scratch import checkpoint_folder
+from wardbook.sources.scratch import checkpoint_folder, new_scratch_folder
 
 BROADCAST_LIMIT_SETTING = "spark.wardbook.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -15,7 +16,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 @dataclass(frozen=True)
 class Pinned:
-    """A checkpointed table with its measured size and any further aggregates asked for."""
+    """A durably stored table with its measured size and any further aggregates asked for."""
 
     rows: DataFrame
     count: int
@@ -46,6 +47,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def pin(rows: DataFrame, **metrics: Column) -> Pinned:
     """Checkpoint the rows, taking their size and the given aggregates on the way."""
+    return _measured(rows, checkpoint, metrics)
+
+
+def pin_as_table(rows: DataFrame, **metrics: Column) -> Pinned:
+    """As `pin`, but through Parquet files in the shared folder. Use it in loops with self-joins.
+
+    A checkpoint inherits the size estimate of its plan, and a self-join squares that. After twenty
+    passes the number has millions of digits, and planning stalls. Files have their real size.
+    """
+    return _measured(rows, _written, metrics)
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    path = new_scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: dict[str, Column]
+) -> Pinned:
     observation = Observation()
     observed = rows.observe(
         observation,
@@ -53,7 +75,7 @@ def pin(rows: DataFrame, **metrics: Column) -> Pinned:
         F.expr(f"sum({_row_size(rows.schema)}) AS _size"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    stored = checkpoint(observed)
+    stored = store(observed)
     # Spark reports no metrics for a plan that it can tell is empty without running it.
     seen = observation.get
     return Pinned(

@@ -77,23 +77,24 @@ class StoredTable:
         """The files that hold a row kept by `find`, and the files that an update can skip."""
         if not self.paths:
             return self, self
-        rows = self.read()
-        found = find(rows.withColumn("_file", F.col("_metadata.file_path")))
+        found = find(self.read().withColumn("_file", F.col("_metadata.file_path")))
         touched = {_as_path(row[0]) for row in found.select("_file").distinct().collect()}
         # Only folders with a touched file are broken up into files, which keeps releases small.
         listed = set(self.paths)
         opened = {file if file in listed else dirname(file) for file in touched}
         if not opened <= listed:
             raise ValueError("a table with subfolders cannot be amended file by file")
-        loose = {file for file in map(_as_path, rows.inputFiles()) if dirname(file) in opened}
-        parts = (touched, (listed - opened) | (loose - touched))
-        return tuple(replace(self, paths=tuple(sorted(paths))) for paths in parts)
+        neighbours = set(map(_as_path, self._at(opened).read().inputFiles())) - touched
+        return self._at(touched), self._at((listed - opened) | neighbours)
 
     def split_by_key(self, keys: Pinned, on: Sequence[str]) -> tuple["StoredTable", "StoredTable"]:
         """`split` by whether a file holds one of the given keys."""
         wanted = keys.renamed(**{column: column for column in on})
         return self.split(lambda rows: lookup(rows, wanted, on, "semi", match_nulls=True))
 
+    def _at(self, paths: Iterable[str]) -> "StoredTable":
+        return replace(self, paths=tuple(sorted(paths)))
+
 
 def _as_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
