@@ -18,7 +18,7 @@ def spark():
             "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.crossJoin.enabled": "false",
             # Not UTC, to show that no result depends on the session's time zone.
-            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.session.timeZone": "Pacific/Honolulu",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

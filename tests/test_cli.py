@@ -1,5 +1,7 @@
 """The command line, from a made-up delivery to the dashboard."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
 from tests.made_up import rows_of
@@ -26,6 +28,12 @@ def test_a_delivery_reaches_the_dashboard_once(spark, tmp_path, capsys):
     assert "payer_mix" in shown and "malformed" in shown
 
 
+def test_the_list_of_queries_is_up_to_date():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in listing
+
+
 def test_queries_are_listed_and_can_be_saved(spark, tmp_path, awkward_dir, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

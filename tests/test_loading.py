@@ -115,6 +115,28 @@ def test_a_load_obeys_the_rules_recorded_in_the_warehouse(spark, tmp_path, caplo
     assert rows_of(warehouse.read(load.BURDEN_TABLE)) == [("Unknown", 1, 1, 1.0)]
 
 
+def test_columns_that_a_team_has_added_survive_a_load(spark, tmp_path):
+    counties = records("county_code county_name", ("01", "Alder"))
+    facilities = records("facility_id facility_name county_code", (1, "St Mary", "01"))
+    stays = records("discharge_id facility_id age", (1, 1, -1))
+    tables = {"counties": counties, "facilities": facilities, "discharges": stays}
+    warehouse = warehouse_of(spark, tmp_path, **tables)
+    noted = {name: warehouse.read(name).selectExpr("*", "'kept' AS remark") for name in tables}
+    warehouse.publish(warehouse.stage_all(**noted))
+    load.Load(warehouse, table(spark, "stg_discharges", BATCHES), NOW).run()
+    for name in tables:
+        assert rows_of(warehouse.read(name), "remark")[-2:] == [(None,), ("kept",)]
+
+
+def test_a_strict_load_publishes_no_broken_dimension(spark, tmp_path):
+    orphan = records("facility_id facility_name county_code", (1, "Far Away", "99"))
+    warehouse = warehouse_of(spark, tmp_path, facilities=orphan)
+    staging = table(spark, "stg_discharges", BATCHES)
+    with pytest.raises(ConstraintViolation, match="facility_county"):
+        load.Load(warehouse, staging, NOW, audits_dimensions=True).run()
+    assert Warehouse(spark, warehouse.root).release == 1
+
+
 def test_broken_keys_are_found(spark):
     ids = [(1, 1), (1, 1), (1, 9), (65, None), (-64, 1), (-64, 1), (63, 1), (None, 1), (None, 1)]
     stays = table(spark, "discharges", records("discharge_id facility_id", *ids))

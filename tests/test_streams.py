@@ -41,6 +41,17 @@ class StopsAfterPublishing(Warehouse):
         raise RuntimeError("stopped before Spark saved its progress")
 
 
+def test_a_stream_that_has_lost_its_progress_stops_rather_than_skip_rows(
+    spark, tmp_path, awkward_dir
+):
+    warehouse = Warehouse(spark, tmp_path)
+    adopt_tables(warehouse, awkward_dir)
+    warehouse.publish({}, {"discharges": {"last_batch_of_loading": 3}})
+    feed = read_feed(spark, table_path(awkward_dir, "stg_discharges"))
+    with pytest.raises(StreamingQueryException, match="older than discharges"):
+        stays.start_loading(feed, warehouse).awaitTermination()
+
+
 def test_two_streams_can_change_the_fact_at_once(spark, tmp_path, awkward_dir):
     warehouse = Warehouse(spark, tmp_path)
     adopt_tables(warehouse, awkward_dir)

@@ -15,7 +15,7 @@ from wardbook.plans.audit import rules_of
 from wardbook.plans.fact_upkeep import repair_out_of_range
 from wardbook.schemas import SCHEMAS, WAREHOUSE_TABLES
 from wardbook.sources.scratch import new_scratch_folder
-from wardbook.sources.warehouse import Warehouse
+from wardbook.sources.warehouse import StoredTable, Warehouse
 
 
 @pytest.fixture
@@ -83,6 +83,7 @@ def test_compacting_keeps_rows_and_notes_in_fewer_files(spark, tmp_path):
 
 def test_creating_a_warehouse_gives_the_same_whatever_was_there(spark, tmp_path, adopted):
     fresh = Warehouse(spark, tmp_path / "fresh")
+    adopted.publish({"payers": StoredTable(spark, SCHEMAS["payers"], (f"{tmp_path}/gone",))})
     for warehouse in (fresh, adopted, adopted):
         setup.create_warehouse(warehouse, NOW)
     described = rows_of(setup.describe_warehouse(fresh))

@@ -67,11 +67,11 @@ def upsert_counties(counties: DataFrame, senders: DataFrame, run_time: datetime)
     is_inserted = F.coalesce("is_new", F.lit(True))
     name = F.coalesce(F.when(is_renamed, F.col("new_name")), "county_name", "new_name")
     outcome = F.when(is_inserted, "inserted").when(is_renamed, "renamed").otherwise("unchanged")
-    return stored.join(offers, "code_key", "full").select(
-        *named(
-            county_code=F.coalesce("county_code", "new_code"),
-            county_name=name,
-            created_at=F.coalesce("created_at", F.lit(run_time)),
-            outcome=outcome,
-        )
-    )
+    merged = {
+        "county_code": F.coalesce("county_code", "new_code"),
+        "county_name": name,
+        "created_at": F.coalesce("created_at", F.lit(run_time)),
+        "outcome": outcome,
+    }
+    joined = stored.join(offers, "code_key", "full")
+    return joined.withColumns(merged).select(*counties.columns, "outcome")

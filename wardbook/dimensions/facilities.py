@@ -104,7 +104,10 @@ def fallback_facility(facilities: DataFrame) -> Column:
 
 
 def facility_counties(facilities: DataFrame, counties: DataFrame) -> DataFrame:
-    """Each `facility_id` with its `county_name`; facilities of unlisted counties are left out."""
+    """Each `facility_id` with its `county_name`; facilities of unlisted counties are left out.
+
+    Counties are a short list, which Spark broadcasts after its own check of their size.
+    """
     code_key = fold("county_code").alias("code_key")
     return (
         facilities.select("facility_id", code_key)

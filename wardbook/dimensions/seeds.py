@@ -68,4 +68,4 @@ def _insert(dimension: DataFrame, new_rows: Sequence[dict], run_time: datetime)
         [*new_rows[0], "created_at", "is_new"],
         [[*row.values(), run_time, True] for row in new_rows],
     )
-    return stored.unionByName(inserted)
+    return stored.unionByName(inserted, allowMissingColumns=True)

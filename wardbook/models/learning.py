@@ -82,7 +82,7 @@ def with_prediction(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
     learner = LinearRegression(solver="normal", weightCol="weight", regParam=1e-3)
     model = learner.fit(_with_vector(cells.rows, features))
     prediction = _linear_score(model.intercept, model.coefficients, features)
-    return rows.withColumn("prediction", prediction).drop(*names)
+    return computed_once(rows, {"prediction": prediction}).drop(*names)
 
 
 def with_class_probabilities(

@@ -45,7 +45,11 @@ def publish_summary(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFra
 
 def compact(warehouse: Warehouse, name: str) -> None:
     """Rewrite a table in files of even size, after many small loads or micro-batches."""
-    publish_summary(warehouse, name, warehouse.read(name).hint("rebalance"))
+    if name == BY_YEAR_TABLE:
+        raise ValueError(f"{name} is always written compactly, and would lose its layout")
+    table = warehouse.table(name)
+    staged = warehouse.stage(name, table.read().hint("rebalance"), table.file_format)
+    warehouse.publish({name: staged})
 
 
 def publish_fact_by_year(warehouse: Warehouse) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime
 from functools import partial, reduce
 from posixpath import basename, dirname
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +32,8 @@ def create_warehouse(warehouse: Warehouse, run_time: datetime) -> None:
     The old tables' files stay where they are, and earlier releases can still read them.
     """
     spark = warehouse.spark
-    old = {name: warehouse.read(name).count for name in WAREHOUSE_TABLES if name in warehouse}
-    for name, rows in side_by_side(spark, old).items():
-        logger.info("dropping %s; release %d keeps its %d rows", name, warehouse.release, rows)
+    old = [name for name in WAREHOUSE_TABLES if name in warehouse]
+    side_by_side(spark, {name: partial(_log_drop, warehouse, name) for name in old})
     tables = {name: empty_table(spark, SCHEMAS[name]) for name in WAREHOUSE_TABLES}
     tables["payers"] = seed_payers(tables["payers"], run_time).drop("is_new")
     warehouse.publish(
@@ -43,6 +43,15 @@ def create_warehouse(warehouse: Warehouse, run_time: datetime) -> None:
     )
 
 
+def _log_drop(warehouse: Warehouse, name: str) -> None:
+    try:
+        rows = warehouse.read(name).count()
+    except AnalysisException:
+        logger.warning("dropping %s, whose files are gone", name)
+    else:
+        logger.info("dropping %s; release %d keeps its %d rows", name, warehouse.release, rows)
+
+
 def adopt_tables(
     warehouse: Warehouse, data_dir: str, names: Sequence[str] = WAREHOUSE_TABLES
 ) -> None:

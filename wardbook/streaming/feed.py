@@ -54,7 +54,10 @@ def start_publishing(
     progress = f"last_batch_of_{name}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.note(table, progress, -1):
+        last_published = warehouse.note(table, progress, -1)
+        if batch_id < last_published:
+            raise RuntimeError(f"the saved progress of stream {name!r} is older than {table}")
+        if batch_id == last_published:
             # Spark saves an aggregation's state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
