@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 
 from tests.made_up import rows_of
 from wardbook.cli import main
+from wardbook.quality.checks import with_failed_rules
 from wardbook.queries.catalog import all_queries
+from wardbook.sources.tables import table_path
 from wardbook.sources.warehouse import Warehouse
 
 
@@ -39,3 +41,15 @@ def test_queries_are_listed_and_can_be_saved(spark, tmp_path, awkward_dir, capsy
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
     main(["query", "check_ranges", awkward_dir, "--output", str(tmp_path / "result")])
     assert pq.read_table(tmp_path / "result").num_rows == 3
+
+
+def test_adopted_tables_can_be_tidied_and_maintained(spark, tmp_path, awkward_dir):
+    root = str(tmp_path)
+    main(["adopt", root, awkward_dir])
+    main(["correct", root, table_path(awkward_dir, "discharge_corrections")])
+    main(["tidy", root])
+    for command in ("rekey", "delete"):
+        main([command, root, "facilities", table_path(awkward_dir, "facility_changes")])
+    warehouse = Warehouse(spark, root)
+    stays = with_failed_rules(warehouse.read("discharges"), warehouse.read("facilities"))
+    assert set(rows_of(stays, "failed_rules")) == {(None,)}

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from wardbook.analytics.filters import slice_by_admission_period, slice_by_demographics
+from wardbook.dimensions.facilities import resolve_facility
+from wardbook.facts.ids import with_unique_ids
 from wardbook.queries import analytics, cleaning
-from wardbook.sources.tables import read_table
+from wardbook.sources.tables import read_table, read_tables
+from wardbook.staging.cleaning import CLEANED_COLUMNS, clean_rows
 
 # The JVM never compiles a longer method to machine code.
 LONGEST_COMPILED_METHOD = 8_000
@@ -30,6 +33,14 @@ def test_cleaning_is_one_compiled_pass(spark, sample_dir, plan_of):
     assert "Exchange" not in plan and "EvalPython" not in plan
 
 
+def test_a_load_with_a_small_dimension_is_compiled_and_shuffles_no_row(spark, sample_dir, plan_of):
+    staging, facilities = read_tables(spark, sample_dir, "stg_discharges", "facilities")
+    stays = with_unique_ids(resolve_facility(clean_rows(staging), facilities), after=0)
+    plan = plan_of(stays.select("discharge_id", "facility_id", *CLEANED_COLUMNS), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < LONGEST_COMPILED_METHOD
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_dashboard_filters_reach_the_scan(spark, sample_dir, plan_of):
     stays = slice_by_demographics(read_table(spark, sample_dir, "discharges"), genders=["Female"])
     plan = plan_of(slice_by_admission_period(stays, years=[2021]))

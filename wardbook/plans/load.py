@@ -109,14 +109,14 @@ def clean_and_load(
 ) -> None:
     """Load all staging rows, repeated and resent ones included, and publish the health checks."""
     Load(warehouse, staging, run_time, load_id).run()
-    publish_health_checks(warehouse, staging)
+    publish_health_report(warehouse, staging)
 
 
 def load_batches(warehouse: Warehouse, staging: DataFrame, run_time: datetime) -> None:
     """Load each `batch_no` in turn, continuing where an earlier run stopped."""
     for load in batch_loads(warehouse, staging, run_time):
         load.run()
-    publish_health_checks(warehouse, staging)
+    publish_health_report(warehouse, staging)
 
 
 def batch_loads(warehouse: Warehouse, staging: DataFrame, run_time: datetime) -> list[Load]:
@@ -133,7 +133,7 @@ def stage_counties(warehouse: Warehouse, senders: DataFrame, run_time: datetime)
     return warehouse.stage("counties", upserted)
 
 
-def publish_health_checks(warehouse: Warehouse, staging: DataFrame) -> None:
+def publish_health_report(warehouse: Warehouse, staging: DataFrame) -> None:
     stays, facilities, counties = map(warehouse.read, (FACT, "facilities", "counties"))
     reports = {
         HEALTH_TABLE: health_report(staging, stays, facilities),

@@ -1,10 +1,12 @@
 """The whole way from raw rows to the dashboard."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from wardbook.plans.load import Load, publish_health_checks
+from wardbook.operators.concurrency import side_by_side
+from wardbook.plans.load import Load, publish_health_report
 from wardbook.plans.publish import publish_extracts
 from wardbook.plans.setup import create_warehouse
 from wardbook.sources.warehouse import Warehouse
@@ -21,6 +23,9 @@ def full_refresh(
     warehouse = Warehouse(staging.sparkSession, warehouse_dir)
     create_warehouse(warehouse, run_time)
     Load(warehouse, staging, run_time, audits_dimensions=True).run()
-    publish_health_checks(warehouse, staging)
-    publish_extracts(warehouse, file_format)
+    outputs = {
+        "health": partial(publish_health_report, warehouse, staging),
+        "extracts": partial(publish_extracts, warehouse, file_format),
+    }
+    side_by_side(warehouse.spark, outputs)
     return warehouse
