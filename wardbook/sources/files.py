@@ -1,4 +1,4 @@
-"""Small text files on any file system that the session can reach."""
+"""Small files on any file system that the session can reach."""
 
 import uuid
 from contextlib import closing
@@ -26,10 +26,10 @@ class Folder:
         with closing(self._files.open(self._path_of(self._root, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. An existing file is an error."""
         draft = self._path_of(self._root, f"{name}.{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.has(name) or not self._files.rename(draft, self._path_of(self._root, name)):
             raise FileExistsError(f"{self.path}/{name}")

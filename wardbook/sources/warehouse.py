@@ -200,7 +200,7 @@ class Warehouse:
             for name, added in (notes or {}).items():
                 entries[name] = {**entries[name], "notes": {**entries[name]["notes"], **added}}
             text = json.dumps(entries)
-            self._folder.create_text(_release_file(self.release + 1), text)
+            self._folder.create(_release_file(self.release + 1), text.encode())
             self._tables, self.release = json.loads(text), self.release + 1
 
     def _latest_release(self) -> int:
