@@ -1,12 +1,11 @@
 """Joining many rows, whose keys may be very uneven, to a table with one row per key."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.pinning import Pinned, broadcast_limit, pin
+from wardbook.operators.pinning import Pinned, checkpoint, pin
 
 _SAMPLE_FRACTION = 0.01
 _SLICES_PER_PARTITION = 4
@@ -20,33 +19,24 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """A left, inner, semi or anti join of `rows` to `table`; the columns of `rows` come first.
 
-    The table is computed and measured, and then joined in the first way that fits:
-
-    1. A small table is broadcast.
-    2. If most rows have one of a few keys, as with diagnoses and their long tail of typos, only
-       that part of the table is broadcast, and only the other rows are shuffled.
-    3. Both sides are shuffled, with each hot key spread over as many tasks as its share calls for.
+    The table is computed and measured, and broadcast if it is small. Otherwise both sides are
+    shuffled, with each hot key spread over as many tasks as its share calls for. Finding the hot
+    keys reads the key columns once more. Where the rows come out of other joins, `keys_from` should
+    name the table they started from, so that those joins aren't run for it.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
-    join = partial(join_on, keys=keys, how=how, match_nulls=match_nulls)
     table = table if isinstance(table, Pinned) else pin(table)
     if table.fits_broadcast:
-        return join(rows, F.broadcast(table.rows))
-
-    frequent = FrequentKeys(rows, keys)
-    if frequent.share_of_rows >= 0.5 and broadcast_limit(rows.sparkSession) > 0:
-        head = pin(frequent.join(table.rows, "semi"))
-        if head.fits_broadcast:
-            common = join(frequent.join(rows, "semi"), F.broadcast(head.rows))
-            return common.union(join(frequent.join(rows, "anti"), table.rows.hint("merge")))
-
-    salted_table = frequent.with_every_salt(table.rows).hint("merge")
-    return join(frequent.with_one_salt(rows), salted_table, keys=[*keys, "_salt"]).drop("_salt")
+        return join_on(rows, F.broadcast(table.rows), keys, how, match_nulls)
+    hot = FrequentKeys(rows if keys_from is None else keys_from, keys)
+    sides = hot.with_one_salt(rows), hot.with_every_salt(table.rows).hint("merge")
+    return join_on(*sides, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
 def join_on(
@@ -81,14 +71,7 @@ class FrequentKeys:
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
         is_frequent = (F.col("count") > 1) & (F.col("_share") > 1 / _MAX_FREQUENT_KEYS)
         frequent = counts.withColumn("_share", share).where(is_frequent).drop("count")
-        self._keys = pin(frequent, share=F.sum("_share"))
-
-    @property
-    def share_of_rows(self) -> float:
-        return self._keys.metrics["share"] or 0.0
-
-    def join(self, side: DataFrame, how: str) -> DataFrame:
-        return side.join(F.broadcast(self._keys.rows), self._hash == F.col("_key_hash"), how)
+        self._hot_keys = checkpoint(frequent.where(self._salts > 1))
 
     def with_one_salt(self, rows: DataFrame) -> DataFrame:
         """The salt is the partition number: the same in a retried task, and it parts copies too."""
@@ -98,6 +81,5 @@ class FrequentKeys:
         return self._with_salt(table, F.explode(F.sequence(F.lit(0), self._salts - 1)))
 
     def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
-        hot = F.broadcast(self._keys.rows.where(self._salts > 1))
-        marked = side.join(hot, self._hash == F.col("_key_hash"), "left")
+        marked = side.join(F.broadcast(self._hot_keys), self._hash == F.col("_key_hash"), "left")
         return marked.select(*side.columns, salt.alias("_salt"))
