@@ -23,7 +23,7 @@ from wardbook.operators.sampling import stratified_sample
 def any_size(request, monkeypatch):
     if request.param == "large":
         request.getfixturevalue("without_broadcast")
-        monkeypatch.setattr(near_matches, "MAX_TEXTS_PER_WINDOW", 0)
+        monkeypatch.setattr(near_matches, "FEW_PLACEMENTS", "2")
 
 
 def skewed_rows(spark):
@@ -34,9 +34,7 @@ def skewed_rows(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 @pytest.mark.parametrize("match_nulls", [False, True])
-@pytest.mark.parametrize(
-    ("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (1_000, "Union"), (1, "_salt")]
-)
+@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (1_000, "_salt")])
 def test_a_lookup_equals_the_plain_join(spark, settings, capsys, limit, strategy, how, match_nulls):
     settings({BROADCAST_LIMIT_SETTING: str(limit)})
     rows = skewed_rows(spark)
@@ -45,7 +43,8 @@ def test_a_lookup_equals_the_plain_join(spark, settings, capsys, limit, strategy
     expected = rows.join(table.withColumnRenamed("key", "other"), condition, how).drop("other")
     result = lookup(rows, table, "key", how, match_nulls)
     result.explain()
-    assert strategy in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert strategy in plan and plan.count("Range (0, 60000") == 1
     assert rows_of(result) == rows_of(expected)
 
 
@@ -153,6 +152,15 @@ def test_no_near_match_is_missed_or_invented(spark, any_size, max_edits):
     assert smallest_connected(links) == smallest_connected(matches)
 
 
+def test_long_repetitive_texts_are_settled_without_refining(spark, monkeypatch):
+    refine, passes = near_matches._refine, []
+    monkeypatch.setattr(near_matches, "_refine", lambda *given: passes.append(1) or refine(*given))
+    texts = ["a" * 4_000, "a" * 2_000 + "b" + "a" * 1_998, "a" * 3_995, "ab" * 2_000, "ba" * 2_000]
+    pinned = pin(spark.createDataFrame(list(enumerate(texts)), "id long, text string"))
+    assert rows_of(near_matches.near_match_links(pinned, [], 2)) == [(1, 0), (4, 3)]
+    assert len(passes) == 1
+
+
 def test_components_span_long_chains_and_large_stars(spark, any_size):
     shuffled = random.Random(0).sample(range(100, 160), 60)
     links = [*zip(shuffled, shuffled[1:]), *((n, n + 1) for n in range(40)), (999, 999)]

@@ -1,25 +1,29 @@
-"""Finding all texts within a few edits of each other, without comparing pairs.
+"""Finding all texts within a few edits of each other, without comparing all pairs.
 
 Two texts are at most k edits apart exactly if both fit one pattern: a common text with k slots,
 each of which stands for one character or none. HOSPITAL and HOXPITL both fit HO_PIT_L. All texts
 of a pattern match each other, so each needs only one link, to the pattern's smallest id.
 
 A text of length n fits about (2n)^k / k! patterns, nearly all of them alone. So slots are first
-placed only roughly, in wide cells whose characters are masked out. Placements that no second text
-shares are dropped, and the others are refined in narrower cells until each slot has one position.
+placed only roughly, in wide cells whose characters are masked out. Where few texts share such a
+rough pattern, their edit distances settle it. Only patterns that many share are refined in narrower
+cells, until few are left or each slot has one position.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.functions.columns import named
 from wardbook.operators.lookup import lookup
-from wardbook.operators.pinning import Pinned, checkpoint
+from wardbook.operators.pinning import Pinned, checkpoint, pin
 
-# Up to this many texts, even a placement that all of them share fits in one task.
-MAX_TEXTS_PER_WINDOW = 25_000
+# How many placements of a pattern count as few, given the `size` of its texts. Refining costs more
+# for long texts, above all for repetitive ones, which fit a pattern in very many ways.
+FEW_PLACEMENTS = "greatest(16, size DIV 2)"
 _MIN_TEXTS_PER_TASK = 200
 
 
@@ -51,13 +55,45 @@ def near_match_links(texts: Pinned, within: Sequence[str], max_edits: int) -> Da
     while widths[0] * branching**2 <= longest:
         widths.insert(0, widths[0] * branching)
 
+    links, small_groups = [], []
     for wider, width in pairwise([widths[0] * branching**2, *widths]):
         placements = _refine(placements, slots, width, wider // width)
         shape = [*within, "size", *(f"cell_{slot}" for slot in slots), _visible_text(slots, width)]
-        # A hash collision in a rough pass only keeps a placement longer; the last pass is exact.
+        # A hash collision in a rough pass only makes a group larger; the last pass is exact.
         pattern = F.xxhash64(*shape) if width > 1 else F.struct(*shape)
-        placements = _keep_shared(placements.withColumn("pattern", pattern), texts, partitions)
-    return placements.where("match_id < id").select("id", "match_id").distinct()
+        placements = placements.withColumn("pattern", pattern)
+        crowded = pin(
+            placements.groupBy("pattern")
+            .agg(*named(match_id=F.min("id"), size=F.min("size"), placements=F.count("*")))
+            .where(f"placements > {FEW_PLACEMENTS}")
+            .select("pattern", "match_id")
+        )
+        few = lookup(placements.select("pattern", "id"), crowded, "pattern", "anti")
+        ids = F.sort_array(F.collect_set("id")).alias("ids")
+        small_groups.append(few.groupBy("pattern").agg(ids).where("size(ids) > 1").select("ids"))
+        if not crowded.count:
+            break
+        placements = lookup(placements, crowded, "pattern", "inner")
+        if width == 1:
+            links.append(placements.where("match_id < id").select("id", "match_id"))
+        else:
+            placements = checkpoint(placements.drop("match_id"))
+    links.append(_compared(reduce(DataFrame.union, small_groups), texts, max_edits))
+    return reduce(DataFrame.union, links).distinct()
+
+
+def _compared(groups: DataFrame, texts: Pinned, max_edits: int) -> DataFrame:
+    """The matches within small groups of `ids`. Two texts are compared once, in whatever groups."""
+    candidates = (
+        groups.select("ids", F.posexplode("ids").alias("earlier", "id"))
+        .selectExpr("id", "explode(slice(ids, 1, earlier)) AS match_id")
+        .distinct()
+    )
+    pairs = candidates if texts.fits_broadcast else checkpoint(candidates)
+    with_text = lookup(pairs, texts.renamed(id="id", text="text"), "id")
+    other_texts = texts.renamed(match_id="id", other="text")
+    compared = lookup(with_text, other_texts, "match_id", keys_from=pairs)
+    return compared.where(F.levenshtein("text", "other", max_edits) >= 0).select("id", "match_id")
 
 
 def _refine(placements: DataFrame, slots: range, width: int, branching: int) -> DataFrame:
@@ -80,24 +116,3 @@ def _visible_text(slots: range, width: int) -> Column:
         end = f"cell_{slot + 1} * {width}" if slot + 1 in slots else "size"
         pieces.append(f"substring(text, {start} + {shift} + 1, {end} - {start})")
     return F.expr(f"concat({', '.join(pieces)})")
-
-
-def _keep_shared(placements: DataFrame, texts: Pinned, partitions: int) -> DataFrame:
-    """The placements whose pattern several texts have, with the smallest of them as `match_id`."""
-    placements = placements.drop("match_id")
-    if texts.count <= MAX_TEXTS_PER_WINDOW:
-        alike = Window.partitionBy("pattern")
-        # A fixed partition count, as the next pass multiplies the rows that look few here.
-        return (
-            placements.repartition(partitions, "pattern")
-            .withColumns({"match_id": F.min("id").over(alike), "last_id": F.max("id").over(alike)})
-            .where("match_id < last_id")
-            .drop("last_id")
-        )
-    shared = (
-        placements.groupBy("pattern")
-        .agg(F.min("id").alias("match_id"), F.max("id").alias("last_id"))
-        .where("match_id < last_id")
-        .drop("last_id")
-    )
-    return checkpoint(lookup(placements, shared, "pattern", "inner"))
