@@ -1,4 +1,5 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -26,8 +27,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples) -> str:
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +75,21 @@ def without_broadcast(settings):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def failing_executors(spark):
+    """Makes Spark forget all shuffle output a few times, as it does when executors are lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    finished = threading.Event()
+
+    def fail_now_and_then():
+        for _ in range(12):
+            if not finished.wait(0.7):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    failures = threading.Thread(target=fail_now_and_then)
+    failures.start()
+    yield
+    finished.set()
+    failures.join()

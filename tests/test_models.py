@@ -1,9 +1,8 @@
 """The models against exact solutions and on held-out rows."""
 
 import math
-import os
 import random
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -85,6 +84,17 @@ def test_predicted_charges_beat_the_mean(spark, sample_dir):
     assert error <= 0.6 * np.linalg.norm(logs - baseline)
 
 
+def test_predicted_charges_have_no_jump_at_any_length_or_date(spark, sample_dir):
+    lengths = [(-days, date(2022, 6, 1), days) for days in range(100, 1_500)]
+    days = [(-2_000 - day, date(2022, 1, 1) + timedelta(day), 3) for day in range(3_000)]
+    probes = records("discharge_id admission_date length_of_stay", *lengths, *days)
+    stays = read_table(spark, sample_dir, "discharges").union(table(spark, "discharges", probes))
+    predicted = predict_total_charges(stays, TRAIN_BEFORE)
+    charges = dict(rows_of(predicted, "discharge_id predicted_charges"))
+    for series in (lengths, days):
+        assert abs(np.diff(np.log([charges[stay[0]] for stay in series]))).max() < 0.015
+
+
 def test_long_stay_probabilities_rank_well_and_are_calibrated(spark, sample_dir):
     known = models.predict_long_stay(spark, sample_dir).dropna().toPandas()
     is_long, chance = known.is_long_stay, known.long_stay_probability
@@ -136,9 +146,8 @@ def test_peer_groups_are_tight_and_ordered_by_age(spark, sample_dir):
     assert own.sum() <= 0.4 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-def test_the_forecast_beats_the_mean_and_ignores_the_future(spark):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    stays, *places = read_tables(spark, data_dir, "discharges", "facilities", "counties")
+def test_the_forecast_beats_the_mean_and_ignores_the_future(spark, large_sample_dir):
+    stays, *places = read_tables(spark, large_sample_dir, "discharges", "facilities", "counties")
     start, first_day, last_day = date(2020, 1, 1), date(2022, 10, 1), date(2022, 12, 31)
     past = stays.where((F.col("admission_date") >= start) & (F.col("admission_date") < first_day))
     result, blind = (
@@ -158,6 +167,31 @@ def test_the_forecast_beats_the_mean_and_ignores_the_future(spark):
     assert np.allclose(forecast[actual >= 500], actual[actual >= 500], rtol=0.25)
 
 
+def quarter_totals(stays, places, history_start):
+    quarter = (date(2022, 10, 1), date(2022, 12, 31))
+    days = forecast_county_admissions(stays, *places, history_start, *quarter)
+    return days.agg(F.sum("forecast_admissions"), F.sum("actual_admissions")).first()
+
+
+def test_the_forecast_changes_smoothly_with_the_length_of_history(spark, large_sample_dir):
+    stays, *places = read_tables(spark, large_sample_dir, "discharges", "facilities", "counties")
+    totals = {
+        days: quarter_totals(stays, places, date(2022, 10, 1) - timedelta(days))
+        for days in (14, 90, 364, 365)
+    }
+    assert totals[364][0] == pytest.approx(totals[365][0], rel=0.005)
+    assert all(forecast == pytest.approx(actual, rel=0.25) for forecast, actual in totals.values())
+
+
+@pytest.mark.parametrize("first_reports", ["2021-10-01", "2022-02-15"])
+def test_a_long_empty_stretch_does_not_throw_the_forecast(spark, large_sample_dir, first_reports):
+    stays, *places = read_tables(spark, large_sample_dir, "discharges", "facilities", "counties")
+    stray = stays.where("admission_date = '2020-01-01'").orderBy("discharge_id").limit(1)
+    reported = stays.where(F.col("admission_date") >= first_reports).union(stray)
+    forecast, actual = quarter_totals(reported, places, date(2020, 1, 1))
+    assert forecast == pytest.approx(actual, rel=0.25)
+
+
 def test_sparse_tables_still_give_a_finite_forecast_and_peer_groups(spark, awkward_dir):
     forecast = rows_of(models.forecast_county_admissions(spark, awkward_dir), "forecast_admissions")
     assert forecast and all(math.isfinite(value) and value >= 0 for (value,) in forecast)
@@ -177,3 +211,14 @@ def test_the_name_matcher_is_accurate_symmetric_and_blind_to_case(spark, sample_
         for scored in (result, match_name_pairs(swapped, TRAIN_BEFORE))
     )
     assert after == pytest.approx(before, abs=1e-9)
+
+
+def test_the_labels_of_scored_pairs_never_influence_the_name_matcher(spark, sample_dir):
+    pairs = read_table(spark, sample_dir, "facility_name_pairs")
+    is_training = F.col("reviewed_on") < TRAIN_BEFORE
+    opposite = F.when(is_training, F.col("same_hospital")).otherwise(~F.col("same_hospital"))
+    before, after = (
+        dict(rows_of(match_name_pairs(rows, TRAIN_BEFORE), "pair_id match_probability"))
+        for rows in (pairs, pairs.withColumn("same_hospital", opposite))
+    )
+    assert after == pytest.approx(before, abs=1e-9)

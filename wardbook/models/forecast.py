@@ -5,15 +5,19 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.dimensions.facilities import with_county
 from wardbook.functions.dates import each_day
-from wardbook.operators.pinning import checkpoint, pin
+from wardbook.operators.pinning import checkpoint
 
 _DAYS_PER_YEAR = 365.25
 _SHARE_HALF_LIFE_DAYS = 180
+_SHAPE_HALF_LIFE_DAYS = 365
+_LEVEL_HALF_LIFE_DAYS = 28
+_TREND_FADES_IN_YEARS = 0.25
+_NEARBY_DAYS = 14
 
 
 def forecast_county_admissions(
@@ -30,24 +34,23 @@ def forecast_county_admissions(
     all counties is forecast, and divided by their shares of it, with recent days weighing most.
     """
     day = F.col("admission_date")
-    counts = pin(
+    counts = checkpoint(
         with_county(stays.where(day.between(history_start, last_day)), facilities, counties)
         .groupBy("county_name", "admission_date")
-        .agg(F.count("*").alias("actual_admissions")),
-        earliest=F.min("admission_date"),
+        .agg(F.count("*").alias("actual_admissions"))
     )
-    history = counts.rows.where(day < first_day)
-    recency = F.pow(0.5, F.datediff(F.lit(first_day), day) / _SHARE_HALF_LIFE_DAYS)
+    history = counts.where(day < first_day)
+    recency = _recency(first_day, _SHARE_HALF_LIFE_DAYS)
     county_days = (
         history.groupBy("county_name")
         .agg(F.sum(F.col("actual_admissions") * recency).alias("weight"))
         .withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy()))
         .withColumn("admission_date", each_day(first_day, last_day))
     )
-    totals = _forecast_totals(history, counts.metrics["earliest"], first_day, last_day)
+    totals = _forecast_totals(history, history_start, first_day, last_day)
     return (
         county_days.join(totals, "admission_date")
-        .join(counts.rows.where(day >= first_day), ["county_name", "admission_date"], "left")
+        .join(counts.where(day >= first_day), ["county_name", "admission_date"], "left")
         .selectExpr(
             "county_name",
             "admission_date",
@@ -58,27 +61,56 @@ def forecast_county_admissions(
 
 
 def _forecast_totals(
-    history: DataFrame, earliest: date | None, first_day: date, last_day: date
+    history: DataFrame, history_start: date, first_day: date, last_day: date
 ) -> DataFrame:
-    """A Poisson regression of daily totals on weekday and, given a year, on trend and season."""
+    """The daily totals ahead: a shape from one Poisson regression, at the level of the last weeks.
+
+    The shape has weekday, season and a trend that fades. Its ridge penalty keeps near zero whatever
+    a short history can't tell, so the same model serves every length of history.
+    """
     one_row = history.sparkSession.range(0, 1, numPartitions=1)
     ahead = one_row.select(each_day(first_day, last_day).alias("admission_date"))
-    if earliest is None or earliest >= first_day:
+    if history.isEmpty():
         return ahead.withColumn("prediction", F.lit(0.0))
-    features = [F.expr(f"double(weekday(admission_date) = {day})") for day in range(1, 7)]
-    if (first_day - earliest).days >= 365:
-        years = F.datediff("admission_date", F.lit(first_day)) / _DAYS_PER_YEAR
-        angles = [years * (2 * math.pi * cycles) for cycles in (1, 2)]
-        features += [years, *map(F.sin, angles), *map(F.cos, angles)]
-    quiet_days = one_row.select(each_day(earliest, first_day - timedelta(days=1)), F.lit(0))
+    quiet_days = one_row.select(each_day(history_start, first_day - timedelta(days=1)), F.lit(0))
     days = checkpoint(
         history.select("admission_date", "actual_admissions")
         .union(quiet_days)
         .groupBy("admission_date")
         .agg(F.sum("actual_admissions").alias("label"))
+        .withColumn("weight", _recency(first_day, _SHAPE_HALF_LIFE_DAYS) * _activity())
+    ).withColumn("features", _calendar(first_day))
+    learner = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=0.02, tol=1e-3
     )
-    learner = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-3)
-    vector = array_to_vector(F.array(*features))
-    model = learner.fit(days.withColumn("features", vector))
-    forecast = model.transform(ahead.withColumn("features", vector))
-    return forecast.select("admission_date", "prediction")
+    model = learner.fit(days)
+    recency = _recency(first_day, _LEVEL_HALF_LIFE_DAYS)
+    actual, fitted = (F.sum(recency * F.col(name)) for name in ("label", "prediction"))
+    level = model.transform(days).agg(actual / fitted).scalar()
+    forecast = model.transform(ahead.withColumn("features", _calendar(first_day)))
+    return forecast.select("admission_date", (level * F.col("prediction")).alias("prediction"))
+
+
+def _calendar(first_day: date) -> Column:
+    years = F.datediff("admission_date", F.lit(first_day)) / _DAYS_PER_YEAR
+    faded = -_TREND_FADES_IN_YEARS * F.expm1(-years / _TREND_FADES_IN_YEARS)
+    angles = [years * (2 * math.pi * cycles) for cycles in (1, 2)]
+    # One week tells the weekdays apart, so they are scaled out of the penalty's reach.
+    weekdays = [F.expr(f"10 * double(weekday(admission_date) = {day})") for day in range(7)]
+    trend = F.when(years > 0, faded).otherwise(years)
+    return array_to_vector(F.array(*weekdays, trend, *map(F.sin, angles), *map(F.cos, angles)))
+
+
+def _activity() -> Column:
+    """Near 1 for a day with admissions around it on both sides, and near 0 in an empty stretch.
+
+    Such a stretch lowers the level, but says nothing of the seasons. The window has a row per day.
+    """
+    by_date = Window.orderBy("admission_date")
+    frames = (by_date.rowsBetween(-_NEARBY_DAYS, 0), by_date.rowsBetween(0, _NEARBY_DAYS))
+    nearby = F.least(*(F.avg("label").over(frame) for frame in frames))
+    return F.tanh(4 * nearby / F.avg("label").over(Window.partitionBy())) + 1e-6
+
+
+def _recency(first_day: date, half_life_days: int) -> Column:
+    return F.pow(0.5, F.datediff(F.lit(first_day), "admission_date") / half_life_days)

@@ -3,11 +3,12 @@
 A model works on one table of all rows, whose `label` is null on the rows held out from training.
 Nothing is ever learned from a null, so held-out outcomes cannot leak into a prediction.
 
-Training rows with equal features are fitted as one weighted row. Features are rounded or
+Training rows with equal features are fitted as one weighted row. For that, features are rounded or
 categorical, so the passes of a fit read a table that soon stops growing with the data. Fitted
-models are applied as expressions, which stay in generated code.
+models are applied to the unrounded features as expressions, which stay in generated code.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +27,8 @@ from wardbook.operators.lookup import lookup
 from wardbook.operators.pinning import Pinned, checkpoint, pin
 from wardbook.operators.projection import computed_once
 
+logger = logging.getLogger(__name__)
+
 _TOTALS = ("sum", "count")
 
 
@@ -35,10 +38,20 @@ class Feature:
 
     value: Column
     levels: int = 0
+    step: float | None = None
 
 
 def number(value: ColumnOrName, step: float) -> Feature:
-    return Feature(F.rint(as_column(value) / step) * step)
+    """A number that is rounded to multiples of `step` for the fit."""
+    return Feature(as_column(value), step=step)
+
+
+def saturating(value: Column, limit: float) -> Column:
+    """Nearly the value while that is well within `limit`, and never beyond it, without any step.
+
+    A dirty value then has bounded pull on a fit, and a bounded effect on its own prediction.
+    """
+    return limit * F.tanh(value / limit)
 
 
 def category(value: ColumnOrName, values: Sequence[object]) -> Feature:
@@ -51,14 +64,17 @@ def bands(value: ColumnOrName, bounds: Sequence[float]) -> Feature:
     return Feature(sum(((value >= bound).cast("int") for bound in bounds), 1), len(bounds) + 1)
 
 
-def with_group_means(rows: DataFrame, targets: Sequence[str], **smoothing: float) -> DataFrame:
+def with_group_means(
+    rows: DataFrame, targets: Sequence[str], keys_from: DataFrame | None = None, **smoothing: float
+) -> DataFrame:
     """Add `<key>_<target>`: the target's mean over the other training rows with the same key.
 
     This turns a key with any number of values into one number. Keys are given as key=smoothing:
     the mean is drawn towards the overall mean as if by that many further rows, which is all that a
     new key gets. Leaving a row out of its own mean keeps rare keys from looking more telling in
-    training than they are.
+    training than they are. `keys_from` is as for `lookup`.
     """
+    keys_from = rows if keys_from is None else keys_from
     training = rows.dropna("all", subset=list(targets))
     totals = {f"_{how}_{name}": F.expr(f"{how}({name})") for name in targets for how in _TOTALS}
     grand_totals = {name: F.sum(name) for name in totals}
@@ -68,14 +84,15 @@ def with_group_means(rows: DataFrame, targets: Sequence[str], **smoothing: float
     }
     for key, groups in side_by_side(rows.sparkSession, tables).items():
         means = {f"{key}_{name}": _mean_of_others(name, groups, smoothing[key]) for name in targets}
-        rows = lookup(rows, groups, key, match_nulls=True).withColumns(means).drop(*totals)
+        joined = lookup(rows, groups, key, match_nulls=True, keys_from=keys_from)
+        rows = joined.withColumns(means).drop(*totals)
     return rows
 
 
 def with_prediction(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Add the `prediction` of a linear regression on `label`; 0 if no row has a label."""
     rows, names = _with_features(rows, features)
-    labelled = rows.where("label IS NOT NULL").groupBy(*names)
+    labelled = _training_rows(rows, features).groupBy(*names)
     cells = pin(labelled.agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
     if not cells.count:
         return rows.withColumn("prediction", F.lit(0.0)).drop(*names)
@@ -95,16 +112,17 @@ def with_class_probabilities(
         rows.sparkSession, ["label", "weight"], [(label, 0.5) for label in range(classes)]
     )
     cells = checkpoint(
-        rows.where("label IS NOT NULL")
+        _training_rows(rows, features)
         .selectExpr("label", "1D AS weight", *names)
         .union(prior.selectExpr("*", *("0" for _ in names)))
         .groupBy("label", *names)
         .agg(F.sum("weight").alias("weight"))
     )
     learner = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-3
+        family="multinomial", weightCol="weight", regParam=1e-3, maxIter=100, tol=1e-3
     )
     model = learner.fit(_with_vector(cells, features))
+    warn_if_cut_short("a logistic regression", model.summary.totalIterations, learner.getMaxIter())
     weights = zip(model.interceptVector, model.coefficientMatrix.toArray())
     scores = {f"_class_{label}": _linear_score(*row, features) for label, row in enumerate(weights)}
     odds = {name: F.expr(f"exp({name} - greatest({', '.join(scores)}))") for name in scores}
@@ -113,6 +131,11 @@ def with_class_probabilities(
     return scored.drop(*names, *scores)
 
 
+def warn_if_cut_short(model: str, iterations: int, limit: int) -> None:
+    if iterations >= limit:
+        logger.warning("%s had not converged after %d iterations", model, limit)
+
+
 def _mean_of_others(target: str, groups: Pinned, smoothing: float) -> Column:
     overall = (groups.metrics[f"_sum_{target}"] or 0) / (groups.metrics[f"_count_{target}"] or 1)
     total = F.expr(f"coalesce(_sum_{target}, 0) - coalesce({target}, 0)")
@@ -128,6 +151,15 @@ def _with_features(rows: DataFrame, features: Sequence[Feature]) -> tuple[DataFr
     return rows.withColumns(values), list(values)
 
 
+def _training_rows(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    rounded = {
+        f"_feature_{index}": F.rint(F.col(f"_feature_{index}") / feature.step) * feature.step
+        for index, feature in enumerate(features)
+        if feature.step
+    }
+    return rows.where("label IS NOT NULL").withColumns(rounded)
+
+
 def _with_vector(cells: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """Add `features`, with an entry for each number and for each level of each category."""
     entries = {}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.labels import age_group
+from wardbook.models.learning import warn_if_cut_short
 from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.pinning import pin
 from wardbook.vocabulary import AGE_GROUPS
@@ -44,6 +45,7 @@ def group_peer_facilities(
     }
     models = side_by_side(stays.sparkSession, fits).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
+    warn_if_cut_short("k-means", best.summary.numIter, best.getMaxIter())
     mean_band = np.array(best.clusterCenters()) @ np.arange(len(SHARE_COLUMNS))
     numbers = F.lit((mean_band.argsort().argsort() + 1).tolist())
     return best.transform(points).select(

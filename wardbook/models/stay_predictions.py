@@ -17,6 +17,7 @@ from wardbook.models.learning import (
     bands,
     category,
     number,
+    saturating,
     with_class_probabilities,
     with_group_means,
     with_prediction,
@@ -25,7 +26,8 @@ from wardbook.vocabulary import GENDER_RULES, RACE_RULES, STANDARD_PAYERS, UNKNO
 
 KNOWN_PAYERS = tuple(payer for payer in STANDARD_PAYERS if payer != UNKNOWN)
 _AGE_BOUNDS = (1, 18, 30, 45, 65, 80)
-_LONGEST_PLAUSIBLE_STAY = 730
+_DAYS_LIMIT = 365
+_YEARS_LIMIT = 5
 _CHARGES_RANGE = (0.01, 1e10)
 
 
@@ -33,22 +35,25 @@ def predict_total_charges(stays: DataFrame, train_before: date) -> DataFrame:
     """The typical charges for each stay, to fill in missing bills and to check new ones.
 
     The logarithm of the charges is regressed on diagnosis, length of stay, age and time. Each
-    hospital's price level is then the mean of what that leaves unexplained.
+    hospital's price level is then the mean of what that leaves unexplained. Lengths and dates can
+    be absurd, so the shorter of the stored length and that of the dates counts, and the effects of
+    length and time level off gradually.
     """
     lengths = (F.col("length_of_stay"), F.datediff("discharge_date", "admission_date"))
-    days = F.coalesce(*(F.when(n.between(0, _LONGEST_PLAUSIBLE_STAY), n) for n in lengths))
+    days = F.least(*(F.when(length >= 0, length) for length in lengths))
+    log_days = F.log1p(saturating(F.col("days"), _DAYS_LIMIT))
     is_training = (F.col("admission_date") < train_before) & (F.col("total_charges") > 0)
     rows = (
         _with_diagnosis_key(stays)
         .withColumns({"days": days, "label": F.when(is_training, F.log("total_charges"))})
-        .withColumn("log_days", F.when(is_training, F.log1p("days")))
+        .withColumn("log_days", F.when(is_training, log_days))
         .transform(with_group_means, ["label", "log_days"], diagnosis=1)
     )
     years = F.datediff("admission_date", F.lit(train_before)) / 365
     features = [
         number("diagnosis_label", step=0.05),
-        number(F.log1p("days") - F.col("diagnosis_log_days"), step=0.1),
-        number(F.when(years.between(-10, 3), years), step=0.5),
+        number(log_days - F.col("diagnosis_log_days"), step=0.1),
+        number(saturating(years, _YEARS_LIMIT), step=0.5),
         category("days", [0, 1]),
         bands("age", _AGE_BOUNDS),
     ]
@@ -57,7 +62,7 @@ def predict_total_charges(stays: DataFrame, train_before: date) -> DataFrame:
     return (
         with_prediction(rows, features)
         .withColumn("excess", F.expr("label - prediction"))
-        .transform(with_group_means, ["excess"], facility_id=3)
+        .transform(with_group_means, ["excess"], keys_from=stays, facility_id=3)
         .where("label IS NULL")
         .select("discharge_id", "total_charges", F.exp(log_charges).alias("predicted_charges"))
     )
