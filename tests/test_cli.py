@@ -24,6 +24,12 @@ def test_a_delivery_reaches_the_dashboard_once(spark, tmp_path, capsys):
         main(["load", root, "--load-id", "week 1"])
     main(["publish", root, "--format", "csv"])
     assert rows_of(Warehouse(spark, root).read("county_burden")) == [("Alder", 2, 1, 2.0, 0.0)]
+    main(["publish", root, "--selection", "men", "--gender", "Male", "--start", "2023-01-01"])
+    assert pq.read_table(f"{root}/dashboard/men/county_burden.parquet").num_rows == 0
+    main(["ingest", root, str(delivery)])
+    main(["load-batches", root])
+    main(["query", "county_totals", root, "--output", str(tmp_path / "totals")])
+    assert pq.read_table(tmp_path / "totals")["admissions"].to_pylist() == [4]
     main(["tables", root])
     main(["show", root, "quarantined_lines"])
     shown = capsys.readouterr().out

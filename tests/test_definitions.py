@@ -1,7 +1,5 @@
 """Every query that has a definition in SQL must return exactly what it says."""
 
-import threading
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +17,10 @@ WITH_NEW_IDS = {
     "stream_load_discharges": ("streamed_stays", "true"),
 }
 
-DEFINED = [name for name in QUERIES if has_sql_definition(name) or name in WITH_NEW_IDS]
+# Queries whose result doesn't say which stays are new, and so is compared without ids.
+WITHOUT_IDS = {"maintain_fact_by_year": "maintained_stays", "audit_fact_writes": "audited_stays"}
+
+DEFINED = [name for name in QUERIES if has_sql_definition(name)] + [*WITH_NEW_IDS, *WITHOUT_IDS]
 
 
 @pytest.fixture(scope="module")
@@ -32,24 +33,6 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, []), files=1)
 
 
-@pytest.fixture
-def failing_executors(spark):
-    """Makes Spark forget all shuffle output a few times, as it does when executors are lost."""
-    environment = spark.sparkContext._jsc.sc().env()
-    finished = threading.Event()
-
-    def fail_now_and_then():
-        for _ in range(12):
-            if not finished.wait(0.7):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    failures = threading.Thread(target=fail_now_and_then)
-    failures.start()
-    yield
-    finished.set()
-    failures.join()
-
-
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     if name in WITH_NEW_IDS:
@@ -60,6 +43,8 @@ def check(spark, name, data_dir):
         assert len(set(new_ids)) == len(new_ids)
         assert all(number > highest_old_id for number in new_ids)
         result = result.withColumn("discharge_id", F.expr(f"if({is_new}, NULL, discharge_id)"))
+    if name in WITHOUT_IDS:
+        name, result = WITHOUT_IDS[name], result.drop("discharge_id")
     assert_matches_definition(result, name, data_dir)
 
 

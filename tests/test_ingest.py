@@ -9,10 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.made_up import records, rows_of, table
+from tests.made_up import NOW, records, rows_of, table, warehouse_of
+from wardbook.plans.deliver import REJECTS_TABLE, account_for_lines, load_delivered_files
 from wardbook.plans.ingest import QUARANTINE_TABLE, STAGING_TABLE, ingest_folder
-from wardbook.queries.warehouse import ingest_discharge_files
-from wardbook.schemas import STAGING_TEXT_COLUMNS
+from wardbook.queries import warehouse as queries
+from wardbook.schemas import SCHEMAS, STAGING_TEXT_COLUMNS
+from wardbook.sources.deliveries import read_numbered_lines
 from wardbook.sources.tables import read_table
 from wardbook.sources.warehouse import Warehouse
 from wardbook.staging.csv_records import parse_lines
@@ -64,7 +66,7 @@ def expected_rows(lines):
 
 def test_sample_files(spark, sample_dir):
     lines = rows_of(read_table(spark, sample_dir, "discharge_file_lines"))
-    assert rows_of(ingest_discharge_files(spark, sample_dir)) == expected_rows(lines)
+    assert rows_of(queries.ingest_discharge_files(spark, sample_dir)) == expected_rows(lines)
 
 
 def test_every_short_line_under_every_kind_of_header(spark):
@@ -99,7 +101,7 @@ def test_a_csv_folder_round_trips_with_line_numbers_across_splits(spark, tmp_pat
     (tmp_path / "in" / "late" / "b.csv").write_text("payer_raw,source_row_id\nHMO,00001\n")
 
     warehouse = Warehouse(spark, tmp_path / "warehouse")
-    staging = ingest_folder(warehouse, tmp_path / "in")
+    staging = ingest_folder(warehouse, tmp_path / "in", NOW)
 
     expected = [("00001", "HMO", 2), *((number, payer, int(number)) for number, payer in rows)]
     assert rows_of(staging, "source_row_id payer_raw line_no") == expected
@@ -118,12 +120,48 @@ def test_a_parquet_folder_is_read_by_column_name(spark, tmp_path):
         pa.table({"payer_raw": ["HMO"], "age_raw": ["8"]}), tmp_path / "in" / "b.parquet"
     )
     warehouse = Warehouse(spark, tmp_path / "warehouse")
-    ingest_folder(warehouse, tmp_path / "in", "parquet")
+    for _ in range(2):
+        ingest_folder(warehouse, tmp_path / "in", NOW, "parquet")
     staging = warehouse.read(STAGING_TABLE)
-    assert tuple(staging.columns) == STAGING_TEXT_COLUMNS
+    assert staging.schema == SCHEMAS["stg_discharges"]
+    assert set(rows_of(staging, "batch_no received_at")) == {(2, NOW)}
     assert rows_of(staging, "age_raw payer_raw") == [("07", None), ("8", "HMO")]
 
 
 def test_other_formats_are_refused(spark, tmp_path):
     with pytest.raises(ValueError):
-        ingest_folder(Warehouse(spark, tmp_path), tmp_path, "xlsx")
+        ingest_folder(Warehouse(spark, tmp_path), tmp_path, NOW, "xlsx")
+
+
+def test_each_delivered_file_is_loaded_once_and_each_line_accounted_for(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path, discharges=[{"discharge_id": 9}])
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    files = {
+        "a.csv": 'facility_name_raw,age_raw\nSt Mary,41\nSt Mary,41\nGhost,"open\n',
+        "b.csv": "age_raw,facility_name_raw\n\n7,ST MARY\n",
+    }
+    for name in ("a.csv", "b.csv", "a.csv"):
+        (inbox / name).write_text(files[name])
+        load_delivered_files(warehouse, read_numbered_lines(spark, inbox), NOW)
+
+    lines = account_for_lines(warehouse).selectExpr("right(file_name, 5) AS name", "*")
+    assert rows_of(lines, "name line_no line_status facility_name age") == [
+        ("a.csv", 2, "ok", "St Mary", 41),
+        ("a.csv", 3, "ok", "St Mary", 41),
+        ("a.csv", 4, "malformed", None, None),
+        ("b.csv", 2, "empty", None, None),
+        ("b.csv", 3, "ok", "St Mary", 7),
+    ]
+    assert lines.where("discharge_id > 9").select("discharge_id").distinct().count() == 3
+    assert rows_of(warehouse.read(REJECTS_TABLE), "line_text") == [("",), ('Ghost,"open',)]
+    assert warehouse.release == 3 and warehouse.read("facilities").count() == 2
+
+
+def test_every_readable_sample_line_becomes_one_stay(spark, sample_dir):
+    lines = rows_of(read_table(spark, sample_dir, "discharge_file_lines"))
+    result = queries.load_delivered_files(spark, sample_dir)
+    expected = [(*row[:3], (row[3] or "").strip(" ") or None) for row in expected_rows(lines)]
+    assert rows_of(result, "file_name line_no line_status source_row_id") == expected
+    ids = {number for (number,) in rows_of(result, "discharge_id")} - {None}
+    assert len(ids) == sum(row[2] == "ok" for row in expected)

@@ -9,6 +9,7 @@ from tests.comparing import assert_same_table, connect
 from tests.made_up import NOW, records, rows_of, table, warehouse_of
 from wardbook.constraints import RULES, ConstraintViolation, Range
 from wardbook.plans import load
+from wardbook.plans.dashboard import read_extract
 from wardbook.plans.refresh import full_refresh
 from wardbook.quality.checks import check_unique_keys, count_violations
 from wardbook.queries.catalog import sql_definition
@@ -152,16 +153,30 @@ def test_broken_keys_are_found(spark):
     assert rows_of(repeated, "key_value copies") == [("-64", 2), ("1", 3)]
 
 
-def test_a_refresh_can_be_rerun_and_keeps_the_dashboard_meanwhile(spark, tmp_path, monkeypatch):
+def test_rows_without_a_batch_number_are_refused(spark, tmp_path):
+    warehouse = warehouse_of(spark, tmp_path)
+    staging = table(spark, "stg_discharges", [*BATCHES, {"batch_no": None}])
+    for rows in (staging, staging.drop("batch_no")):
+        with pytest.raises(ConstraintViolation, match="batch_no"):
+            load.load_batches(warehouse, rows, NOW)
+    assert Warehouse(spark, warehouse.root).release == 1
+
+
+def test_a_failed_refresh_leaves_all_tables_and_can_be_rerun(spark, tmp_path, monkeypatch):
     staging = table(spark, "stg_discharges", BATCHES)
     first = full_refresh(staging, tmp_path, NOW)
     burden = rows_of(first.read("county_burden"))
-    assert sum(row[1] for row in burden) == len(BATCHES)
+    assert first.release == 1 and sum(row[1] for row in burden) == len(BATCHES)
 
-    stop_before_release(monkeypatch, first.release + 3)
-    with pytest.raises(Stop):
-        full_refresh(staging, tmp_path, NOW)
-    assert rows_of(Warehouse(spark, tmp_path).read("county_burden")) == burden
+    def stop(*arguments):
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr("wardbook.plans.refresh.stage_extracts", stop)
+        full_refresh(staging.limit(1), tmp_path, NOW)
+    after = Warehouse(spark, tmp_path)
+    assert after.release == 1 and after.read("discharges").count() == len(BATCHES)
+    assert rows_of(read_extract(after, "county_burden")) == burden
 
     reordered = table(spark, "stg_discharges", BATCHES[::-1])
     assert rows_of(full_refresh(reordered, tmp_path, NOW).read("county_burden")) == burden

@@ -3,12 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from wardbook.analytics.demographics import payer_mix
 from wardbook.analytics.filters import slice_by_admission_period, slice_by_demographics
 from wardbook.dimensions.facilities import resolve_facility
 from wardbook.facts.ids import with_unique_ids
+from wardbook.plans.dashboard import publish_extracts
+from wardbook.plans.load import publish_health_report
+from wardbook.plans.setup import adopt_tables
 from wardbook.queries import analytics, cleaning
 from wardbook.sources.tables import read_table, read_tables
+from wardbook.sources.warehouse import Warehouse
 from wardbook.staging.cleaning import CLEANED_COLUMNS, clean_rows
 
 # The JVM never compiles a longer method to machine code.
@@ -59,3 +65,24 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, sample_dir, plan_of):
     assert "TakeOrderedAndProject" in plan_of(analytics.diagnosis_ranking(spark, sample_dir))
     by_county = plan_of(analytics.top_diagnoses_by_county(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", by_county)
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [
+        (lambda warehouse: payer_mix(warehouse.read("discharges")).collect(), 1),
+        (lambda warehouse: publish_health_report(warehouse, warehouse.spark.range(1)), 1),
+        (publish_extracts, 3),
+    ],
+    ids=["payer mix", "health report", "five extracts"],
+)
+def test_how_often_the_fact_is_read(spark, tmp_path, awkward_dir, monkeypatch, job, passes):
+    warehouse, rows_read = Warehouse(spark, tmp_path), spark.sparkContext.accumulator(0)
+    adopt_tables(warehouse, awkward_dir)
+    tables = {name: warehouse.read(name) for name in warehouse.table_names()}
+    stays = tables["discharges"].count()
+    counts_row = F.udf(lambda _: rows_read.add(1) is None, "boolean").asNondeterministic()
+    tables["discharges"] = tables["discharges"].where(counts_row("discharge_id"))
+    monkeypatch.setattr(warehouse, "read", tables.get)
+    job(warehouse)
+    assert rows_read.value == passes * stays

@@ -1,6 +1,8 @@
 """Streams fed out of order, in several micro-batches, and stopped at the worst moments."""
 
 import random
+import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_definition, assert_same_table, connect
-from tests.made_up import arrow_table, awkward_tables, rows_of
+from tests.made_up import NOW, arrow_table, awkward_tables, rows_of, warehouse_of
 from wardbook.facts.amendments import CORRECTED_COLUMNS
-from wardbook.plans.fact_steps import UNMATCHED_TABLE
+from wardbook.plans.fact_steps import BREACHES_TABLE, UNMATCHED_TABLE
 from wardbook.plans.setup import adopt_tables
 from wardbook.queries.catalog import sql_definition
 from wardbook.sources.tables import table_path
@@ -41,15 +43,50 @@ class StopsAfterPublishing(Warehouse):
         raise RuntimeError("stopped before Spark saved its progress")
 
 
+def deliver(inbox, name, rows, source="stg_discharges"):
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(source, rows), inbox / f"{name}.parquet")
+
+
+@pytest.mark.parametrize("start", [stays.start_loading, summaries.start_weekly_admissions])
+@pytest.mark.parametrize("surviving", [(), ("metadata",)])
 def test_a_stream_that_has_lost_its_progress_stops_rather_than_skip_rows(
-    spark, tmp_path, awkward_dir
+    spark, tmp_path, start, surviving
 ):
-    warehouse = Warehouse(spark, tmp_path)
-    adopt_tables(warehouse, awkward_dir)
-    warehouse.publish({}, {"discharges": {"last_batch_of_loading": 3}})
-    feed = read_feed(spark, table_path(awkward_dir, "stg_discharges"))
-    with pytest.raises(StreamingQueryException, match="older than discharges"):
-        stays.start_loading(feed, warehouse).awaitTermination()
+    warehouse, inbox = warehouse_of(spark, tmp_path), tmp_path / "inbox"
+    deliver(inbox, "first", [{"admission_date_raw": "2023-01-05"}])
+    start(read_feed(spark, inbox), warehouse).awaitTermination()
+
+    def lost_files(folder, names):
+        return set(names) - set(surviving) if Path(folder).parent.name == "_streams" else ()
+
+    restored = shutil.copytree(tmp_path / "warehouse", tmp_path / "restored", ignore=lost_files)
+    deliver(inbox, "second", [{"admission_date_raw": "2023-02-05"}])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="does not fit"):
+            start(read_feed(spark, inbox), Warehouse(spark, restored)).awaitTermination()
+
+
+@pytest.mark.parametrize(
+    ("start", "source", "kept"),
+    [
+        (stays.start_tracking_submissions, "stg_discharges", stays.SUBMISSIONS_TABLE),
+        (stays.start_correcting, "discharge_corrections", "discharges"),
+    ],
+)
+def test_a_small_batch_writes_only_its_own_rows(spark, tmp_path, start, source, kept):
+    rows = [{"discharge_id": n, "source_row_id": str(n), "correction_id": n} for n in range(3_000)]
+    warehouse, inbox = warehouse_of(spark, tmp_path, discharges=rows), tmp_path / "inbox"
+    later = {"received_at": NOW, "corrected_at": NOW, "payer_raw": "new", "payer": "new"}
+    rows_on_disk = []
+    for name, batch in (("all", rows), ("some", [row | later for row in rows[::100]])):
+        deliver(inbox, name, batch, source)
+        start(read_feed(spark, inbox, source), warehouse).awaitTermination()
+        files = (tmp_path / "warehouse" / kept).rglob("*.parquet")
+        rows_on_disk.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert rows_on_disk[1] - rows_on_disk[0] == 30
+    stored = rows_of(warehouse.read(kept))
+    assert len(stored) == 3_000 and sum("new" in row for row in stored) == 30
 
 
 def test_two_streams_can_change_the_fact_at_once(spark, tmp_path, awkward_dir):
@@ -82,10 +119,9 @@ def test_order_cuts_and_restarts_do_not_matter(spark, tmp_path, awkward_dir, def
     adopt_tables(Warehouse(spark, root), awkward_dir, given)
     rows = awkward_tables(seed=1)[source]
     random.Random(0).shuffle(rows)
-    inbox.mkdir()
 
     def deliver_and_run(part, open_warehouse):
-        pq.write_table(arrow_table(source, rows[part::3]), inbox / f"{part}.parquet")
+        deliver(inbox, part, rows[part::3], source)
         feed = read_feed(spark, inbox, source, bytes_per_batch=1)
         start(feed, open_warehouse(spark, root)).awaitTermination()
 
@@ -103,6 +139,8 @@ def test_order_cuts_and_restarts_do_not_matter(spark, tmp_path, awkward_dir, def
         assert set(rows_of(first.read(kept))) < set(rows_of(result))
         ids = result.select("discharge_id").where("discharge_id > 0")
         assert ids.distinct().count() == len(rows)
+        broken = rows_of(result.where("length(primary_diagnosis) > 255"), "discharge_id")
+        assert broken and rows_of(last.read(BREACHES_TABLE), "discharge_id") == broken
         result = result.withColumn("discharge_id", F.lit(None).cast("bigint"))
     if is_correcting:
         assert set(rows_of(last.read(UNMATCHED_TABLE), "discharge_id")) == {(0,), (9_999,)}

@@ -8,8 +8,8 @@ from tests.made_up import LONG_AGO, NOW, records, rows_of, table, warehouse_of
 from wardbook.constraints import ConstraintViolation
 from wardbook.dimensions.key_changes import COUNTY_KEY, FACILITY_KEY
 from wardbook.plans import dimension_upkeep, fact_upkeep, setup
-from wardbook.plans.fact_steps import UNMATCHED_TABLE
-from wardbook.schemas import SCHEMAS
+from wardbook.plans.fact_steps import BREACHES_TABLE, UNMATCHED_TABLE
+from wardbook.schemas import SCHEMAS, STORED_FACT, YEAR
 from wardbook.sources.tables import read_table
 from wardbook.sources.warehouse import Warehouse
 
@@ -42,8 +42,9 @@ def test_a_job_stores_what_it_returns_and_is_idempotent(spark, tmp_path, awkward
     if job == "validate":
         result = result.where("is_published")
     stored = warehouse.read("discharges")
-    assert stored.drop("age_group").schema == SCHEMAS["discharges"]
-    assert rows_of(stored) == rows_of(result.select(*stored.columns)) != rows_of(read("discharges"))
+    assert stored.drop("age_group").schema == STORED_FACT
+    assert rows_of(stored) == rows_of(result.select(*stored.columns))
+    assert rows_of(stored.drop(YEAR)) != rows_of(read("discharges"))
 
     once = contents()
     JOBS[job](warehouse, read, NOW + timedelta(days=1))
@@ -55,13 +56,12 @@ def test_every_stay_is_either_published_or_quarantined_unchanged(spark, tmp_path
     setup.adopt_tables(warehouse, awkward_dir)
     fact_upkeep.validate_and_publish(warehouse)
     quarantined = warehouse.read(fact_upkeep.QUARANTINE_TABLE).drop("failed_rules")
-    both = warehouse.read("discharges").union(quarantined)
+    both = warehouse.read("discharges").union(quarantined).drop(YEAR)
     assert rows_of(both) == rows_of(read_table(spark, awkward_dir, "discharges"))
 
 
-def test_a_correction_rewrites_one_file_and_strays_are_set_aside(spark, tmp_path):
+def test_a_correction_is_stamped_and_strays_are_set_aside(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path, discharges=[{"discharge_id": n} for n in range(9)])
-    files = set(warehouse.read("discharges").inputFiles())
     corrections = records(
         "correction_id discharge_id corrected_at payer",
         (1, 4, LONG_AGO, "Other"),
@@ -71,7 +71,6 @@ def test_a_correction_rewrites_one_file_and_strays_are_set_aside(spark, tmp_path
         warehouse, table(spark, "discharge_corrections", corrections), NOW
     )
     stays = warehouse.read("discharges")
-    assert len(files - set(stays.inputFiles())) == 1
     assert rows_of(stays.where("payer = 'Other'"), "discharge_id updated_at") == [(4, NOW)]
     assert rows_of(warehouse.read(UNMATCHED_TABLE), "correction_id") == [(2,)]
 
@@ -89,6 +88,32 @@ def test_a_resent_age_moves_the_age_group_and_ids_are_not_reused(spark, tmp_path
     assert rows_of(warehouse.read(fact_upkeep.UNIDENTIFIED_TABLE), "age_raw") == [("30",)]
 
 
+def test_an_upsert_stores_and_reports_only_the_broken_stays_that_it_writes(spark, tmp_path):
+    stays = records("discharge_id source_row_id age", (1, "resent", 30), (2, "left alone", -1))
+    facilities = records("facility_id facility_name", (7, "St Mary"))
+    warehouse = warehouse_of(spark, tmp_path, discharges=stays, facilities=facilities)
+    sent = records(
+        "source_row_id facility_name_raw primary_diagnosis_raw",
+        ("resent", "Elsewhere", "x" * 256),
+        ("new", "Elsewhere", "Flu"),
+        ("sound", "St Mary", "x" * 255),
+    )
+    fact_upkeep.upsert_by_source_id(warehouse, table(spark, "stg_discharges", sent), NOW)
+    stored, report = warehouse.read("discharges"), warehouse.read(BREACHES_TABLE)
+    assert rows_of(report, "source_row_id written_by failed_rules") == [
+        ("new", "upsert", "facility_missing"),
+        ("resent", "upsert", "facility_missing,text_too_long"),
+    ]
+    columns = "discharge_id source_row_id primary_diagnosis"
+    assert stored.count() == 4 and set(rows_of(report, columns)) < set(rows_of(stored, columns))
+
+
+def test_an_upsert_refuses_rows_that_it_cannot_order(spark, tmp_path):
+    staging = table(spark, "stg_discharges", records("source_row_id received_at", ("a", None)))
+    with pytest.raises(ConstraintViolation, match="received_at"):
+        fact_upkeep.upsert_by_source_id(warehouse_of(spark, tmp_path), staging, NOW)
+
+
 @pytest.fixture
 def hospitals(spark, tmp_path):
     return warehouse_of(
@@ -110,7 +135,7 @@ def test_rekeying_carries_accepted_changes_and_reports_the_others(spark, hospita
         hospitals, table(spark, "facility_changes", changes), FACILITY_KEY
     )
     for name in ("facilities", "discharges"):
-        assert hospitals.read(name).schema == SCHEMAS[name]
+        assert hospitals.read(name).drop(YEAR).schema == SCHEMAS[name]
     assert [row[0] for row in rows_of(hospitals.read("facilities"))] == [2, 3, 4, 5, 6, 10]
     assert [row[1] for row in rows_of(hospitals.read("discharges"))] == [10, 10, 2, 99, None]
     assert rows_of(hospitals.read("refused_facilities_rekeys"), "facility_id refusal") == [

@@ -3,19 +3,19 @@
 from datetime import date
 from decimal import Decimal
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.made_up import LONG_AGO, NOW, records, rows_of, table, warehouse_of
-from wardbook.analytics.filters import slice_by_admission_period
+from wardbook.analytics.filters import Selection
 from wardbook.constraints import RULES
 from wardbook.operators.pinning import checkpoint
-from wardbook.plans import publish, setup
+from wardbook.plans import dashboard, publish, setup
 from wardbook.plans.audit import rules_of
 from wardbook.plans.fact_upkeep import repair_out_of_range
-from wardbook.schemas import SCHEMAS, WAREHOUSE_TABLES
+from wardbook.schemas import SCHEMAS, WAREHOUSE_TABLES, YEAR
 from wardbook.sources.scratch import new_scratch_folder
-from wardbook.sources.warehouse import StoredTable, Warehouse
+from wardbook.sources.stored import StoredTable
+from wardbook.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -44,14 +44,6 @@ def test_a_writer_cannot_publish_over_changes_it_has_not_seen(spark, tmp_path):
     assert Warehouse(spark, tmp_path).read("numbers").count() == 1
 
 
-@pytest.mark.parametrize("folder", ["plain", "with space, 100% é+"])
-def test_a_split_puts_each_file_on_exactly_one_side(spark, tmp_path, folder):
-    stored = Warehouse(spark, tmp_path / folder).stage("n", spark.range(0, 40, numPartitions=4))
-    touched, others = stored.split(lambda rows: rows.where("id IN (3, 35)"))
-    assert rows_of(touched.read()) == [(n,) for n in (*range(10), *range(30, 40))]
-    assert rows_of(others.read()) == [(n,) for n in range(10, 30)]
-
-
 def test_a_partitioned_table_keeps_its_partition_columns_when_amended(spark, tmp_path):
     rows = records("discharge_id age payer", (1, -1, "Other"), (2, 30, "Medicare"))
     stays = table(spark, "discharges", rows)
@@ -60,7 +52,7 @@ def test_a_partitioned_table_keeps_its_partition_columns_when_amended(spark, tmp
     setup.adopt_tables(warehouse, tmp_path)
     repair_out_of_range(warehouse, NOW)
     repaired = warehouse.read("discharges")
-    assert repaired.columns == stays.columns
+    assert repaired.columns == [*stays.columns, YEAR]
     assert rows_of(repaired, "age payer") == [(None, "Other"), (30, "Medicare")]
 
 
@@ -132,7 +124,7 @@ def test_extracts_of_a_worked_example_in_their_order(spark, tmp_path):
     warehouse = warehouse_of(
         spark, tmp_path, discharges=stays, facilities=facilities, counties=counties
     )
-    publish.publish_extracts(warehouse)
+    dashboard.publish_extracts(warehouse)
     expected = {
         "diagnosis_ranking": [
             ("Asthma", 3, 70.0, 4.5, 1),
@@ -158,30 +150,38 @@ def test_csv_extracts_replace_parquet_ones_and_lose_nothing(spark, tmp_path):
     labels += ["two\nlines", "two\r\nlines", "return\r"]
     stays = records("discharge_id payer primary_diagnosis", *zip(range(99), labels, labels))
     warehouse = warehouse_of(spark, tmp_path, discharges=stays)
-    publish.publish_extracts(warehouse, "parquet")
+    dashboard.publish_extracts(warehouse, "parquet")
     names = set(warehouse.table_names()) - set(WAREHOUSE_TABLES)
     as_parquet = {name: rows_of(warehouse.read(name)) for name in names}
-    publish.publish_extracts(warehouse, "csv")
+    dashboard.publish_extracts(warehouse, "csv")
     assert {name: rows_of(warehouse.read(name)) for name in names} == as_parquet
-    (file,) = (tmp_path / "warehouse" / "payer_mix").glob("*/*.csv")
+    file = tmp_path / "warehouse" / "dashboard" / "all" / "payer_mix.csv"
     assert file.read_text().startswith("payer,admissions,pct_of_total\n")
 
 
-def test_the_fact_by_year_is_complete_sorted_and_read_selectively(adopted, tmp_path):
-    stored = publish.publish_fact_by_year(adopted)
-    stays = adopted.read("discharges")
-    assert rows_of(stored.drop("admission_year")) == rows_of(stays)
-    for file in (tmp_path / "warehouse" / publish.BY_YEAR_TABLE).glob("*/*/*.parquet"):
-        rows = pq.ParquetFile(file).read(["gender", "race_ethnicity", "admission_date"])
-        order = [(name, "ascending") for name in rows.column_names]
-        assert rows == rows.sort_by(order, null_placement="at_start")
-        if file.parent.name != "admission_year=2021":
-            # Damaged on purpose: reading this file would fail.
-            file.write_bytes(b"\0" * file.stat().st_size)
-    for period in ({"years": [2021]}, {"start": date(2021, 1, 1), "end": date(2021, 12, 31)}):
-        in_2021 = slice_by_admission_period(stored, **period).drop("admission_year")
-        assert rows_of(in_2021) == rows_of(stays.where("year(admission_date) = 2021"))
-    assert publish.publish_fact_by_year(adopted).count() == stays.count()
+def test_a_fixed_path_holds_one_current_copy_in_every_format_it_has(spark, tmp_path):
+    stays = records("discharge_id gender payer", (1, "Female", "Medicare"), (2, "Male", "Other"))
+    warehouse = warehouse_of(spark, tmp_path, discharges=stays)
+    women, nobody = Selection("women", genders=["Female"]), Selection("nobody", years=[1999])
+    dashboard.publish_extracts(warehouse, "parquet", women)
+    paths = [dashboard.extract_path(warehouse, "payer_mix", f, women) for f in ("parquet", "csv")]
+    assert rows_of(spark.read.parquet(paths[0])) == [("Medicare", 1, 100.0)]
+    note = tmp_path / "warehouse" / "dashboard" / "women" / "notes.txt"
+    note.write_text("left here by an analyst")
+
+    again = warehouse.stage("discharges", warehouse.read("discharges"))
+    warehouse.publish({"discharges": warehouse.extended("discharges", again)})
+    dashboard.publish_extracts(warehouse, "csv", women)
+    dashboard.publish_extracts(warehouse, "parquet", nobody)
+    assert rows_of(spark.read.parquet(paths[0])) == [("Medicare", 2, 100.0)]
+    assert rows_of(spark.read.csv(paths[1], header=True)) == [("Medicare", "2", "100.0")]
+    assert dashboard.read_extract(warehouse, "payer_mix", nobody).isEmpty() and note.exists()
+
+
+@pytest.mark.parametrize("selection", [{"name": "../up"}, {"name": "all", "years": [2023]}])
+def test_a_selection_cannot_take_a_misleading_name(selection):
+    with pytest.raises(ValueError):
+        Selection(**selection)
 
 
 def test_a_load_is_folded_into_the_monthly_summary_only_once(spark, tmp_path):

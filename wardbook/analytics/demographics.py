@@ -6,7 +6,7 @@ apart from Unknown.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.analytics.measures import avg_charges, stay_totals, total_charges
@@ -15,26 +15,29 @@ from wardbook.functions.arithmetic import percentage
 from wardbook.functions.columns import named
 from wardbook.functions.labels import age_group
 from wardbook.functions.text import fold_literal
-from wardbook.operators.grouping import merge_spellings, row_count, totals_by_label
+from wardbook.operators.grouping import merge_spellings, totals_by_label
 from wardbook.operators.lookup import lookup
 from wardbook.operators.pinning import checkpoint
 from wardbook.vocabulary import UNKNOWN
 
 
-def demographic_breakdown(stays: DataFrame) -> DataFrame:
-    """Admissions and their share of all for each pair of gender and race or ethnicity."""
-    return _shares(stays, ["gender", "race_ethnicity"]).orderBy("race_ethnicity", "gender")
+def demographic_breakdown(stays: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Admissions and their share of all for each pair of gender and race or ethnicity.
+
+    Each row counts as `weight` stays, so totals can be passed instead of the stays themselves.
+    """
+    return _shares(stays, ["gender", "race_ethnicity"], weight).orderBy("race_ethnicity", "gender")
 
 
-def payer_mix(stays: DataFrame) -> DataFrame:
+def payer_mix(stays: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Admissions and their share of all for each payer, greatest share first."""
-    return _shares(stays, ["payer"]).orderBy(F.desc("admissions"), "payer")
+    return _shares(stays, ["payer"], weight).orderBy(F.desc("admissions"), "payer")
 
 
 def age_group_profile(stays: DataFrame) -> DataFrame:
     """Volume and cost of admissions by the group of the stored age."""
     groups = stays.groupBy(age_group("age").alias("age_group")).agg(*named(**stay_totals()))
-    return _with_share(groups, stays).select(
+    return _with_share(groups).select(
         "age_group", "admissions", "pct_of_total", total_charges(), avg_charges()
     )
 
@@ -43,7 +46,7 @@ def demographic_splits(stays: DataFrame) -> DataFrame:
     """Three separate splits of all admissions: by gender, by race or ethnicity and by age group."""
     grouped = stays.withColumn("age_group", age_group("age"))
     splits = _split_by_each(grouped, ["gender", "race_ethnicity", "age_group"])
-    return _with_share(splits.select("dimension_name", "label", "admissions"), stays)
+    return _with_share(splits.select("dimension_name", "label", "admissions"), ["dimension_name"])
 
 
 def unknown_value_bias(stays: DataFrame, facilities: DataFrame, counties: DataFrame) -> DataFrame:
@@ -75,13 +78,15 @@ def unknown_value_bias(stays: DataFrame, facilities: DataFrame, counties: DataFr
     )
 
 
-def _shares(stays: DataFrame, labels: Sequence[str]) -> DataFrame:
-    counts = totals_by_label(stays, labels, admissions=F.count("*"))
-    return _with_share(counts.select(*labels, "admissions"), stays)
+def _shares(stays: DataFrame, labels: Sequence[str], weight: Column | int) -> DataFrame:
+    counts = totals_by_label(stays, labels, admissions=F.sum(F.lit(weight)))
+    return _with_share(counts.select(*labels, "admissions"))
 
 
-def _with_share(counts: DataFrame, stays: DataFrame) -> DataFrame:
-    return counts.withColumn("pct_of_total", percentage("admissions", row_count(stays)))
+def _with_share(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The window holds one row per label."""
+    total = F.sum("admissions").over(Window.partitionBy(*within))
+    return counts.withColumn("pct_of_total", percentage("admissions", total))
 
 
 def _split_by_each(stays: DataFrame, dimensions: list[str], by: Sequence[str] = ()) -> DataFrame:

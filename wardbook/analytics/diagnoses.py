@@ -22,6 +22,7 @@ from wardbook.operators.ordering import descending_ranks
 from wardbook.operators.pinning import pin
 
 DIAGNOSIS = ["primary_diagnosis"]
+TOP_DIAGNOSES = 50
 _RANK_BUCKET_WIDTH = 1_000
 
 
@@ -29,7 +30,7 @@ def diagnosis_totals(stays: DataFrame) -> DataFrame:
     return totals_by_label(stays, DIAGNOSIS, **stay_totals())
 
 
-def diagnosis_ranking(stays: DataFrame, limit: int | None = 50) -> DataFrame:
+def diagnosis_ranking(stays: DataFrame, limit: int | None = TOP_DIAGNOSES) -> DataFrame:
     """Diagnoses by admissions, with average charges and stay; all of them if `limit` is None."""
     return rank_diagnoses(diagnosis_totals(stays), limit)
 

@@ -3,7 +3,9 @@
 They compare stored columns with constants, so they reach the Parquet scan.
 """
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -11,6 +13,34 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.schemas import YEAR
+
+
+@dataclass(frozen=True)
+class Selection:
+    """A named setting of the filters. One that is None is off."""
+
+    name: str
+    genders: Sequence[str] | None = None
+    races: Sequence[str] | None = None
+    years: Sequence[int] | None = None
+    start: date | None = None
+    end: date | None = None
+
+    def __post_init__(self) -> None:
+        if not re.fullmatch(r"[^\W_][\w-]*", self.name):
+            raise ValueError(f"{self.name!r} must be letters, digits, _ and -, to name a folder")
+        filters = (self.genders, self.races, self.years, self.start, self.end)
+        if self.name == "all" and any(each is not None for each in filters):
+            raise ValueError("a selection with filters needs another name than 'all'")
+
+    def of(self, stays: DataFrame) -> DataFrame:
+        patients = slice_by_demographics(stays, self.genders, self.races)
+        return slice_by_admission_period(patients, self.years, self.start, self.end)
+
+
+ALL_STAYS = Selection("all")
+
 
 def slice_by_demographics(
     stays: DataFrame, genders: Sequence[str] | None = None, races: Sequence[str] | None = None
@@ -30,10 +60,10 @@ def slice_by_admission_period(
 ) -> DataFrame:
     """The stays admitted in one of the years and from `start` to `end`, inclusive.
 
-    If the table is stored by `admission_year`, the other years' folders are not read at all.
+    Of a fact that is stored by year, the other years' folders are not read at all.
     """
     day = F.col("admission_date")
-    year = F.col("admission_year") if "admission_year" in stays.columns else F.year(day)
+    year = F.col(YEAR) if YEAR in stays.columns else F.year(day)
     if years is not None:
         spans = (day.between(date(each, 1, 1), date(each, 12, 31)) for each in years)
         stays = stays.where(year.isin(list(years)) & reduce(or_, spans, F.lit(False)))

@@ -8,7 +8,7 @@ join has one row per hospital however busy the hospital is.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.dimensions.duplicates import dedupe_facilities
@@ -48,8 +48,15 @@ def top_burden(
     stays: DataFrame, facilities: DataFrame, counties: DataFrame, limit: int = 10
 ) -> DataFrame:
     """The counties with most admissions per hospital: a quick check that a load is plausible."""
+    return most_burdened(admissions_per_facility(stays), facilities, counties, limit)
+
+
+def most_burdened(
+    admissions: DataFrame, facilities: DataFrame, counties: DataFrame, limit: int = 10
+) -> DataFrame:
+    """`top_burden` from one row per facility with its `admissions`."""
     return (
-        _burden(admissions_per_facility(stays), facilities, counties)
+        _burden(admissions, facilities, counties)
         .withColumnRenamed("admissions_per_hospital", "adm_per_hosp")
         .orderBy(F.desc("adm_per_hosp"), "county_name")
         .limit(limit)
@@ -91,7 +98,12 @@ def county_totals(stays: DataFrame, facilities: DataFrame, counties: DataFrame)
 def top_diagnoses_by_county(
     stays: DataFrame, facilities: DataFrame, counties: DataFrame, limit: int = 5
 ) -> DataFrame:
-    """Each county's diagnoses with most admissions; ties go to the smaller spelling.
+    """Each county's diagnoses with most admissions; ties go to the smaller spelling."""
+    return top_per_county(_county_diagnoses(stays, facilities, counties), limit)
+
+
+def top_per_county(cells: DataFrame, limit: int = 5) -> DataFrame:
+    """`top_diagnoses_by_county` from one row per county and diagnosis with its `admissions`.
 
     Spark keeps only the top rows of each county before the shuffle, so a county's long tail of
     rare diagnoses never gathers in one task.
@@ -99,8 +111,7 @@ def top_diagnoses_by_county(
     order = [F.desc("admissions"), "primary_diagnosis"]
     place = F.row_number().over(Window.partitionBy("county_name").orderBy(*order))
     return (
-        _county_diagnoses(stays, facilities, counties)
-        .withColumn("place", place)
+        cells.withColumn("place", place)
         .where(F.col("place") <= limit)
         .select("county_name", "primary_diagnosis", "admissions")
         .orderBy("county_name", *order)
@@ -137,20 +148,31 @@ def county_diagnoses_for_release(
 ) -> DataFrame:
     """Admissions per county and diagnosis, without counts so small that they identify patients.
 
-    A county's diagnoses below `min_count` are pooled in one row with `is_pooled`. If that pool is
-    itself too small, the least frequent other diagnosis joins it, so that subtracting from the
-    county's total reveals nothing. A county with too few stays altogether has a null count.
+    A county's diagnoses below `min_count` are pooled in one row with `is_pooled`. Other extracts
+    give the totals of counties and of diagnoses, from which the released counts can be subtracted.
+    Wherever that would leave a small count, the least of the released counts is pooled as well.
+    A county with too few stays altogether has a null count.
     """
-    cells = checkpoint(_county_diagnoses(stays, facilities, counties))
-    is_small, cell = F.col("admissions") < min_count, F.struct("admissions", "primary_diagnosis")
-    pools = cells.groupBy("county_name").agg(
-        F.sum(F.when(is_small, F.col("admissions"))).alias("pool"),
-        F.min(F.when(~is_small, cell)).alias("next_smallest"),
+    placed = lookup(stays, facility_counties(facilities, counties), "facility_id")
+    cells = checkpoint(
+        totals_by_label(placed, ["primary_diagnosis"], ["county_name"], admissions=F.count("*"))
     )
-    tops_up = (F.col("pool") < min_count) & (cell == F.col("next_smallest"))
+    is_located, is_small = F.isnotnull("county_name"), F.col("admissions") < min_count
+    cell = F.struct("admissions", "county_name", "primary_diagnosis")
+
+    def leaves_small_rest(is_hidden: Column) -> Column:
+        return F.sum(F.when(is_hidden, F.col("admissions"))) < min_count
+
+    # A diagnosis's total may or may not include the stays without a county.
+    is_exposed = leaves_small_rest(is_small & is_located) | leaves_small_rest(is_small | ~is_located)
+    cover = F.when(is_exposed, F.min(F.when(is_located & ~is_small, cell)))
+    marked, is_pooled = cells.where(is_located), is_small
+    for margin in ("county_name", "primary_diagnosis_key"):
+        covers = cells.groupBy(margin).agg(cover.alias(f"{margin}_cover"))
+        marked = lookup(marked, covers, margin, match_nulls=True, keys_from=cells)
+        is_pooled |= cell.eqNullSafe(F.col(f"{margin}_cover"))
     return (
-        lookup(cells, pools, "county_name")
-        .withColumn("is_pooled", F.coalesce(is_small | tops_up, F.lit(False)))
+        marked.withColumn("is_pooled", is_pooled)
         .withColumn("primary_diagnosis", F.expr("if(is_pooled, NULL, primary_diagnosis)"))
         .groupBy("county_name", "is_pooled", "primary_diagnosis")
         .agg(F.when(F.sum("admissions") >= min_count, F.sum("admissions")).alias("admissions"))

@@ -3,15 +3,27 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardbook.analytics.filters import ALL_STAYS, Selection
 from wardbook.dimensions.key_changes import COUNTY_KEY, FACILITY_KEY
-from wardbook.plans import dimension_upkeep, fact_upkeep, ingest, load, publish, refresh, setup
+from wardbook.plans import (
+    dashboard,
+    deliver,
+    dimension_upkeep,
+    fact_upkeep,
+    ingest,
+    load,
+    publish,
+    refresh,
+    setup,
+)
 from wardbook.queries.catalog import all_queries
 from wardbook.schemas import SCHEMAS
 from wardbook.session import build_session
+from wardbook.sources.deliveries import read_numbered_lines
 from wardbook.sources.warehouse import Warehouse
 from wardbook.streaming import stays, summaries
 from wardbook.streaming.feed import read_feed
@@ -58,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the queries and what each returns.")
     query = commands.add_parser("query", help=_query.__doc__)
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("data_dir")
+    query.add_argument("data_dir", help="a folder of Parquet tables, or a warehouse")
     query.add_argument("--output", help="a new folder for the result; without it, rows are shown")
 
     def job(name: str, run: Callable[[Warehouse, Arguments], None]) -> argparse.ArgumentParser:
@@ -75,15 +87,22 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("delivery", help="a folder of delivered files")
         command.add_argument("--format", choices=_FORMATS, default="csv")
     job("load", _load).add_argument("--load-id", help="a name that makes the load safe to rerun")
-    job("load-batches", _load_batches).add_argument("staging", help="Parquet rows with batch_no")
-    job("upsert", _upsert).add_argument("staging", help="Parquet rows with received_at")
+    job("deliver", _deliver).add_argument("delivery", help="a folder of delivered CSV files")
+    for command in (job("load-batches", _load_batches), job("upsert", _upsert)):
+        command.add_argument("staging", nargs="?", help="Parquet rows; by default those ingested")
     job("correct", _correct).add_argument("corrections", help="Parquet corrections")
     job("tidy", _tidy)
     for command in (job("rekey", _rekey), job("delete", _delete)):
         command.add_argument("dimension", choices=_DIMENSIONS)
         command.add_argument("requests", help="Parquet change requests")
-    job("publish", _publish).add_argument("--format", choices=_FORMATS, default="parquet")
-    job("lay-out", _lay_out)
+    extracts = job("publish", _publish)
+    extracts.add_argument("--format", choices=_FORMATS, default="parquet")
+    extracts.add_argument("--selection", default=ALL_STAYS.name, help="a name for the filters")
+    extracts.add_argument("--gender", action="append", help="may be given several times")
+    extracts.add_argument("--race", action="append", help="may be given several times")
+    extracts.add_argument("--year", action="append", type=int, help="may be given several times")
+    extracts.add_argument("--start", type=date.fromisoformat, help="the first admission date")
+    extracts.add_argument("--end", type=date.fromisoformat, help="the last admission date")
     job("compact", _compact).add_argument("table")
     stream = job("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
@@ -93,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a query on a folder of Parquet tables."""
+    """Run a query on a folder of Parquet tables or on a warehouse, changing neither."""
     result = all_queries()[arguments.name](spark, arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -114,7 +133,8 @@ def _adopt(warehouse: Warehouse, arguments: Arguments) -> None:
 def _tables(warehouse: Warehouse, arguments: Arguments) -> None:
     """List the published tables and where their files are."""
     for name in warehouse.table_names():
-        print(name, *warehouse.table(name).paths, sep="\n  ")
+        table = warehouse.table(name)
+        print(name, *table.paths, *(f"{path} (revision)" for path in table.revisions), sep="\n  ")
 
 
 def _show(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -124,12 +144,20 @@ def _show(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def _ingest(warehouse: Warehouse, arguments: Arguments) -> None:
     """Read a delivery into the staging table, setting unreadable lines aside."""
-    ingest.ingest_folder(warehouse, arguments.delivery, arguments.format)
+    ingest.ingest_folder(warehouse, arguments.delivery, arguments.run_time, arguments.format)
+
+
+def _deliver(warehouse: Warehouse, arguments: Arguments) -> None:
+    """Read, clean and load the CSV files that the warehouse hasn't loaded yet."""
+    lines = read_numbered_lines(warehouse.spark, arguments.delivery)
+    deliver.load_delivered_files(warehouse, lines, arguments.run_time)
+    _show_health(warehouse)
 
 
 def _refresh(warehouse: Warehouse, arguments: Arguments) -> None:
     """Rebuild the warehouse and the dashboard extracts from a delivery alone."""
-    staging = ingest.ingest_folder(warehouse, arguments.delivery, arguments.format)
+    _ingest(warehouse, arguments)
+    staging = warehouse.read(ingest.STAGING_TABLE)
     _show_health(refresh.full_refresh(staging, warehouse.root, arguments.run_time))
 
 
@@ -142,15 +170,13 @@ def _load(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def _load_batches(warehouse: Warehouse, arguments: Arguments) -> None:
     """Load the deliveries that the warehouse doesn't hold yet, in order."""
-    staging = _read(warehouse, "stg_discharges", arguments.staging)
-    load.load_batches(warehouse, staging, arguments.run_time)
+    load.load_batches(warehouse, _staging(warehouse, arguments), arguments.run_time)
     _show_health(warehouse)
 
 
 def _upsert(warehouse: Warehouse, arguments: Arguments) -> None:
     """Load raw rows by source id, so that resent stays amend the stored ones."""
-    staging = _read(warehouse, "stg_discharges", arguments.staging)
-    fact_upkeep.upsert_by_source_id(warehouse, staging, arguments.run_time)
+    fact_upkeep.upsert_by_source_id(warehouse, _staging(warehouse, arguments), arguments.run_time)
 
 
 def _correct(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -183,17 +209,14 @@ def _delete(warehouse: Warehouse, arguments: Arguments) -> None:
 
 
 def _publish(warehouse: Warehouse, arguments: Arguments) -> None:
-    """Compute and publish the five dashboard extracts."""
-    publish.publish_extracts(warehouse, arguments.format)
-
-
-def _lay_out(warehouse: Warehouse, arguments: Arguments) -> None:
-    """Publish a copy of the fact that is laid out for year, gender and race filters."""
-    publish.publish_fact_by_year(warehouse)
+    """Publish the five extracts, of all stays or of a selection, under dashboard/<selection>."""
+    filters = (arguments.gender, arguments.race, arguments.year, arguments.start, arguments.end)
+    selection = Selection(arguments.selection, *filters)
+    dashboard.publish_extracts(warehouse, arguments.format, selection)
 
 
 def _compact(warehouse: Warehouse, arguments: Arguments) -> None:
-    """Rewrite a table that many small changes have left in many small files."""
+    """Rewrite a table after many small changes; the fact is sorted for the dashboard's filters."""
     publish.compact(warehouse, arguments.table)
 
 
@@ -209,5 +232,11 @@ def _show_health(warehouse: Warehouse) -> None:
         warehouse.read(table).show(truncate=40)
 
 
+def _staging(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    if arguments.staging:
+        return _read(warehouse, ingest.STAGING_TABLE, arguments.staging)
+    return warehouse.read(ingest.STAGING_TABLE)
+
+
 def _read(warehouse: Warehouse, table: str, path: str) -> DataFrame:
     return warehouse.spark.read.schema(SCHEMAS[table]).parquet(path)

@@ -37,14 +37,9 @@ def apply_corrections(stays: DataFrame, latest: Pinned, run_time: datetime) -> D
     return update_values(joined, _new_values(CORRECTED_COLUMNS), run_time).drop("new")
 
 
-def unmatched_corrections(corrections: DataFrame, latest: Pinned, stays: DataFrame) -> DataFrame:
-    """The distinct corrections for stays that don't exist.
-
-    The stays are first narrowed to the corrected ones, so a small batch doesn't shuffle the fact.
-    """
-    wanted = latest.renamed(discharge_id="discharge_id")
-    found = lookup(stays.select("discharge_id"), wanted, "discharge_id", "semi")
-    unknown = wanted.rows.join(found, "discharge_id", "anti")
+def unmatched_corrections(corrections: DataFrame, latest: Pinned, found: DataFrame) -> DataFrame:
+    """The distinct corrections for stays other than those `found`."""
+    unknown = latest.rows.select("discharge_id").join(found, "discharge_id", "anti")
     return lookup(corrections, unknown, "discharge_id", "semi").distinct()
 
 

@@ -1,22 +1,53 @@
 """Stays that repeated loads have stored more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_AUDIT_COLUMNS = ("created_at", "updated_at")
+from wardbook.operators.lookup import lookup
+from wardbook.operators.pinning import Pinned, pin
+from wardbook.schemas import ORIGIN_COLUMNS, YEAR
 
+_AUDIT_COLUMNS = ("created_at", "updated_at", *ORIGIN_COLUMNS)
 
-def without_reloaded_copies(stays: DataFrame) -> DataFrame:
+
+def suspected_copies(stays: DataFrame) -> Pinned:
+    """The hashes that several stays of a year have. Only year and hash are shuffled."""
+    hashes = stays.where("source_row_id IS NOT NULL").groupBy(YEAR, _row_hash(stays))
+    return pin(hashes.count().where("count > 1").drop("count"))
+
+
+def without_reloaded_copies(stays: DataFrame, suspects: Pinned) -> DataFrame:
     """The first of each set of stays with equal source id and values, with its `copies_removed`.
 
-    Stays without a source id can't be told from a second patient, and are all kept. Copies are
-    combined map-side, so a stay loaded very often doesn't burden one task.
+    Stays without a source id can't be told from a second patient, and are all kept. Only the
+    `suspected_copies` are shuffled and compared, unless they are too many to broadcast: picking
+    them out would then shuffle every stay anyway.
     """
-    values = [name for name in stays.columns if name not in ("discharge_id", *_AUDIT_COLUMNS)]
+    if not suspects.fits_broadcast:
+        return _firsts(stays)
+    hashed = stays.select("*", _row_hash(stays))
+    alike, unique = (
+        lookup(hashed, suspects, [YEAR, "_row_hash"], how, match_nulls=True).drop("_row_hash")
+        for how in ("semi", "anti")
+    )
+    return _firsts(alike).union(unique.withColumn("copies_removed", F.lit(0)))
+
+
+def _firsts(stays: DataFrame) -> DataFrame:
+    """Copies are combined map-side, so a stay loaded very often doesn't burden one task."""
     stands_alone = F.when(F.isnull("source_row_id"), F.col("discharge_id"))
-    firsts = stays.groupBy(*values, stands_alone).agg(
+    audit = [name for name in _AUDIT_COLUMNS if name in stays.columns]
+    firsts = stays.groupBy(*_value_columns(stays), stands_alone).agg(
         F.min("discharge_id").alias("discharge_id"),
-        *(F.min_by(name, "discharge_id").alias(name) for name in _AUDIT_COLUMNS),
+        *(F.min_by(name, "discharge_id").alias(name) for name in audit),
         (F.count("*") - 1).alias("copies_removed"),
     )
     return firsts.select(*stays.columns, "copies_removed")
+
+
+def _value_columns(stays: DataFrame) -> list[str]:
+    return [name for name in stays.columns if name not in ("discharge_id", *_AUDIT_COLUMNS)]
+
+
+def _row_hash(stays: DataFrame) -> Column:
+    return F.xxhash64(*_value_columns(stays)).alias("_row_hash")

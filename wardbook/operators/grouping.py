@@ -47,8 +47,3 @@ def greatest_per_key(
     """
     winner = F.max(F.struct(*columns)).alias("_winner")
     return rows.groupBy(key).agg(winner, *named(**aggregates)).select(key, "_winner.*", *aggregates)
-
-
-def row_count(rows: DataFrame) -> Column:
-    """The number of rows, as a scalar subquery for use in another table's expressions."""
-    return rows.groupBy().count().scalar()

@@ -4,10 +4,14 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from wardbook.constraints import RULES, ConstraintViolation, TableRules
 from wardbook.operators.concurrency import side_by_side
 from wardbook.quality.checks import count_violations
-from wardbook.sources.warehouse import StoredTable, Warehouse
+from wardbook.sources.stored import StoredTable
+from wardbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -18,6 +22,12 @@ def rules_of(warehouse: Warehouse, table: str) -> TableRules:
     return TableRules.from_dict(recorded) if recorded else RULES[table]
 
 
+def require_filled(staging: DataFrame, column: str) -> None:
+    """Raise if a row lacks a value that the job orders or divides the rows by."""
+    if column not in staging.columns or not staging.where(F.isnull(column)).isEmpty():
+        raise ConstraintViolation(f"every staging row needs a {column}")
+
+
 def audit(warehouse: Warehouse, staged: Mapping[str, StoredTable]) -> None:
     """Raise if staged rows break their table's keys or ranges, and log any over-long text."""
 

@@ -17,6 +17,7 @@ from wardbook.dimensions.key_changes import (
 )
 from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.pinning import checkpoint, pin
+from wardbook.plans.fact_steps import stage_replacement
 from wardbook.sources.warehouse import Warehouse
 
 
@@ -34,16 +35,19 @@ def cascade_rekey(
     rekeyed = apply_rekeys(dimension, rekeys, key)
     if not rekeyed.groupBy(key.comparable()).count().where("count > 1").isEmpty():
         raise ConstraintViolation(f"{key.column} would not be unique in {key.table}")
-    touched, untouched = warehouse.table(key.child_table).split(
-        lambda children: apply_rekeys(children, rekeys, key, "inner")
-    )
-    tables = {
-        key.table: rekeyed,
-        key.child_table: apply_rekeys(touched.read(), rekeys, key),
-        f"refused_{key.table}_rekeys": verdicts.where("refusal IS NOT NULL"),
+    child_table = warehouse.table(key.child_table)
+    affected = apply_rekeys(child_table.read(), rekeys, key, "inner")
+    rekey = partial(apply_rekeys, rekeys=rekeys, key=key)
+    refused = verdicts.where("refusal IS NOT NULL")
+    tables = {key.table: rekeyed, f"refused_{key.table}_rekeys": refused}
+    steps = {
+        "parents": partial(warehouse.stage_all, **tables),
+        "children": partial(
+            stage_replacement, warehouse, child_table, affected, rekey, key.child_table
+        ),
     }
-    staged = warehouse.stage_all(**tables)
-    parents, children = staged[key.table], staged[key.child_table]
+    staged, (children, untouched) = side_by_side(warehouse.spark, steps).values()
+    parents = staged[key.table]
     warehouse.publish(
         {**staged, key.table: parents.without(old_column), key.child_table: untouched + children}
     )

@@ -1,30 +1,32 @@
 """Steps that batch jobs and streams share. They stage files for the fact and publish nothing."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from wardbook.facts.amendments import apply_corrections, latest_corrections, unmatched_corrections
 from wardbook.facts.ids import highest_discharge_id, with_unique_ids
 from wardbook.facts.repair import needing_repair, null_impossible_values
-from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.lookup import lookup
-from wardbook.operators.pinning import pin
+from wardbook.plans.audit import rules_of
+from wardbook.quality.checks import with_failed_rules
 from wardbook.schemas import FACT, TEXT
-from wardbook.sources.warehouse import StoredTable, Warehouse
+from wardbook.sources.stored import StoredTable
+from wardbook.sources.warehouse import Warehouse
 
 UNMATCHED_TABLE = "unmatched_corrections"
+BREACHES_TABLE = "rule_breaches"
 
 
 @dataclass(frozen=True)
 class NewStays:
-    """Staged stays whose ids lie above `after_id`, up to `last_id`."""
+    """Staged stays, with the greatest id that has been given out."""
 
     table: StoredTable
-    after_id: int
     last_id: int
 
     @property
@@ -47,38 +49,47 @@ def stage_new_stays(
     stays = with_unique_ids(stays, after_id).withColumn("created_at", F.lit(run_time))
     written = Observation()
     stays = stays.to(fact.schema).observe(written, F.max("discharge_id").alias("last_id"))
-    return NewStays(warehouse.stage(FACT, stays), after_id, written.get.get("last_id") or after_id)
+    return NewStays(warehouse.stage(FACT, stays), written.get.get("last_id") or after_id)
+
+
+def stage_replacement(
+    warehouse: Warehouse,
+    table: StoredTable,
+    affected: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+    name: str = FACT,
+) -> tuple[StoredTable, StoredTable]:
+    """The years that hold an `affected` row, rewritten by `change`, and the other years.
+
+    A stay whose date the change moves to another year is written under that year.
+    """
+    touched, untouched = table.split_by_year(affected)
+    changed = change(touched.read())
+    if not touched.paths:
+        return replace(touched, schema=changed.schema.toNullable()), untouched
+    return warehouse.stage(name, changed), untouched
 
 
 def stage_repairs(
     warehouse: Warehouse, fact: StoredTable, run_time: datetime
 ) -> tuple[StoredTable, StoredTable]:
-    """The files with impossible values, rewritten with `values_nulled`, and the sound files."""
-    broken, sound = fact.split(needing_repair)
-    repaired = null_impossible_values(broken.read(), run_time)
-    if not broken.paths:
-        return replace(broken, schema=repaired.schema), sound
-    return warehouse.stage(FACT, repaired), sound
-
-
-def stage_corrections(
-    warehouse: Warehouse, fact: StoredTable, corrections: DataFrame, run_time: datetime
-) -> tuple[dict[str, StoredTable], DataFrame]:
-    """The corrected fact and the unmatched corrections, and the stays with `is_changed`."""
-    latest = pin(latest_corrections(corrections))
-    touched, untouched = fact.split_by_key(latest, ["discharge_id"])
-
-    def merge() -> StoredTable:
-        return warehouse.stage(FACT, apply_corrections(touched.read(), latest, run_time))
-
-    def set_aside() -> StoredTable:
-        unmatched = unmatched_corrections(corrections, latest, touched.read())
-        return stage_set_aside(warehouse, UNMATCHED_TABLE, unmatched)
-
-    steps = {"merge": merge, "set aside": set_aside}
-    merged, unmatched = side_by_side(warehouse.spark, steps).values()
-    stays = merged.read().unionByName(untouched.read().withColumn("is_changed", F.lit(False)))
-    return {FACT: untouched + merged, UNMATCHED_TABLE: unmatched}, stays
+    """The years with impossible values, rewritten with `values_nulled`, and the sound years."""
+    repair = partial(null_impossible_values, run_time=run_time)
+    return stage_replacement(warehouse, fact, needing_repair(fact.read()), repair)
+
+
+def stage_breaches(warehouse: Warehouse, written: DataFrame, written_by: str) -> StoredTable:
+    """The report of broken rules, with those of newly written stays added. It holds none back."""
+    checked = with_failed_rules(written, warehouse.read("facilities"), rules_of(warehouse, FACT))
+    broken = checked.where("failed_rules IS NOT NULL").select(
+        F.lit(written_by).alias("written_by"),
+        "discharge_id",
+        "facility_id",
+        "source_row_id",
+        "primary_diagnosis",
+        "failed_rules",
+    )
+    return warehouse.extended(BREACHES_TABLE, warehouse.stage(BREACHES_TABLE, broken))
 
 
 def stage_set_aside(warehouse: Warehouse, name: str, rows: DataFrame) -> StoredTable:

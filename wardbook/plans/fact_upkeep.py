@@ -1,6 +1,6 @@
 """Jobs that amend the stored fact. Each returns the stays afterwards, with what happened to them.
 
-Where a job concerns only some stays, only the files that hold them are rewritten.
+A job replaces only the admission years in which it changes a stay.
 """
 
 from datetime import datetime
@@ -10,22 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.dimensions.facilities import resolve_facility
-from wardbook.facts.amendments import RESUBMITTED_COLUMNS, apply_resubmissions, resubmitted_values
-from wardbook.facts.copies import without_reloaded_copies
+from wardbook.facts.amendments import (
+    apply_corrections,
+    apply_resubmissions,
+    latest_corrections,
+    resubmitted_values,
+    unmatched_corrections,
+)
+from wardbook.facts.copies import suspected_copies, without_reloaded_copies
 from wardbook.facts.repair import fill_age_group, lacking_age_group
 from wardbook.operators.concurrency import side_by_side
-from wardbook.operators.pinning import checkpoint, pin
-from wardbook.plans.audit import rules_of
+from wardbook.operators.pinning import checkpoint
+from wardbook.plans.audit import require_filled, rules_of
 from wardbook.plans.fact_steps import (
-    stage_corrections,
+    BREACHES_TABLE,
+    UNMATCHED_TABLE,
+    stage_breaches,
     stage_new_stays,
     stage_repairs,
+    stage_replacement,
     stage_set_aside,
     with_age_group_column,
 )
+from wardbook.plans.revisions import pin_with_range, rows_with_keys
 from wardbook.quality.checks import with_failed_rules
-from wardbook.schemas import FACT
-from wardbook.sources.warehouse import StoredTable, Warehouse
+from wardbook.schemas import FACT, YEAR
+from wardbook.sources.warehouse import Warehouse
 from wardbook.staging.cleaning import clean_rows
 from wardbook.staging.submissions import latest_submissions, rows_without_source_id
 
@@ -35,13 +45,16 @@ UNIDENTIFIED_TABLE = "rows_without_source_id"
 
 def validate_and_publish(warehouse: Warehouse) -> DataFrame:
     """Keep the stays that obey the fact's rules, and move the others to the quarantine table."""
-    checked = with_failed_rules(
-        warehouse.read(FACT), warehouse.read("facilities"), rules_of(warehouse, FACT)
+    fact, facilities = warehouse.table(FACT), warehouse.read("facilities")
+    check = partial(with_failed_rules, facilities=facilities, rules=rules_of(warehouse, FACT))
+    failed = warehouse.stage(QUARANTINE_TABLE, check(fact.read()).where("failed_rules IS NOT NULL"))
+    passed, sound = stage_replacement(
+        warehouse, fact, failed.read(), lambda stays: check(stays).where("failed_rules IS NULL")
     )
-    passed, failed = warehouse.stage_divided(FACT, checked, F.isnull("failed_rules"))
     quarantine = warehouse.extended(QUARANTINE_TABLE, failed)
-    warehouse.publish({FACT: passed.without("failed_rules"), QUARANTINE_TABLE: quarantine})
-    return passed.read().union(failed.read()).withColumn("is_published", F.isnull("failed_rules"))
+    warehouse.publish({FACT: sound + passed, QUARANTINE_TABLE: quarantine})
+    stays = failed.read().unionByName(warehouse.read(FACT), allowMissingColumns=True)
+    return stays.withColumn("is_published", F.isnull("failed_rules"))
 
 
 def repair_out_of_range(warehouse: Warehouse, run_time: datetime) -> DataFrame:
@@ -53,59 +66,71 @@ def repair_out_of_range(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 def backfill_age_group(warehouse: Warehouse) -> DataFrame:
     """Add `age_group` after `age` if it is absent, and fill it where it is missing."""
-    lacking, filled = with_age_group_column(warehouse.table(FACT)).split(lacking_age_group)
-    warehouse.publish({FACT: filled + warehouse.stage(FACT, fill_age_group(lacking.read()))})
+    fact = with_age_group_column(warehouse.table(FACT))
+    lacking = lacking_age_group(fact.read())
+    filled, complete = stage_replacement(warehouse, fact, lacking, fill_age_group)
+    warehouse.publish({FACT: complete + filled})
     return warehouse.read(FACT)
 
 
 def remove_reloaded_copies(warehouse: Warehouse) -> DataFrame:
     """Keep only the first of each stay that was loaded several times."""
-    firsts = warehouse.stage(FACT, without_reloaded_copies(warehouse.read(FACT)))
-    warehouse.publish({FACT: firsts.without("copies_removed")})
-    return firsts.read()
+    fact = warehouse.table(FACT)
+    suspects = suspected_copies(fact.read())
+    remove = partial(without_reloaded_copies, suspects=suspects)
+    firsts, untouched = stage_replacement(warehouse, fact, suspects.rows, remove)
+    warehouse.publish({FACT: untouched + firsts})
+    return firsts.read().unionByName(untouched.read().withColumn("copies_removed", F.lit(0)))
 
 
 def merge_corrections(
     warehouse: Warehouse, corrections: DataFrame, run_time: datetime
 ) -> DataFrame:
     """Apply each stay's latest correction, and set aside the corrections that match no stay."""
-    tables, stays = stage_corrections(warehouse, warehouse.table(FACT), corrections, run_time)
-    warehouse.publish(tables)
-    return stays
+    fact = warehouse.table(FACT)
+    latest = pin_with_range(latest_corrections(corrections), "discharge_id")
+    correct = partial(apply_corrections, latest=latest, run_time=run_time)
+    named_stays = correct(rows_with_keys(fact.read(), latest, "discharge_id"))
+    found = checkpoint(named_stays.select("discharge_id", YEAR, "is_changed"))
+    unmatched = unmatched_corrections(corrections, latest, found)
+    steps = {
+        "merge": partial(stage_replacement, warehouse, fact, found.where("is_changed"), correct),
+        "set aside": partial(stage_set_aside, warehouse, UNMATCHED_TABLE, unmatched),
+    }
+    (merged, untouched), set_aside = side_by_side(warehouse.spark, steps).values()
+    warehouse.publish({FACT: untouched + merged, UNMATCHED_TABLE: set_aside})
+    return merged.read().unionByName(untouched.read().withColumn("is_changed", F.lit(False)))
 
 
 def upsert_by_source_id(warehouse: Warehouse, staging: DataFrame, run_time: datetime) -> DataFrame:
     """Load the latest row per source id, amending the stays that have it instead of doubling them.
 
-    Facilities are looked up as they are. Rows without a source id are set aside.
+    Facilities are looked up as they are. Rows without a source id are set aside, and a row without
+    `received_at` is an error. A written stay that breaks a rule is stored, and reported.
     """
-    fact = warehouse.table(FACT)
-    stored_ids = fact.read().select("source_row_id").distinct().withColumn("is_stored", F.lit(True))
-    # The winners come out of their aggregation partitioned by id, ready for this join.
-    latest = latest_submissions(staging).join(stored_ids, "source_row_id", "left")
-    resolved = resolve_facility(clean_rows(latest), warehouse.read("facilities"), senders=staging)
-    sent = checkpoint(resolved.select("source_row_id", "is_stored", *RESUBMITTED_COLUMNS))
-    unseen = sent.where("is_stored IS NULL")
-
-    def amend() -> tuple[StoredTable, StoredTable]:
-        resent = pin(resubmitted_values(sent.where("is_stored")))
-        touched, untouched = fact.split_by_key(resent, ["source_row_id"])
-        amended = apply_resubmissions(touched.read(), resent, run_time)
-        return warehouse.stage(FACT, amended), untouched
-
+    require_filled(staging, "received_at")
+    fact, facilities = warehouse.table(FACT), warehouse.read("facilities")
+    resolved = resolve_facility(clean_rows(latest_submissions(staging)), facilities, staging)
+    sent = pin_with_range(resubmitted_values(resolved), "source_row_id")
+    amend = partial(apply_resubmissions, resubmitted=sent, run_time=run_time)
+    # The fact is narrowed to the delivery's ids first, so a small delivery doesn't shuffle it.
+    resent = checkpoint(amend(rows_with_keys(fact.read(), sent, "source_row_id")))
+    updated = resent.where("outcome = 'updated'")
+    known_ids = resent.select("source_row_id").distinct()
+    unseen = sent.rows.join(known_ids, "source_row_id", "anti").select("source_row_id", "new.*")
+
+    unidentified = rows_without_source_id(staging)
     steps = {
-        "amend": amend,
+        "amend": partial(stage_replacement, warehouse, fact, updated, amend),
         "insert": partial(stage_new_stays, warehouse, fact, unseen, run_time),
-        "set aside": partial(
-            stage_set_aside, warehouse, UNIDENTIFIED_TABLE, rows_without_source_id(staging)
-        ),
+        "set aside": partial(stage_set_aside, warehouse, UNIDENTIFIED_TABLE, unidentified),
     }
-    (amended, untouched), new, unidentified = side_by_side(warehouse.spark, steps).values()
-    warehouse.publish(
-        {FACT: untouched + amended + new.table, UNIDENTIFIED_TABLE: unidentified}, {FACT: new.notes}
-    )
-    return (
-        amended.read()
-        .unionByName(untouched.read().withColumn("outcome", F.lit("untouched")))
-        .unionByName(new.table.read().withColumn("outcome", F.lit("inserted")))
-    )
+    (amended, skipped), new, set_aside = side_by_side(warehouse.spark, steps).values()
+    inserted = new.table.read().withColumn("outcome", F.lit("inserted"))
+    tables = {
+        FACT: skipped + amended + new.table,
+        UNIDENTIFIED_TABLE: set_aside,
+        BREACHES_TABLE: stage_breaches(warehouse, updated.unionByName(inserted), "upsert"),
+    }
+    warehouse.publish(tables, {FACT: new.notes})
+    return amended.read().unionByName(amend(skipped.read())).unionByName(inserted)

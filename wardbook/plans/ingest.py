@@ -1,9 +1,11 @@
 """Reading deliveries into the staging table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.schemas import STAGING_TEXT_COLUMNS
+from wardbook.schemas import FACT, STAGING_TEXT_COLUMNS
 from wardbook.sources.deliveries import read_numbered_lines, read_parquet_delivery
 from wardbook.sources.warehouse import Warehouse
 from wardbook.staging.csv_records import parse_lines
@@ -11,31 +13,47 @@ from wardbook.staging.csv_records import parse_lines
 STAGING_TABLE = "stg_discharges"
 QUARANTINE_TABLE = "quarantined_lines"
 
+_STAMPS = ("batch_no", "received_at")
+
 
-def ingest_folder(warehouse: Warehouse, path: str, file_format: str = "csv") -> DataFrame:
-    """Replace the staging table with the rows of a folder of CSV or Parquet files; returns it."""
+def ingest_folder(
+    warehouse: Warehouse, path: str, run_time: datetime, file_format: str = "csv"
+) -> DataFrame:
+    """Replace the staging table with the rows of a folder of CSV or Parquet files; returns it.
+
+    The rows get a `batch_no` that no earlier delivery or load has, and `run_time` as `received_at`.
+    """
     if file_format == "csv":
-        ingest_lines(warehouse, read_numbered_lines(warehouse.spark, path))
+        ingest_lines(warehouse, read_numbered_lines(warehouse.spark, path), run_time)
     elif file_format == "parquet":
-        staged = warehouse.stage(STAGING_TABLE, read_parquet_delivery(warehouse.spark, path))
-        warehouse.publish({STAGING_TABLE: staged}, drop=[QUARANTINE_TABLE])
+        rows, notes = _stamped(warehouse, read_parquet_delivery(warehouse.spark, path), run_time)
+        staged = {STAGING_TABLE: warehouse.stage(STAGING_TABLE, rows)}
+        warehouse.publish(staged, notes, drop=[QUARANTINE_TABLE])
     else:
         raise ValueError(f"deliveries are 'csv' or 'parquet', not {file_format!r}")
     return warehouse.read(STAGING_TABLE)
 
 
-def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def ingest_lines(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> DataFrame:
     """Publish the readable CSV lines as the staging table, and the others as its quarantine.
 
     Staging rows keep their file name and line number. Returns every line with its status.
     """
     is_ok = F.col("line_status") == "ok"
     parsed = parse_lines(lines).withColumn("line_text", F.when(~is_ok, F.col("line_text")))
+    parsed, notes = _stamped(warehouse, parsed, run_time)
     readable, damaged = warehouse.stage_divided(STAGING_TABLE, parsed, is_ok)
-    warehouse.publish(
-        {
-            STAGING_TABLE: readable.without("line_text", "line_status"),
-            QUARANTINE_TABLE: damaged.without(*STAGING_TEXT_COLUMNS),
-        }
-    )
-    return readable.read().union(damaged.read()).drop("line_text")
+    tables = {
+        STAGING_TABLE: readable.without("line_text", "line_status"),
+        QUARANTINE_TABLE: damaged.without(*STAGING_TEXT_COLUMNS, *_STAMPS),
+    }
+    warehouse.publish(tables, notes)
+    return readable.read().union(damaged.read()).drop("line_text", *_STAMPS)
+
+
+def _stamped(warehouse: Warehouse, rows: DataFrame, run_time: datetime) -> tuple[DataFrame, dict]:
+    """The rows as the next batch, and the notes that record its number."""
+    loaded = [int(name) for name in warehouse.note(FACT, "loads", []) if name.isdecimal()]
+    batch_no = max([warehouse.note(STAGING_TABLE, "batch_no", 0), *loaded]) + 1
+    stamps = dict(zip(_STAMPS, map(F.lit, (batch_no, run_time))))
+    return rows.withColumns(stamps), {STAGING_TABLE: {"batch_no": batch_no}}

@@ -7,34 +7,39 @@ it can be restarted after a stop at any point without doubling a stay or changin
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from wardbook.analytics.geography import top_burden
+from wardbook.analytics.geography import most_burdened
 from wardbook.dimensions.counties import count_senders, upsert_counties
 from wardbook.dimensions.facilities import resolve_facility, upsert_facilities
 from wardbook.functions.columns import named
-from wardbook.functions.labels import first_match
 from wardbook.functions.text import fold
 from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.pinning import checkpoint
-from wardbook.plans.audit import audit
+from wardbook.plans.audit import audit, require_filled
 from wardbook.plans.fact_steps import (
     NewStays,
     stage_new_stays,
     stage_repairs,
     with_age_group_column,
 )
-from wardbook.quality.health import health_report
-from wardbook.schemas import FACT
-from wardbook.sources.warehouse import StoredTable, Warehouse
+from wardbook.quality.health import health_report, health_totals
+from wardbook.schemas import BIGINT, FACT, TEXT
+from wardbook.sources.stored import StoredTable
+from wardbook.sources.warehouse import Warehouse
 from wardbook.staging.cleaning import clean_rows
 from wardbook.vocabulary import PAYER_RULES, RACE_RULES, LabelRules
 
 HEALTH_TABLE = "qa_health"
 BURDEN_TABLE = "qa_top_burden"
+HISTORY_TABLE = "facility_history"
+
+_LOAD_ID = StructField("load_id", TEXT)
+_HISTORY = StructType([_LOAD_ID]).add("facility_id", BIGINT).add("county_code", TEXT)
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,7 @@ class Load:
     """One load of staging rows into a warehouse.
 
     New stays are always audited. The dimensions are audited only on request, since adopted ones
-    may have had faults from the start.
+    may have had faults from the start. A stay keeps the `load_id`, and its row's file and line.
     """
 
     warehouse: Warehouse
@@ -53,19 +58,23 @@ class Load:
     race_rules: LabelRules = RACE_RULES
     payer_rules: LabelRules = PAYER_RULES
 
-    def run(self) -> None:
-        """Upsert the dimensions, append one cleaned stay per row, and repair the older stays."""
-        if self._has_published(FACT):
-            return
+    def run(self) -> DataFrame:
+        """Upsert the dimensions, append one cleaned stay per row, and repair the older stays.
+
+        Returns the stays that this run has appended.
+        """
         warehouse = self.warehouse
-        fact = with_age_group_column(warehouse.table(FACT))
+        if self.load_id in warehouse.note(FACT, "loads", []):
+            return warehouse.read(FACT).limit(0)
+        fact = self._with_origin_columns(with_age_group_column(warehouse.table(FACT)))
         steps = {
             "new": partial(self._stage_stays, fact),
             "old": partial(stage_repairs, warehouse, fact, self.run_time),
         }
         new, (repaired, sound) = side_by_side(warehouse.spark, steps).values()
-        record = self._record(FACT, after_id=new.after_id, last_id=new.last_id)
-        warehouse.publish({FACT: sound + repaired + new.table}, {FACT: {**new.notes, **record}})
+        notes = {FACT: new.notes | self._record(FACT)}
+        warehouse.publish({FACT: sound + repaired + new.table}, notes)
+        return new.table.read()
 
     def senders(self) -> DataFrame:
         return checkpoint(count_senders(self.staging))
@@ -77,31 +86,39 @@ class Load:
         upserted = upsert_facilities(
             warehouse.read("facilities"), senders, counties.read(), self.run_time
         )
-        facilities = warehouse.stage("facilities", upserted)
+        facilities = warehouse.stage("facilities", self._stamped(upserted)).without("load_id")
         staged = {"counties": counties, "facilities": facilities.without("outcome")}
         if self.audits_dimensions:
             audit(warehouse, staged)
+        if self.load_id is not None:
+            as_of_load = StoredTable(warehouse.spark, _HISTORY, facilities.paths)
+            staged[HISTORY_TABLE] = warehouse.extended(HISTORY_TABLE, as_of_load)
         warehouse.publish(staged, notes={"facilities": self._record("facilities")})
         return facilities.read()
 
     def _stage_stays(self, fact: StoredTable) -> NewStays:
         senders = self.senders()
-        if not self._has_published("facilities"):
+        if self.load_id not in self.warehouse.note("facilities", "loads", []):
             self.upsert_dimensions(senders)
         cleaned = clean_rows(self.staging, self.race_rules, self.payer_rules)
         stays = resolve_facility(cleaned, self.warehouse.read("facilities"), senders)
-        new = stage_new_stays(self.warehouse, fact, stays, self.run_time)
+        new = stage_new_stays(self.warehouse, fact, self._stamped(stays), self.run_time)
         audit(self.warehouse, {FACT: new.table})
         return new
 
-    def _has_published(self, table: str) -> bool:
-        return self.load_id in self.warehouse.note(table, "loads", {})
+    def _with_origin_columns(self, fact: StoredTable) -> StoredTable:
+        origin = [field for field in self.staging.schema if field.name in ("file_name", "line_no")]
+        for field in reversed(origin if self.load_id is None else [_LOAD_ID, *origin]):
+            fact = fact.with_column(field, after="source_row_id")
+        return fact
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("load_id", F.lit(self.load_id).cast(TEXT))
 
-    def _record(self, table: str, **details: int) -> dict:
+    def _record(self, table: str) -> dict:
         if self.load_id is None:
             return {}
-        record = {self.load_id: {"release": self.warehouse.release + 1, **details}}
-        return {"loads": {**self.warehouse.note(table, "loads", {}), **record}}
+        return {"loads": [*self.warehouse.note(table, "loads", []), self.load_id]}
 
 
 def clean_and_load(
@@ -120,7 +137,8 @@ def load_batches(warehouse: Warehouse, staging: DataFrame, run_time: datetime) -
 
 
 def batch_loads(warehouse: Warehouse, staging: DataFrame, run_time: datetime) -> list[Load]:
-    """One load per `batch_no`, ascending, with that number as its id."""
+    """One load per `batch_no`, ascending, with that number as its id. A row without is an error."""
+    require_filled(staging, "batch_no")
     numbers = sorted(row[0] for row in staging.select("batch_no").distinct().collect())
     return [
         Load(warehouse, staging.where(F.col("batch_no") == number), run_time, str(number))
@@ -134,40 +152,28 @@ def stage_counties(warehouse: Warehouse, senders: DataFrame, run_time: datetime)
 
 
 def publish_health_report(warehouse: Warehouse, staging: DataFrame) -> None:
+    """Publish the health checks and the most burdened counties, from one pass over the fact."""
     stays, facilities, counties = map(warehouse.read, (FACT, "facilities", "counties"))
+    totals = checkpoint(health_totals(stays))
     reports = {
-        HEALTH_TABLE: health_report(staging, stays, facilities),
-        BURDEN_TABLE: top_burden(stays, facilities, counties),
+        HEALTH_TABLE: health_report(staging, totals, facilities),
+        BURDEN_TABLE: most_burdened(totals, facilities, counties),
     }
     warehouse.publish(warehouse.stage_all(**reports))
 
 
 def load_receipts(warehouse: Warehouse) -> DataFrame:
     """Per recorded load and facility: its stored stays and charges, and its county then and now."""
-    loads = warehouse.note(FACT, "loads", {})
-    load_id = first_match(
-        [
-            (F.col("discharge_id").between(load["after_id"] + 1, load["last_id"]), name)
-            for name, load in loads.items()
-        ]
-    )
+    history = warehouse.table_or_empty(HISTORY_TABLE, _HISTORY).read()
+    then = history.withColumnRenamed("county_code", "county_code_then")
     facilities = warehouse.read("facilities")
-    then = reduce(
-        DataFrame.union,
-        (
-            Warehouse(warehouse.spark, warehouse.root, load["release"])
-            .read("facilities")
-            .select(F.lit(name), "facility_id", "county_code")
-            for name, load in loads.items()
-        ),
-        facilities.selectExpr("'' AS load_id", "facility_id", "'' AS county_code_then").limit(0),
-    )
     counties = warehouse.read("counties").select(
         fold("county_code").alias("code_key"), "county_name"
     )
     return (
-        warehouse.read(FACT)
-        .withColumn("load_id", load_id)
+        warehouse.table(FACT)
+        .with_column(_LOAD_ID, after="source_row_id")
+        .read()
         .where("load_id IS NOT NULL")
         .groupBy("load_id", "facility_id")
         .agg(*named(stays=F.count("*"), total_charges=F.sum("total_charges")))

@@ -1,69 +1,38 @@
-"""Publishing tables for the dashboard and its analysts."""
+"""Publishing summaries for analysts, and rewriting tables compactly."""
 
-from collections.abc import Callable
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.analytics.demographics import demographic_breakdown, payer_mix
-from wardbook.analytics.diagnoses import diagnosis_ranking, monthly_diagnosis_totals
-from wardbook.analytics.geography import county_burden, top_diagnoses_by_county
+from wardbook.analytics.diagnoses import monthly_diagnosis_totals
 from wardbook.functions.dates import utc_date
-from wardbook.operators.concurrency import side_by_side
-from wardbook.schemas import FACT
-from wardbook.sources.warehouse import StoredTable, Warehouse
+from wardbook.schemas import FACT, FACT_ORDER, YEAR
+from wardbook.sources.warehouse import Warehouse
 
-BY_YEAR_TABLE = "discharges_by_year"
 MONTHLY_TABLE = "monthly_diagnosis_summary"
 
 
-def publish_extracts(warehouse: Warehouse, file_format: str = "parquet") -> None:
-    """Replace the five dashboard extracts at once, as Parquet or as CSV with a header."""
-    stays, facilities, counties = map(warehouse.read, (FACT, "facilities", "counties"))
-    extracts: dict[str, Callable[[], DataFrame]] = {
-        "diagnosis_ranking": partial(diagnosis_ranking, stays),
-        "county_burden": partial(county_burden, stays, facilities, counties),
-        "demographic_breakdown": partial(demographic_breakdown, stays),
-        "payer_mix": partial(payer_mix, stays),
-        "top_diagnoses_by_county": partial(top_diagnoses_by_county, stays, facilities, counties),
-    }
-
-    def stage(name: str) -> StoredTable:
-        return warehouse.stage(name, extracts[name](), file_format)
-
-    staged = side_by_side(warehouse.spark, {name: partial(stage, name) for name in extracts})
-    warehouse.publish(staged)
-
-
 def publish_summary(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Store any result as a summary table, replacing an earlier one, and read it back."""
     warehouse.publish({name: warehouse.stage(name, rows)})
     return warehouse.read(name)
 
 
-def compact(warehouse: Warehouse, name: str) -> None:
-    """Rewrite a table in files of even size, after many small loads or micro-batches."""
-    if name == BY_YEAR_TABLE:
-        raise ValueError(f"{name} is always written compactly, and would lose its layout")
-    table = warehouse.table(name)
-    staged = warehouse.stage(name, table.read().hint("rebalance"), table.file_format)
-    warehouse.publish({name: staged})
-
-
-def publish_fact_by_year(warehouse: Warehouse) -> DataFrame:
-    """Store a copy of the fact that is laid out for the dashboard's filters, and read it back.
+def compact(warehouse: Warehouse, name: str) -> DataFrame:
+    """Rewrite a table in files of even size, with its revisions folded in, and read it back.
 
-    There is one folder per admission year. Within it, stays are ordered by gender, race and date,
-    so Parquet statistics skip the rest. The id comes last in the order, which lets a large group
-    fill many files of even size.
+    The fact is sorted across its files by year, gender, race and date, so that those filters skip
+    whole files. The id comes last in the order, which lets a large group fill many files.
     """
-    stays = warehouse.read(FACT).withColumn("admission_year", F.year("admission_date"))
-    order = ["admission_year", "gender", "race_ethnicity", "admission_date", "discharge_id"]
-    staged = warehouse.stage(BY_YEAR_TABLE, stays.orderBy(order), partition_by=["admission_year"])
-    warehouse.publish({BY_YEAR_TABLE: staged})
-    return warehouse.read(BY_YEAR_TABLE)
+    table = warehouse.table(name)
+    if name == FACT:
+        rows = table.read().repartitionByRange(YEAR, *FACT_ORDER, "discharge_id")
+    else:
+        rows = table.read().hint("rebalance")
+    warehouse.publish({name: warehouse.stage(name, rows, table.file_format)})
+    return warehouse.read(name)
 
 
 def fold_into_monthly_summary(warehouse: Warehouse, new_stays: DataFrame, load_id: str) -> None:

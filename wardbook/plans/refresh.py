@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wardbook.operators.concurrency import side_by_side
+from wardbook.plans.dashboard import export_extracts, stage_extracts
 from wardbook.plans.load import Load, publish_health_report
-from wardbook.plans.publish import publish_extracts
 from wardbook.plans.setup import create_warehouse
 from wardbook.sources.warehouse import Warehouse
 
@@ -17,15 +17,17 @@ def full_refresh(
 ) -> Warehouse:
     """Rebuild a warehouse from staging rows alone, and publish its health checks and extracts.
 
-    It always starts from empty tables, so after a stop it can simply be run again. The earlier
-    extracts stay published until the new ones are complete, and stay for good if a rule is broken.
+    Everything is staged and audited first, and then published in one release. A refresh that is
+    stopped or breaks a rule leaves the earlier tables as they were, and can simply be run again.
     """
     warehouse = Warehouse(staging.sparkSession, warehouse_dir)
-    create_warehouse(warehouse, run_time)
-    Load(warehouse, staging, run_time, audits_dimensions=True).run()
-    outputs = {
-        "health": partial(publish_health_report, warehouse, staging),
-        "extracts": partial(publish_extracts, warehouse, file_format),
-    }
-    side_by_side(warehouse.spark, outputs)
+    with warehouse.all_at_once():
+        create_warehouse(warehouse, run_time)
+        Load(warehouse, staging, run_time, audits_dimensions=True).run()
+        outputs = {
+            "health": partial(publish_health_report, warehouse, staging),
+            "extracts": partial(stage_extracts, warehouse, file_format),
+        }
+        warehouse.publish(side_by_side(warehouse.spark, outputs)["extracts"])
+    export_extracts(warehouse)
     return warehouse

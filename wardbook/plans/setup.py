@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
 from functools import partial, reduce
-from posixpath import basename, dirname
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -16,10 +15,11 @@ from wardbook.dimensions.seeds import seed_counties, seed_facilities, seed_payer
 from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.literals import empty_table
 from wardbook.plans.audit import rules_of
-from wardbook.schemas import SCHEMAS, WAREHOUSE_TABLES
+from wardbook.schemas import FACT, SCHEMAS, WAREHOUSE_TABLES, YEAR
 from wardbook.sources.files import Folder
+from wardbook.sources.stored import StoredTable, with_admission_year
 from wardbook.sources.tables import table_path
-from wardbook.sources.warehouse import StoredTable, Warehouse
+from wardbook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -56,34 +56,38 @@ def adopt_tables(
     warehouse: Warehouse, data_dir: str, names: Sequence[str] = WAREHOUSE_TABLES
 ) -> None:
     """Publish those tables that a data folder has, where they lie. Their files never change."""
-    folder = Folder(warehouse.spark, data_dir)
-    paths = {name: table_path(folder.path, name) for name in names}
+    source = Warehouse(warehouse.spark, data_dir)
+    paths = {name: table_path(source.root, name) for name in names}
     adoptions = {
         name: partial(_adopt, warehouse, name, path)
         for name, path in paths.items()
-        if folder.has(path)
+        if source.folder.has(path)
     }
-    warehouse.publish(side_by_side(warehouse.spark, adoptions), drop=adoptions)
+    tables = side_by_side(warehouse.spark, adoptions)
+    tables |= {name: source.table(name) for name in names if name in source}
+    warehouse.publish(tables, drop=tables)
 
 
 def _adopt(warehouse: Warehouse, name: str, path: str) -> StoredTable:
     """The table with the columns it has, so that any it has gained survive a rewrite.
 
-    A table in partition folders is copied, since its single files lack the partition columns.
+    A fact that lies in year folders keeps them. Any other gets them with its first amendment.
     """
     rows = warehouse.spark.read.parquet(path)
-    if any("=" in basename(dirname(file)) for file in rows.inputFiles()):
-        declared = SCHEMAS[name].names
-        gained = [column for column in rows.columns if column not in declared]
-        return warehouse.stage(name, rows.select(*declared, *gained))
-    return StoredTable(warehouse.spark, rows.schema, (path,))
+    years = Folder(warehouse.spark, path).matching(f"{YEAR}=*") if name == FACT else []
+    declared = [column for column in SCHEMAS[name].names if column in rows.columns]
+    if [column for column in rows.columns if column in declared] != declared:
+        rows = rows.select(*declared, *rows.drop(*declared).columns)
+    if name == FACT:
+        rows = with_admission_year(rows)
+    return StoredTable(warehouse.spark, rows.schema, tuple(years or [path]))
 
 
 def describe_warehouse(warehouse: Warehouse) -> DataFrame:
     """One row per column of the four tables: position, type, whether required, and table size."""
 
     def describe(name: str) -> DataFrame:
-        rows, required = warehouse.read(name), rules_of(warehouse, name).required
+        rows, required = warehouse.read(name).drop(YEAR), rules_of(warehouse, name).required
         columns = ", ".join(
             f"('{name}', '{column}', {position}, '{kind}', {column in required})"
             for position, (column, kind) in enumerate(rows.dtypes, start=1)

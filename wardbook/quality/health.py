@@ -8,21 +8,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.dimensions.facilities import fallback_facility
+from wardbook.functions.columns import named
 from wardbook.functions.text import fold, fold_literal
 from wardbook.vocabulary import UNKNOWN
 
 
-def health_report(staging: DataFrame, stays: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Row counts, unknown values and facility coverage, as rows of `metric` and `value`."""
-    report = row_counts(staging, stays)
-    for wide in (unknown_counts(stays), facility_coverage(stays, facilities)):
-        report = report.union(wide.unpivot([], wide.columns, "metric", "value"))
-    return report
+def health_totals(stays: DataFrame) -> DataFrame:
+    """Per facility: its `admissions` and its stays with unknown values."""
+    return stays.groupBy("facility_id").agg(
+        F.count("*").alias("admissions"), *unknown_value_counts()
+    )
+
+
+def health_report(staging: DataFrame, totals: DataFrame, facilities: DataFrame) -> DataFrame:
+    """From `health_totals`: row counts, unknown values and coverage, as `metric` and `value`."""
+    unknowns = totals.drop("facility_id", "admissions").columns
+    stays = F.zeroifnull(F.sum("admissions"))
+    flagged = totals.withColumn("on_fallback", F.col("facility_id") == fallback_facility(facilities))
+    wide = flagged.agg(
+        *named(fact_rows_loaded=stays, **{name: F.sum(name) for name in unknowns}),
+        stays.alias("discharges_rows"),
+        F.expr("sum(if(facility_id IS NULL, admissions, 0)) AS null_facility_id"),
+        F.expr("sum(if(on_fallback, admissions, 0)) AS unknown_facility_rows"),
+    )
+    return _staging_rows(staging).union(wide.unpivot([], wide.columns, "metric", "value"))
 
 
 def row_counts(staging: DataFrame, stays: DataFrame) -> DataFrame:
-    staged = staging.selectExpr("'staging_rows' AS metric", "count(*) AS value")
-    return staged.union(stays.selectExpr("'fact_rows_loaded'", "count(*)"))
+    return _staging_rows(staging).union(stays.selectExpr("'fact_rows_loaded'", "count(*)"))
 
 
 def unknown_counts(stays: DataFrame) -> DataFrame:
@@ -50,5 +63,9 @@ def facility_coverage(stays: DataFrame, facilities: DataFrame) -> DataFrame:
     )
 
 
+def _staging_rows(staging: DataFrame) -> DataFrame:
+    return staging.selectExpr("'staging_rows' AS metric", "count(*) AS value")
+
+
 def _stays_where(condition: Column, name: str) -> Column:
     return F.sum(F.when(condition, 1).otherwise(0)).alias(name)

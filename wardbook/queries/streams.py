@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.facts.amendments import CORRECTED_COLUMNS
-from wardbook.queries.trial import trial_warehouse
+from wardbook.queries.trial import table_feed, trial_warehouse
 from wardbook.schemas import FACT
-from wardbook.sources.tables import table_path
 from wardbook.staging.cleaning import CLEANED_COLUMNS
 from wardbook.streaming import stays, summaries
-from wardbook.streaming.feed import read_feed
 
 
 def stream_load_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact table filled by cleaning raw rows as they arrive, each exactly once."""
     warehouse = trial_warehouse(spark, data_dir, "facilities")
-    stays.start_loading(_feed(spark, data_dir), warehouse).awaitTermination()
+    stays.start_loading(table_feed(spark, data_dir), warehouse).awaitTermination()
     columns = ["discharge_id", "facility_id", *CLEANED_COLUMNS, "received_at"]
     return warehouse.read(FACT).select(*columns)
 
@@ -22,14 +20,14 @@ def stream_load_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest raw version of each stay, as hospitals resend and amend rows."""
     warehouse = trial_warehouse(spark, data_dir)
-    stays.start_tracking_submissions(_feed(spark, data_dir), warehouse).awaitTermination()
+    stays.start_tracking_submissions(table_feed(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(stays.SUBMISSIONS_TABLE)
 
 
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays after a stream of out-of-order and repeated corrections."""
     warehouse = trial_warehouse(spark, data_dir, FACT)
-    corrections = _feed(spark, data_dir, "discharge_corrections")
+    corrections = table_feed(spark, data_dir, "discharge_corrections")
     stays.start_correcting(corrections, warehouse).awaitTermination()
     columns = ["discharge_id", *CORRECTED_COLUMNS, "correction_id", "corrected_at"]
     return warehouse.read(FACT).select(*columns)
@@ -38,31 +36,26 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_county_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions per hospital and each county's percentile, kept current from the raw feed."""
     warehouse = trial_warehouse(spark, data_dir, "facilities", "counties")
-    summaries.start_county_burden(_feed(spark, data_dir), warehouse).awaitTermination()
+    summaries.start_county_burden(table_feed(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(summaries.BURDEN_TABLE)
 
 
 def stream_diagnosis_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 50 diagnoses with average charges and stay, kept current from the raw feed."""
     warehouse = trial_warehouse(spark, data_dir)
-    summaries.start_diagnosis_ranking(_feed(spark, data_dir), warehouse).awaitTermination()
+    summaries.start_diagnosis_ranking(table_feed(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(summaries.RANKING_TABLE)
 
 
 def stream_weekly_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admissions and charges per admission week and payer, revised when rows come late."""
     warehouse = trial_warehouse(spark, data_dir)
-    summaries.start_weekly_admissions(_feed(spark, data_dir), warehouse).awaitTermination()
+    summaries.start_weekly_admissions(table_feed(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(summaries.WEEKLY_TABLE)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown and unusable values over sliding seven-day windows, with an alert above 15%."""
     warehouse = trial_warehouse(spark, data_dir)
-    summaries.start_quality_monitor(_feed(spark, data_dir), warehouse).awaitTermination()
+    summaries.start_quality_monitor(table_feed(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(summaries.QUALITY_TABLE)
-
-
-def _feed(spark: SparkSession, data_dir: str, table: str = "stg_discharges") -> DataFrame:
-    # A stream needs a folder or a pattern. In braces, the name matches a single file as well.
-    return read_feed(spark, table_path(data_dir, f"{{{table}}}"), table)

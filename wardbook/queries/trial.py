@@ -2,11 +2,13 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.plans.setup import adopt_tables
 from wardbook.sources.scratch import new_scratch_folder
+from wardbook.sources.tables import table_path
 from wardbook.sources.warehouse import Warehouse
+from wardbook.streaming.feed import read_feed
 
 # A fixed time for audit columns, so that trial runs can be compared.
 RUN_TIME = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -20,3 +22,9 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehou
     if tables:
         adopt_tables(warehouse, data_dir, tables)
     return warehouse
+
+
+def table_feed(spark: SparkSession, data_dir: str, table: str = "stg_discharges") -> DataFrame:
+    """A table of the data folder as a stream."""
+    # A stream needs a folder or a pattern. In braces, the name matches a single file as well.
+    return read_feed(spark, table_path(data_dir, f"{{{table}}}"), table)

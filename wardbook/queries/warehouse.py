@@ -1,22 +1,41 @@
 """Creating, loading, amending and publishing the warehouse."""
 
+from collections.abc import Iterable
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.analytics.filters import ALL_STAYS, Selection
 from wardbook.analytics.measures import total_charges
 from wardbook.facts.amendments import CORRECTED_COLUMNS
 from wardbook.facts.ids import highest_discharge_id, with_ids_in_arrival_order
 from wardbook.functions.columns import named
+from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.lookup import lookup
-from wardbook.plans import fact_upkeep, ingest, load, publish, refresh, setup
-from wardbook.queries.trial import RUN_TIME, STAYS_AND_PLACES, trial_warehouse
-from wardbook.schemas import FACT, STAY_VALUE_COLUMNS, WAREHOUSE_TABLES
+from wardbook.plans import dashboard, deliver, fact_upkeep, ingest, load, publish, refresh, setup
+from wardbook.plans.fact_steps import BREACHES_TABLE
+from wardbook.queries.trial import RUN_TIME, STAYS_AND_PLACES, table_feed, trial_warehouse
+from wardbook.schemas import FACT, STAY_VALUE_COLUMNS, WAREHOUSE_TABLES, YEAR
 from wardbook.sources.scratch import new_scratch_folder
 from wardbook.sources.tables import read_table, read_tables
 from wardbook.sources.warehouse import Warehouse
 from wardbook.staging.cleaning import CLEANED_COLUMNS
+from wardbook.streaming.stays import start_loading
+
+_TRIAL_LOAD = "trial"
+_SELECTIONS = (
+    ALL_STAYS,
+    Selection("year_2023", years=[2023]),
+    Selection(
+        "winter_cohort",
+        genders=["Female"],
+        races=["Black/African American", "Hispanic/Latino"],
+        start=date(2022, 11, 15),
+        end=date(2023, 2, 15),
+    ),
+)
 
 # The columns that name a row in each dashboard extract, and the figures that any of them has.
 _EXTRACT_LABELS = {
@@ -48,17 +67,27 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_discharge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered CSV line as staging columns, or with the reason why it was quarantined."""
     lines = read_table(spark, data_dir, "discharge_file_lines")
-    return ingest.ingest_lines(trial_warehouse(spark, data_dir), lines)
+    return ingest.ingest_lines(trial_warehouse(spark, data_dir), lines, RUN_TIME)
+
+
+def load_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered line with its status and stored stay, after the files are offered twice."""
+    lines = read_table(spark, data_dir, "discharge_file_lines")
+    warehouse = trial_warehouse(spark, data_dir, *STAYS_AND_PLACES)
+    for _ in range(2):
+        deliver.load_delivered_files(warehouse, lines, RUN_TIME)
+    line = ["file_name", "line_no", "line_status"]
+    stay = ["discharge_id", "facility_name", "county_code", *CLEANED_COLUMNS]
+    return deliver.account_for_lines(warehouse).select(*line, *stay)
 
 
 def clean_and_load_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stays, old and new, after upserting the dimensions and appending the cleaned rows."""
     warehouse = _loaded_warehouse(spark, data_dir)
-    (record,) = warehouse.note(FACT, "loads").values()
     facilities = warehouse.read("facilities").select("facility_id", "facility_name", "county_code")
     return lookup(warehouse.read(FACT), facilities, "facility_id").select(
         "discharge_id",
-        (F.col("discharge_id") > record["after_id"]).alias("is_new"),
+        F.col("load_id").eqNullSafe(_TRIAL_LOAD).alias("is_new"),
         *facilities.columns,
         *CLEANED_COLUMNS,
         "created_at",
@@ -89,10 +118,26 @@ def load_batches_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the five dashboard extracts, as published and read back."""
     warehouse = trial_warehouse(spark, data_dir, *STAYS_AND_PLACES)
-    publish.publish_extracts(warehouse)
+    dashboard.publish_extracts(warehouse)
     return _published_extracts(warehouse)
 
 
+def refresh_dashboard_selections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the fixed paths of three selections' extracts hold after publish, load and publish."""
+    warehouse = trial_warehouse(spark, data_dir, *STAYS_AND_PLACES)
+    publishings = {
+        selection.name: partial(dashboard.publish_extracts, warehouse, selection=selection)
+        for selection in _SELECTIONS
+    }
+    side_by_side(spark, publishings)
+    load.clean_and_load(warehouse, read_table(spark, data_dir, "stg_discharges"), RUN_TIME)
+    side_by_side(spark, publishings)
+    return _stacked(
+        _published_extracts(warehouse, each).select(F.lit(each.name).alias("selection_name"), "*")
+        for each in _SELECTIONS
+    )
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five dashboard extracts of a warehouse built from the staging rows alone."""
     staging = read_table(spark, data_dir, "stg_discharges")
@@ -130,8 +175,8 @@ def assign_discharge_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_fact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per year, gender and race, read from the fact as laid out for those filters."""
-    stored = publish.publish_fact_by_year(trial_warehouse(spark, data_dir, FACT))
-    return stored.groupBy("admission_year", "gender", "race_ethnicity").agg(
+    stored = publish.compact(trial_warehouse(spark, data_dir, FACT), FACT)
+    return stored.groupBy(YEAR, "gender", "race_ethnicity").agg(
         *named(
             stays=F.count("*"),
             first_admission=F.min("admission_date"),
@@ -141,6 +186,18 @@ def write_fact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maintain_fact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays with the year they are stored under, after corrections, a load and an upsert."""
+    staging, corrections = read_tables(spark, data_dir, "stg_discharges", "discharge_corrections")
+    warehouse = trial_warehouse(spark, data_dir, *STAYS_AND_PLACES)
+    publish.compact(warehouse, FACT)
+    fact_upkeep.merge_corrections(warehouse, corrections, RUN_TIME)
+    load.clean_and_load(warehouse, staging.where("batch_no <= 2"), RUN_TIME)
+    fact_upkeep.upsert_by_source_id(warehouse, staging.where("batch_no > 2"), RUN_TIME)
+    stays = warehouse.read(FACT).select("discharge_id", YEAR, *CLEANED_COLUMNS)
+    return stays.drop("age_group")
+
+
 def merge_discharge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays after their latest corrections; only real changes stamp `updated_at`."""
     corrections = read_table(spark, data_dir, "discharge_corrections")
@@ -159,6 +216,17 @@ def upsert_resubmitted_discharges(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def audit_fact_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stays that break a rule among those that an upsert and the loading stream each write."""
+    staging = read_table(spark, data_dir, "stg_discharges")
+    streamed = trial_warehouse(spark, data_dir, "facilities")
+    upserted = trial_warehouse(spark, data_dir, FACT, "facilities")
+    stream = start_loading(table_feed(spark, data_dir), streamed)
+    fact_upkeep.upsert_by_source_id(upserted, staging, RUN_TIME)
+    stream.awaitTermination()
+    return upserted.read(BREACHES_TABLE).union(streamed.read(BREACHES_TABLE))
+
+
 def remove_reloaded_discharges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stays that remain when the copies left by repeated loads are removed."""
     stays = fact_upkeep.remove_reloaded_copies(trial_warehouse(spark, data_dir, FACT))
@@ -182,18 +250,22 @@ def refresh_summary_incrementally(spark: SparkSession, data_dir: str) -> DataFra
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = trial_warehouse(spark, data_dir, *STAYS_AND_PLACES)
-    load.clean_and_load(warehouse, read_table(spark, data_dir, "stg_discharges"), RUN_TIME, "trial")
+    staging = read_table(spark, data_dir, "stg_discharges")
+    load.clean_and_load(warehouse, staging, RUN_TIME, _TRIAL_LOAD)
     return warehouse
 
 
-def _published_extracts(warehouse: Warehouse) -> DataFrame:
-    """All five extracts in one table; a figure that an extract lacks is null."""
-    extracts = (
-        warehouse.read(name)
+def _published_extracts(warehouse: Warehouse, selection: Selection = ALL_STAYS) -> DataFrame:
+    """All five extracts, as their fixed paths hold them; a figure that an extract lacks is null."""
+    extracts = _stacked(
+        dashboard.read_extract(warehouse, name, selection)
         .withColumnsRenamed(dict(zip(labels, ("label_1", "label_2"))))
         .withColumnRenamed("total_admissions", "admissions")
         .withColumn("extract_name", F.lit(name))
         for name, labels in _EXTRACT_LABELS.items()
     )
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), extracts)
-    return stacked.select("extract_name", "label_1", "label_2", *_EXTRACT_FIGURES)
+    return extracts.select("extract_name", "label_1", "label_2", *_EXTRACT_FIGURES)
+
+
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

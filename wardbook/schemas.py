@@ -40,7 +40,13 @@ STAY_VALUE_COLUMNS = (
     "total_charges",
 )
 
+# Where a stored stay came from, as far as the job that wrote it knows.
+ORIGIN_COLUMNS = ("load_id", "file_name", "line_no", "received_at")
+
 FACT = "discharges"
+# The stored fact has a folder for each year, and is sorted within files for the usual filters.
+YEAR = "admission_year"
+FACT_ORDER = ("gender", "race_ethnicity", "admission_date")
 WAREHOUSE_TABLES = ("counties", "facilities", "payers", FACT)
 
 
@@ -107,3 +113,5 @@ SCHEMAS = {
         pair_id=BIGINT, name_a=TEXT, name_b=TEXT, same_hospital=T.BooleanType(), reviewed_on=DATE
     ),
 }
+
+STORED_FACT = T.StructType([*SCHEMAS[FACT], T.StructField(YEAR, INT)])

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardbook.functions.columns import named
 from wardbook.functions.csv_lines import without_byte_order_mark
 from wardbook.operators.lookup import lookup
-from wardbook.operators.pinning import checkpoint
+from wardbook.operators.pinning import pin
 from wardbook.schemas import STAGING_TEXT
 
 
@@ -17,21 +18,27 @@ def read_parquet_delivery(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files as (`file_name`, `line_no`, `line_text`); the name is the full path.
 
-    A large file is read in many splits. Lines are numbered within their split, and then shifted by
-    the lines of the file's earlier splits, so no file passes through one task.
+    A large file is read in many splits, so none passes through one task. A first pass notes each
+    split's size and each file's header. From then on the headers cost no read, and the other lines
+    are numbered as they are read: within their split, plus the lines of the splits before it.
     """
-    lines = checkpoint(
-        spark.read.text(str(path), recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            without_byte_order_mark("value").alias("line_text"),
-        )
+    lines = spark.read.text(str(path), recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.struct("_metadata.file_block_length", F.spark_partition_id()).alias("cut"),
+        F.monotonically_increasing_id().alias("position"),
+        without_byte_order_mark("value").alias("line_text"),
     )
-    split = ["file_name", "split"]
-    splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("position").alias("low"))
+    split = ["file_name", "split", "cut"]
+    header = F.min_by("line_text", F.when(F.col("split") == 0, F.col("position")))
     lines_through = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select(*split, (lines_through - F.expr("size + low - 1")).alias("shift"))
-    return lookup(lines, shifts, split, "inner").selectExpr(
-        "file_name", "position + shift AS line_no", "line_text"
+    splits = pin(
+        lines.groupBy(*split)
+        .agg(*named(size=F.count("*"), low=F.min("position"), header=header))
+        .withColumn("shift", lines_through - F.expr("size + low - 1"))
     )
+    line_no = F.when(F.expr("position - low BETWEEN 0 AND size - 1"), F.expr("position + shift"))
+    line_no = line_no.otherwise(F.raise_error(f"{path} changed or was split anew while being read"))
+    body = lookup(lines, splits, split).select("file_name", line_no.alias("line_no"), "line_text")
+    headers = splits.rows.where("split = 0").selectExpr("file_name", "1L", "header")
+    return body.where("line_no <> 1").union(headers)

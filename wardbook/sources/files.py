@@ -13,6 +13,7 @@ class Folder:
         self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_of(str(path))
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     @property
     def path(self) -> str:
@@ -22,6 +23,22 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_of(self._root, name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The absolute paths that match a glob."""
+        found = self._files.globStatus(self._path_of(self._root, pattern)) or []
+        return [status.getPath().toString() for status in found]
+
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._path_of(self._root, name)).getLength()
+
+    def copy(self, source: str, target: str) -> None:
+        """Give the file `target` the content of the file `source`, whether it exists or not."""
+        streams = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils")
+        with closing(self._files.open(self._path_of(self._root, source))) as content:
+            with closing(self._files.create(self._path_of(self._root, target), True)) as stream:
+                streams.copyBytes(content, stream, 2**16)
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._path_of(self._root, name))) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -1,8 +1,9 @@
-"""Input tables: a data folder holds each as `<name>.parquet`, one file or a folder of them."""
+"""Input tables: a data folder holds each as `<name>.parquet`, or is a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.schemas import SCHEMAS
+from wardbook.sources.warehouse import Warehouse
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -10,6 +11,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    warehouse = Warehouse(spark, data_dir)
+    if name in warehouse:
+        return warehouse.read(name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -2,102 +2,29 @@
 
 Spark writes every result to a new folder, where a job can check it. Publishing then adds one
 small JSON file, a release, that names the folders of each table. Readers therefore see all of a
-job's changes or none, a stopped job leaves nothing half done, and no file is ever overwritten.
-A warehouse has one writing process at a time.
+job's changes or none, and a stopped job leaves nothing half done. A warehouse has one writing
+process at a time.
 """
 
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
-from posixpath import dirname
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from wardbook.operators.concurrency import side_by_side
-from wardbook.operators.literals import empty_table
-from wardbook.operators.lookup import lookup
-from wardbook.operators.pinning import Pinned
+from wardbook.schemas import FACT, FACT_ORDER, YEAR
 from wardbook.sources.files import Folder
+from wardbook.sources.stored import NO_YEAR, WRITE_OPTIONS, StoredTable, with_admission_year
 
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT}
-# Null is written as nothing and empty text as "". Spark reads them apart only if it is given a
-# null marker, which must match no real value.
-_READ_OPTIONS = {
-    "parquet": {},
-    "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex},
-}
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """Files that together hold a table. Columns outside `schema` are ignored, missing ones null."""
-
-    spark: SparkSession
-    schema: StructType
-    paths: tuple[str, ...] = ()
-    file_format: str = "parquet"
-
-    def read(self) -> DataFrame:
-        if not self.paths:
-            return empty_table(self.spark, self.schema)
-        options = _READ_OPTIONS[self.file_format]
-        return self.spark.read.load(list(self.paths), self.file_format, self.schema, **options)
-
-    def __add__(self, other: "StoredTable") -> "StoredTable":
-        """The rows of both tables, with this table's columns."""
-        return replace(self, paths=self.paths + other.paths)
-
-    def with_column(self, field: StructField, after: str) -> "StoredTable":
-        """The table with a null column added, unless it has that name. No file is rewritten."""
-        if field.name in self.schema.names:
-            return self
-        fields = list(self.schema)
-        fields.insert(self.schema.names.index(after) + 1, field)
-        return replace(self, schema=StructType(fields))
-
-    def without(self, *columns: str) -> "StoredTable":
-        kept = [field for field in self.schema if field.name not in columns]
-        return replace(self, schema=StructType(kept))
-
-    def split(self, find: Callable[[DataFrame], DataFrame]) -> tuple["StoredTable", "StoredTable"]:
-        """The files that hold a row kept by `find`, and the files that an update can skip."""
-        if not self.paths:
-            return self, self
-        found = find(self.read().withColumn("_file", F.col("_metadata.file_path")))
-        touched = {_as_path(row[0]) for row in found.select("_file").distinct().collect()}
-        # Only folders with a touched file are broken up into files, which keeps releases small.
-        listed = set(self.paths)
-        opened = {file if file in listed else dirname(file) for file in touched}
-        if not opened <= listed:
-            raise ValueError("a table with subfolders cannot be amended file by file")
-        neighbours = set(map(_as_path, self._at(opened).read().inputFiles())) - touched
-        return self._at(touched), self._at((listed - opened) | neighbours)
-
-    def split_by_key(self, keys: Pinned, on: Sequence[str]) -> tuple["StoredTable", "StoredTable"]:
-        """`split` by whether a file holds one of the given keys."""
-        wanted = keys.renamed(**{column: column for column in on})
-        return self.split(lambda rows: lookup(rows, wanted, on, "semi", match_nulls=True))
-
-    def _at(self, paths: Iterable[str]) -> "StoredTable":
-        return replace(self, paths=tuple(sorted(paths)))
-
-
-def _as_path(uri: str) -> str:
-    return unquote(uri).replace(":///", ":/", 1)
+_WRITE = "write_id"
 
 
 class Warehouse:
@@ -105,14 +32,15 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, release: int | None = None):
         self.spark = spark
-        self._folder = Folder(spark, root)
-        self._publishing = threading.Lock()
+        self.folder = Folder(spark, root)
+        self._publishing, self._writing_stays = threading.Lock(), threading.Lock()
         self._table_locks: dict[str, threading.Lock] = {}
-        self.root = self._folder.path
+        self._is_drafting = False
+        self.root = self.folder.path
         self.release = self._latest_release() if release is None else release
         self._tables: dict[str, dict] = {}
         if self.release:
-            self._tables = json.loads(self._folder.read_text(_release_file(self.release)))
+            self._tables = json.loads(self.folder.read_text(_release_file(self.release)))
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -124,8 +52,9 @@ class Warehouse:
         if name not in self:
             raise KeyError(f"the warehouse at {self.root} has no table {name!r}")
         entry = self._tables[name]
+        lists = {field: tuple(entry.get(field, ())) for field in ("paths", "key", "revisions")}
         schema = StructType.fromJson(entry["schema"])
-        return StoredTable(self.spark, schema, tuple(entry["paths"]), entry["format"])
+        return StoredTable(self.spark, schema, file_format=entry["format"], **lists)
 
     def table_or_empty(self, name: str, schema: StructType) -> StoredTable:
         return self.table(name) if name in self else StoredTable(self.spark, schema)
@@ -152,11 +81,17 @@ class Warehouse:
         file_format: str = "parquet",
         partition_by: Sequence[str] | None = None,
     ) -> StoredTable:
-        """Write rows to a new folder. Readers don't see them until they are published."""
-        if file_format not in _WRITE_OPTIONS:
-            raise ValueError(f"file_format must be one of {sorted(_WRITE_OPTIONS)}")
-        path = f"{self.root}/{name}/{self.release + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(path, file_format, partitionBy=partition_by, **_WRITE_OPTIONS[file_format])
+        """Write rows to a new folder. Readers don't see them until they are published.
+
+        The fact is always written as Parquet by admission year, whichever job writes it.
+        """
+        if file_format not in WRITE_OPTIONS:
+            raise ValueError(f"file_format must be one of {sorted(WRITE_OPTIONS)}")
+        write_id = f"r{self.release + 1:06d}-{uuid.uuid4().hex[:12]}"
+        if name == FACT:
+            return self._stage_stays(with_admission_year(rows), write_id)
+        path = f"{self.root}/{name}/{write_id}"
+        rows.write.save(path, file_format, partitionBy=partition_by, **WRITE_OPTIONS[file_format])
         return StoredTable(self.spark, rows.schema.toNullable(), (path,), file_format)
 
     def stage_divided(
@@ -168,7 +103,7 @@ class Warehouse:
 
         def part(verdict: str) -> StoredTable:
             path = f"{both.paths[0]}/_passed={verdict}"
-            return replace(both, paths=(path,) if self._folder.has(path) else ())
+            return replace(both, paths=(path,) if self.folder.has(path) else ())
 
         return part("true"), part("false")
 
@@ -195,19 +130,54 @@ class Warehouse:
                     "schema": table.schema.jsonValue(),
                     "paths": table.paths,
                     "format": table.file_format,
+                    "key": table.key,
+                    "revisions": table.revisions,
                     "notes": entries.get(name, {}).get("notes", {}),
                 }
             for name, added in (notes or {}).items():
                 entries[name] = {**entries[name], "notes": {**entries[name]["notes"], **added}}
             text = json.dumps(entries)
-            self._folder.create(_release_file(self.release + 1), text.encode())
-            self._tables, self.release = json.loads(text), self.release + 1
+            if not self._is_drafting:
+                self.folder.create(_release_file(self.release + 1), text.encode())
+                self.release += 1
+            self._tables = json.loads(text)
+
+    @contextmanager
+    def all_at_once(self) -> Iterator[None]:
+        """Make one release of all that is published inside, or none if that fails.
+
+        Meanwhile only this object sees the changes, so one step can build on another.
+        """
+        before, self._is_drafting = self._tables, True
+        try:
+            yield
+        except BaseException:
+            self._tables = before
+            raise
+        finally:
+            self._is_drafting = False
+        self.publish({})
+
+    def _stage_stays(self, stays: DataFrame, write_id: str) -> StoredTable:
+        """Add a subfolder to the folder of each year. Tasks sort their stays and shuffle none."""
+        ordered = stays.withColumn(_WRITE, F.lit(write_id)).sortWithinPartitions(
+            YEAR, _WRITE, *FACT_ORDER
+        )
+        # Jobs that append to one folder would clear away each other's uncommitted files.
+        with self._writing_stays:
+            ordered.write.parquet(f"{self.root}/{FACT}", "append", partitionBy=[YEAR, _WRITE])
+        paths = self.folder.matching(f"{FACT}/{YEAR}=*/{_WRITE}={write_id}")
+        if not paths:
+            # A file without rows keeps the columns.
+            paths = [f"{self.root}/{FACT}/{YEAR}={NO_YEAR}/{_WRITE}={write_id}"]
+            stays.drop(YEAR).limit(0).write.parquet(paths[0])
+        return StoredTable(self.spark, stays.schema.toNullable(), tuple(paths))
 
     def _latest_release(self) -> int:
         """Releases are numbered without gaps, so a few probes find the last without a listing."""
         latest, step = 0, 1
         while step:
-            if self._folder.has(_release_file(latest + step)):
+            if self.folder.has(_release_file(latest + step)):
                 latest, step = latest + step, step * 2
             else:
                 step //= 2

@@ -1,16 +1,17 @@
 """Reading arriving files as a stream, and publishing each micro-batch exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardbook.operators.lookup import lookup
-from wardbook.operators.pinning import pin
 from wardbook.schemas import SCHEMAS
-from wardbook.sources.warehouse import StoredTable, Warehouse
+from wardbook.sources.stored import StoredTable
+from wardbook.sources.warehouse import Warehouse
 
 DEFAULT_BYTES_PER_BATCH = 64 * 2**30
 
@@ -47,41 +48,35 @@ def start_publishing(
 ) -> StreamingQuery:
     """Publish what `stage` makes of each micro-batch, every `interval` or until none is left.
 
-    The batch's number is published with `table` in the same release as its changes. If Spark
-    replays the batch after a stop, that number shows whether it has been applied already.
-    Several streams can share one `warehouse`; those that keep the same table take turns.
+    The batch's number and identity are published with `table` in the same release as its changes.
+    If Spark replays the batch after a stop, they show that it has been applied already. If Spark's
+    saved progress is lost or replaced, they don't fit, and the stream stops instead of skipping or
+    doubling rows. Several streams can share one `warehouse`; those with the same table take turns.
     """
-    progress = f"last_batch_of_{name}"
+    progress, saved = f"last_batch_of_{name}", f"_streams/{name}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        last_published = warehouse.note(table, progress, -1)
-        if batch_id < last_published:
-            raise RuntimeError(f"the saved progress of stream {name!r} is older than {table}")
-        if batch_id == last_published:
+        this = {
+            "query": json.loads(warehouse.folder.read_text(f"{saved}/metadata"))["id"],
+            "batch": batch_id,
+            "input": crc32(warehouse.folder.read_text(f"{saved}/offsets/{batch_id}").encode()),
+        }
+        last = warehouse.note(table, progress, this | {"batch": -1})
+        if this == last:
             # Spark saves an aggregation's state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
+        if (this["query"], batch_id) != (last["query"], last["batch"] + 1):
+            raise RuntimeError(f"the saved progress of stream {name!r} does not fit {table}")
         with warehouse.lock_for(table):
             changes = stage(batch)
-            warehouse.publish(changes.tables, {table: {**changes.notes, progress: batch_id}})
+            warehouse.publish(changes.tables, {table: {**changes.notes, progress: this}})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", f"{warehouse.root}/{saved}")
         .foreachBatch(publish)
         .trigger(**trigger)
         .start()
     )
-
-
-def stage_upsert(
-    warehouse: Warehouse, name: str, updates: DataFrame, keys: Sequence[str]
-) -> StoredTable:
-    """The table with `updates` replacing the rows of equal keys. Only their files change."""
-    if name not in warehouse:
-        return warehouse.stage(name, updates)
-    updated = pin(updates)
-    touched, untouched = warehouse.table(name).split_by_key(updated, keys)
-    kept = lookup(touched.read(), updated, keys, "anti", match_nulls=True)
-    return untouched + warehouse.stage(name, kept.unionByName(updated.rows))

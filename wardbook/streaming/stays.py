@@ -1,7 +1,7 @@
 """Streams that keep one stored row per stay.
 
 The stored table is their only state. A state store would hold a second copy of it, and could never
-forget a key, since no row is too late to count.
+forget a key, since no row is too late to count. A micro-batch writes only the rows that it changes.
 """
 
 from datetime import datetime, timezone
@@ -10,10 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.dimensions.facilities import resolve_facility
-from wardbook.facts.amendments import CORRECTION_ORDER
-from wardbook.operators.pinning import pin
-from wardbook.plans.fact_steps import stage_corrections, stage_new_stays, with_age_group_column
-from wardbook.schemas import FACT, SCHEMAS
+from wardbook.facts.amendments import (
+    CORRECTION_ORDER,
+    apply_corrections,
+    latest_corrections,
+    unmatched_corrections,
+)
+from wardbook.operators.pinning import checkpoint
+from wardbook.plans.fact_steps import (
+    BREACHES_TABLE,
+    UNMATCHED_TABLE,
+    stage_breaches,
+    stage_new_stays,
+    stage_set_aside,
+    with_age_group_column,
+)
+from wardbook.plans.revisions import pin_with_range, rows_with_keys, stage_revision
+from wardbook.schemas import FACT, STORED_FACT
 from wardbook.sources.warehouse import Warehouse
 from wardbook.staging.cleaning import clean_rows
 from wardbook.staging.submissions import combine_submissions, latest_submissions
@@ -27,15 +40,17 @@ def start_loading(
 ) -> StreamingQuery:
     """Clean each raw row and append it to the fact, with its `received_at`.
 
-    The dimensions are only read, so a hospital they lack lands on the fallback facility.
+    The dimensions are only read, so a hospital they lack lands on the fallback facility. A stay
+    that breaks a rule is stored all the same, and reported in the same release.
     """
 
     def append(batch: DataFrame) -> Changes:
-        fact = with_age_group_column(warehouse.table_or_empty(FACT, SCHEMAS[FACT]))
+        fact = with_age_group_column(warehouse.table_or_empty(FACT, STORED_FACT))
         fact = fact.with_column(feed.schema["received_at"], after="source_row_id")
         stays = resolve_facility(clean_rows(batch), warehouse.read("facilities"))
         new = stage_new_stays(warehouse, fact, stays, datetime.now(timezone.utc))
-        return Changes({FACT: fact + new.table}, new.notes)
+        breaches = stage_breaches(warehouse, new.table.read(), "stream")
+        return Changes({FACT: fact + new.table, BREACHES_TABLE: breaches}, new.notes)
 
     return start_publishing(feed, warehouse, "loading", FACT, append, interval)
 
@@ -49,10 +64,11 @@ def start_tracking_submissions(
         arrived = latest_submissions(batch)
         if SUBMISSIONS_TABLE not in warehouse:
             return Changes({SUBMISSIONS_TABLE: warehouse.stage(SUBMISSIONS_TABLE, arrived)})
-        stored, pinned = warehouse.table(SUBMISSIONS_TABLE), pin(arrived)
-        touched, untouched = stored.split_by_key(pinned, ["source_row_id"])
-        merged = combine_submissions(touched.read().unionByName(pinned.rows))
-        return Changes({SUBMISSIONS_TABLE: untouched + warehouse.stage(SUBMISSIONS_TABLE, merged)})
+        table, pinned = warehouse.table(SUBMISSIONS_TABLE), pin_with_range(arrived, "source_row_id")
+        earlier = rows_with_keys(table.read(), pinned, "source_row_id")
+        merged = combine_submissions(earlier.unionByName(pinned.rows))
+        revised = stage_revision(warehouse, SUBMISSIONS_TABLE, table, merged, ["source_row_id"])
+        return Changes({SUBMISSIONS_TABLE: revised})
 
     return start_publishing(feed, warehouse, "submissions", SUBMISSIONS_TABLE, merge, interval)
 
@@ -69,7 +85,15 @@ def start_correcting(
         fact = warehouse.table(FACT)
         for name in CORRECTION_ORDER:
             fact = fact.with_column(batch.schema[name], after="updated_at")
-        tables, _ = stage_corrections(warehouse, fact, batch, datetime.now(timezone.utc))
-        return Changes(tables)
+        latest = pin_with_range(latest_corrections(batch), "discharge_id")
+        found = checkpoint(rows_with_keys(fact.read(), latest, "discharge_id"))
+        corrected = apply_corrections(found, latest, datetime.now(timezone.utc)).drop("is_changed")
+        unmatched = unmatched_corrections(batch, latest, found)
+        return Changes(
+            {
+                FACT: stage_revision(warehouse, FACT, fact, corrected, ["discharge_id"]),
+                UNMATCHED_TABLE: stage_set_aside(warehouse, UNMATCHED_TABLE, unmatched),
+            }
+        )
 
     return start_publishing(corrections, warehouse, "corrections", FACT, merge, interval)

@@ -18,10 +18,11 @@ from wardbook.dimensions.facilities import resolve_facility
 from wardbook.functions.columns import named
 from wardbook.functions.dates import utc_date
 from wardbook.operators.grouping import merge_spellings
+from wardbook.plans.revisions import stage_revision
 from wardbook.quality.health import unknown_value_counts
 from wardbook.sources.warehouse import Warehouse
 from wardbook.staging.cleaning import clean_rows
-from wardbook.streaming.feed import Changes, stage_upsert, start_publishing
+from wardbook.streaming.feed import Changes, start_publishing
 
 BURDEN_TABLE = "live_county_burden"
 RANKING_TABLE = "live_diagnosis_ranking"
@@ -114,7 +115,8 @@ def _keep(
     """Upsert changed totals into `table`, and publish the extracts made from it along with it."""
 
     def update(changed: DataFrame) -> Changes:
-        staged = {table: stage_upsert(warehouse, table, changed, keys)}
+        stored = warehouse.table_or_empty(table, changed.schema)
+        staged = {table: stage_revision(warehouse, table, stored, changed, keys)}
         for name, extract in (extracts or {}).items():
             staged[name] = warehouse.stage(name, extract(staged[table].read()))
         return Changes(staged)
