@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from tests.made_up import rows_of
+from wardbook.analytics.estimates import hospital_counts, hospital_sketches
 from wardbook.functions.text import fold_literal
 from wardbook.queries import analytics, quality
 from wardbook.sources.tables import read_table
@@ -51,6 +52,18 @@ def test_hospital_counts_are_close_per_year_and_overall(spark, data_dir):
         assert estimate >= 1 and abs(estimate - hospitals) <= 0.05 * hospitals + 1
 
 
+def test_hospital_counts_stay_close_where_the_sketch_must_approximate(spark):
+    stays = spark.range(140_000).selectExpr(
+        "'Flu' AS primary_diagnosis",
+        "id % 100000 AS facility_id",
+        "make_date(2020 + int(id DIV 70000), 1, 1) AS admission_date",
+    )
+    counts = hospital_counts(hospital_sketches(stays))
+    estimates = dict(rows_of(counts, "admission_year hospital_count"))
+    exact = {2020: 70_000, 2021: 70_000, None: 100_000}
+    assert estimates != exact and estimates == pytest.approx(exact, rel=0.05)
+
+
 def test_the_audit_sample_is_even_and_its_weights_add_up(spark, data_dir):
     strata = defaultdict(list)
     stays = read_table(spark, data_dir, "discharges")
