@@ -1,4 +1,8 @@
-"""Grading how toxic a text is, by ordinal regression on the words that it uses."""
+"""Grading how toxic a text is, by ordinal regression on its terms.
+
+The terms of a text are its words and, so that inflected and lengthened forms count too, the stems
+of the longer ones: "idiots" gives "idiots" and "idiot-".
+"""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -8,12 +12,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.llm.support.arrays import (
     list_array,
     list_parts,
+    offsets_of,
     owners,
     struct_array,
     sums,
@@ -26,14 +32,16 @@ from wardbook.llm.support.words import alphanumeric_words
 from wardbook.llm.support.workers import map_texts
 from wardbook.operators.pinning import pin_as_table
 
-_MAX_WORD_BYTES = 64
+_STEM_LETTERS = 5
+_MAX_TERM_BYTES = 64
+_MIN_EXAMPLES_PER_TERM = 5
 
 
 @dataclass(frozen=True)
 class SeverityModel:
     """P(grade > grades[k]) = sigmoid(evidence - thresholds[k]).
 
-    A text's evidence is the sum over its words of weight * log2(1 + occurrences). No weight is
+    A text's evidence is the sum over its terms of weight * log2(1 + occurrences). No weight is
     negative, so padding a toxic passage with harmless text cannot hide it.
     """
 
@@ -42,12 +50,12 @@ class SeverityModel:
     weights: Mapping[str, float]
 
     def evidence(self, spark: SparkSession, text: str) -> Column:
-        vocabulary = pa.array(list(self.weights), pa.binary())
+        vocabulary = pa.array(list(self.weights), pa.string())
         weights = np.array(list(self.weights.values()))
 
         def weigh(texts: pa.Array) -> pa.Array:
-            offsets, words, values = _entries(_word_features(vocabulary, texts))
-            return pa.array(sums(weights[words] * values, offsets))
+            offsets, terms, values = _entries(_term_counts(vocabulary, texts))
+            return pa.array(sums(weights[terms] * values, offsets))
 
         return map_texts(spark, weigh, text, "double")
 
@@ -58,13 +66,13 @@ def fit_severity_model(
     label: str = "toxic",
     split_top_grade: int = 1,
     max_examples: int = 20_000,
-    max_words: int = 2_000,
-    penalty: float = 0.01,
+    max_terms: int = 2_000,
+    penalty: float = 0.005,
 ) -> SeverityModel:
     """Fit the integer grades in `labels`, of which 0 is harmless and higher is worse.
 
     The fit sees at most `max_examples` documents, drawn by `labelled_texts`, with copies counted
-    once. Of them it sees the counts of the `max_words` words that go with high grades most clearly.
+    once. Of them it sees the counts of the `max_terms` terms that go with high grades most clearly.
     `penalty` is the lasso's, per square root of the number of examples.
 
     Labels that only say yes or no can be refined: `split_top_grade` divides the examples of the
@@ -74,7 +82,7 @@ def fit_severity_model(
     sample = labelled_texts(docs, labels, label, max_examples)
     distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
     examples = pin_as_table(distinct, mean=F.avg("label"))
-    vocabulary = _telling_words(examples.rows, examples.metrics["mean"] or 0.0, max_words)
+    vocabulary = _telling_terms(examples.rows, examples.metrics["mean"] or 0.0, max_terms)
     features, grades = _training_matrix(examples.rows, vocabulary)
     if len(np.unique(grades)) < 2:
         return SeverityModel(grades[:1].tolist() or [0], [], {})
@@ -90,16 +98,21 @@ def fit_severity_model(
         cuts = np.quantile(evidence, np.arange(1, split_top_grade) / split_top_grade)
         grades[worst] += np.searchsorted(cuts, evidence)
         thresholds, weights = fit()
-    used = {word: weight for word, weight in zip(vocabulary, weights.tolist()) if weight}
+    used = {term: weight for term, weight in zip(vocabulary, weights.tolist()) if weight}
     return SeverityModel(np.unique(grades).tolist(), thresholds.tolist(), used)
 
 
-def score_toxicity(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: SeverityModel, text: str = "text", min_probability: float = 0.3
+) -> DataFrame:
     """Add each whole text's `evidence` and what follows from it, in one pass without a shuffle.
 
-    `toxic_probability` is that of a grade above 0, `expected_severity` the mean grade, `severity`
-    the median grade and `toxic` whether that is above 0. Every row is scored on its own, repeated
-    or not. A null or empty text has no evidence. Columns of the added names are replaced.
+    `toxic_probability` is that of a grade above 0, and `expected_severity` the mean grade.
+    `severity` is the highest grade reached with `min_probability`, and `toxic` whether that is
+    above 0. The default takes a toxic text in a corpus for worse than a harmless one lost.
+
+    Every row is scored on its own, repeated or not. A null or empty text has no evidence. Columns
+    of the added names are replaced.
     """
     evidence = F.struct(model.evidence(docs.sparkSession, text).alias("evidence"))
     lowest = model.grades[0]
@@ -107,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, text: str = "text") ->
     for (below, grade), threshold in zip(pairwise(model.grades), model.thresholds):
         reached = 1 / (1 + F.exp(threshold - F.col("evidence")))
         expected += (grade - below) * reached
-        median = F.when(reached >= 0.5, grade).otherwise(median)
+        median = F.when(reached >= min_probability, grade).otherwise(median)
         if below <= 0 < grade:
             toxic = reached
     return with_fields(docs, evidence).withColumns(
@@ -120,46 +133,59 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, text: str = "text") ->
     )
 
 
-def _telling_words(examples: DataFrame, mean_grade: float, limit: int) -> list[str]:
-    """The words of several examples whose grades exceed the mean by the most standard errors."""
+def _telling_terms(examples: DataFrame, mean_grade: float, limit: int) -> list[str]:
+    """The terms of several examples whose grades exceed the mean by the most standard errors."""
 
-    def split(texts: pa.Array) -> pa.Array:
-        words = alphanumeric_words(texts)
-        return list_array(words.offsets, words.as_binary().cast(pa.string()))
+    def spelled_out(texts: pa.Array) -> pa.Array:
+        offsets, numbers, terms = _terms(texts)
+        return list_array(offsets, terms.take(numbers))
 
-    words = F.array_distinct(map_texts(examples.sparkSession, split, "text", "array<string>"))
+    terms = F.array_distinct(map_texts(examples.sparkSession, spelled_out, "text", "array<string>"))
     lift = (F.avg("label") - mean_grade) * F.sqrt(F.count("*"))
     ranked = (
-        examples.select(F.explode(words).alias("word"), "label")
-        .where(F.octet_length("word") <= _MAX_WORD_BYTES)
-        .groupBy("word")
+        examples.select(F.explode(terms).alias("term"), "label")
+        .where(F.octet_length("term") <= _MAX_TERM_BYTES)
+        .groupBy("term")
         .agg(lift.alias("lift"), F.count("*").alias("examples"))
-        .where("lift > 0 AND examples > 1")
-        .orderBy(F.desc("lift"), "word")
+        .where(f"lift > 0 AND examples >= {_MIN_EXAMPLES_PER_TERM}")
+        .orderBy(F.desc("lift"), "term")
     )
-    return [row.word for row in ranked.limit(limit).collect()]
+    return [row.term for row in ranked.limit(limit).collect()]
 
 
 def _training_matrix(examples: DataFrame, vocabulary: list[str]) -> tuple[SparseMatrix, np.ndarray]:
-    count = partial(_word_features, pa.array(vocabulary, pa.binary()))
-    features = map_texts(examples.sparkSession, count, "text", "array<struct<word:int,count:int>>")
+    count = partial(_term_counts, pa.array(vocabulary, pa.string()))
+    features = map_texts(examples.sparkSession, count, "text", "array<struct<term:int,count:int>>")
     table = examples.select("doc_id", "label", features.alias("features")).toArrow()
     table = table.sort_by("doc_id")
-    offsets, words, values = _entries(table["features"].combine_chunks())
-    matrix = SparseMatrix((len(table), len(vocabulary)), owners(offsets), words, values)
+    offsets, terms, values = _entries(table["features"].combine_chunks())
+    matrix = SparseMatrix((len(table), len(vocabulary)), owners(offsets), terms, values)
     return matrix, table["label"].to_numpy().astype(np.int64)
 
 
-def _word_features(vocabulary: pa.BinaryArray, texts: pa.Array) -> pa.ListArray:
-    """Per text, the positions of its words in the vocabulary, each with its count."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:
+    """The offsets of each text's terms, and their numbers in a list of spellings."""
     words = alphanumeric_words(texts)
-    positions = words.positions_in(vocabulary)
-    keys, counts = value_counts((owners(words.offsets) << 32 | positions)[positions >= 0])
-    entries = struct_array(word=keys.astype(np.int32), count=counts.astype(np.int32))
+    encoded = words.as_binary().dictionary_encode()
+    distinct, numbers = encoded.dictionary.view(pa.string()), encoded.indices.to_numpy()
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, _STEM_LETTERS), "-", "")
+    has_stem = (pc.utf8_length(distinct).to_numpy() > _STEM_LETTERS)[numbers]
+    places = offsets_of(1 + has_stem)
+    terms = np.repeat(numbers, 1 + has_stem)
+    terms[places[:-1][has_stem]] += len(distinct)
+    return places[words.offsets], terms, pa.concat_arrays([distinct, stems])
+
+
+def _term_counts(vocabulary: pa.StringArray, texts: pa.Array) -> pa.ListArray:
+    """Per text, the positions of its terms in the vocabulary, each with its count."""
+    offsets, numbers, terms = _terms(texts)
+    positions = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()[numbers]
+    keys, counts = value_counts((owners(offsets) << 32 | positions)[positions >= 0])
+    entries = struct_array(term=keys.astype(np.int32), count=counts.astype(np.int32))
     return list_array(np.searchsorted(keys >> 32, np.arange(len(texts) + 1)), entries)
 
 
 def _entries(features: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     offsets, entries = list_parts(features)
-    words, counts = (field.to_numpy() for field in entries.flatten())
-    return offsets, words, np.log2(1.0 + counts)
+    terms, counts = (field.to_numpy() for field in entries.flatten())
+    return offsets, terms, np.log2(1.0 + counts)
