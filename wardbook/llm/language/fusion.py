@@ -110,11 +110,12 @@ def _host_priors(clues: DataFrame, classes: list[str], smoothing: float) -> Data
     ancestors = hosts.rows.select(F.posexplode(F.array(*names.values())), "host_votes")
     totals = pin(ancestors.groupBy("pos", "col").agg(_total("host_votes", classes).alias("votes")))
 
-    chain, votes = hosts.rows.withColumns(names), []
-    for number, name in enumerate(names):
-        level = totals.renamed(**{"level": "pos", name: "col", f"votes_{number}": "votes"})
-        chain = lookup(chain.withColumn("level", F.lit(number)), level, ["level", name])
-        votes.append(F.col(f"votes_{number}"))
+    numbers = {f"level_{number}": F.lit(number) for number in range(len(names))}
+    chain = named_hosts = hosts.rows.withColumns(names | numbers)
+    for number, name in zip(numbers, names):
+        level = totals.renamed(**{number: "pos", name: "col", f"votes_of_{name}": "votes"})
+        chain = lookup(chain, level, [number, name], keys_from=named_hosts)
+    votes = [F.col(f"votes_of_{name}") for name in names]
 
     prior = _updated(_uniform(classes), corpus, votes[0], smoothing)
     prior = _leaning(prior, _suffix_language(F.col("name_1"), classes), _SUFFIX_TRUST, classes)
