@@ -25,7 +25,8 @@ from wardbook.llm.tokens.transducer import Transducer, compile_transducer
 TRICKY = [
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "'s", "'LL", "'", "’", " ", "\n"),
     *("\x1c", "\x85", "\xa0", "\u2003", "\u200b", "\u0301", "\u0338", "\u030c", "J", "e", "=", "1"),
-    *("²", "٣", "Ⅷ", "İ", "ẞ", "Σ", "\u212a", "\u212b", "ǅ", "\u1100", "\u1161", "\u11a8", "가", "😷"),
+    *("²", "٣", "Ⅷ", "İ", "ẞ", "Σ", "\u212a", "\u212b", "ǅ", "\u1100", "\u1161", "\u11a8", "가"),
+    "😷",
 ]
 
 

@@ -49,8 +49,8 @@ def test_every_occurrence_is_found_once(length, alphabet):
 
 def test_the_shift_table_skips_most_of_an_unrelated_text(monkeypatch):
     patterns, probed = PatternSet(np.arange(100), np.arange(91), 10), []
-    buckets = patterns._buckets
-    monkeypatch.setattr(patterns, "_buckets", lambda text, at: probed.extend(at) or buckets(text, at))
+    probe = patterns._buckets
+    monkeypatch.setattr(patterns, "_buckets", lambda text, at: probed.extend(at) or probe(text, at))
     patterns.search(np.random.default_rng(0).integers(0, 5_000, 80_000))
     assert len(probed) < 80_000 / 7
 
@@ -81,7 +81,8 @@ def test_empty_tables(spark):
 
 
 def test_sample_documents_match_the_definition(spark, sample_dir):
-    tables = {name: read_corpus_table(spark, sample_dir, name) for name in ("documents", "benchmark")}
+    names = ("documents", "benchmark")
+    tables = {name: read_corpus_table(spark, sample_dir, name) for name in names}
     expected = stated_result("benchmark_overlap", **tables)
     assert any(expected["contaminated"].to_pylist())
     assert_same_table(benchmark_overlap(spark, sample_dir).toArrow(), expected)

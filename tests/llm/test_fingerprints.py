@@ -27,7 +27,8 @@ def test_roots_equal_the_plain_ones_and_tell_all_texts_apart(spark, capsys):
     texts = [*ODD_TEXTS, "a\nb", "a\nb", "b\na", "a\nb\n", "a\n\nb", "ab", many_lines]
     docs = with_columns_named(documents(spark, texts, [None] * 15), "tree fingerprint hash")
     fingerprinted = fingerprint_documents(docs.repartition(2))
-    assert rows_of(fingerprinted, "fingerprint hash") == sorted((plain_root(t), "mine") for t in texts)
+    expected = sorted((plain_root(text), "mine") for text in texts)
+    assert rows_of(fingerprinted, "fingerprint hash") == expected
     assert len(set(map(plain_root, texts))) == len({text or "" for text in texts})
     fingerprinted.explain()
     assert "Python" not in capsys.readouterr().out

@@ -21,7 +21,8 @@ PAGES = "case string, text string, host string, declared string"
 def model(spark):
     rng = random.Random(0)
     rows = [(prose(rng, 5_000, LETTERS[tag[:2].lower()]), tag) for tag in ("de", "DE-at", "fr")]
-    return fit_text_model(frame(spark, "text string, lang string", [*rows, (None, "fr"), ("x", None)]))
+    rows += [(None, "fr"), ("x", None)]
+    return fit_text_model(frame(spark, "text string, lang string", rows))
 
 
 def test_each_kind_of_evidence_decides_where_stronger_ones_are_silent(spark, model):
@@ -48,7 +49,8 @@ def test_a_host_prior_leaves_out_the_row_itself_and_a_default_tag_loses_its_say(
     de, fr = (prose(rng, 200, letters) for letters in LETTERS.values())
     rows = [("de", de, "x", "de")] * 100 + [("fr", fr, "x", "de")] * 300
     rows += [("silent", "", "x", None), ("tagged", "", "x", "de")]
-    found = identify_languages(frame(spark, PAGES, rows), model, ["case"], "text", "host", "declared")
+    pages = frame(spark, PAGES, rows)
+    found = identify_languages(pages, model, ["case"], host="host", declared="declared")
     verdicts = {row[0]: row[1:] for row in rows_of(found, "case language confidence")}
     assert verdicts["silent"] == ("fr", pytest.approx((300 + 10 / 3) / 410))
     assert verdicts["tagged"] == ("fr", pytest.approx(0.74, abs=0.01))

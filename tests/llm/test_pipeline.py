@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.made_up import ODD_TEXTS, corpus_folder, documents, prose, with_columns_named
+from tests.llm.made_up import ODD_TEXTS, corpus_folder, documents, with_columns_named
 from tests.made_up import rows_of
 from wardbook.llm.tables import read_corpus_table
 

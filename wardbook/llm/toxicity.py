@@ -168,7 +168,8 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.StringArray]:
     words = alphanumeric_words(texts)
     encoded = words.as_binary().dictionary_encode()
     distinct, numbers = encoded.dictionary.view(pa.string()), encoded.indices.to_numpy()
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, _STEM_LETTERS), "-", "")
+    beginnings = pc.utf8_slice_codeunits(distinct, 0, _STEM_LETTERS)
+    stems = pc.binary_join_element_wise(beginnings, "-", "")
     has_stem = (pc.utf8_length(distinct).to_numpy() > _STEM_LETTERS)[numbers]
     places = offsets_of(1 + has_stem)
     terms = np.repeat(numbers, 1 + has_stem)
