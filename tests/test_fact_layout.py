@@ -103,7 +103,8 @@ def test_replacing_a_year_takes_in_its_revisions_and_keeps_the_others(spark, tmp
     warehouse = adopted_by_year(spark, tmp_path)
     fact = warehouse.table(FACT)
     aged = fact.read().withColumn("age", F.expr("if(discharge_id = 3, -1, 40)"))
-    warehouse.publish({FACT: revisions.stage_revision(warehouse, FACT, fact, aged, ["discharge_id"])})
+    revised = revisions.stage_revision(warehouse, FACT, fact, aged, ["discharge_id"])
+    warehouse.publish({FACT: revised})
     fact_upkeep.repair_out_of_range(warehouse, NOW)
     ages = [age for _, age in rows_of(warehouse.read(FACT), "discharge_id age")]
     assert ages == [40, 40, None, 40, 40] and len(warehouse.table(FACT).revisions) == 3

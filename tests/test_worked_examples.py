@@ -90,7 +90,8 @@ def test_health_checks_count_unknown_but_not_null_labels(spark, stays, places):
         (None, None, "White", "Other", "Flu"),
     )
     staging = spark.range(5)
-    assert rows_of(health.row_counts(staging, rows)) == [("fact_rows_loaded", 3), ("staging_rows", 5)]
+    counts = dict(rows_of(health.row_counts(staging, rows)))
+    assert counts == {"fact_rows_loaded": 3, "staging_rows": 5}
     assert rows_of(health.unknown_counts(rows)) == [(2, 1, 1, 1)]
     assert rows_of(health.facility_coverage(rows, places[0])) == [(3, 1, 2)]
     assert rows_of(health.facility_coverage(rows.limit(0), places[0])) == [(0, None, None)]
@@ -146,7 +147,8 @@ def test_a_bed_is_held_until_the_day_before_discharge(stays, places):
         (3, days[3], days[1]),
     )
     census = rows_of(trends.daily_bed_census(rows, *places, days[1], days[3]))
-    assert [row[2:] for row in census] == [(1, 1, 1.0), (3, 2, 1.5), (1, 1, 1.0), *[(0, 0, None)] * 3]
+    alder, birch = [(1, 1, 1.0), (3, 2, 1.5), (1, 1, 1.0)], [(0, 0, None)] * 3
+    assert [row[2:] for row in census] == alder + birch
 
 
 def test_the_filter_cube_tells_a_filter_that_is_off_from_a_stored_null(stays, places):

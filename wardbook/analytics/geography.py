@@ -160,11 +160,11 @@ def county_diagnoses_for_release(
     is_located, is_small = F.isnotnull("county_name"), F.col("admissions") < min_count
     cell = F.struct("admissions", "county_name", "primary_diagnosis")
 
-    def leaves_small_rest(is_hidden: Column) -> Column:
+    def is_small_rest(is_hidden: Column) -> Column:
         return F.sum(F.when(is_hidden, F.col("admissions"))) < min_count
 
     # A diagnosis's total may or may not include the stays without a county.
-    is_exposed = leaves_small_rest(is_small & is_located) | leaves_small_rest(is_small | ~is_located)
+    is_exposed = is_small_rest(is_small & is_located) | is_small_rest(is_small | ~is_located)
     cover = F.when(is_exposed, F.min(F.when(is_located & ~is_small, cell)))
     marked, is_pooled = cells.where(is_located), is_small
     for margin in ("county_name", "primary_diagnosis_key"):

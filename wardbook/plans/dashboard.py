@@ -47,8 +47,8 @@ def stage_extracts(
 
     def stage(group: Callable[..., dict[str, DataFrame]]) -> dict[str, StoredTable]:
         extracts = group(selection.of(stays), facilities, counties)
-        tables = {_table_name(name, selection): rows.coalesce(1) for name, rows in extracts.items()}
-        writes = {name: partial(warehouse.stage, name, tables[name], file_format) for name in tables}
+        files = {_table_name(name, selection): rows.coalesce(1) for name, rows in extracts.items()}
+        writes = {name: partial(warehouse.stage, name, files[name], file_format) for name in files}
         return side_by_side(warehouse.spark, writes)
 
     groups = side_by_side(warehouse.spark, {each: partial(stage, each) for each in EXTRACT_GROUPS})

@@ -24,8 +24,8 @@ def health_report(staging: DataFrame, totals: DataFrame, facilities: DataFrame)
     """From `health_totals`: row counts, unknown values and coverage, as `metric` and `value`."""
     unknowns = totals.drop("facility_id", "admissions").columns
     stays = F.zeroifnull(F.sum("admissions"))
-    flagged = totals.withColumn("on_fallback", F.col("facility_id") == fallback_facility(facilities))
-    wide = flagged.agg(
+    on_fallback = F.col("facility_id") == fallback_facility(facilities)
+    wide = totals.withColumn("on_fallback", on_fallback).agg(
         *named(fact_rows_loaded=stays, **{name: F.sum(name) for name in unknowns}),
         stays.alias("discharges_rows"),
         F.expr("sum(if(facility_id IS NULL, admissions, 0)) AS null_facility_id"),
