@@ -22,7 +22,7 @@ from wardbook.sources.scratch import checkpoint_folder
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 * 2**20
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD = 64
 _ARCHIVE_NAME = "wardbook.zip"
 
 
@@ -53,11 +53,12 @@ def _package_archive() -> bytes:
     return content.getvalue()
 
 
-def slices(texts: pa.Array, size: int = 2**20) -> Iterator[slice]:
-    """Stretches of about `size` bytes that cover the texts. No text is cut."""
-    sizes = pc.binary_length(texts).to_numpy() + _ROW_OVERHEAD_BYTES
+def slices(rows: pa.Array, size: int = 2**20) -> Iterator[slice]:
+    """Stretches of about `size` bytes of texts, or elements of lists. No row is cut."""
+    measure = pc.list_value_length if pa.types.is_list(rows.type) else pc.binary_length
+    sizes = measure(rows).to_numpy() + _ROW_OVERHEAD
     firsts = np.flatnonzero(differs_from_previous(offsets_of(sizes)[:-1] // size))
-    for start, stop in pairwise([0, *firsts[1:].tolist(), len(texts)]):
+    for start, stop in pairwise([0, *firsts[1:].tolist(), len(rows)]):
         yield slice(start, stop)
 
 

@@ -20,7 +20,8 @@ from wardbook.llm.tokens.merges import MergeRules
 from wardbook.llm.tokens.transducer import MAX_WORD_BYTES, Transducer, compile_transducer
 
 # The larger a slice of text, the smaller the share of its words that are distinct.
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
+_SLICE_IDS = 2**17
 
 
 class Lexicon:
@@ -113,15 +114,17 @@ def decode_ids(
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(pa.array(map(spellings.get, range(unknown + 1))))
 
-    def decode(lists: pa.Array) -> pa.Array:
+    def spell(lists: pa.Array) -> pa.Array:
         offsets, values = list_parts(lists)
         tokens = shared.value.take(np.minimum(_unsigned(values), unknown))
         if tokens.null_count:
             offsets = offsets_of(tokens.is_valid().to_numpy(False))[offsets]
         return pc.binary_join(list_array(offsets, tokens.drop_null()), " ")
 
-    decoded = F.arrow_udf(decode, "string")(_never_null(ids))
-    return with_fields(rows, F.struct(decoded.alias("decoded")))
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([spell(lists[part]) for part in slices(lists, _SLICE_IDS)])
+
+    return rows.withColumn("decoded", F.arrow_udf(decode, "string")(_never_null(ids)))
 
 
 def packed_ids(spark: SparkSession, ids: ColumnOrName) -> Column:
