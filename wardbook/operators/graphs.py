@@ -4,39 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.lookup import lookup
-from wardbook.operators.pinning import Pinned, checkpoint, pin_as_table
+from wardbook.operators.pinning import Pinned, pin_as_table
 
 
 def connected_components(links: DataFrame) -> Pinned:
     """For a table of two id columns: each linked `id` with the smallest id of its `component`.
 
-    Every id points at the smallest id it is known to be connected with. In each pass, a link
-    whose ends point at different ids makes the greater point at the smaller, and every pointer
-    jumps to its target's target. The passes needed grow with the logarithm of the longest chain.
+    Every id points at the smallest id it is known to be connected with. In each round, pointers
+    jump ahead until they reach a root. Links within one root's group are then dropped, and each
+    other link makes the greater of its roots point at the smaller. The roots that still have links
+    halve at least every other round.
     """
-    links = checkpoint(links.toDF("a", "b"))
-    ends = links.selectExpr("explode(array(a, b)) AS id", "least(a, b) AS component")
-    pointers = pin_as_table(ends.groupBy("id").agg(F.min("component").alias("component")))
+    links = pin_as_table(links.toDF("a", "b")).rows
+    offers = links.selectExpr("explode(array(a, b)) AS id", "least(a, b) AS component")
     while True:
-        hooks = _follow(_follow(links, pointers, "a"), pointers, "b").where("a <> b")
-        jumps = _follow(pointers.rows.selectExpr("*", "component AS before"), pointers, "component")
-        offers = jumps.select("id", "component", "before").union(
-            hooks.selectExpr("greatest(a, b)", "least(a, b)", "NULL")
-        )
-        pointers = pin_as_table(
-            offers.groupBy("id").agg(
-                F.min("component").alias("component"),
-                F.expr("min(component) < min(before) AS moved"),
-            ),
-            moved=F.count_if("moved"),
-        ).renamed(id="id", component="component")
-        if not pointers.metrics["moved"]:
+        hooked = offers.groupBy("id").agg(F.min("component").alias("component"))
+        roots = _jumped_to_roots(pin_as_table(hooked))
+        between_roots = _follow(_follow(links, roots, "a"), roots, "b", keys_from=links)
+        unsettled = pin_as_table(between_roots.where("a <> b"))
+        if not unsettled.count:
+            return roots
+        links = unsettled.rows
+        offers = roots.rows.union(links.selectExpr("greatest(a, b)", "least(a, b)"))
+
+
+def _jumped_to_roots(pointers: Pinned) -> Pinned:
+    while True:
+        rows = pointers.rows
+        for _ in range(_hops_per_pass(pointers)):
+            rows = _follow(rows.withColumn("before", F.col("component")), pointers, "component")
+        jumped = pin_as_table(rows, moving=F.count_if(F.expr("component < before")))
+        pointers = jumped.renamed(id="id", component="component")
+        if not jumped.metrics["moving"]:
             return pointers
 
 
-def _follow(rows: DataFrame, pointers: Pinned, column: str) -> DataFrame:
+def _hops_per_pass(pointers: Pinned) -> int:
+    """Further hops through a broadcast table cost no shuffle, and save whole passes."""
+    return 3 if pointers.fits_broadcast else 1
+
+
+def _follow(
+    rows: DataFrame, pointers: Pinned, column: str, keys_from: DataFrame | None = None
+) -> DataFrame:
     targets = pointers.renamed(**{column: "id", "_target": "component"})
-    followed = lookup(rows, targets, column, "inner")
+    followed = lookup(rows, targets, column, "inner", keys_from=keys_from)
     return followed.drop(column).withColumnRenamed("_target", column)
 
 
@@ -51,9 +63,7 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     steps, open_paths = 1, paths.count
     while open_paths:
         ahead = paths.renamed(end="id", next_end="end", next_lowest="lowest")
-        # Further hops through a broadcast table cost no shuffle, and save whole passes.
-        hops = 3 if paths.fits_broadcast else 1
-        rows = paths.rows
+        rows, hops = paths.rows, _hops_per_pass(paths)
         for _ in range(hops):
             rows = lookup(rows, ahead, "end").selectExpr(
                 "id",
