@@ -17,7 +17,7 @@ from wardbook.llm.support.columns import shuffle_partitions
 from wardbook.llm.support.workers import map_texts
 from wardbook.operators.graphs import connected_components
 from wardbook.operators.lookup import lookup
-from wardbook.operators.pinning import Pinned, pin, pin_as_table
+from wardbook.operators.pinning import Pinned, pin_as_table
 
 _MIN_TEXTS_PER_BLOCK = 4
 _MAX_TEXTS_PER_BLOCK = 512
@@ -40,7 +40,7 @@ def confirmed_components(members: DataFrame, similarity: Similarity, block_bytes
         F.min("n_shingles").alias("fewest_shingles"),
         F.min_by("node", "n_shingles").alias("shortest"),
     )
-    large = pin(totals.where("blocks > 1"))
+    large = pin_as_table(totals.where("blocks > 1"))
     members = lookup(members, large, "neighbourhood")
 
     is_anchor = F.expr(f"node = shortest OR pmod(xxhash64(node, 1), members) < {_RANDOM_ANCHORS}")

@@ -42,8 +42,7 @@ def candidate_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     inside = pin_as_table(entries.orderBy(*_ORDER).mapInArrow(scan, _SCANNED)).rows
     ends = inside.where("neighbour IS NULL").drop("neighbour")
     between = ends.repartition(1).sortWithinPartitions(*_ORDER).mapInArrow(scan, _SCANNED)
-    links = inside.union(between).where("neighbour IS NOT NULL")
-    return links.select("node", "neighbour").distinct()
+    return inside.union(between).where("neighbour IS NOT NULL").select("node", "neighbour")
 
 
 def _scan(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
