@@ -44,11 +44,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     folder = new_scratch_folder(spark, "tokens")
     write_token_shards(docs, folder, TokenizerDefinition.load(), end_id=2)
-    return read_token_shards(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32(packed_ids(spark, "token_ids")).alias("ids_crc32"),
+    return read_token_shards(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 

@@ -87,6 +87,12 @@ def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def packed_array(lists: pa.ListArray) -> pa.BinaryArray:
+    """Lists of integers as the bytes of little-endian unsigned 32-bit ones."""
+    offsets, values = list_parts(lists)
+    return binary_array(4 * offsets, values.to_numpy().astype("<u4"))
+
+
 def byte_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets, from 0, and the bytes of strings or binary values that aren't null."""
     texts = texts.cast(pa.large_binary())

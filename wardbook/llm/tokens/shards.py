@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardbook.llm.support.arrays import list_array, list_parts
+from wardbook.llm.support.arrays import list_array, list_parts, packed_array
 from wardbook.llm.support.columns import shuffle_partitions, whole_text
 from wardbook.llm.support.task_files import attempt_file_name, create_file, open_file
 from wardbook.llm.support.workers import prepare_workers, slices
@@ -119,20 +119,25 @@ def read_shard_index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
-def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored document: `doc_id`, its `start` in the stream and its `token_ids`."""
+def read_token_shards(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Every stored document: `doc_id`, its `start` in the stream and its `token_ids`.
+
+    The ids are a list, or if `packed` the bytes of little-endian unsigned 32-bit integers.
+    """
     folder = Folder(spark, folder).path
     prepare_workers(spark)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             shard = Shard.read(folder, entry["file"], entry["offset"], entry["size"])
-            ids = list_array(shard.offsets, shard.grammar.expand(0, len(shard.grammar)))
+            lists = list_array(shard.offsets, shard.grammar.expand(0, len(shard.grammar)))
+            ids = packed_array(lists) if packed else lists
             starts = entry["start"] + shard.offsets[:-1]
             yield pa.record_batch({"doc_id": shard.doc_ids, "start": starts, "token_ids": ids})
 
     index = read_shard_index(spark, folder).repartitionByRange(shuffle_partitions(spark), "start")
-    return index.mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    ids_type = "binary" if packed else "array<int>"
+    return index.mapInArrow(read, f"doc_id long, start long, token_ids {ids_type}")
 
 
 def read_token_ranges(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
