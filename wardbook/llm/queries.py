@@ -16,7 +16,7 @@ from wardbook.llm.language.pages import declared_language, host_of, visible_text
 from wardbook.llm.language.text_model import fit_text_model
 from wardbook.llm.quality.classifier import GOOD_SCORE, fit_quality_rules, score_quality
 from wardbook.llm.tables import read_corpus_table
-from wardbook.llm.tokens.bpe import build_lexicon, decode_ids, encode_texts, packed_ids
+from wardbook.llm.tokens.bpe import build_lexicon, encode_texts
 from wardbook.llm.tokens.definition import TokenizerDefinition
 from wardbook.llm.tokens.shards import read_token_shards, write_token_shards
 from wardbook.llm.toxicity import fit_severity_model, score_toxicity
@@ -98,12 +98,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    definition = TokenizerDefinition.load()
-    return decode_ids(encode_texts(docs, build_lexicon(docs, definition)), definition).select(
+    lexicon = build_lexicon(docs, TokenizerDefinition.load())
+    return encode_texts(docs, lexicon, packed=True, decode=True).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(spark, "token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -6,13 +6,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.columns import ColumnOrName
-from wardbook.llm.support.arrays import binary_array, list_array, list_parts, offsets_of
+from wardbook.llm.support.arrays import packed_array, struct_array
 from wardbook.llm.support.columns import whole_text, with_fields
 from wardbook.llm.support.workers import map_texts, prepare_workers, shared_file, slices
 from wardbook.llm.tokens.definition import TokenizerDefinition
@@ -84,19 +82,30 @@ def build_lexicon(
     return Lexicon(definition, path)
 
 
-def encode_texts(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame,
+    lexicon: Lexicon,
+    text: str = "text",
+    packed: bool = False,
+    decode: bool = False,
+) -> DataFrame:
     """Add the `token_ids` of each whole text, as the `tokenizers` library gives them.
 
+    They are a list, or if `packed` the bytes of little-endian unsigned 32-bit integers. With
+    `decode`, the result of `decode_ids` is added as well, which saves a second Python worker.
+
     Nothing is added, cut or padded, so a null or empty text has no ids. Every row is encoded on
-    its own, repeated or not, without a shuffle. A column of the added name is replaced.
+    its own, repeated or not, without a shuffle. Columns of the added names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts)
+        ids = shared.value.encode(texts)
+        decoded = {"decoded": shared.value.definition.decode(ids)} if decode else {}
+        return struct_array(token_ids=packed_array(ids) if packed else ids, **decoded)
 
-    ids = map_texts(docs.sparkSession, encode, text, "array<int>", _SLICE_BYTES)
-    return with_fields(docs, F.struct(ids.alias("token_ids")))
+    returns = f"token_ids {'binary' if packed else 'array<int>'}" + ", decoded string" * decode
+    return with_fields(docs, map_texts(docs.sparkSession, encode, text, returns, _SLICE_BYTES))
 
 
 def decode_ids(
@@ -107,35 +116,16 @@ def decode_ids(
     As in the `tokenizers` library when there is no decoder, that is the tokens with spaces between
     them, special ones included. Unknown and null ids are skipped, and a null list is empty.
     """
-    spark, vocabulary = rows.sparkSession, _supported(definition)["model"]["vocab"]
-    spellings = {token_id: token for token, token_id in vocabulary.items()}
-    spellings |= {token_id: token.decode() for token, token_id in definition.special_ids.items()}
-    unknown = max(spellings) + 1
-    prepare_workers(spark)
-    shared = spark.sparkContext.broadcast(pa.array(map(spellings.get, range(unknown + 1))))
-
-    def spell(lists: pa.Array) -> pa.Array:
-        offsets, values = list_parts(lists)
-        tokens = shared.value.take(np.minimum(_unsigned(values), unknown))
-        if tokens.null_count:
-            offsets = offsets_of(tokens.is_valid().to_numpy(False))[offsets]
-        return pc.binary_join(list_array(offsets, tokens.drop_null()), " ")
+    _supported(definition)
+    prepare_workers(rows.sparkSession)
+    shared = rows.sparkSession.sparkContext.broadcast(definition)
 
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(lists[part]) for part in slices(lists, _SLICE_IDS)])
+        parts = slices(lists, _SLICE_IDS)
+        return pa.concat_arrays([shared.value.decode(lists[part]) for part in parts])
 
-    return rows.withColumn("decoded", F.arrow_udf(decode, "string")(_never_null(ids)))
-
-
-def packed_ids(spark: SparkSession, ids: ColumnOrName) -> Column:
-    """Lists of ids as the bytes of little-endian unsigned 32-bit integers, as for a checksum."""
-    prepare_workers(spark)
-
-    def pack(lists: pa.Array) -> pa.Array:
-        offsets, values = list_parts(lists)
-        return binary_array(4 * offsets, _unsigned(values))
-
-    return F.arrow_udf(pack, "binary")(_never_null(ids))
+    lists = F.coalesce(ids, F.array()).cast("array<int>")
+    return rows.withColumn("decoded", F.arrow_udf(decode, "string")(lists))
 
 
 def _supported(definition: TokenizerDefinition) -> dict:
@@ -143,12 +133,3 @@ def _supported(definition: TokenizerDefinition) -> dict:
     if not definition.can_split or parsed["decoder"]:
         raise ValueError("only lower-casing BPE tokenizers with word ends are supported")
     return parsed
-
-
-def _never_null(ids: ColumnOrName) -> Column:
-    return F.coalesce(ids, F.array()).cast("array<int>")
-
-
-def _unsigned(ids: pa.Int32Array) -> np.ndarray:
-    """A null id becomes the largest number."""
-    return (ids.fill_null(-1) if ids.null_count else ids).to_numpy().astype("<u4")

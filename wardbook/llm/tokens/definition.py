@@ -18,7 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wardbook.llm.support.arrays import byte_parts, joined_lists, list_array, list_parts, ranges
+from wardbook.llm.support.arrays import (
+    byte_parts,
+    joined_lists,
+    list_array,
+    list_parts,
+    offsets_of,
+    ranges,
+)
 from wardbook.llm.support.words import CharacterClasses, Words
 
 DEFAULT_FILE_NAME = "word_bpe_49k.json"
@@ -138,6 +145,22 @@ class TokenizerDefinition:
             words = pa.concat_arrays([words, pa.array(redone, words.type)]).take(sources)
         return SplitTexts(words, sequence, pieces.offsets)
 
+    def decode(self, lists: pa.ListArray) -> pa.StringArray:
+        """The tokens of each list of ids with spaces between, skipping unknown and null ids."""
+        offsets, ids = list_parts(lists)
+        unsigned = ids.fill_null(-1).to_numpy().view(np.uint32)
+        tokens = self._spellings.take(np.minimum(unsigned, len(self._spellings) - 1))
+        if tokens.null_count:
+            offsets = offsets_of(tokens.is_valid().to_numpy(False))[offsets]
+        return pc.binary_join(list_array(offsets, tokens.drop_null()), " ")
+
+    @cached_property
+    def _spellings(self) -> pa.StringArray:
+        """The token of each id, and then a null that stands for all greater ids."""
+        tokens = {token_id: token for token, token_id in self.parsed()["model"]["vocab"].items()}
+        tokens |= {token_id: token.decode() for token, token_id in self.special_ids.items()}
+        return pa.array(map(tokens.get, range(max(tokens) + 2)), pa.string())
+
     @cached_property
     def _library(self) -> Tokenizer:
         return Tokenizer.from_str(json.dumps(self._steps | {"added_tokens": []}))
