@@ -17,7 +17,7 @@ from wardbook.llm.language.fusion import identify_languages
 from wardbook.llm.language.text_model import UNDETERMINED, fit_text_model
 from wardbook.llm.quality.classifier import GOOD_SCORE, fit_quality_rules, score_quality
 from wardbook.llm.tables import read_corpus_table
-from wardbook.llm.tokens.bpe import build_lexicon, decode_ids, encode_texts
+from wardbook.llm.tokens.bpe import build_lexicon, encode_texts
 from wardbook.llm.tokens.definition import TokenizerDefinition
 from wardbook.operators.lookup import lookup
 from wardbook.sources.scratch import new_scratch_folder
@@ -81,9 +81,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids. The digest lets a consumer check that it decodes alike.
     """
-    definition = TokenizerDefinition.load()
-    encoded = encode_texts(docs, build_lexicon(docs, definition))
-    return decode_ids(encoded, definition).select(
+    lexicon = build_lexicon(docs, TokenizerDefinition.load())
+    return encode_texts(docs, lexicon, decode=True).select(
         "doc_id",
         "lang",
         "source",
