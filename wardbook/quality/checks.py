@@ -115,22 +115,27 @@ def with_failed_rules(
 def count_violations(rows: DataFrame, rules: TableRules, parents: Tables) -> DataFrame:
     """One row per rule of a table: `rule_name`, `violations`, and whether it `is_blocking`.
 
-    Over-long text doesn't block, because files hold it whole. Keys not enforced are left out.
+    Over-long text doesn't block, because files hold it whole. Keys not enforced are left out. One
+    pass checks the values and gathers the references; each unique key then reads its own column.
     """
     tests = [(f"{column}_missing", F.isnull(column), True) for column in rules.required]
     tests += [(rule.name, _outside(rule), True) for rule in rules.ranges]
     tests += [(f"{name}_too_long", F.expr(test), False) for name, test in _too_long(rules).items()]
-    per_row = F.array(
-        *(F.struct(F.lit(name), F.count_if(test), F.lit(blocks)) for name, test, blocks in tests)
+    enforced = [key for key in rules.foreign_keys if key.enforced]
+    groups = rows.groupBy(*(key.column for key in enforced)).agg(
+        *(F.count_if(test).alias(name) for name, test, _ in tests)
     )
-    counts = [rows.agg(per_row.alias("results")).select(F.inline("results"))]
+    totals = [(name, F.zeroifnull(F.sum(name)), blocks) for name, _, blocks in tests]
+    for key in enforced:
+        comparable = fold if rows.schema[key.column].dataType == TEXT else F.col
+        known = parents[key.parent].select(comparable(key.parent_column).alias(key.name)).distinct()
+        groups = groups.join(known, comparable(key.column) == F.col(key.name), "left")
+        totals.append((key.name, F.count_if(F.isnotnull(key.column) & F.isnull(key.name)), True))
+    results = F.array(*(F.struct(*map(F.lit, total)) for total in totals))
+    counts = [groups.agg(results.alias("results")).select(F.inline("results"))]
     for column in rules.keys:
         surplus = _surplus_copies(rows, column).agg(F.zeroifnull(F.sum("surplus")))
         counts.append(surplus.selectExpr(f"'{column}_repeated'", "*", "true"))
-    for key in rules.foreign_keys:
-        if key.enforced:
-            missing = missing_keys(rows, parents[key.parent], key).groupBy().count()
-            counts.append(missing.selectExpr(f"'{key.name}'", "*", "true"))
     return reduce(DataFrame.union, counts).toDF("rule_name", "violations", "is_blocking")
 
 
