@@ -16,6 +16,7 @@ from wardbook.llm.support.workers import map_texts, prepare_workers, shared_file
 from wardbook.llm.tokens.definition import TokenizerDefinition
 from wardbook.llm.tokens.merges import MergeRules
 from wardbook.llm.tokens.transducer import MAX_WORD_BYTES, Transducer, compile_transducer
+from wardbook.operators.pinning import pin_as_table
 
 # The larger a slice of text, the smaller the share of its words that are distinct.
 _SLICE_BYTES = 2 * 2**20
@@ -64,17 +65,15 @@ def build_lexicon(
                 counts = shared.value.split(batch[0][part]).word_counts()
                 yield pa.record_batch(list(counts), ["word", "uses"])
 
-    frequent = (
+    counts = (
         docs.select(whole_text(text).alias("text"))
         .mapInArrow(count_words, "word binary, uses long")
         .where(F.length("word") <= MAX_WORD_BYTES)
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
         .where("uses > 1")
-        .orderBy(F.desc("uses"), "word")
-        .limit(max_words)
     )
-    words = frequent.select("word").toArrow()["word"].combine_chunks()
+    words = _most_used(pin_as_table(counts).rows, max_words).toArrow()["word"].combine_chunks()
     entries = dict(zip(words.to_pylist(), merges.encode(words).to_pylist()))
     entries |= {token: [token_id] for token, token_id in definition.special_ids.items()}
     path = shared_file(spark, "lexicon.arrow", compile_transducer(entries.items()))
@@ -128,6 +127,16 @@ def decode_ids(
     return rows.withColumn("decoded", F.arrow_udf(decode, "string")(lists))
 
 
+def _most_used(counts: DataFrame, limit: int) -> DataFrame:
+    """Every task would send its own top words to one task, so a histogram cuts the tail first."""
+    magnitude = F.floor(F.log2("uses"))
+    lowest = above = 0
+    for lowest, words in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        if (above := above + words) >= limit:
+            break
+    return counts.where(magnitude >= lowest).orderBy(F.desc("uses"), "word").limit(limit)
+
+
 def _supported(definition: TokenizerDefinition) -> dict:
     parsed = definition.parsed()
     if not definition.can_split or parsed["decoder"]:
