@@ -1,6 +1,7 @@
 """Building the facility dimension from what the senders report, and looking facilities up."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from wardbook.dimensions.seeds import highest_facility_id, seed_facilities
 from wardbook.functions.columns import named
 from wardbook.functions.text import fold, fold_literal, trim_to_null, without_spaces
+from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.grouping import greatest_per_key
 from wardbook.operators.lookup import lookup
 from wardbook.operators.ordering import number_rows
@@ -38,9 +40,15 @@ def upsert_facilities(
     with the fallback last. A known name keeps its id and spelling and takes that county; if stored
     facilities share the name, only the first does. New names are numbered in name order.
     """
-    stored = seed_facilities(facilities, run_time)
+
+    def seed() -> tuple[DataFrame, int]:
+        seeded = seed_facilities(facilities, run_time)
+        return seeded, highest_facility_id(seeded)
+
+    steps = {"seed": seed, "locate": partial(_locate, senders, counties)}
+    (stored, last_id), located = side_by_side(senders.sparkSession, steps).values()
     reported = greatest_per_key(
-        _locate(senders, counties),
+        located,
         "name_key",
         [(fold("county") != UNKNOWN_CODE).alias("is_located"), "county"],
         name=F.min("name"),
@@ -49,7 +57,7 @@ def upsert_facilities(
         reported.join(_first_id_per(stored, fold("facility_name"), "name_key"), "name_key", "left"),
         order=[F.isnotnull("facility_id"), "name"],
         name="new_id",
-        after=highest_facility_id(stored),
+        after=last_id,
     )
     outcome = (
         F.when(F.col("is_new"), "inserted")

@@ -21,12 +21,7 @@ from wardbook.functions.text import fold
 from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.pinning import checkpoint
 from wardbook.plans.audit import audit, require_filled
-from wardbook.plans.fact_steps import (
-    NewStays,
-    stage_new_stays,
-    stage_repairs,
-    with_age_group_column,
-)
+from wardbook.plans.fact_steps import stage_new_stays, stage_repairs, with_age_group_column
 from wardbook.quality.health import health_report, health_totals
 from wardbook.schemas import BIGINT, FACT, TEXT
 from wardbook.sources.stored import StoredTable
@@ -68,10 +63,14 @@ class Load:
             return warehouse.read(FACT).limit(0)
         fact = self._with_origin_columns(with_age_group_column(warehouse.table(FACT)))
         steps = {
-            "new": partial(self._stage_stays, fact),
-            "old": partial(stage_repairs, warehouse, fact, self.run_time),
+            "dimensions": self._senders_with_dimensions,
+            "cleaning": partial(clean_rows, self.staging, self.race_rules, self.payer_rules),
+            "repairs": partial(stage_repairs, warehouse, fact, self.run_time),
         }
-        new, (repaired, sound) = side_by_side(warehouse.spark, steps).values()
+        senders, cleaned, (repaired, sound) = side_by_side(warehouse.spark, steps).values()
+        stays = resolve_facility(cleaned, warehouse.read("facilities"), senders)
+        new = stage_new_stays(warehouse, fact, self._stamped(stays), self.run_time)
+        audit(warehouse, {FACT: new.table})
         notes = {FACT: new.notes | self._record(FACT)}
         warehouse.publish({FACT: sound + repaired + new.table}, notes)
         return new.table.read()
@@ -96,15 +95,12 @@ class Load:
         warehouse.publish(staged, notes={"facilities": self._record("facilities")})
         return facilities.read()
 
-    def _stage_stays(self, fact: StoredTable) -> NewStays:
+    def _senders_with_dimensions(self) -> DataFrame:
+        """The senders, once their dimensions are published, by this run or by a stopped one."""
         senders = self.senders()
         if self.load_id not in self.warehouse.note("facilities", "loads", []):
             self.upsert_dimensions(senders)
-        cleaned = clean_rows(self.staging, self.race_rules, self.payer_rules)
-        stays = resolve_facility(cleaned, self.warehouse.read("facilities"), senders)
-        new = stage_new_stays(self.warehouse, fact, self._stamped(stays), self.run_time)
-        audit(self.warehouse, {FACT: new.table})
-        return new
+        return senders
 
     def _with_origin_columns(self, fact: StoredTable) -> StoredTable:
         origin = [field for field in self.staging.schema if field.name in ("file_name", "line_no")]

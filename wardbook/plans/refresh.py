@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from wardbook.operators.concurrency import side_by_side
+from wardbook.plans.audit import audit
 from wardbook.plans.dashboard import export_extracts, stage_extracts
 from wardbook.plans.load import Load, publish_health_report
 from wardbook.plans.setup import create_warehouse
@@ -23,8 +24,10 @@ def full_refresh(
     warehouse = Warehouse(staging.sparkSession, warehouse_dir)
     with warehouse.all_at_once():
         create_warehouse(warehouse, run_time)
-        Load(warehouse, staging, run_time, audits_dimensions=True).run()
+        Load(warehouse, staging, run_time).run()
+        dimensions = {name: warehouse.table(name) for name in ("counties", "facilities")}
         outputs = {
+            "audit": partial(audit, warehouse, dimensions),
             "health": partial(publish_health_report, warehouse, staging),
             "extracts": partial(stage_extracts, warehouse, file_format),
         }
