@@ -13,6 +13,7 @@ from wardbook.plans.dashboard import publish_extracts
 from wardbook.plans.load import publish_health_report
 from wardbook.plans.setup import adopt_tables
 from wardbook.queries import analytics, cleaning
+from wardbook.sources.deliveries import read_numbered_lines
 from wardbook.sources.tables import read_table, read_tables
 from wardbook.sources.warehouse import Warehouse
 from wardbook.staging.cleaning import CLEANED_COLUMNS, clean_rows
@@ -86,3 +87,9 @@ def test_how_often_the_fact_is_read(spark, tmp_path, awkward_dir, monkeypatch, j
     monkeypatch.setattr(warehouse, "read", tables.get)
     job(warehouse)
     assert rows_read.value == passes * stays
+
+
+def test_the_headers_of_a_delivery_need_no_second_read(spark, tmp_path, plan_of):
+    (tmp_path / "a.csv").write_text("age_raw\n7\n")
+    lines = read_numbered_lines(spark, tmp_path)
+    assert "FileScan" in plan_of(lines) and "FileScan" not in plan_of(lines.where("line_no = 1"))

@@ -27,17 +27,18 @@ def load_delivered_files(warehouse: Warehouse, lines: DataFrame, run_time: datet
         lines = lookup(lines, warehouse.read(FILES_TABLE).select("file_name"), "file_name", "anti")
         if lines.isEmpty():
             return
-    files = lines.select("file_name").distinct().withColumn("loaded_at", F.lit(run_time))
     with warehouse.all_at_once():
-        ingest_lines(warehouse, lines, run_time)
+        names = ingest_lines(warehouse, lines, run_time).select("file_name")
+        files = names.union(lines.where("line_no = 1").select("file_name")).distinct()
         staging = warehouse.read(STAGING_TABLE)
         batch_no = warehouse.note(STAGING_TABLE, "batch_no")
         appended = Load(warehouse, staging, run_time, str(batch_no)).run().count()
         if appended != (readable := staging.count()):
             raise ConstraintViolation(f"{readable} readable lines gave {appended} stays")
         publish_health_report(warehouse, staging)
+        loaded_at = F.lit(run_time).alias("loaded_at")
         added = {
-            FILES_TABLE: warehouse.stage(FILES_TABLE, files),
+            FILES_TABLE: warehouse.stage(FILES_TABLE, files.select("*", loaded_at)),
             REJECTS_TABLE: warehouse.table(QUARANTINE_TABLE),
         }
         warehouse.publish({name: warehouse.extended(name, table) for name, table in added.items()})
