@@ -26,8 +26,9 @@ def conversation_digests(
     """One row per `conv_id` of `format_conversations`, from its text and loss mask alone.
 
     `turns_sha256` covers role, line break, text, line break for each of the `n_turns`, and
-    `loss_sha256` the `loss_chars` code points of trained text. A digest must see its input in
-    order, so a conversation's parts stream through one task, which holds one batch at a time.
+    `loss_sha256` the `loss_chars` code points of trained text. Parts are parsed where they lie.
+    Only the hashing, which must see them in order, streams a conversation through one task, and
+    that holds one batch at a time.
     """
     prepare_workers(formatted.sparkSession)
     schema = StructType([formatted.schema["conv_id"], *StructType.fromDDL(_DIGESTS)]).toNullable()
@@ -39,15 +40,16 @@ def conversation_digests(
         while batch := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    parts = ordered.withColumn("turns", template.parse("text")).select(
+    parts = formatted.withColumn("turns", template.parse("text")).select(
         "conv_id",
+        "part",
         F.size("turns").alias("n_turns"),
         F.expr(r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '') AS lines"),
         trained_text("text", "loss_spans").alias("trained"),
         F.length("text").alias("size"),
     )
-    return parts.mapInArrow(digest, schema)
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return ordered.drop("part").mapInArrow(digest, schema)
 
 
 def _digests(conv_id: object, parts: Iterable[dict]) -> dict:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.columns import ColumnOrName, as_column, named
 
+TURNS_PER_PART = 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -55,7 +57,7 @@ def format_conversations(
     records: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_part: int = 1024,
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """Format rows of `conv_id`, `position` and `turns` as `conv_id`, `part`, `text`, `loss_spans`.
 
