@@ -34,14 +34,14 @@ def candidate_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Candidates are compared by their sketches where they are found, and a set gets about one link
     per tree, however many candidates it has. The trees are sorted across tasks by range, which
     divides even a crowd with one label evenly. The few rows at the ends of each task are scanned
-    once more together, so that no candidate is lost where two tasks meet.
+    once more, tree by tree, so that no candidate is lost where two tasks meet.
     """
     prepare_workers(sets.sparkSession)
     scan = partial(_scan, similarity)
     entries = sets.select(F.posexplode("labels").alias("tree", "label"), "node", "sketch")
     inside = pin_as_table(entries.orderBy(*_ORDER).mapInArrow(scan, _SCANNED)).rows
     ends = inside.where("neighbour IS NULL").drop("neighbour")
-    between = ends.repartition(1).sortWithinPartitions(*_ORDER).mapInArrow(scan, _SCANNED)
+    between = ends.repartition("tree").sortWithinPartitions(*_ORDER).mapInArrow(scan, _SCANNED)
     return inside.union(between).where("neighbour IS NOT NULL").select("node", "neighbour")
 
 
