@@ -116,19 +116,19 @@ def score_toxicity(
     """
     evidence = F.struct(model.evidence(docs.sparkSession, text).alias("evidence"))
     lowest = model.grades[0]
-    expected, median, toxic = F.lit(float(lowest)), F.lit(lowest), F.lit(float(lowest > 0))
+    expected, severity, toxic = F.lit(float(lowest)), F.lit(lowest), F.lit(float(lowest > 0))
     for (below, grade), threshold in zip(pairwise(model.grades), model.thresholds):
         reached = 1 / (1 + F.exp(threshold - F.col("evidence")))
         expected += (grade - below) * reached
-        median = F.when(reached >= min_probability, grade).otherwise(median)
+        severity = F.when(reached >= min_probability, grade).otherwise(severity)
         if below <= 0 < grade:
             toxic = reached
     return with_fields(docs, evidence).withColumns(
         {
             "toxic_probability": toxic,
             "expected_severity": expected,
-            "severity": median,
-            "toxic": median > 0,
+            "severity": severity,
+            "toxic": severity > 0,
         }
     )
 
