@@ -75,6 +75,15 @@ def test_documents_and_ranges_are_read_back_in_order_of_ids(spark, tmp_path, wit
     assert rows_of(read_token_ranges(spark, folder, ranges)) == expected
 
 
+def test_ranges_far_beyond_the_stream_are_cut_to_it(spark, tmp_path):
+    write_token_shards(documents(spark, ["a b c"]), tmp_path, TokenizerDefinition.load(), end_id=2)
+    (stream,) = ended_ids(["a b c"])
+    expected = [(-(2**62), 2**62 + 2, stream[:2]), (0, 2**62, stream), (1, 2**63 - 1, stream[1:])]
+    unanswered = [(2**63 - 1, 2**63 - 1), (-(2**63), -1), (-9, 9), (0, None)]
+    ranges = frame(spark, "start long, length long", [row[:2] for row in expected] + unanswered)
+    assert rows_of(read_token_ranges(spark, tmp_path, ranges)) == expected
+
+
 def test_leftovers_are_ignored_and_damage_is_noticed(spark, tmp_path):
     docs, definition = documents(spark, ["some words"]), TokenizerDefinition.load()
     write_token_shards(docs, tmp_path, definition, end_id=2)

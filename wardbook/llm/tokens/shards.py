@@ -158,18 +158,22 @@ def read_token_ranges(spark: SparkSession, folder: str, wanted: DataFrame) -> Da
                 keys = batch.select(["start", "length", "low"]).slice(row, 1)
                 yield keys.append_column("ids", list_array(np.array([0, len(ids)]), ids))
 
-    def in_cells(rows: DataFrame, first: str, count: str) -> DataFrame:
-        cells = f"{first} DIV {_TOKENS_PER_CELL}, ({first} + {count} - 1) DIV {_TOKENS_PER_CELL}"
-        return rows.where(f"{count} > 0").selectExpr("*", f"explode(sequence({cells})) AS cell")
+    def in_cells(rows: DataFrame, first: str, stop: str) -> DataFrame:
+        cells = f"sequence({first} DIV {_TOKENS_PER_CELL}, ({stop} - 1) DIV {_TOKENS_PER_CELL})"
+        return rows.where(f"{first} < {stop}").selectExpr("*", f"explode({cells}) AS cell")
 
-    # Ranges meet shards in the cells of a grid; a pair counts in the cell where its overlap begins.
     shards = read_shard_index(spark, folder).withColumnRenamed("start", "base")
+    stream_end = F.lit(shards.agg(F.sum("n_tokens")).first()[0] or 0)
     distinct = wanted.selectExpr("bigint(start) AS start", "bigint(length) AS length").distinct()
+    stop = F.least(F.try_add("start", "length"), stream_end)
+    cut = distinct.where("start IS NOT NULL AND length > 0").withColumn("stop", stop)
+
+    # Ranges meet shards in the cells of a grid; a pair counts in the cell where its overlap begins.
     pieces = (
-        in_cells(distinct, "start", "length")
-        .join(in_cells(shards, "base", "n_tokens"), "cell")
+        in_cells(cut, "greatest(start, 0)", "stop")
+        .join(in_cells(shards, "base", "base + n_tokens"), "cell")
         .withColumn("low", F.expr("greatest(start, base)"))
-        .withColumn("high", F.expr("least(start + length, base + n_tokens)"))
+        .withColumn("high", F.expr("least(stop, base + n_tokens)"))
         .where(f"low < high AND low DIV {_TOKENS_PER_CELL} = cell")
         .repartitionByRange(shuffle_partitions(spark), "low", "high")
         .sortWithinPartitions("low")
