@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_same_table
-from tests.llm.made_up import ODD_TEXTS, documents, prose, stated_result, with_columns_named
+from tests.llm.made_up import ODD_TEXTS, documents, frame, prose, stated_result, with_columns_named
 from tests.made_up import rows_of
 from wardbook.llm.dedup import confirmation
 from wardbook.llm.dedup.forest import REGION_SIZE, candidate_pairs
@@ -82,6 +82,75 @@ def test_pages_that_share_only_a_template_need_no_comparison_across_blocks(spark
     assert rows_of(groups) == brute_force(texts, 5) and compared == [2]
 
 
+@pytest.fixture
+def probes_across_blocks(monkeypatch):
+    """The texts that are compared with all blocks of their neighbourhood."""
+    probes, compare = set(), confirmation._compare
+
+    def recording(members, block, similarity):
+        if "row" in block:
+            probes.update(row.text for row in members.where("is_probe").select("text").collect())
+        return compare(members, block, similarity)
+
+    monkeypatch.setattr(confirmation, "_compare", recording)
+    return probes
+
+
+def components_of(spark, rows, block_bytes):
+    members = frame(spark, "neighbourhood long, node long, n_shingles long, text string", rows)
+    found = confirmation.confirmed_components(members, Similarity(1), block_bytes)
+    components = dict(rows_of(found.rows, "id component"))
+    return [components.get(n, n) for n in range(len(rows))]
+
+
+def confirmed_groups(spark, texts, block_bytes):
+    """The first position in each text's group, when all texts are one neighbourhood."""
+    rows = [(0, n, len(set(text.split())), text) for n, text in enumerate(texts)]
+    return components_of(spark, rows, block_bytes)
+
+
+def stretch(first, own):
+    """A hundred numbered words from `first` on, and one more."""
+    return " ".join([*(f"w{number}" for number in range(first, first + 100)), own])
+
+
+def test_two_crowds_just_below_the_threshold_are_not_compared(spark, probes_across_blocks):
+    crowds = [stretch(first, f"own{first}x{n}") for first in (100, 112) for n in range(150)]
+    # These hold each crowd's shingles too, yet are like nothing but each other.
+    strays = [stretch(first, f"stray{n}") for n, first in enumerate((88, 88, 124, 124))]
+    groups = confirmed_groups(spark, crowds + strays, block_bytes=15_000)
+    assert groups == [0] * 150 + [150] * 150 + [300, 300, 302, 302]
+    assert probes_across_blocks and probes_across_blocks <= set(strays)
+
+
+def test_a_single_link_between_two_crowds_is_found(spark, probes_across_blocks, without_broadcast):
+    crowds = [stretch(first, f"own{first}x{n}") for first in (100, 124) for n in range(150)]
+    ends = [stretch(108, "left"), stretch(116, "right")]
+    assert confirmed_groups(spark, crowds + ends, block_bytes=4_000) == [0] * 302
+    assert len(probes_across_blocks) == 1 and probes_across_blocks < set(ends)
+
+
+def test_a_text_like_only_one_member_joins_the_crowd(spark, probes_across_blocks):
+    crowd = [*(stretch(100, f"own{n}") for n in range(150)), stretch(108, "edge")]
+    outsider = stretch(116, "outsider")
+    assert confirmed_groups(spark, [*crowd, outsider], block_bytes=2_000) == [0] * 152
+    assert probes_across_blocks == {outsider}
+
+
+def test_random_neighbourhoods_of_crowds_and_strays_match_brute_force(spark):
+    rng, rows, expected = random.Random(0), [], []
+    for neighbourhood in range(60):
+        centres = [rng.randrange(100, 160) for _ in range(rng.randint(0, 4))]
+        firsts = [at + rng.randrange(2) for at in centres for _ in range(rng.randint(2, 30))]
+        firsts += [rng.randrange(90, 190) for _ in range(rng.randint(1, 12))]
+        texts = [stretch(first, f"own{n}") for n, first in enumerate(firsts)]
+        offset = len(rows)
+        for n, size, group, _ in brute_force(texts, 1):
+            rows.append((neighbourhood, offset + n, size, texts[n]))
+            expected.append(offset + group)
+    assert components_of(spark, rows, block_bytes=2_000) == expected
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, without_broadcast, failing_executors):
     rng = random.Random(0)
     a, b, c = (prose(rng, 100) for _ in range(3))

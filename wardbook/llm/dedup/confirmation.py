@@ -29,7 +29,7 @@ def confirmed_components(members: DataFrame, similarity: Similarity, block_bytes
 
     A node without a row is linked with nothing. A neighbourhood above `block_bytes` is dealt into
     blocks that all get the same few anchors. Near copies of one text are thereby joined in time
-    linear in their number, and only the members left outside need comparing with all blocks.
+    linear in their number, and only members that could link two groups are compared across blocks.
     """
     weight = F.greatest(F.octet_length("text") / block_bytes, F.lit(1 / _MAX_TEXTS_PER_BLOCK))
     weight = F.least(weight, F.lit(1 / _MIN_TEXTS_PER_BLOCK))
@@ -51,52 +51,78 @@ def confirmed_components(members: DataFrame, similarity: Similarity, block_bytes
     if not large.count:
         return within_blocks.renamed(id="node", component="root")
 
-    roots = within_blocks.rows.groupBy("node").agg(F.min("root").alias("root"))
-    linkable = _linkable(members.where("blocks > 1"), similarity).join(roots, "node")
-    links = within_blocks.rows.union(_across_blocks(pin_as_table(linkable).rows, similarity))
-    return connected_components(links.where("node <> root"))
+    groups = connected_components(within_blocks.rows)
+    roots = groups.renamed(node="id", root="component")
+    crowded = lookup(members.where("blocks > 1"), roots, "node", "inner")
+    linkable = pin_as_table(_linkable(crowded, similarity))
+    if not linkable.count:
+        return groups
+    links = groups.rows.union(_across_blocks(linkable.rows, similarity))
+    return connected_components(links.where("id <> component"))
 
 
 def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Without the members that have too many shingles of their own to be like any other.
+    """The members that share enough shingles with other groups to be like a text in one of them.
 
     This rules out, in linear time, the many pages that share a template but not their content.
+    Each member that `is_probe` has yet to be compared with the rest. In a crowd, a group that fills
+    more than a block, those are only the ones that could be like a text in another crowd: a link
+    to a smaller group is found from its other end.
     """
 
     def shingle_lists(texts: pa.Array) -> pa.Array:
         offsets, shingles = similarity.shingle_sets(texts)
         return list_array(offsets, shingles.view(np.int64))
 
+    def could_link(most_shared: Column) -> Column:
+        lacking = F.greatest(F.col("fewest_shingles") - most_shared, F.lit(0))
+        return 100 * most_shared >= similarity.min_percent * (F.col("n_shingles") + lacking)
+
+    weights = members.groupBy("root").agg(F.sum("weight").alias("weight"))
+    crowds = weights.where("weight > 1").selectExpr("root", "root AS crowd")
+    members = lookup(members, crowds, "root")
+
+    key = ["neighbourhood", "shingle"]
     shingles = map_texts(members.sparkSession, shingle_lists, "text", "array<long>")
-    own_counts = (
-        members.select("neighbourhood", "node", F.explode(shingles).alias("shingle"))
-        .groupBy("neighbourhood", "shingle")
-        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
-        .where("holders = 1")
+    held = members.withColumn("shingle", F.explode(shingles)).select(*key, "root", "crowd", "node")
+    holders = held.groupBy(*key).agg(
+        F.expr("min(root) < max(root) AS in_several_groups"),
+        F.expr("min(crowd) < max(crowd) AS in_several_crowds"),
+    )
+    shared = (
+        lookup(held, holders.where("in_several_groups"), key, "inner")
         .groupBy("node")
-        .agg(F.count("*").alias("own"))
+        .agg(*named(with_groups=F.count("*"), with_crowds=F.count_if("in_several_crowds")))
     )
-    most_shared = F.expr("n_shingles - coalesce(own, 0)")
-    least_union = F.col("n_shingles") + F.greatest(F.col("fewest_shingles") - most_shared, F.lit(0))
-    could_link = 100 * most_shared >= similarity.min_percent * least_union
-    counted = members.join(own_counts, "node", "left")
-    return counted.where(could_link).select("neighbourhood", "node", "text", "weight")
+    in_crowd = F.isnotnull("crowd")
+    roles = named(in_crowd=in_crowd, is_probe=~in_crowd | could_link(F.col("with_crowds")))
+    linkable = members.join(shared, "node").where(could_link(F.col("with_groups")))
+    return linkable.select("neighbourhood", "root", "node", "text", "weight", *roles)
 
 
 def _across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the members outside a neighbourhood's largest group with all, in a grid of blocks."""
-    groups = members.groupBy("neighbourhood", "root").agg(F.sum("weight").alias("weight"))
+    """Compare a neighbourhood's probes with all its members, in a grid of blocks.
+
+    One group, the core, sends none, since the others' probes meet it anyway. If there is a crowd,
+    the core must be one: a crowd relies on smaller groups to find their links with it.
+    """
+    probing = F.when(F.col("is_probe"), F.col("weight")).otherwise(0.0)
+    groups = members.groupBy("neighbourhood", "root", "in_crowd").agg(
+        *named(weight=F.sum("weight"), probing=F.sum(probing))
+    )
+    core = F.max(F.struct("in_crowd", "probing", "root"))
     grids = groups.groupBy("neighbourhood").agg(
-        F.max_by("root", "weight").alias("core"),
-        F.ceil(F.sum("weight") - F.max("weight")).alias("rows"),
+        core["root"].alias("core"),
+        F.ceil(F.sum("probing") - core["probing"]).alias("rows"),
         F.ceil(F.sum("weight")).alias("columns"),
     )
     placed = lookup(members, grids.where("rows > 0"), "neighbourhood", "inner")
     along_row = named(row=_one_of("rows"), column=F.explode(_all_of("columns")))
     along_column = named(row=F.explode(_all_of("rows")), column=_one_of("columns"))
-    probes = placed.where("root <> core").select("*", *along_row, F.lit(True).alias("is_probe"))
-    grid = probes.union(placed.select("*", *along_column, F.lit(False)))
-    return _compare(grid.withColumn("is_anchor", F.lit(False)), ["row", "column"], similarity)
+    probes = placed.where("is_probe AND root <> core").select("*", *along_row)
+    targets = placed.withColumn("is_probe", F.lit(False)).select("*", *along_column)
+    grid = probes.union(targets).withColumn("is_anchor", F.lit(False))
+    return _compare(grid, ["row", "column"], similarity)
 
 
 def _one_of(count: str) -> Column:
