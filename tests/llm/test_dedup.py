@@ -4,16 +4,18 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_table
 from tests.llm.made_up import ODD_TEXTS, documents, frame, prose, stated_result, with_columns_named
 from tests.made_up import rows_of
-from wardbook.llm.dedup import confirmation
-from wardbook.llm.dedup.forest import REGION_SIZE, candidate_pairs
+from wardbook.llm.dedup import confirmation, prefixes
+from wardbook.llm.dedup.forest import REGION_SIZE, candidate_pairs, search_forest
 from wardbook.llm.dedup.groups import drop_near_duplicates, near_duplicate_groups
 from wardbook.llm.dedup.minhash import Similarity
 from wardbook.llm.queries import near_duplicates
+from wardbook.llm.support.arrays import lowest_connected
 from wardbook.llm.tables import read_corpus_table
 
 
@@ -52,6 +54,16 @@ def test_all_of_a_region_are_candidates_and_a_crowd_only_its_neighbours():
     assert found == expected
 
 
+def test_crowded_sets_are_reported_across_tasks_and_batches(spark, settings, without_broadcast):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    rng, sizes = random.Random(0), [REGION_SIZE, REGION_SIZE + 1, 5] * 5 + [100]
+    starts = [start for start, size in enumerate(sizes) for _ in range(size)]
+    rows = [(n, [at << 40 | rng.getrandbits(40)], rng.randbytes(64)) for n, at in enumerate(starts)]
+    sets = frame(spark, "node long, labels array<long>, sketch binary", rows)
+    _, crowded = search_forest(sets, Similarity())
+    assert rows_of(crowded) == [(n,) for n, at in enumerate(starts) if sizes[at] > REGION_SIZE]
+
+
 def test_crowds_chains_and_pairs_at_the_threshold(spark):
     rng = random.Random(0)
     base, chain = prose(rng, 120), [prose(rng, 100)]
@@ -82,6 +94,28 @@ def test_pages_that_share_only_a_template_need_no_comparison_across_blocks(spark
     assert rows_of(groups) == brute_force(texts, 5) and compared == [2]
 
 
+def twin_parted_in_every_tree(template, own, edits):
+    """The page's own words after edits that take, for each tree, the first word in its label."""
+    lacking = [[other for other in own if other != word] for word in [None, *own]]
+    signatures = Similarity(1).signatures(pa.array([" ".join(template + left) for left in lacking]))
+    labels = np.array(signatures.field("labels").to_pylist())
+    telling = {own[at] for at in (labels[1:] ^ labels[0]).view(np.uint64).argmax(axis=0)}
+    words = sorted(own, key=lambda word: word not in telling)
+    return [f"{word}edited" for word in words[:edits]] + words[edits:]
+
+
+def test_pairs_that_every_tree_parts_in_a_template_crowd_are_linked(spark):
+    # Made-up pages, 70% template. 22 edits leave a twin 0.802 alike, and 23 leave it 0.794.
+    template = [f"t{word}" for word in range(140)]
+    pages = [[f"p{page}w{word}" for word in range(60)] for page in range(1_000)]
+    pages += [twin_parted_in_every_tree(template, pages[n], 17 + n % 7) for n in range(42)]
+    texts = [" ".join(template + own) for own in pages]
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(1))
+    expected = brute_force(texts, 1)
+    assert sum(not kept for *_, kept in expected) == 36
+    assert rows_of(groups) == expected
+
+
 @pytest.fixture
 def probes_across_blocks(monkeypatch):
     """The texts that are compared with all blocks of their neighbourhood."""
@@ -151,6 +185,21 @@ def test_random_neighbourhoods_of_crowds_and_strays_match_brute_force(spark):
     assert components_of(spark, rows, block_bytes=2_000) == expected
 
 
+def test_prefixes_connect_the_neighbourhoods_of_alike_sets(spark, monkeypatch, without_broadcast):
+    monkeypatch.setattr(prefixes, "_SETS_PER_BLOCK", 3)
+    rng, words = random.Random(0), [f"w{number}" for number in range(5_000)]
+    texts = [" ".join(rng.sample(words[:16], rng.randint(1, 11))) for _ in range(500)]
+    texts += [" ".join(words), " ".join(words[:4_000])]
+    homes = [0 if n < 60 else n for n in range(len(texts))]
+    expected = brute_force(texts, 1)
+    rows = [(homes[n], n, size, texts[n]) for n, size, _, _ in expected]
+    members = frame(spark, "neighbourhood long, node long, n_shingles long, text string", rows)
+    links = np.array(rows_of(prefixes.prefix_links(members, Similarity(1))))
+    roots = lowest_connected(len(texts), *links.T)[homes]
+    assert all(roots[n] == roots[group] for n, _, group, _ in expected)
+    assert len(set(roots)) > len(texts) // 2
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark, without_broadcast, failing_executors):
     rng = random.Random(0)
     a, b, c = (prose(rng, 100) for _ in range(3))

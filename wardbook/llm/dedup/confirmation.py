@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.columns import named
 from wardbook.llm.dedup.minhash import Similarity
-from wardbook.llm.support.arrays import list_array, lowest_connected
+from wardbook.llm.support.arrays import lowest_connected
 from wardbook.llm.support.columns import shuffle_partitions
 from wardbook.llm.support.workers import map_texts
 from wardbook.operators.graphs import connected_components
@@ -44,7 +44,7 @@ def confirmed_components(members: DataFrame, similarity: Similarity, block_bytes
     members = lookup(members, large, "neighbourhood")
 
     is_anchor = F.expr(f"node = shortest OR pmod(xxhash64(node, 1), members) < {_RANDOM_ANCHORS}")
-    blocks = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
+    blocks = F.when(is_anchor, all_of("blocks")).otherwise(F.array(one_of("blocks")))
     dealt = members.select("*", F.explode(blocks).alias("block"))
     dealt = dealt.withColumns({"is_anchor": is_anchor, "is_probe": F.lit(True)})
     within_blocks = pin_as_table(_compare(dealt, ["block"], similarity))
@@ -70,10 +70,6 @@ def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
     to a smaller group is found from its other end.
     """
 
-    def shingle_lists(texts: pa.Array) -> pa.Array:
-        offsets, shingles = similarity.shingle_sets(texts)
-        return list_array(offsets, shingles.view(np.int64))
-
     def could_link(most_shared: Column) -> Column:
         lacking = F.greatest(F.col("fewest_shingles") - most_shared, F.lit(0))
         return 100 * most_shared >= similarity.min_percent * (F.col("n_shingles") + lacking)
@@ -83,7 +79,7 @@ def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
     members = lookup(members, crowds, "root")
 
     key = ["neighbourhood", "shingle"]
-    shingles = map_texts(members.sparkSession, shingle_lists, "text", "array<long>")
+    shingles = map_texts(members.sparkSession, similarity.shingle_lists, "text", "array<long>")
     held = members.withColumn("shingle", F.explode(shingles)).select(*key, "root", "crowd", "node")
     holders = held.groupBy(*key).agg(
         F.expr("min(root) < max(root) AS in_several_groups"),
@@ -117,19 +113,19 @@ def _across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.ceil(F.sum("weight")).alias("columns"),
     )
     placed = lookup(members, grids.where("rows > 0"), "neighbourhood", "inner")
-    along_row = named(row=_one_of("rows"), column=F.explode(_all_of("columns")))
-    along_column = named(row=F.explode(_all_of("rows")), column=_one_of("columns"))
+    along_row = named(row=one_of("rows"), column=F.explode(all_of("columns")))
+    along_column = named(row=F.explode(all_of("rows")), column=one_of("columns"))
     probes = placed.where("is_probe AND root <> core").select("*", *along_row)
     targets = placed.withColumn("is_probe", F.lit(False)).select("*", *along_column)
     grid = probes.union(targets).withColumn("is_anchor", F.lit(False))
     return _compare(grid, ["row", "column"], similarity)
 
 
-def _one_of(count: str) -> Column:
+def one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(count))
 
 
-def _all_of(count: str) -> Column:
+def all_of(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 

@@ -4,6 +4,9 @@ Sorting a tree's labels puts sets with a long common prefix next to each other.
 sets under one prefix, and its depth adapts to how crowded the tree is there: the prefix is the
 shortest that at most `REGION_SIZE` sets share. Candidates are the sets of one region, and across
 the edges of regions each set's nearest neighbours, which have the longest common prefix with it.
+
+The deeper a region, the likelier it is that an alike set lies outside it. A set whose region is too
+deep to rely on, in any one tree, is reported as crowded, so that it can be searched exactly.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.llm.dedup.minhash import LABEL_DIGITS, Similarity
+from wardbook.llm.dedup.minhash import LABEL_DIGITS, TREES, Similarity
 from wardbook.llm.support.arrays import byte_parts, lowest_connected
 from wardbook.llm.support.workers import prepare_workers
 from wardbook.operators.pinning import pin_as_table
@@ -23,13 +26,15 @@ from wardbook.operators.pinning import pin_as_table
 REGION_SIZE = 32
 
 _NEAREST_NEIGHBOURS = 2
+# The trees may part a pair at the very threshold about as rarely as its sketches mislead.
+_MISS_CHANCE = 2e-5
 _ORDER = ("tree", "label", "node")
 _SCANNED = "tree int, label long, node long, sketch binary, neighbour long"
 _DIGIT_VALUES = np.array([256**digit for digit in range(LABEL_DIGITS)], np.uint64)
 
 
-def candidate_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """For rows of `node`, `labels` and `sketch`: links that connect all plausible candidates.
+def search_forest(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """For rows of `node`, `labels` and `sketch`: links of plausible candidates, and crowded nodes.
 
     Candidates are compared by their sketches where they are found, and a set gets about one link
     per tree, however many candidates it has. The trees are sorted across tasks by range, which
@@ -42,7 +47,15 @@ def candidate_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     inside = pin_as_table(entries.orderBy(*_ORDER).mapInArrow(scan, _SCANNED)).rows
     ends = inside.where("neighbour IS NULL").drop("neighbour")
     between = ends.repartition("tree").sortWithinPartitions(*_ORDER).mapInArrow(scan, _SCANNED)
-    return inside.union(between).where("neighbour IS NOT NULL").select("node", "neighbour")
+    found = inside.union(pin_as_table(between).rows).select("node", "neighbour")
+    crowded = found.where("node = neighbour").select("node").distinct()
+    return found.where("node <> neighbour"), crowded
+
+
+def reliable_depth(similarity: Similarity) -> int:
+    """The length of a prefix that two alike sets are all but sure to share in some tree."""
+    shares_prefix = (similarity.min_percent / 100) ** np.arange(1, LABEL_DIGITS + 1)
+    return int(np.sum((1 - shares_prefix) ** TREES <= _MISS_CHANCE))
 
 
 def _scan(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,6 +76,7 @@ def _scan(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _links(entries: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The ends of the links among sorted entries. A crowded node also gets a link to itself."""
     trees, labels, nodes = (entries[name].to_numpy() for name in _ORDER)
     sketches = byte_parts(entries["sketch"])[1].view(np.uint64).reshape(len(entries), -1)
     left, right = candidate_pairs(trees, labels)
@@ -71,26 +85,30 @@ def _links(entries: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray,
     smallest = nodes.copy()
     np.minimum.at(smallest, roots, nodes)
     is_linked = smallest[roots] != nodes
-    return nodes[is_linked], smallest[roots[is_linked]]
+    crowded = nodes[_region_depths(trees, labels) > reliable_depth(similarity)]
+    return np.append(nodes[is_linked], crowded), np.append(smallest[roots[is_linked]], crowded)
 
 
 def candidate_pairs(trees: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the candidates among entries sorted by tree and label."""
-
-    def common_prefix(distance: int) -> np.ndarray:
-        """The digits that each entry shares with a later one; -1 if their trees differ."""
-        unlike = (labels[distance:] ^ labels[:-distance]).view(np.uint64)
-        digits = LABEL_DIGITS - np.searchsorted(_DIGIT_VALUES, unlike, "right")
-        return np.where(trees[distance:] == trees[:-distance], digits, -1)
-
-    # A prefix is crowded where it spans more than a region's worth of entries.
-    crowded = np.full(len(labels) + REGION_SIZE, -1)
-    crowded[REGION_SIZE : len(labels)] = common_prefix(REGION_SIZE)
-    depths = sliding_window_view(crowded, REGION_SIZE + 1).max(axis=1) + 1
-
+    depths = _region_depths(trees, labels)
     left, right = [], []
     for distance in range(1, REGION_SIZE):
         needed = depths[distance:] if distance > _NEAREST_NEIGHBOURS else 0
-        left.append(np.flatnonzero(common_prefix(distance) >= needed))
+        left.append(np.flatnonzero(_common_prefix(trees, labels, distance) >= needed))
         right.append(left[-1] + distance)
     return np.concatenate(left), np.concatenate(right)
+
+
+def _region_depths(trees: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    # A prefix is crowded where it spans more than a region's worth of entries.
+    crowded = np.full(len(labels) + REGION_SIZE, -1)
+    crowded[REGION_SIZE : len(labels)] = _common_prefix(trees, labels, REGION_SIZE)
+    return sliding_window_view(crowded, REGION_SIZE + 1).max(axis=1) + 1
+
+
+def _common_prefix(trees: np.ndarray, labels: np.ndarray, distance: int) -> np.ndarray:
+    """The digits that each entry shares with a later one; -1 if their trees differ."""
+    unlike = (labels[distance:] ^ labels[:-distance]).view(np.uint64)
+    digits = LABEL_DIGITS - np.searchsorted(_DIGIT_VALUES, unlike, "right")
+    return np.where(trees[distance:] == trees[:-distance], digits, -1)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.columns import ColumnOrName
 from wardbook.llm.dedup.confirmation import confirmed_components
-from wardbook.llm.dedup.forest import candidate_links
+from wardbook.llm.dedup.forest import search_forest
 from wardbook.llm.dedup.minhash import SIGNATURE_TYPE, Similarity
+from wardbook.llm.dedup.prefixes import prefix_links
 from wardbook.llm.support.columns import whole_text, with_fields
 from wardbook.llm.support.workers import map_texts
 from wardbook.operators.graphs import connected_components
 from wardbook.operators.lookup import lookup
-from wardbook.operators.pinning import pin, pin_as_table
+from wardbook.operators.pinning import Pinned, pin, pin_as_table
 
 _ROW_KEY = ["doc_id", "text_hash"]
 
@@ -24,7 +25,8 @@ def near_duplicate_groups(
     `component_id` is the smallest id that links between alike texts lead to, and `kept` says that
     it is the row's own. Equal sets are merged first. The forest then proposes neighbourhoods, and
     only their texts are shuffled, to confirm links on the full sets in blocks of `block_bytes`.
-    So no link is false, and one is missed only if all trees fail to connect its ends.
+    So no link is false. Sets that crowd the forest are also searched exactly, so no link between
+    them is missed; any other is missed with a chance of a few in 100,000 at the very threshold.
 
     A text that is null or has no words is linked with nothing. Rows that repeat or share an id are
     each a document. A null id is a `component_id` only where the group has no other.
@@ -79,15 +81,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
         .select("set_key", "copies", "first.*", F.monotonically_increasing_id().alias("node"))
     ).rows.select("*", "leader.doc_id", "leader.text_hash")
 
-    neighbourhoods = connected_components(candidate_links(sets, similarity))
-    members = lookup(
-        sets.select(*_ROW_KEY, "node", "n_shingles"),
-        neighbourhoods.renamed(node="id", neighbourhood="component"),
-        "node",
-        "inner",
-    )
-    members = lookup(texts, members, _ROW_KEY, "inner", match_nulls=True).dropDuplicates(["node"])
-    members = members.withColumn("text", whole_text("text")).drop(*_ROW_KEY)
+    members = _members(texts, sets, _neighbourhoods(texts, sets, similarity))
     components = confirmed_components(members, similarity, block_bytes)
 
     placed = lookup(sets, components.renamed(node="id", component="component"), "node")
@@ -97,3 +91,27 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
     leaders = leaders.selectExpr("set_key", "coalesce(first, leader) AS leader")
     led = lookup(signed.select(*_ROW_KEY, "n_shingles", "set_key"), leaders, "set_key")
     return led.select(*_ROW_KEY, "n_shingles", F.coalesce("leader", itself).alias("leader"))
+
+
+def _neighbourhoods(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Pinned:
+    """Each `node` that has a candidate, in the forest or by its prefix, and its `neighbourhood`."""
+
+    def connected(links: DataFrame) -> Pinned:
+        return connected_components(links).renamed(node="id", neighbourhood="component")
+
+    links, crowded = search_forest(sets, similarity)
+    proposed = connected(links)
+    placed = lookup(crowded, proposed, "node")
+    placed = pin_as_table(placed.withColumn("neighbourhood", F.coalesce("neighbourhood", "node")))
+    if not placed.count:
+        return proposed
+    members = pin_as_table(_members(texts, sets, placed)).rows
+    bridges = pin_as_table(prefix_links(members, similarity))
+    return connected(proposed.rows.union(bridges.rows)) if bridges.count else proposed
+
+
+def _members(texts: DataFrame, sets: DataFrame, neighbourhoods: Pinned) -> DataFrame:
+    """The rows of `node` and `neighbourhood`, with the set's `n_shingles` and one `text` of it."""
+    members = lookup(sets.select(*_ROW_KEY, "node", "n_shingles"), neighbourhoods, "node", "inner")
+    members = lookup(texts, members, _ROW_KEY, "inner", match_nulls=True).dropDuplicates(["node"])
+    return members.withColumn("text", whole_text("text")).drop(*_ROW_KEY)

@@ -32,6 +32,7 @@ _LOW_BIT_OF_NIBBLES = np.uint64(0x1111111111111111)
 # A pair at the very threshold is this many standard deviations from being taken for unlike.
 _SKETCH_MARGIN = 4.5
 _CELLS_PER_PRODUCT = 2**22
+_PARITY_BITS = 1024
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,20 @@ class Similarity:
         is_first[offsets[:-1][counts > 0]] = True
         return offsets_of(is_first)[offsets], shingles[is_first]
 
+    def shingle_lists(self, texts: pa.Array) -> pa.ListArray:
+        offsets, shingles = self.shingle_sets(texts)
+        return list_array(offsets, shingles.view(np.int64))
+
+    def parities(self, texts: pa.Array) -> pa.BinaryArray:
+        """Per text, bits of which each shingle flips one.
+
+        Two sets differ in at least as many shingles as their parities differ in bits.
+        """
+        offsets, shingles = self.shingle_sets(texts)
+        bits = np.zeros((len(texts), _PARITY_BITS), np.uint8)
+        np.bitwise_xor.at(bits, (owners(offsets), shingles % _PARITY_BITS), 1)
+        return binary_array(np.arange(len(texts) + 1) * (_PARITY_BITS // 8), np.packbits(bits))
+
     def signatures(self, texts: pa.Array) -> pa.StructArray:
         """Per text: its set's size and 128-bit digest, a label for each tree, and a sketch.
 
