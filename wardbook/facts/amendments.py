@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardbook.facts.repair import update_values
 from wardbook.operators.lookup import lookup
 from wardbook.operators.pinning import Pinned
+from wardbook.operators.sifting import sparse_lookup
 from wardbook.schemas import STAY_VALUE_COLUMNS
 
 CORRECTED_COLUMNS = ("length_of_stay", "primary_diagnosis", "payer", "total_charges")
@@ -48,9 +49,14 @@ def resubmitted_values(cleaned: DataFrame) -> DataFrame:
     return cleaned.select("source_row_id", F.struct(*RESUBMITTED_COLUMNS).alias("new"))
 
 
-def apply_resubmissions(stays: DataFrame, resubmitted: Pinned, run_time: datetime) -> DataFrame:
-    """Give every stay the values resubmitted under its source id, and add its `outcome`."""
-    joined = lookup(stays, resubmitted, "source_row_id")
+def apply_resubmissions(
+    stays: DataFrame, resubmitted: Pinned, run_time: datetime, how: str = "left"
+) -> DataFrame:
+    """Give every stay the values resubmitted under its source id, and add its `outcome`.
+
+    If `how` is "inner", the untouched stays are left out.
+    """
+    joined = sparse_lookup(stays, resubmitted, "source_row_id", how)
     amended = update_values(joined, _new_values(STAY_VALUE_COLUMNS), run_time)
     if "age_group" in stays.columns:
         group = F.expr("if(is_changed, new.age_group, age_group)")

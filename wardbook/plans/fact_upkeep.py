@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardbook.dimensions.facilities import resolve_facility
 from wardbook.facts.amendments import (
+    RESUBMITTED_COLUMNS,
     apply_corrections,
     apply_resubmissions,
     latest_corrections,
@@ -20,7 +21,8 @@ from wardbook.facts.amendments import (
 from wardbook.facts.copies import suspected_copies, without_reloaded_copies
 from wardbook.facts.repair import fill_age_group, lacking_age_group
 from wardbook.operators.concurrency import side_by_side
-from wardbook.operators.pinning import checkpoint
+from wardbook.operators.pinning import checkpoint, pin, pin_as_table
+from wardbook.operators.sifting import sparse_lookup
 from wardbook.plans.audit import require_filled, rules_of
 from wardbook.plans.fact_steps import (
     BREACHES_TABLE,
@@ -32,12 +34,12 @@ from wardbook.plans.fact_steps import (
     stage_set_aside,
     with_age_group_column,
 )
-from wardbook.plans.revisions import pin_with_range, rows_with_keys
+from wardbook.plans.revisions import pin_with_range, rows_in_range, rows_with_keys
 from wardbook.quality.checks import with_failed_rules
 from wardbook.schemas import FACT, YEAR
 from wardbook.sources.warehouse import Warehouse
 from wardbook.staging.cleaning import clean_rows
-from wardbook.staging.submissions import latest_submissions, rows_without_source_id
+from wardbook.staging.submissions import latest_raw_values, rows_without_source_id
 
 QUARANTINE_TABLE = "quarantined_discharges"
 UNIDENTIFIED_TABLE = "rows_without_source_id"
@@ -110,14 +112,16 @@ def upsert_by_source_id(warehouse: Warehouse, staging: DataFrame, run_time: date
     """
     require_filled(staging, "received_at")
     fact, facilities = warehouse.table(FACT), warehouse.read("facilities")
-    resolved = resolve_facility(clean_rows(latest_submissions(staging)), facilities, staging)
-    sent = pin_with_range(resubmitted_values(resolved), "source_row_id")
-    amend = partial(apply_resubmissions, resubmitted=sent, run_time=run_time)
-    # The fact is narrowed to the delivery's ids first, so a small delivery doesn't shuffle it.
-    resent = checkpoint(amend(rows_with_keys(fact.read(), sent, "source_row_id")))
-    updated = resent.where("outcome = 'updated'")
-    known_ids = resent.select("source_row_id").distinct()
-    unseen = sent.rows.join(known_ids, "source_row_id", "anti").select("source_row_id", "new.*")
+    key = "source_row_id"
+    resolved = resolve_facility(clean_rows(latest_raw_values(staging)), facilities, staging)
+    sent = pin_with_range(resolved.select(key, *RESUBMITTED_COLUMNS), key, pin_as_table)
+    # The delivery and the fact meet by their ids alone. Only the stays in both are joined whole.
+    known_ids = pin(rows_with_keys(fact.read().select(key), sent, key).distinct())
+    known, unseen = (sparse_lookup(sent.rows, known_ids, key, how) for how in ("semi", "anti"))
+    resubmitted = pin_with_range(resubmitted_values(known), key)
+    amend = partial(apply_resubmissions, resubmitted=resubmitted, run_time=run_time)
+    resent = amend(rows_in_range(fact.read(), resubmitted, key), how="inner")
+    updated = checkpoint(resent.where("outcome = 'updated'"))
 
     unidentified = rows_without_source_id(staging)
     steps = {

@@ -1,14 +1,14 @@
 """Frequent small changes to a large table: append the rows' new versions, compact now and then."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.lookup import lookup
 from wardbook.operators.pinning import Pinned, pin
+from wardbook.operators.sifting import sparse_lookup
 from wardbook.sources.stored import VERSION, StoredTable
 from wardbook.sources.warehouse import Warehouse
 
@@ -38,12 +38,16 @@ def stage_revision(
     return revised(replace(table, revisions=()), table.latest_revisions())
 
 
-def pin_with_range(rows: DataFrame, key: str) -> Pinned:
+def pin_with_range(rows: DataFrame, key: str, store: Callable[..., Pinned] = pin) -> Pinned:
     """Pin a batch for `rows_with_keys`."""
-    return pin(rows, lowest_key=F.min(key), highest_key=F.max(key))
+    return store(rows, lowest_key=F.min(key), highest_key=F.max(key))
+
+
+def rows_in_range(rows: DataFrame, batch: Pinned, key: str) -> DataFrame:
+    """The rows within the batch's range of keys. Parquet statistics skip the files outside it."""
+    return rows.where(F.col(key).between(batch.metrics["lowest_key"], batch.metrics["highest_key"]))
 
 
 def rows_with_keys(rows: DataFrame, batch: Pinned, key: str) -> DataFrame:
-    """The rows with a key of the batch. Parquet statistics skip the files outside its range."""
-    in_range = F.col(key).between(batch.metrics["lowest_key"], batch.metrics["highest_key"])
-    return lookup(rows.where(in_range), batch.renamed(**{key: key}), key, "semi")
+    """The rows with a key of the batch."""
+    return sparse_lookup(rows_in_range(rows, batch, key), batch.renamed(**{key: key}), key, "semi")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.text import trim_to_null
 from wardbook.operators.grouping import greatest_per_key
+from wardbook.operators.pinning import pin
+from wardbook.operators.sifting import sift
 from wardbook.schemas import RAW_VALUE_COLUMNS
 
 
@@ -13,14 +15,24 @@ def latest_submissions(staging: DataFrame) -> DataFrame:
 
     Rows received together are ordered by their raw values, so arrival order never matters.
     """
-    identified = staging.withColumn("source_row_id", trim_to_null("source_row_id"))
     return combine_submissions(
-        identified.where("source_row_id IS NOT NULL").withColumns(
+        _identified(staging).withColumns(
             {"first_received_at": F.col("received_at"), "submissions": F.lit(1)}
         )
     )
 
 
+def latest_raw_values(staging: DataFrame) -> DataFrame:
+    """The source ids and raw values of `latest_submissions`, for a table that is cheap to reread.
+
+    The ids alone are counted first. A row whose id came once has won, and needn't be shuffled.
+    """
+    rows, columns = _identified(staging), ["source_row_id", *RAW_VALUE_COLUMNS]
+    repeated = pin(rows.groupBy("source_row_id").count().where("count > 1").drop("count"))
+    contested, alone = sift(rows, repeated, "source_row_id")
+    return latest_submissions(contested).select(*columns).union(alone.select(*columns))
+
+
 def combine_submissions(versions: DataFrame) -> DataFrame:
     """Reduce results of `latest_submissions` on parts of the feed to the result on all of them."""
     latest = greatest_per_key(
@@ -37,3 +49,8 @@ def combine_submissions(versions: DataFrame) -> DataFrame:
 
 def rows_without_source_id(staging: DataFrame) -> DataFrame:
     return staging.where(trim_to_null("source_row_id").isNull())
+
+
+def _identified(staging: DataFrame) -> DataFrame:
+    trimmed = staging.withColumn("source_row_id", trim_to_null("source_row_id"))
+    return trimmed.where("source_row_id IS NOT NULL")
