@@ -7,6 +7,7 @@ from wardbook.operators.lookup import FrequentKeys
 from wardbook.operators.pinning import BROADCAST_LIMIT_SETTING, pin
 from wardbook.operators.sifting import sparse_lookup
 from wardbook.plans import fact_upkeep
+from wardbook.plans.fact_steps import BREACHES_TABLE
 from wardbook.staging import submissions
 
 STAYS = records("discharge_id source_row_id age", *((n, f"s{n}", 30) for n in range(1, 2_001)))
@@ -58,3 +59,12 @@ def test_an_upsert_shuffles_only_the_resent_stays_whole(spark, tmp_path, shuffle
     assert outcomes == [("inserted", 50, 2_000), ("untouched", 30, 1_900), ("updated", 41, 100)]
     assert stays.select("discharge_id").distinct().count() == 4_000
     assert 100 <= max(shuffled) < 400
+
+
+def test_a_large_upsert_reports_only_the_broken_stays_it_writes(spark, tmp_path, shuffled):
+    # No stay has a facility here, so every one breaks a rule.
+    warehouse = warehouse_of(spark, tmp_path, discharges=STAYS)
+    fact_upkeep.upsert_by_source_id(warehouse, table(spark, "stg_discharges", SENT), NOW)
+    reported = rows_of(warehouse.read(BREACHES_TABLE), "source_row_id failed_rules")
+    assert reported == sorted({(row["source_row_id"], "facility_missing") for row in SENT})
+    assert 100 <= max(shuffled) < 400
