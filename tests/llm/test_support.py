@@ -65,3 +65,15 @@ def test_broken_utf8_reaches_functions_repaired(spark):
     rows = spark.range(1).select(F.lit(b"a\xff\xe7").cast("string").alias("text"))
     echoed = rows.select(map_texts(spark, lambda texts: texts, "text", "string"))
     assert rows_of(echoed) == [("a" + "\N{REPLACEMENT CHARACTER}" * 2,)]
+
+
+def test_a_worker_does_not_hold_the_results_of_earlier_slices(spark):
+    def inflate(texts):
+        held = pa.array([pa.total_allocated_bytes()] * len(texts))
+        padding = pa.array([bytes(2**20)] * len(texts))
+        return pa.StructArray.from_arrays([held, padding], ["held", "padding"])
+
+    rows = spark.range(40, numPartitions=1).selectExpr("string(id) AS text")
+    results = map_texts(spark, inflate, "text", "held long, padding binary", slice_bytes=1)
+    held = [size for (size,) in rows_of(rows.select(results["held"]))]
+    assert len(held) == 40 and held[-1] - held[0] < 8 * 2**20

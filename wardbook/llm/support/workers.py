@@ -62,6 +62,15 @@ def slices(rows: pa.Array, size: int = 2**20) -> Iterator[slice]:
         yield slice(start, stop)
 
 
+def release_memory() -> None:
+    """Give the memory that Arrow and NumPy have freed back to the system.
+
+    Spark reuses its Python workers, which would otherwise keep their peak through all later jobs.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     spark: SparkSession,
     function: Callable[[pa.Array], pa.Array],
@@ -69,10 +78,16 @@ def map_texts(
     returns: str,
     slice_bytes: int = 2**20,
 ) -> Column:
-    """A column computed from `whole_text(text)`, by a function of many texts at a time."""
+    """A column computed from `whole_text(text)`, by a function of many texts at a time.
+
+    Results can be several times the size of their texts, so each slice's leave the worker at once.
+    """
     prepare_workers(spark)
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in slices(texts, slice_bytes)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts, slice_bytes):
+                yield function(texts[part])
+            release_memory()
 
     return F.arrow_udf(over_slices, returns)(whole_text(text))

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from wardbook.llm.support.arrays import packed_array, struct_array
 from wardbook.llm.support.columns import whole_text, with_fields
-from wardbook.llm.support.workers import map_texts, prepare_workers, shared_file, slices
+from wardbook.llm.support.workers import (
+    map_texts,
+    prepare_workers,
+    release_memory,
+    shared_file,
+    slices,
+)
 from wardbook.llm.tokens.definition import TokenizerDefinition
 from wardbook.llm.tokens.merges import MergeRules
 from wardbook.llm.tokens.transducer import MAX_WORD_BYTES, Transducer, compile_transducer
@@ -64,6 +70,7 @@ def build_lexicon(
             for part in slices(batch[0], _SLICE_BYTES):
                 counts = shared.value.split(batch[0][part]).word_counts()
                 yield pa.record_batch(list(counts), ["word", "uses"])
+            release_memory()
 
     counts = (
         docs.select(whole_text(text).alias("text"))
