@@ -1,5 +1,7 @@
 """Reports on raw rows, to read before loading them."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +16,12 @@ from wardbook.vocabulary import EXTENDED_RACE_RULES, RACE_RULES, LabelRules
 PARSED_FIELDS = ("admission_date", "discharge_date", "length_of_stay", "age", "total_charges")
 
 
-def profile_columns(staging: DataFrame) -> DataFrame:
-    """Per delivery and raw column: missing, padded, distinct, longest and commonest values."""
-    values = (
-        staging.unpivot("batch_no", list(STAGING_TEXT_COLUMNS), "column_name", "value")
-        .groupBy("batch_no", "column_name", "value")
-        .count()
-    )
+def profile_columns(staging: DataFrame, rows_per_task: int = 200_000) -> DataFrame:
+    """Per delivery and raw column: missing, padded, distinct, longest and commonest values.
+
+    A task holds the values of about `rows_per_task` rows at most, however large the table is.
+    """
+    values = _value_counts(staging, rows_per_task)
     measures = {
         "staging_rows": "sum(count)",
         "null_rows": "sum(if(value IS NULL, count, 0))",
@@ -38,6 +39,31 @@ def profile_columns(staging: DataFrame) -> DataFrame:
     )
 
 
+def _value_counts(staging: DataFrame, rows_per_task: int) -> DataFrame:
+    """The `count` of each `value` per delivery and column.
+
+    A column can have as many values as rows. So the number of tasks follows from the rows, both
+    for counting within parts of the table, which thins out common values, and for adding those up.
+    """
+    cores = staging.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(staging.count() / rows_per_task))
+    part = F.pmod(F.hash("batch_no", *STAGING_TEXT_COLUMNS), F.lit(tasks))
+    key = ["batch_no", "column_name", "value"]
+    # Unlike `unpivot`, `stack` lets Spark see that each part is still in one task.
+    pairs = ", ".join(f"'{name}', {name}" for name in STAGING_TEXT_COLUMNS)
+    stacked = f"stack({len(STAGING_TEXT_COLUMNS)}, {pairs}) AS (column_name, value)"
+    return (
+        staging.withColumn("_part", part)
+        .repartitionById(tasks, "_part")
+        .selectExpr("_part", "batch_no", stacked)
+        .groupBy("_part", *key)
+        .count()
+        .repartition(tasks, *key)
+        .groupBy(*key)
+        .agg(F.sum("count").alias("count"))
+    )
+
+
 def cleaning_loss_by_facility(staging: DataFrame) -> DataFrame:
     """Per sender and parsed field: values that are usable, were never sent, or were thrown away."""
     counts = {"staging_rows": F.count("*")}
