@@ -2,12 +2,12 @@
 
 import pytest
 
-from tests.made_up import NOW, records, rows_of, table, warehouse_of
+from tests.made_up import LONG_AGO, NOW, records, rows_of, table, warehouse_of
 from wardbook.operators.lookup import FrequentKeys
 from wardbook.operators.pinning import BROADCAST_LIMIT_SETTING, pin
 from wardbook.operators.sifting import sparse_lookup
 from wardbook.plans import fact_upkeep
-from wardbook.plans.fact_steps import BREACHES_TABLE
+from wardbook.plans.fact_steps import BREACHES_TABLE, UNMATCHED_TABLE
 from wardbook.staging import submissions
 
 STAYS = records("discharge_id source_row_id age", *((n, f"s{n}", 30) for n in range(1, 2_001)))
@@ -68,3 +68,16 @@ def test_a_large_upsert_reports_only_the_broken_stays_it_writes(spark, tmp_path,
     reported = rows_of(warehouse.read(BREACHES_TABLE), "source_row_id failed_rules")
     assert reported == sorted({(row["source_row_id"], "facility_missing") for row in SENT})
     assert 100 <= max(shuffled) < 400
+
+
+def test_corrections_shuffle_only_the_stays_they_name(spark, tmp_path, shuffled):
+    warehouse = warehouse_of(spark, tmp_path, discharges=STAYS)
+    named = [(n, LONG_AGO, "Other") for n in range(20, 2_021, 20)]
+    rows = records("discharge_id corrected_at payer", *named)
+    stays = fact_upkeep.merge_corrections(
+        warehouse, table(spark, "discharge_corrections", rows), NOW
+    )
+    outcomes = rows_of(stays.groupBy("is_changed", "payer").count())
+    assert outcomes == [(False, None, 1_900), (True, "Other", 100)]
+    assert rows_of(warehouse.read(UNMATCHED_TABLE), "discharge_id") == [(2_020,)]
+    assert 100 <= max(shuffled) < 400

@@ -23,13 +23,16 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy("discharge_id").agg(F.max(correction).alias("new"))
 
 
-def apply_corrections(stays: DataFrame, latest: Pinned, run_time: datetime) -> DataFrame:
+def apply_corrections(
+    stays: DataFrame, latest: Pinned, run_time: datetime, how: str = "left"
+) -> DataFrame:
     """Give stays the four values of their correction in `latest`, nulls included; add `is_changed`.
 
     If the stays have the columns of `CORRECTION_ORDER`, these record the correction applied, and
-    a correction applies only if it is newer than that one.
+    a correction applies only if it is newer than that one. If `how` is "inner", the stays that
+    `latest` doesn't name are left out.
     """
-    joined = lookup(stays, latest, "discharge_id")
+    joined = sparse_lookup(stays, latest, "discharge_id", how)
     if set(CORRECTION_ORDER) <= set(stays.columns):
         offered = F.struct(*(f"new.{name}" for name in CORRECTION_ORDER))
         is_newer = offered > F.struct(*CORRECTION_ORDER)

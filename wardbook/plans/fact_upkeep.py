@@ -92,7 +92,7 @@ def merge_corrections(
     fact = warehouse.table(FACT)
     latest = pin_with_range(latest_corrections(corrections), "discharge_id")
     correct = partial(apply_corrections, latest=latest, run_time=run_time)
-    named_stays = correct(rows_with_keys(fact.read(), latest, "discharge_id"))
+    named_stays = correct(rows_in_range(fact.read(), latest, "discharge_id"), how="inner")
     found = checkpoint(named_stays.select("discharge_id", YEAR, "is_changed"))
     unmatched = unmatched_corrections(corrections, latest, found)
     steps = {
