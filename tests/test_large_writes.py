@@ -1,14 +1,19 @@
 """Writes whose changes are too many to broadcast still shuffle only the stays concerned."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import LONG_AGO, NOW, records, rows_of, table, warehouse_of
+from wardbook.dimensions.facilities import resolve_facility
 from wardbook.operators.lookup import FrequentKeys
 from wardbook.operators.pinning import BROADCAST_LIMIT_SETTING, pin
 from wardbook.operators.sifting import sparse_lookup
 from wardbook.plans import fact_upkeep
 from wardbook.plans.fact_steps import BREACHES_TABLE, UNMATCHED_TABLE
+from wardbook.schemas import FACT
 from wardbook.staging import submissions
+from wardbook.streaming.feed import read_feed
+from wardbook.streaming.stays import start_loading
 
 STAYS = records("discharge_id source_row_id age", *((n, f"s{n}", 30) for n in range(1, 2_001)))
 # A hundred stored stays are sent again, twice each, among two thousand new ones.
@@ -17,6 +22,17 @@ SENT = records(
     *((f"s{n}", age) for n in range(20, 2_001, 20) for age in ("40", "41")),
     *((f"s{n}", "50") for n in range(2_001, 4_001)),
 )
+# These hospitals are made up for the test. There is no fallback facility among them.
+HOSPITALS = records("facility_id facility_name", *((2**40 + n, f"Ward {n}") for n in range(80)))
+MATCHES = [
+    *((f"ward {n}", 2**40 + n, "name") for n in range(80)),
+    *((f"Ward{n}", 2**40 + n, "no_spaces") for n in range(80)),
+    *((name, None, "fallback") for name in (None, "", "Elsewhere")),
+]
+MATCH_OF = {f"s{n:03d}": match for n, match in enumerate(MATCHES * 2)}
+NAMED = records(
+    "source_row_id facility_name_raw", *((key, name) for key, (name, _, _) in MATCH_OF.items())
+)
 
 
 @pytest.fixture
@@ -70,6 +86,42 @@ def test_a_large_upsert_reports_only_the_broken_stays_it_writes(spark, tmp_path,
     assert 100 <= max(shuffled) < 400
 
 
+@pytest.mark.parametrize("writer", ["upsert", "stream"])
+def test_too_many_names_to_broadcast_shuffle_no_stay(spark, tmp_path, shuffled, writer):
+    warehouse = warehouse_of(spark, tmp_path, discharges=[], facilities=HOSPITALS)
+    staging = table(spark, "stg_discharges", NAMED)
+    if writer == "upsert":
+        fact_upkeep.upsert_by_source_id(warehouse, staging, NOW)
+    else:
+        staging.write.parquet(str(tmp_path / "feed"))
+        start_loading(read_feed(spark, tmp_path / "feed"), warehouse).awaitTermination()
+    expected = [(key, facility) for key, (_, facility, _) in MATCH_OF.items()]
+    assert rows_of(warehouse.read(FACT), "source_row_id facility_id") == expected
+    broken = [(writer, key, "facility_missing") for key, facility in expected if facility is None]
+    reported = rows_of(warehouse.read(BREACHES_TABLE), "written_by source_row_id failed_rules")
+    assert reported == broken
+    assert not any(shuffled)
+
+
+def assert_every_name_is_matched(spark):
+    staging = table(spark, "stg_discharges", NAMED)
+    resolved = resolve_facility(staging, table(spark, "facilities", HOSPITALS))
+    assert resolved.dtypes == [*staging.dtypes, ("facility_id", "bigint"), ("match_tier", "string")]
+    found = rows_of(resolved, "source_row_id facility_name_raw facility_id match_tier")
+    assert found == [(key, *match) for key, match in MATCH_OF.items()]
+
+
+def test_only_the_rows_whose_names_find_no_room_are_shuffled(spark, settings, shuffled):
+    settings({BROADCAST_LIMIT_SETTING: "3000"})
+    assert_every_name_is_matched(spark)
+    assert 0 < max(shuffled) < len(NAMED) / 2
+
+
+def test_names_that_share_a_hash_keep_their_own_facilities(spark, monkeypatch, shuffled):
+    monkeypatch.setattr("wardbook.operators.packing._hash", lambda key: F.xxhash64(F.length(key)))
+    assert_every_name_is_matched(spark)
+
+
 def test_corrections_shuffle_only_the_stays_they_name(spark, tmp_path, shuffled):
     warehouse = warehouse_of(spark, tmp_path, discharges=STAYS)
     named = [(n, LONG_AGO, "Other") for n in range(20, 2_021, 20)]

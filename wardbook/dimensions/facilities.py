@@ -1,5 +1,6 @@
 """Building the facility dimension from what the senders report, and looking facilities up."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -13,9 +14,12 @@ from wardbook.operators.concurrency import side_by_side
 from wardbook.operators.grouping import greatest_per_key
 from wardbook.operators.lookup import lookup
 from wardbook.operators.ordering import number_rows
-from wardbook.operators.pinning import pin
+from wardbook.operators.packing import packed_lookup
+from wardbook.operators.pinning import Pinned, pin
 from wardbook.vocabulary import UNKNOWN, UNKNOWN_CODE, UNKNOWN_FACILITY
 
+_MATCH_TIERS = ("name", "no_spaces", "fallback")
+
 
 def map_facility_county(senders: DataFrame, counties: DataFrame) -> DataFrame:
     """Every county that each named hospital is reported in, with the rows that say so."""
@@ -102,7 +106,7 @@ def resolve_facility(
             tier.alias("match_tier"),
         )
     )
-    return lookup(staging, matches, "facility_name_raw", match_nulls=True)
+    return _with_matches(staging, pin(matches))
 
 
 def fallback_facility(facilities: DataFrame) -> Column:
@@ -129,6 +133,16 @@ def with_county(stays: DataFrame, facilities: DataFrame, counties: DataFrame) ->
     return lookup(stays, facility_counties(facilities, counties), "facility_id", "inner")
 
 
+def _with_matches(staging: DataFrame, matches: Pinned) -> DataFrame:
+    """Give each row its raw name's match. Too many names to broadcast are packed as numbers."""
+    if matches.fits_broadcast:
+        return lookup(staging, matches, "facility_name_raw", match_nulls=True)
+    tiers, tier = F.array(*map(F.lit, _MATCH_TIERS)), F.col("match_tier")
+    numbered = matches.rows.withColumn("match_tier", F.array_position(tiers, tier).cast("tinyint"))
+    matched = packed_lookup(staging, replace(matches, rows=numbered), "facility_name_raw")
+    return matched.withColumn("match_tier", F.element_at(tiers, tier.cast("int")))
+
+
 def _locate(senders: DataFrame, counties: DataFrame) -> DataFrame:
     """The senders that name a hospital, with the `county` found by code, else by name."""
     known = pin(
